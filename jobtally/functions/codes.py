@@ -37,17 +37,17 @@ CELL_KEY = ("year", "lvl", *AREA, "naics")
 
 def establishment_id() -> Column:
     """The id of a report's establishment: its insurance account followed by its unit, if it has one."""
-    return F.concat_ws("", "ui_acct_num", "run")
+    return F.expr("concat_ws('', ui_acct_num, run)")
 
 
 def has_valid_quarter() -> Column:
     """Whether a report is for one of the four quarters; never null."""
-    return F.col("quarter").isNotNull() & F.col("quarter").between(1, 4)
+    return F.expr("quarter IS NOT NULL AND quarter >= 1 AND quarter <= 4")
 
 
 def has_known_county() -> Column:
     """Whether a report names a county; never null."""
-    return F.col("cnty").isNotNull() & (F.col("cnty") != UNKNOWN_COUNTY)
+    return F.expr(f"cnty IS NOT NULL AND cnty != '{UNKNOWN_COUNTY}'")
 
 
 def county_area_id() -> Column:
@@ -57,12 +57,12 @@ def county_area_id() -> Column:
 
 def local_code(area_id: str) -> Column:
     """The county or region number that ends an area id."""
-    return F.right(area_id, F.lit(3))
+    return F.expr(f"right({area_id}, 3)")
 
 
 def state_code(area_id: str) -> Column:
     """The state that an area id starts with."""
-    return F.left(area_id, F.length(area_id) - 3)
+    return F.expr(f"left({area_id}, length({area_id}) - 3)")
 
 
 def is_government() -> Column:
@@ -72,8 +72,7 @@ def is_government() -> Column:
 
 def outside_codes() -> dict[str, Column]:
     """A cell's ``own_code`` and ``industry_code`` in sources that keep ownership apart from industry."""
-    total = F.col("lvl") == TOTAL_LEVEL
-    government = F.col("naics").isin(*GOVERNMENT_SECTORS)
-    owner = F.when(total, ALL_OWNERS).when(government, F.substring("naics", 2, 1)).otherwise(PRIVATE)
-    industry = F.when(total | government, ALL_INDUSTRIES).otherwise(F.col("naics"))
-    return {"own_code": owner, "industry_code": industry}
+    total, government = f"lvl = {TOTAL_LEVEL}", f"naics IN {GOVERNMENT_SECTORS}"
+    owner = f"CASE WHEN {total} THEN '{ALL_OWNERS}' WHEN {government} THEN substr(naics, 2) ELSE '{PRIVATE}' END"
+    industry = f"if({total} OR {government}, '{ALL_INDUSTRIES}', naics)"
+    return {"own_code": F.expr(owner), "industry_code": F.expr(industry)}

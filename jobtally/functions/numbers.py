@@ -1,5 +1,7 @@
 """Sums, ratios and rounding with explicit rules for nulls and for exactness."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ _PARTS_PER_JOB = 300
 
 def job_months() -> Column:
     """The jobs of a report's three months added up; null if a month is missing."""
-    return F.col("m1emp").cast("bigint") + F.col("m2emp") + F.col("m3emp")
+    return F.expr("bigint(m1emp) + m2emp + m3emp")
 
 
 def exact_job_sum(column: str) -> Column:
@@ -19,12 +21,23 @@ def exact_job_sum(column: str) -> Column:
     Sums of exactly one half are common, and a floating-point sum would land on either side of them
     depending on how the rows were partitioned.
     """
-    return F.sum(F.rint(F.col(column) * _PARTS_PER_JOB).cast("bigint")) / _PARTS_PER_JOB
+    return F.expr(f"sum(bigint(rint({column} * {_PARTS_PER_JOB}))) / {_PARTS_PER_JOB}")
 
 
-def whole_jobs(jobs: Column | str) -> Column:
+def whole_jobs(column: str) -> Column:
     """The nearest whole number, with halves going to the even one."""
-    return F.rint(jobs).cast("bigint")
+    return F.expr(f"bigint(rint({column}))")
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name; nulls are skipped, and only nulls give null."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
+
+
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Whether a column holds one of some whole numbers, such as years or levels."""
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -25,13 +25,22 @@ from jobtally.functions.codes import (
     TOTAL_LEVEL,
     UNKNOWN_COUNTY,
 )
-from jobtally.functions.numbers import exact_job_sum, whole_jobs
+from jobtally.functions.numbers import exact_job_sum, is_one_of, sums, whole_jobs
 
 COUNTY_CELL_KEY = ("year", "lvl", *COUNTY, "naics")
 
 # In this year the older records list establishments a second time, under the unknown county.
 DOUBLE_LISTED_YEAR = 2006
 
+_MEASURES = ("employment", "wages", "largest_firm", "total_firms")
+
+# The industry code that also says who owns it: 1001, 02, 022 and so on for government.
+_FOLDED_CODE = f"""CASE
+    WHEN own_code = '{PRIVATE}' THEN naics
+    WHEN own_code != '{ALL_OWNERS}' AND lvl = {GROUP_LEVEL} THEN '{GOVERNMENT_GROUP}'
+    WHEN own_code != '{ALL_OWNERS}' THEN '{GOVERNMENT_PREFIX}' || repeat(own_code, lvl - 1)
+END"""
+
 
 def level_codes(levels: Collection[int] = tuple(LEVEL_COLUMNS)) -> Column:
     """A generator of one ``lvl`` and ``naics`` per level, from a row that has the industry tree's columns."""
@@ -46,8 +55,7 @@ def in_areas(rows: DataFrame, bridge: DataFrame, how: str = "inner") -> DataFram
 
 def without_double_listing(rows: DataFrame) -> DataFrame:
     """Leave out the unknown county in the year in which it repeats other counties' establishments."""
-    repeated = F.col("county_fips").eqNullSafe(UNKNOWN_COUNTY) & (F.col("year") == DOUBLE_LISTED_YEAR)
-    return rows.where(~repeated)
+    return rows.where(f"NOT (county_fips <=> '{UNKNOWN_COUNTY}' AND year = {DOUBLE_LISTED_YEAR})")
 
 
 def county_industry(listing: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def private_cells(industries: DataFrame) -> DataFrame:
 def government_cells(industries: DataFrame) -> DataFrame:
     """The government rows of ``county_industry``, each kind of government as an industry of its own."""
     government = industries.where(~F.col("own_code").isin(ALL_OWNERS, PRIVATE))
-    return _roll_up(government.withColumn("naics", _folded_code()), COUNTY_CELL_KEY)
+    return _roll_up(government.withColumn("naics", F.expr(_FOLDED_CODE)), COUNTY_CELL_KEY)
 
 
 def total_cells(industries: DataFrame) -> DataFrame:
@@ -88,20 +96,16 @@ def area_cells_from_listing(
     """``area_cells`` at the given levels, skipping the shuffles that the two county tables would take."""
     tree_levels = {max(level, GROUP_LEVEL) for level in levels}
     pieces = _fold_ownership(_by_level(listing, tree_levels))
-    return area_cells(pieces.where(F.col("lvl").isin(*levels)), bridge)
+    return area_cells(pieces.where(is_one_of("lvl", levels)), bridge)
 
 
 def level_totals(cells: DataFrame) -> DataFrame:
     """Area cells totalled by year, level and area type; differences between them are left to be seen."""
-    return cells.groupBy("year", "lvl", "area_type").agg(F.sum("employment").alias("employment"), *_merged())
+    return cells.groupBy("year", "lvl", "area_type").agg(*sums("employment"), *_merged())
 
 
 def _merged() -> list[Column]:
-    return [
-        F.sum("wages").alias("wages"),
-        F.max("largest_firm").alias("largest_firm"),
-        F.sum("total_firms").alias("total_firms"),
-    ]
+    return [*sums("wages"), F.expr("max(largest_firm) AS largest_firm"), *sums("total_firms")]
 
 
 def _roll_up(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,28 +114,18 @@ def _roll_up(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _by_level(listing: DataFrame, levels: Collection[int]) -> DataFrame:
     """The finest cells of the listing, repeated under their code at each level."""
-    codes = [LEVEL_COLUMNS[level] for level in sorted(levels)]
-    finest = listing.groupBy("year", *COUNTY, "own_code", *codes).agg(
+    place = ("year", *COUNTY, "own_code")
+    finest = listing.groupBy(*place, *[LEVEL_COLUMNS[level] for level in sorted(levels)]).agg(
         exact_job_sum("avg_emp_annual").alias("employment"),
-        F.sum("tot_wages_annual").alias("wages"),
-        F.max("avg_emp_annual").alias("largest_firm"),
-        F.count("*").alias("total_firms"),
-    )
-    return finest.select("*", level_codes(levels)).where("naics IS NOT NULL").drop(*codes)
-
-
-def _folded_code() -> Column:
-    """The industry code that also says who owns it: ``1001``, ``02``, ``022`` and so on for government."""
-    owner, level = F.col("own_code"), F.col("lvl")
-    government = F.when(level == GROUP_LEVEL, GOVERNMENT_GROUP).otherwise(
-        F.concat(F.lit(GOVERNMENT_PREFIX), F.repeat(owner, level - 1))
+        F.expr("sum(tot_wages_annual) AS wages"),
+        F.expr("max(avg_emp_annual) AS largest_firm"),
+        F.expr("count(*) AS total_firms"),
     )
-    return F.when(owner == PRIVATE, F.col("naics")).when(owner != ALL_OWNERS, government)
+    return finest.select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
 
 
 def _fold_ownership(pieces: DataFrame) -> DataFrame:
     """Put each row under its folded code, and count the top level once more towards the total."""
-    total = F.when(F.col("lvl") == GROUP_LEVEL, ALL_INDUSTRIES)
-    places = F.stack(F.lit(2), "lvl", _folded_code().alias("naics"), F.lit(TOTAL_LEVEL), total)
-    others = [name for name in pieces.columns if name not in ("lvl", "naics", "own_code")]
-    return pieces.select(*others, places.alias("lvl", "naics")).where("naics IS NOT NULL")
+    total = f"if(lvl = {GROUP_LEVEL}, '{ALL_INDUSTRIES}', NULL)"
+    places = f"stack(2, lvl, {_FOLDED_CODE}, {TOTAL_LEVEL}, {total}) AS (lvl, naics)"
+    return pieces.selectExpr("year", *COUNTY, places, *_MEASURES).where("naics IS NOT NULL")

@@ -11,7 +11,7 @@ from jobtally.functions.codes import (
     has_valid_quarter,
 )
 from jobtally.functions.numbers import job_months
-from jobtally.operators.rows import keep_greatest
+from jobtally.operators.rows import keep_greatest, sort_lead
 
 REPORT_KEY = ("state_fips", "seasid", "year", "quarter")
 FILING_ORDER = ("received_at", "report_id")
@@ -66,73 +66,58 @@ def annualize(reports: DataFrame) -> DataFrame:
 
     A missing quarter adds no jobs. Name and address all come from the year's first report.
     """
-    first_report = F.struct(
-        "quarter",
-        "report_id",
-        F.col("lglnm").alias("lglname"),
-        F.col("trdnm").alias("trdname"),
-        F.concat_ws(", ", "pl_add1", "pl_add2").alias("pl_add"),
-        "pl_city",
-        "pl_state",
-        "pl_zip",
-    )
+    first_report = """min(struct(
+        quarter, report_id, lglnm AS lglname, trdnm AS trdname, concat_ws(', ', pl_add1, pl_add2) AS pl_add,
+        pl_city, pl_state, pl_zip
+    )) AS first_report"""
     return (
         usable_reports(reports)
         .withColumnRenamed("naics", "naics6_code")
-        .groupBy(*_KEY)
+        .groupBy(sort_lead("seasid", "year"), *_KEY)
         .agg(
-            F.min(first_report).alias("first_report"),
+            F.expr(first_report),
             (F.sum(job_months()) / 12).alias("avg_emp_annual"),
-            F.sum("total_wages").alias("tot_wages_annual"),
-            F.sum("tax_wages").alias("tax_wages_annual"),
+            F.expr("sum(total_wages) AS tot_wages_annual"),
+            F.expr("sum(tax_wages) AS tax_wages_annual"),
         )
-        .select(*_KEY, *[f"first_report.{label}" for label in _LABELS], *_MEASURES)
+        .selectExpr(*_KEY, *[f"first_report.{label}" for label in _LABELS], *_MEASURES)
     )
 
 
 def align_legacy(legacy: DataFrame) -> DataFrame:
     """The older annual records under the columns of ``annualize``. They have no taxable wages."""
-    names = {
-        "equisesakey": "seasid",
-        "naics": "naics6_code",
-        "cnty": "county_fips",
-        "pl_add1": "pl_add",
-        "total_wages": "tot_wages_annual",
+    sources = {
+        "seasid": "equisesakey",
+        "naics6_code": "naics",
+        "county_fips": "cnty",
+        "pl_add": "pl_add1",
+        "avg_emp_annual": "double(avg_emp)",
+        "tot_wages_annual": "total_wages",
+        "tax_wages_annual": "bigint(NULL)",
     }
-    measures = {
-        "avg_emp_annual": F.col("avg_emp").cast("double"),
-        "tax_wages_annual": F.lit(None).cast("bigint"),
-    }
-    return legacy.withColumnsRenamed(names).withColumns(measures).select(*_COLUMNS)
+    return legacy.selectExpr(*[f"{sources.get(name, name)} AS {name}" for name in _COLUMNS])
 
 
 def establishment_years(reports: DataFrame, legacy: DataFrame) -> DataFrame:
     """Annualized reports and older records together, with identical rows counted once.
 
-    Annualized rows are already distinct, so only older records can be repeats: of each other, or of an
-    annualized row from the years where the sources overlap. Removing just those keeps the bulk of the
-    reports out of a second shuffle, and lets Spark skip their names and addresses altogether when only
-    the figures are wanted.
+    Annualized rows are distinct already, so they need comparing only in the years that both sources
+    cover, which are looked up first. The bulk of the reports thus avoids a second shuffle, and their
+    names and addresses are not even read when only the figures are wanted.
     """
-    overlap = reports.where(F.col("year") <= legacy.agg(F.max("year")).scalar())
-    twins = annualize(overlap).where("tax_wages_annual IS NULL").withColumn("reported", F.lit(True))
-    only_older = (
-        align_legacy(legacy)
-        .withColumn("reported", F.lit(False))
-        .unionByName(twins)
-        .groupBy(*_COLUMNS)
-        .agg(F.bool_or("reported").alias("reported"))
-        .where("NOT reported")
-        .drop("reported")
-    )
-    return annualize(reports).unionByName(only_older)
+    spans = reports.selectExpr("year AS reported", "NULL AS older").union(legacy.selectExpr("NULL", "year"))
+    first, last = spans.selectExpr("ifnull(min(reported), 0)", "ifnull(max(older), 0)").first()
+    shared = f"year >= {first} AND year <= {last}"
+    annual, older = annualize(reports), align_legacy(legacy)
+    compared = annual.union(older).where(shared).distinct()
+    return annual.union(older.distinct()).where(f"NOT ({shared})").union(compared)
 
 
 def firm_listing(reports: DataFrame, legacy: DataFrame, tree: DataFrame) -> DataFrame:
     """Establishment years with their industry's edition and ancestors; unknown industries drop out."""
     ancestors = [name for name in LEVEL_COLUMNS.values() if name != "naics6_code"]
     classified = establishment_years(reports, legacy).join(tree, ["year", "naics6_code"])
-    return classified.select(*_COLUMNS, "naics_year", *ancestors)
+    return classified.selectExpr(*_COLUMNS, "naics_year", *ancestors)
 
 
 def received_before(moment: str) -> Column:

@@ -1,6 +1,6 @@
 """Sole proprietors: putting them in the payroll's cells and moving their lagging series forward."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import (
@@ -12,32 +12,37 @@ from jobtally.functions.codes import (
     SUBSECTOR_LEVEL,
     TOTAL_LEVEL,
 )
-from jobtally.functions.numbers import or_zero, sum_or_zero
+from jobtally.functions.numbers import sums
 from jobtally.operators.cells import in_areas, level_codes
-from jobtally.operators.rows import join_matching_nulls, stack, year_before
+from jobtally.operators.rows import group_window, stack, year_before
+
+# The levels at which proprietors are counted.
+LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL, SUBSECTOR_LEVEL)
 
 # The proprietor source's own code for all industries.
 _SOURCE_TOTAL = "00"
 
 _SERIES = ("lvl", *AREA, "naics")
+_AMOUNTS = ("prop", "inc")
+_FLAGS = ("f_prop", "f_inc")
 
 
 def county_rows(survey: DataFrame, tree: DataFrame) -> DataFrame:
     """Proprietor rows under the payroll's codes and names; ``lvl`` is null for unknown industries."""
-    levels = tree.select("year", level_codes()).groupBy("year", "naics").agg(F.min("lvl").alias("lvl"))
-    code = F.col("industry_code")
-    recoded = survey.withColumnsRenamed({"vintage": "year", "county": "county_fips"}).withColumn(
-        "naics", F.when(code == _SOURCE_TOTAL, ALL_INDUSTRIES).otherwise(code)
+    levels = tree.select("year", level_codes()).groupBy("year", "naics").agg(F.expr("min(lvl) AS lvl"))
+    recoded = survey.selectExpr(
+        "*", "vintage AS year", f"if(industry_code = '{_SOURCE_TOTAL}', '{ALL_INDUSTRIES}', industry_code) AS naics"
     )
-    return recoded.join(levels, ["year", "naics"], "left").select(
+    return recoded.join(levels, ["year", "naics"], "left").selectExpr(
         "year",
-        *COUNTY,
+        "state_fips",
+        "county AS county_fips",
         "naics",
-        F.when(F.col("naics") == ALL_INDUSTRIES, TOTAL_LEVEL).otherwise(F.col("lvl")).alias("lvl"),
-        F.col("nestab").alias("prop"),
-        F.col("nrcptot").alias("inc"),
-        F.col("nestab_f").alias("f_prop"),
-        F.col("nrcptot_f").alias("f_inc"),
+        f"if(naics = '{ALL_INDUSTRIES}', {TOTAL_LEVEL}, lvl) AS lvl",
+        "nestab AS prop",
+        "nrcptot AS inc",
+        "nestab_f AS f_prop",
+        "nrcptot_f AS f_inc",
     )
 
 
@@ -46,44 +51,43 @@ def area_cells(counties: DataFrame, bridge: DataFrame) -> DataFrame:
 
     Counties that the bridge lacks are not lost: together they form one area with a null id.
     """
-    wanted = counties.where(F.col("lvl").isin(TOTAL_LEVEL, SECTOR_LEVEL, SUBSECTOR_LEVEL))
-    sums = [F.sum(name).alias(name) for name in ("prop", "inc")]
-    withheld = [F.count(name).alias(name) for name in ("f_prop", "f_inc")]
-    return in_areas(wanted, bridge, "left").groupBy(*CELL_KEY).agg(*sums, *withheld)
+    placed = in_areas(counties.where(f"lvl IN {LEVELS}"), bridge, "left")
+    return placed.groupBy(*CELL_KEY).agg(*sums(*_AMOUNTS), *[F.count(name).alias(name) for name in _FLAGS])
 
 
 def payroll_growth(payroll: DataFrame) -> DataFrame:
     """The relative change in payroll jobs since each series' previous row; 0 where there is no basis."""
-    previous = F.lag("employment").over(Window.partitionBy(*_SERIES).orderBy("year"))
-    return payroll.where(F.col("lvl") <= SUBSECTOR_LEVEL).select(
-        *CELL_KEY,
-        F.col("employment").alias("ws"),
-        or_zero(F.try_divide(F.col("employment") - previous, previous)).alias("ws_change"),
+    return (
+        payroll.where(f"lvl <= {SUBSECTOR_LEVEL}")
+        .withColumn("previous", F.lag("employment").over(group_window(*_SERIES).orderBy("year")))
+        .selectExpr(*CELL_KEY, "employment AS ws", f"{_change('previous', 'employment')} AS ws_change")
     )
 
 
-def nowcast(cells: DataFrame, growth: DataFrame) -> DataFrame:
+def nowcast(cells: DataFrame, payroll: DataFrame) -> DataFrame:
     """Add one year to the proprietor cells by letting each industry grow as its payroll jobs did.
 
     The new all-industry total is the sum of the moved sectors, unless the source already has one.
     ``cells`` is read several times, so it should be stored or materialized.
     """
-    industries = cells.where(F.col("naics") != ALL_INDUSTRIES)
-    moved = (
-        industries.where(F.col("year") == industries.agg(F.max("year")).scalar())
-        .withColumn("year", F.col("year") + 1)
-        .join(growth, list(CELL_KEY), "left")
-        .withColumns({name: _grown(name) for name in ("prop", "inc")})
-        .select(cells.columns)
+    last_year = cells.where(f"lvl != {TOTAL_LEVEL}").selectExpr("ifnull(max(year), 0)").first()[0]
+    new_year = last_year + 1
+    latest = cells.where(f"year = if(lvl = {TOTAL_LEVEL}, {new_year}, {last_year})").drop("year")
+    history = payroll.where(f"lvl IN ({SECTOR_LEVEL}, {SUBSECTOR_LEVEL})")
+
+    # Stacking the two, instead of joining them, finds each series' growth and applies it in one shuffle.
+    growth = _change(
+        f"max_by(employment, if(year < {new_year}, year, NULL))",
+        f"max(if(year = {new_year}, employment, NULL))",
     )
-    totals = (
-        moved.where(F.col("lvl") == SECTOR_LEVEL)
-        .groupBy("year", *AREA)
-        .agg(sum_or_zero("prop").alias("prop"), sum_or_zero("inc").alias("inc"))
-        .withColumns({"lvl": F.lit(TOTAL_LEVEL), "naics": F.lit(ALL_INDUSTRIES)})
+    moved = (
+        stack(latest, history)
+        .repartition(*AREA)
+        .groupBy(*_SERIES)
+        .agg(*[F.expr(f"sum({name}) * (1 + {growth}) AS {name}") for name in _AMOUNTS], *sums(*_FLAGS))
+        .where("f_prop IS NOT NULL")
     )
-    reported_totals = cells.where(F.col("lvl") == TOTAL_LEVEL)
-    return stack(cells, moved, join_matching_nulls(totals, reported_totals, ["year", *AREA], "left_anti"))
+    return cells.unionByName(_with_new_totals(moved).withColumn("year", F.lit(new_year)))
 
 
 def year_pairs(cells: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def year_pairs(cells: DataFrame) -> DataFrame:
 
 def backtest(cells: DataFrame, growth: DataFrame) -> DataFrame:
     """The error that the nowcast would have made in past years, beside that of keeping the last count."""
-    actual, predicted = F.col("prop"), _grown("earlier_prop")
+    actual, predicted = F.col("prop"), F.expr("earlier_prop * (1 + ifnull(ws_change, 0))")
     return (
         year_pairs(cells)
         .join(growth, list(CELL_KEY), "left")
@@ -109,5 +113,24 @@ def backtest(cells: DataFrame, growth: DataFrame) -> DataFrame:
     )
 
 
-def _grown(column: str) -> Column:
-    return F.col(column) * (1 + or_zero("ws_change"))
+def _change(before: str, after: str) -> str:
+    return f"ifnull(try_divide({after} - {before}, {before}), 0)"
+
+
+def _with_new_totals(moved: DataFrame) -> DataFrame:
+    """Add the sum of each area's sectors. A total among the rows is the source's own and blocks that."""
+    places = f"""stack(
+        2, lvl, naics, false, {TOTAL_LEVEL}, if(lvl = {SECTOR_LEVEL}, '{ALL_INDUSTRIES}', NULL), true
+    ) AS (lvl, naics, summed)"""
+    return (
+        moved.selectExpr(*AREA, places, *_AMOUNTS, *_FLAGS)
+        .where("naics IS NOT NULL")
+        .groupBy(*_SERIES)
+        .agg(
+            *[F.expr(f"sum(if(summed, ifnull({name}, 0), {name})) AS {name}") for name in _AMOUNTS],
+            *[F.expr(f"sum(if(summed, NULL, {name})) AS {name}") for name in _FLAGS],
+            F.expr(f"every(summed OR lvl != {TOTAL_LEVEL}) AS is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
+    )

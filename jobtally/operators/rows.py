@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _SLICES_PER_GROUP = 4096
@@ -14,6 +14,20 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def sort_lead(*keys: str) -> Column:
+    """A hash of the keys, to put before them wherever Spark forms groups by sorting.
+
+    A sort compares the first eight bytes of its first column quickly and everything else slowly. Years,
+    states and zero-padded ids barely differ in those bytes; a hash does, and leaves the groups the same.
+    """
+    return F.expr(f"hash({', '.join(keys)})")
+
+
+def group_window(*keys: str) -> WindowSpec:
+    """A window over each group, for tables that have very many small ones."""
+    return Window.partitionBy(sort_lead(*keys), *keys)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -22,7 +36,7 @@ def top_rows(
     Spark applies a limit on ``row_number`` within each task before the shuffle, so even a huge group
     sends only ``count`` rows per task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(group_window(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
@@ -45,7 +59,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def year_before(column: str, series: Sequence[str]) -> Column:
     """A yearly series' value in exactly the previous year; null if that year has no row."""
-    in_time = Window.partitionBy(*series).orderBy("year")
+    in_time = group_window(*series).orderBy("year")
     return F.when(F.lag("year").over(in_time) == F.col("year") - 1, F.lag(column).over(in_time))
 
 

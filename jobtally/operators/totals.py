@@ -1,48 +1,62 @@
 """Total jobs: payroll jobs and sole proprietors together, and what is derived from that table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import CELL_KEY, county_area_id
-from jobtally.functions.numbers import or_zero, sum_or_zero
+from jobtally.functions.codes import ALL_LEVELS, AREA, CELL_KEY, county_area_id
+from jobtally.functions.numbers import is_one_of, or_zero, sums
 from jobtally.operators import proprietors
 from jobtally.operators.rows import stack
+from jobtally.session import in_parallel
 
-_PAYROLL_NAMES = {"employment": "ws", "wages": "incws", "total_firms": "firmws"}
+_PAYROLL_MEASURES = {"ws": "employment", "incws": "wages", "largest_firm": "largest_firm", "firmws": "total_firms"}
 _ADDITIVE = ("ws", "incws", "firmws", "prop", "incp", "jobs", "inc", "firms")
 
 
-def total_jobs(payroll: DataFrame, proprietor_cells: DataFrame, receipts_scale: float = 1) -> DataFrame:
+def total_jobs(
+    payroll: DataFrame,
+    proprietor_cells: DataFrame,
+    levels: Collection[int] = ALL_LEVELS,
+    receipts_scale: float = 1,
+) -> DataFrame:
     """Combine payroll cells with the proprietor cells, after moving those forward one year.
 
     Proprietor cells count if they hold anything and the payroll covers their year. Receipts are added to
     wages as they are; the source states them in thousands, so a ``receipts_scale`` of 1000 gives income
-    in dollars. Both inputs are read several times, so they should be stored or materialized.
+    in dollars. ``payroll`` must include the sectors whatever ``levels`` are wanted. Both inputs are read
+    several times, so they should be stored or materialized.
     """
-    self_employed = (
-        proprietors.nowcast(proprietor_cells, proprietors.payroll_growth(payroll))
-        .where("prop + inc > 0")
-        .join(payroll.select("year").distinct(), "year", "left_semi")
-        .withColumn("incp", F.col("inc") * receipts_scale)
+    moved_forward, years = in_parallel(
+        payroll.sparkSession,
+        lambda: proprietors.nowcast(proprietor_cells, payroll),
+        lambda: payroll.selectExpr("collect_set(year)").first()[0],
     )
-    # Each side has a cell at most once, so grouping the stacked rows is a full join that matches null areas.
-    measures = ("ws", "incws", "largest_firm", "firmws", "prop", "incp")
-    return (
-        stack(payroll.withColumnsRenamed(_PAYROLL_NAMES), self_employed)
+    self_employed = moved_forward.where(F.expr("prop + inc > 0") & is_one_of("year", years))
+
+    # Each side has a cell at most once, so grouping the stacked rows is a full join that matches null
+    # areas. Grouping within areas lets the disclosure windows follow without another shuffle.
+    shared_levels = set(levels) & set(proprietors.LEVELS)
+    cells = (
+        stack(payroll, self_employed)
+        .where(is_one_of("lvl", shared_levels))
+        .repartition("year", *AREA)
         .groupBy(*CELL_KEY)
-        .agg(
-            *[sum_or_zero(name).alias(name) for name in measures],
-            *[F.sum(name).alias(name) for name in ("f_prop", "f_inc")],
-        )
-        .selectExpr(
-            *CELL_KEY,
-            *measures,
-            "ws + prop AS jobs",
-            "incws + incp AS inc",
-            "firmws + prop AS firms",
-            "f_prop",
-            "f_inc",
-        )
+        .agg(*sums(*_PAYROLL_MEASURES.values(), "prop", "inc", "f_prop", "f_inc"))
+    )
+    if payroll_only := set(levels) - shared_levels:
+        cells = stack(cells, payroll.where(is_one_of("lvl", payroll_only)))
+    return cells.selectExpr(
+        *CELL_KEY,
+        *[f"ifnull({source}, 0) AS {name}" for name, source in _PAYROLL_MEASURES.items()],
+        "ifnull(prop, 0) AS prop",
+        f"ifnull(inc, 0) * {receipts_scale} AS incp",
+        "ws + ifnull(prop, 0) AS jobs",
+        "incws + incp AS inc",
+        "firmws + ifnull(prop, 0) AS firms",
+        "f_prop",
+        "f_inc",
     )
 
 
@@ -54,7 +68,7 @@ def region_totals(jobs: DataFrame, bridge: DataFrame) -> DataFrame:
         .withColumnRenamed("area_id", "county")
         .join(regions, "county")
         .groupBy("year", "lvl", "area_id", "naics")
-        .agg(*[F.sum(name).alias(name) for name in _ADDITIVE], F.max("largest_firm").alias("largest_firm"))
+        .agg(*sums(*_ADDITIVE), F.max("largest_firm").alias("largest_firm"))
     )
 
 

@@ -9,10 +9,11 @@ from jobtally.operators.establishments import received_before
 from jobtally.operators.rows import repeated_keys
 from jobtally.plans import stages
 from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.session import in_parallel
 from jobtally.sources.csv_files import export_csv, read_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.catalog import offer_view
-from jobtally.storage.folders import materialize, output_folder
+from jobtally.storage.folders import output_folder
 from jobtally.storage.tables import report_findings, store
 
 
@@ -30,9 +31,8 @@ def proprietor_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proprietor_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proprietor cells, which lag the payroll, with one more year estimated from payroll growth."""
-    inputs = Inputs(spark, data_dir)
-    payroll = materialize(stages.payroll_cells(inputs, (SECTOR_LEVEL, SUBSECTOR_LEVEL)))
-    return proprietors.nowcast(materialize(stages.proprietor_cells(inputs)), proprietors.payroll_growth(payroll))
+    payroll, cells = stages.both_sides(Inputs(spark, data_dir), (SECTOR_LEVEL, SUBSECTOR_LEVEL))
+    return proprietors.nowcast(cells, payroll)
 
 
 def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +42,21 @@ def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return proprietors.backtest(stages.proprietor_cells(inputs), growth)
 
 
-def total_jobs_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def total_jobs_estimate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, receipts_scale: float = 1
+) -> DataFrame:
     """Store total jobs, income and firms by year, area and industry as ``total_jobs``.
 
     Payroll cells that year, area and industry code alone cannot tell apart go to ``ambiguous_cells``.
     """
-    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    payroll = materialize(stages.payroll_cells(inputs))
-    report_findings(repeated_keys(payroll, ["year", "area_id", "naics"]), out_dir, "ambiguous_cells")
-    jobs = totals.total_jobs(payroll, materialize(stages.proprietor_cells(inputs)))
-    return store(jobs, out_dir, "total_jobs")
+    out_dir = output_folder(spark, out_dir)
+    payroll, cells = stages.both_sides(Inputs(spark, data_dir))
+    stored, _ = in_parallel(
+        spark,
+        lambda: store(totals.total_jobs(payroll, cells, receipts_scale=receipts_scale), out_dir, "total_jobs"),
+        lambda: report_findings(repeated_keys(payroll, ["year", "area_id", "naics"]), out_dir, "ambiguous_cells"),
+    )
+    return stored
 
 
 def region_jobs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +79,9 @@ def release_comparison(
         payroll_quarters=inputs["payroll_quarters"].where(known_then),
         proprietor_survey=inputs["proprietor_survey"].where(F.col("vintage") < year - 1),
     )
-    prior = stages.total_jobs(earlier).select(*CELL_KEY, "jobs")
-    kept = read_csv(spark, export_csv(prior, out_dir, "prior_total_jobs"), prior.schema, line_end="\n")
-    return totals.compare_estimates(stages.total_jobs(inputs), kept)
+
+    def keep_prior() -> DataFrame:
+        prior = stages.total_jobs(earlier).select(*CELL_KEY, "jobs")
+        return read_csv(spark, export_csv(prior, out_dir, "prior_total_jobs"), prior.schema, line_end="\n")
+
+    return totals.compare_estimates(*in_parallel(spark, lambda: stages.total_jobs(inputs), keep_prior))

@@ -3,10 +3,10 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
+from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL
 from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, totals
+from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
@@ -32,12 +32,18 @@ def proprietor_cells(inputs: Inputs) -> DataFrame:
     return proprietors.area_cells(counties, inputs["area_bridge"])
 
 
+def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> list[DataFrame]:
+    """The payroll cells and the proprietor cells, materialized so that the raw records are read only once."""
+    return in_parallel(
+        inputs.spark,
+        lambda: materialize(payroll_cells(inputs, levels)),
+        lambda: materialize(proprietor_cells(inputs)),
+    )
+
+
 def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
     """Payroll jobs and proprietors together, at the given levels."""
-    # Totals tell which years the payroll covers, and sectors drive the nowcast of the total.
-    payroll = payroll_cells(inputs, {TOTAL_LEVEL, SECTOR_LEVEL, *levels})
-    jobs = totals.total_jobs(materialize(payroll), materialize(proprietor_cells(inputs)))
-    return jobs.where(F.col("lvl").isin(*levels))
+    return totals.total_jobs(*both_sides(inputs, {SECTOR_LEVEL, *levels}), levels)
 
 
 def publication_cells(inputs: Inputs) -> DataFrame:
