@@ -10,9 +10,9 @@ _NAME = re.compile(r"\w+(\.\w+){0,2}")
 
 
 def offer_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view of the rows for this session, and return it."""
+    """Create or replace a view of the rows for this session, and pass the rows on."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def store_in_catalog(rows: DataFrame, out_dir: str, schema: str, name: str) -> DataFrame:
