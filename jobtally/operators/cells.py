@@ -1,8 +1,10 @@
 """Rolling establishments up through the industry tree, ownership and geography.
 
 All four measures merge: they are sums or a maximum. Establishments are therefore reduced to their finest
-cell first, and only those cells fan out to levels and areas. However many establishments a county or an
-employer has, each task passes on one row per cell.
+cell first, with each task passing on one row per cell however many establishments a county or employer has.
+What is left of a year and state is limited by the code lists: three-digit counties times ownerships times
+industries. Those cells are gathered by year and state, so their twentyfold fan-out to levels and areas is
+summed where it arises and never crosses the network.
 """
 
 from collections.abc import Collection, Sequence
@@ -24,19 +26,22 @@ from jobtally.functions.codes import (
     PRIVATE,
     TOTAL_LEVEL,
     UNKNOWN_COUNTY,
+    state_code,
 )
-from jobtally.functions.numbers import exact_job_sum, is_one_of, sums, whole_jobs
+from jobtally.functions.numbers import exact_job_sum, sums, whole_jobs
+from jobtally.operators.rows import gather
 
 COUNTY_CELL_KEY = ("year", "lvl", *COUNTY, "naics")
 
 # In this year the older records list establishments a second time, under the unknown county.
 DOUBLE_LISTED_YEAR = 2006
 
+_BLOCK = ("year", "state_fips")
 _MEASURES = ("employment", "wages", "largest_firm", "total_firms")
 
 # The industry code that also says who owns it: 1001, 02, 022 and so on for government.
 _FOLDED_CODE = f"""CASE
-    WHEN own_code = '{PRIVATE}' THEN naics
+    WHEN own_code = '{PRIVATE}' OR lvl = {TOTAL_LEVEL} THEN naics
     WHEN own_code != '{ALL_OWNERS}' AND lvl = {GROUP_LEVEL} THEN '{GOVERNMENT_GROUP}'
     WHEN own_code != '{ALL_OWNERS}' THEN '{GOVERNMENT_PREFIX}' || repeat(own_code, lvl - 1)
 END"""
@@ -44,7 +49,8 @@ END"""
 
 def level_codes(levels: Collection[int] = tuple(LEVEL_COLUMNS)) -> Column:
     """A generator of one ``lvl`` and ``naics`` per level, from a row that has the industry tree's columns."""
-    pairs = ", ".join(f"{level}, {LEVEL_COLUMNS[level]}" for level in sorted(levels))
+    codes = {TOTAL_LEVEL: f"'{ALL_INDUSTRIES}'", **LEVEL_COLUMNS}
+    pairs = ", ".join(f"{level}, {codes[level]}" for level in sorted(levels))
     return F.expr(f"stack({len(levels)}, {pairs}) AS (lvl, naics)")
 
 
@@ -84,19 +90,32 @@ def county_cells(industries: DataFrame) -> DataFrame:
     return _roll_up(_fold_ownership(industries), COUNTY_CELL_KEY)
 
 
-def area_cells(cells: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Sum county cells to counties, regions and states. Jobs become whole numbers only after summing."""
-    summed = _roll_up(in_areas(without_double_listing(cells), bridge), CELL_KEY)
-    return summed.withColumns({name: whole_jobs(name) for name in ("employment", "largest_firm")})
+def areas_nest(bridge: DataFrame) -> bool:
+    """Whether every area's id starts with the state of its counties, so that none spans two states."""
+    return bridge.where(state_code("area_id") != F.col("state_fips")).isEmpty()
+
+
+def area_cells(cells: DataFrame, bridge: DataFrame, *, nested: bool = False) -> DataFrame:
+    """Sum county cells to counties, regions and states. Jobs become whole numbers only after summing.
+
+    If the areas are known to be ``nested`` in states, cells gathered by state need no further shuffle.
+    """
+    keys = (*CELL_KEY, "state_fips") if nested else CELL_KEY
+    summed = _roll_up(in_areas(without_double_listing(cells), bridge), keys)
+    return summed.withColumns({name: whole_jobs(name) for name in ("employment", "largest_firm")}).drop("state_fips")
 
 
 def area_cells_from_listing(
-    listing: DataFrame, bridge: DataFrame, levels: Collection[int] = ALL_LEVELS
+    listing: DataFrame, bridge: DataFrame, levels: Collection[int] = ALL_LEVELS, *, nested: bool = False
 ) -> DataFrame:
-    """``area_cells`` at the given levels, skipping the shuffles that the two county tables would take."""
-    tree_levels = {max(level, GROUP_LEVEL) for level in levels}
-    pieces = _fold_ownership(_by_level(listing, tree_levels))
-    return area_cells(pieces.where(is_one_of("lvl", levels)), bridge)
+    """``area_cells`` at the given levels, without forming the two county tables on the way."""
+    pieces = _by_level(listing, levels).withColumn("naics", F.expr(_FOLDED_CODE))
+    return area_cells(pieces.where("naics IS NOT NULL"), bridge, nested=nested)
+
+
+def area_cells_from_industries(industries: DataFrame, bridge: DataFrame) -> DataFrame:
+    """``area_cells`` from a stored ``county_industry`` table."""
+    return area_cells(_fold_ownership(gather(industries, *_BLOCK)), bridge, nested=areas_nest(bridge))
 
 
 def level_totals(cells: DataFrame) -> DataFrame:
@@ -115,13 +134,13 @@ def _roll_up(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _by_level(listing: DataFrame, levels: Collection[int]) -> DataFrame:
     """The finest cells of the listing, repeated under their code at each level."""
     place = ("year", *COUNTY, "own_code")
-    finest = listing.groupBy(*place, *[LEVEL_COLUMNS[level] for level in sorted(levels)]).agg(
+    finest = listing.groupBy(*place, *[name for level, name in LEVEL_COLUMNS.items() if level in levels]).agg(
         exact_job_sum("avg_emp_annual").alias("employment"),
         F.expr("sum(tot_wages_annual) AS wages"),
         F.expr("max(avg_emp_annual) AS largest_firm"),
         F.expr("count(*) AS total_firms"),
     )
-    return finest.select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
+    return gather(finest, *_BLOCK).select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
 
 
 def _fold_ownership(pieces: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from jobtally.functions.codes import (
     state_code,
 )
 from jobtally.functions.numbers import sum_or_zero
+from jobtally.operators.rows import gather, sort_lead
 
 PUBLISHED_LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL)
 FIRST_PUBLISHED_YEAR = 2001
@@ -99,14 +100,15 @@ def complementary_flags(flagged: DataFrame, group: Sequence[str] = _LEVEL_GROUP)
     Otherwise the group's total less its shown cells would give the hidden one away. Ties go to the
     lowest industry code. A group with an undecided flag gets no complement.
     """
-    whole_group = Window.partitionBy(*group)
+    whole_group = Window.partitionBy("lead", *group)
     flag, jobs = F.col("initial_suppression"), F.col("jobs")
     exposed = (F.count_if(flag).over(whole_group) == 1) & ~F.bool_or(flag.isNull()).over(whole_group)
     smallest = ~flag & (jobs <= F.min(F.when(~flag, jobs)).over(whole_group) + EPSILON)
     return (
-        flagged.withColumn("candidate", F.when(exposed & smallest, F.col("naics")))
+        flagged.withColumn("lead", sort_lead(*group))
+        .withColumn("candidate", F.when(exposed & smallest, F.col("naics")))
         .withColumn("additional_suppression", F.col("naics").eqNullSafe(F.min("candidate").over(whole_group)))
-        .drop("candidate")
+        .drop("lead", "candidate")
     )
 
 
@@ -168,7 +170,7 @@ def threshold_sweep(cells: DataFrame, shares_pct: Sequence[int], firm_limits: Se
         for share, limit in product(shares_pct, firm_limits)
     ]
     # Shuffling first means that each cell crosses the network once, and not once per setting.
-    trials = cells.repartition(*_LEVEL_GROUP).select("*", F.inline(F.array(*settings)))
+    trials = gather(cells, *_LEVEL_GROUP).select("*", F.inline(F.array(*settings)))
     return (
         suppress(trials, Rule(F.col("share_pct"), F.col("max_firms")), (*_LEVEL_GROUP, *thresholds))
         .groupBy(*thresholds, "year", "area_type")

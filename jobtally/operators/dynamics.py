@@ -1,13 +1,13 @@
 """How employment moves within and between years, read from the quarterly reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, COUNTY
 from jobtally.functions.numbers import job_months, sum_or_zero
 from jobtally.operators.cells import in_areas
 from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
-from jobtally.operators.rows import year_before
+from jobtally.operators.rows import group_window, year_before
 
 _ESTABLISHMENT = ("state_fips", "seasid")
 _MONTHS = ("m1emp", "m2emp", "m3emp")
@@ -34,13 +34,16 @@ def monthly_jobs(reports: DataFrame, tree: DataFrame, bridge: DataFrame) -> Data
 
 def job_flows(reports: DataFrame) -> DataFrame:
     """Each state's change in jobs from one year to the next, split by what happened to the establishment."""
-    in_time = Window.partitionBy(*_ESTABLISHMENT).orderBy("year")
+    in_time = group_window(*_ESTABLISHMENT).orderBy("year")
+    neighbours = {
+        "months_before": year_before("months", _ESTABLISHMENT),
+        "continues": F.lead("year").over(in_time).eqNullSafe(F.col("year") + 1),
+    }
     years = (
         usable_reports(reports)
         .groupBy(*_ESTABLISHMENT, "year")
         .agg(sum_or_zero(job_months()).alias("months"))
-        .withColumn("months_before", year_before("months", _ESTABLISHMENT))
-        .withColumn("continues", F.lead("year").over(in_time).eqNullSafe(F.col("year") + 1))
+        .withColumns(neighbours)
     )
     # An establishment that does not continue also counts in the next year, as a closing.
     transitions = years.selectExpr(
@@ -76,7 +79,7 @@ def reclassifications(reports: DataFrame) -> DataFrame:
     Superseded filings are dropped first, which limits each establishment's history to one row a quarter.
     """
     codes = ("naics", "cnty", "own_code")
-    in_time = Window.partitionBy(*_ESTABLISHMENT).orderBy("year", "quarter")
+    in_time = group_window(*_ESTABLISHMENT).orderBy("year", "quarter")
     before_and_after = [pick for code in codes for pick in (F.col("prev")[code].alias(f"prev_{code}"), code)]
     return (
         current_reports(usable_reports(reports))

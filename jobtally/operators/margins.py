@@ -1,7 +1,7 @@
 """What a reader can work out by subtracting published cells from published totals, and preventing it.
 
 A *line* is a total with its parts: all cells of one area, or a region's or state's cell with the same cell
-of its counties. No line leaves its year and state, so each year and state is a block that is solved on its
+of its counties. No line leaves its year and state, so each year and state is a *block* that is solved on its
 own, in one shuffle however many passes it needs. Area numbers have three digits, which limits a state's
 block to a thousand areas times the list of sectors, whatever the number of establishments.
 """
@@ -10,22 +10,28 @@ from collections.abc import Callable
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, CELL_KEY, county_area_id, state_code
+from jobtally.operators.cells import areas_nest
+from jobtally.operators.components import component_roots
 from jobtally.operators.disclosure import EPSILON
+from jobtally.operators.rows import gather
 
 LINES = ("industry_line", "region_line", "state_line")
+NEVER = -1
 
-_KEY_SCHEMA = "year int, lvl int, area_type string, area_id string, naics string"
+# The order that decides between equally small cells: details first, then by codes.
+_TIE_ORDER = [("lvl", "descending"), *[(name, "ascending") for name in (*AREA, "naics")]]
+_CELL_SCHEMA = "year int, lvl int, area_type string, area_id string, naics string, jobs double"
 
 
 def recoverable(suppressed: DataFrame, bridge: DataFrame) -> DataFrame:
     """For each hidden cell, the pass of subtraction that reveals it (``recovered_round``), or null."""
-    cells = with_lines(suppressed, bridge).select(*CELL_KEY, *LINES, "final_suppression")
-    return solve_blocks(cells, _recover_block, "recovered_round int")
+    passes = _passes(suppressed, bridge, revealing_passes).where("pass != 0")
+    return passes.selectExpr(*CELL_KEY, f"nullif(pass, {NEVER}) AS recovered_round")
 
 
 def closure(suppressed: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -33,83 +39,89 @@ def closure(suppressed: DataFrame, bridge: DataFrame) -> DataFrame:
 
     ``hidden_round`` is 0 for cells hidden from the start, else the pass that hid them, or null.
     """
-    cells = with_lines(suppressed, bridge).select(*CELL_KEY, *LINES, "final_suppression", "jobs")
-    return solve_blocks(cells, _close_block, "hidden_round int, final_jobs double")
-
-
-def enclosing_areas(bridge: DataFrame) -> DataFrame:
-    """For each county, the ids of its ``region`` and ``state``. Fails on an area of another state."""
-    stray = F.raise_error(F.format_string("area %s is listed for a county of state %s", "area_id", "state_fips"))
-    area_id = F.when(state_code("area_id") == F.col("state_fips"), F.col("area_id")).otherwise(stray)
-    ids = [F.min(F.when(F.col("area_type") == kind, area_id)).alias(kind) for kind in ("region", "state")]
-    counties = bridge.groupBy(county_area_id().alias("county")).agg(*ids)
-    return counties.selectExpr("'county' AS area_type", "county AS area_id", "region", "state")
+    return _passes(suppressed, bridge, hiding_passes).selectExpr(
+        *CELL_KEY, f"nullif(pass, {NEVER}) AS hidden_round", f"if(pass = {NEVER}, jobs, NULL) AS final_jobs"
+    )
 
 
 def with_lines(cells: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Name the up to three lines that each cell is on."""
-    lines = {"industry_line": F.concat_ws("|", *AREA)}
-    for kind in ("region", "state"):
-        total_area = F.when(F.col("area_type") == kind, F.col("area_id")).otherwise(F.col(kind))
-        lines[f"{kind}_line"] = F.concat(total_area, F.format_string(f"|{kind}|%d|%s", "lvl", "naics"))
-    return cells.join(enclosing_areas(bridge), list(AREA), "left").withColumns(lines)
+    """Name the up to three lines that each cell is on, and a county's ``region`` and ``state``."""
+    kinds = ("region", "state")
+    enclosing = bridge.groupBy(county_area_id().alias("county")).agg(
+        *[F.expr(f"min(if(area_type = '{kind}', area_id, NULL)) AS {kind}") for kind in kinds]
+    )
+    area_lines = [
+        f"concat(if(area_type = '{kind}', area_id, {kind}), '|{kind}|', lvl, '|', naics) AS {kind}_line"
+        for kind in kinds
+    ]
+    placed = cells.join(enclosing, F.expr("area_type = 'county' AND area_id = county"), "left")
+    return placed.selectExpr("*", "concat(area_id, '|', area_type) AS industry_line", *area_lines)
 
 
-def solve_blocks(cells: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], added: str) -> DataFrame:
-    """Apply ``solve`` to each year and state. It returns the cell key and the columns declared in ``added``.
+def solve_blocks(
+    cells: DataFrame, solve: Callable[[pa.Table], dict[str, np.ndarray]], added: str
+) -> DataFrame:
+    """The cell key, ``jobs`` and the columns that ``solve`` works out for each year and ``block``.
 
-    Blocks take little space for the work that they cause, so the number of tasks is fixed: left to
-    itself, Spark would pack many of them into one.
+    ``solve`` gets the block's cells in tie order and returns the columns declared in ``added``.
     """
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = cells.withColumn("block", state_code("area_id")).repartition(tasks, "year", "block")
-    return blocks.groupBy("year", "block").applyInPandas(solve, f"{_KEY_SCHEMA}, {added}")
 
+    def solve_in_order(block: pa.Table) -> pa.Table:
+        block = block.sort_by(_TIE_ORDER)
+        return pa.table({name: block[name] for name in (*CELL_KEY, "jobs")} | solve(block))
 
-def in_tie_order(block: pd.DataFrame) -> pd.DataFrame:
-    """A block in the order that decides between equally small cells: details first, then by codes."""
-    return block.sort_values(["lvl", *AREA, "naics"], ascending=[False, True, True, True], ignore_index=True)
+    blocks = gather(cells, "year", "block").groupBy("block", "year")
+    return blocks.applyInArrow(solve_in_order, f"{_CELL_SCHEMA}, {added}")
 
 
-def hiding_passes(block: pd.DataFrame, hidden: np.ndarray) -> np.ndarray:
-    """The pass in which ``closure`` hides each cell of a block in tie order; NaN for cells left shown."""
+def revealing_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:
+    """The pass in which each cell becomes known: 0 if it is shown, ``NEVER`` if it stays unknown."""
     cell, line = _memberships(block)
-    jobs = block["jobs"].to_numpy()
-    passes = np.where(hidden, 0.0, np.nan)
+    passes = np.where(hidden, NEVER, 0).astype(np.int32)
     for number in count(1):
-        shown = np.isnan(passes[cell])
-        exposed = shown & (np.bincount(line, ~shown)[line] == 1)
-        if not exposed.any():
+        unknown = passes[cell] == NEVER
+        alone = unknown & (np.bincount(line, unknown)[line] == 1)
+        if not alone.any():
             return passes
-        choices = pd.DataFrame({"line": line[exposed], "cell": cell[exposed], "jobs": jobs[cell[exposed]]})
-        smallest = choices["jobs"] <= choices.groupby("line")["jobs"].transform("min") + EPSILON
-        passes[choices[smallest].groupby("line")["cell"].min()] = number
-
-
-def _memberships(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a cell's position and a line's number, for all lines of two or more cells."""
-    line, _ = pd.factorize(block[list(LINES)].to_numpy().ravel())
-    cell = np.repeat(np.arange(len(block)), len(LINES))
-    cell, line = cell[line >= 0], line[line >= 0]
-    shared = np.bincount(line)[line] > 1
-    return cell[shared], line[shared]
+        passes[cell[alone]] = number
 
 
-def _recover_block(block: pd.DataFrame) -> pd.DataFrame:
+def hiding_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:
+    """The pass in which each cell has to be hidden: 0 if it is already, ``NEVER`` if it can be shown."""
     cell, line = _memberships(block)
-    hidden = block["final_suppression"].to_numpy(bool)
-    passes = np.where(hidden, np.nan, 0.0)
+    jobs = block["jobs"].to_numpy()[cell]
+    passes = np.where(hidden, 0, NEVER).astype(np.int32)
     for number in count(1):
-        unknown = np.isnan(passes[cell])
-        alone = unknown & (np.bincount(line, unknown)[line] == 1)
-        if not alone.any():
-            return block[list(CELL_KEY)].assign(recovered_round=pd.array(passes, "Int32"))[hidden]
-        passes[cell[alone]] = number
+        shown = passes[cell] == NEVER
+        exposed = shown & (np.bincount(line, ~shown)[line] == 1)
+        if not exposed.any():
+            return passes
+        fewest = np.full(line.max() + 1, np.inf)
+        np.minimum.at(fewest, line[exposed], jobs[exposed])
+        smallest = exposed & (jobs <= fewest[line] + EPSILON)
+        _, first_on_line = np.unique(line[smallest], return_index=True)
+        passes[cell[smallest][first_on_line]] = number
+
+
+def _memberships(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a cell's position and a line's number, in cell order, for lines of two or more cells."""
+    names = pa.concat_arrays([block[name].combine_chunks() for name in LINES])
+    numbers = names.dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(LINES), -1).T
+    cell, line = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0]
+    shared = np.bincount(line)[line] > 1
+    return cell[shared], line[shared]
 
 
-def _close_block(block: pd.DataFrame) -> pd.DataFrame:
-    block = in_tie_order(block)
-    passes = hiding_passes(block, block["final_suppression"].to_numpy(bool))
-    return block[list(CELL_KEY)].assign(
-        hidden_round=pd.array(passes, "Int32"), final_jobs=block["jobs"].where(np.isnan(passes))
+def _passes(
+    suppressed: DataFrame, bridge: DataFrame, method: Callable[[pa.Table, np.ndarray], np.ndarray]
+) -> DataFrame:
+    cells = with_lines(suppressed, bridge).withColumn("block", state_code("area_id"))
+    if not areas_nest(bridge):
+        # States that share an area have to be solved together.
+        joined = component_roots(bridge.select("state_fips", state_code("area_id").alias("named_after")))
+        cells = cells.join(joined, F.expr("block = node"), "left").withColumn("block", F.nvl("root", "block"))
+    return solve_blocks(
+        cells.select(*CELL_KEY, *LINES, "block", "jobs", "final_suppression"),
+        lambda block: {"pass": method(block, block["final_suppression"].to_numpy())},
+        "pass int",
     )

@@ -64,13 +64,18 @@ def payroll_growth(payroll: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(cells: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Add one year to the proprietor cells by letting each industry grow as its payroll jobs did.
+def last_detailed_year(rows: DataFrame) -> int:
+    """The last year in which county rows or area cells have a sector or subsector; 0 if none has."""
+    detailed = rows.where(f"lvl IN ({SECTOR_LEVEL}, {SUBSECTOR_LEVEL})")
+    return detailed.selectExpr("ifnull(max(year), 0)").first()[0]
+
+
+def nowcast(cells: DataFrame, payroll: DataFrame, last_year: int) -> DataFrame:
+    """Add the year after ``last_year`` by letting each industry grow as its payroll jobs did.
 
     The new all-industry total is the sum of the moved sectors, unless the source already has one.
-    ``cells`` is read several times, so it should be stored or materialized.
+    ``cells`` is read twice, so it should be stored or materialized.
     """
-    last_year = cells.where(f"lvl != {TOTAL_LEVEL}").selectExpr("ifnull(max(year), 0)").first()[0]
     new_year = last_year + 1
     latest = cells.where(f"year = if(lvl = {TOTAL_LEVEL}, {new_year}, {last_year})").drop("year")
     history = payroll.where(f"lvl IN ({SECTOR_LEVEL}, {SUBSECTOR_LEVEL})")

@@ -7,25 +7,31 @@ sent around cycles of hidden cells without any of them going below zero.
 
 Finding the cheapest such cells is NP-hard. As in Castro, "A Shortest-Paths Heuristic for Statistical Data
 Protection in Positive Tables" (2007), each risky cell takes the cheapest cycles given what is hidden
-already. Complements that later ones made needless are then shown again.
+already. Each complement is then shown again if cheaper cells, or none, can take its place. Spark derives the network and
+hands each task whole blocks, as described in ``margins``.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import CELL_KEY, STATEWIDE, TOTAL_LEVEL, state_code
+from jobtally.operators.cells import areas_nest
 from jobtally.operators.disclosure import EPSILON, STANDARD_RULE, Rule, primary_flags
-from jobtally.operators.margins import LINES, hiding_passes, in_tie_order, solve_blocks, with_lines
+from jobtally.operators.margins import LINES, NEVER, hiding_passes, solve_blocks, with_lines
 
-# Cost factors: a cell that is hidden anyway is all but free, and one that is public anyway is a last resort.
-_HIDDEN_COST = 1e-9
-_PUBLIC_COST = 1e9
+# Passing through a cell that is hidden anyway is all but free.
+_HIDDEN_PRICE = 1e-6
+
+# How much each of some cells would differ in another table that has the same published figures.
+Shifts = dict[int, float]
 
 
 def protect(
@@ -37,6 +43,8 @@ def protect(
     share ``margin`` and by at least one job. ``protected`` is null for other cells, and false for a risky
     cell whose margin depends on hiding a figure that another office has published.
     """
+    if not areas_nest(bridge):
+        raise ValueError("cells can be protected as a network only if no area spans two states")
     county, total = F.col("area_type") == "county", F.col("lvl") == TOTAL_LEVEL
     parent = F.when(county, F.coalesce("region", "state")).when(
         F.col("area_type") == "region", F.concat(state_code("area_id"), F.lit(STATEWIDE))
@@ -47,120 +55,133 @@ def protect(
         *CELL_KEY,
         *LINES,
         "jobs",
-        "initial_suppression",
+        state_code("area_id").alias("block"),
+        F.col("initial_suppression").alias("risky"),
         rule.is_public().eqNullSafe(True).alias("public"),
-        F.when(total, lower).otherwise(upper).alias("tail"),
-        F.when(total, upper).otherwise(lower).alias("head"),
+        F.when(total, F.array(lower, upper)).otherwise(F.array(upper, lower)).alias("ends"),
     )
-
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        return _protect_block(in_tie_order(block), margin)
-
-    added = "jobs double, initial_suppression boolean, final_suppression boolean, protected boolean"
-    return solve_blocks(arcs, solve, added).selectExpr(
+    added = "risky boolean, hidden boolean, protected boolean"
+    return solve_blocks(arcs, partial(_protect_block, margin), added).selectExpr(
         *CELL_KEY,
-        "initial_suppression",
-        "final_suppression AND NOT initial_suppression AS additional_suppression",
-        "final_suppression",
-        "if(final_suppression, NULL, jobs) AS final_jobs",
-        "if(initial_suppression, protected, NULL) AS protected",
+        "risky AS initial_suppression",
+        "hidden AND NOT risky AS additional_suppression",
+        "hidden AS final_suppression",
+        "if(hidden, NULL, jobs) AS final_jobs",
+        "if(risky, protected, NULL) AS protected",
     )
 
 
 class _Network:
     """One block's cells as arcs, with the set of hidden cells as it grows and shrinks."""
 
-    def __init__(self, block: pd.DataFrame) -> None:
-        nodes, names = pd.factorize(block[["tail", "head"]].to_numpy().ravel())
-        self.ends = nodes.reshape(-1, 2).tolist()
-        self.jobs = block["jobs"].clip(lower=0).tolist()
-        self.public = block["public"].tolist()
-        self.hidden = block["initial_suppression"].tolist()
-        self.exits = [[] for _ in names]
-        for cell, (tail, head) in enumerate(self.ends):
-            self.exits[tail].append((cell, head, 1))
-            self.exits[head].append((cell, tail, -1))
-
-    def absorb(self, cell: int, change: float, may_hide: bool) -> set[int] | None:
-        """Cells that can make up for a change in ``cell`` with all totals intact; None if none can."""
+    def __init__(self, block: pa.Table) -> None:
+        nodes = block["ends"].combine_chunks().flatten().dictionary_encode()
+        self.ends = nodes.indices.to_numpy().reshape(-1, 2).tolist()
+        self.jobs = block["jobs"].to_numpy().clip(0).tolist()
+        self.hidden = set()
+        self._exits = [{} for _ in range(len(nodes.dictionary))]
+        for cell, risky in enumerate(block["risky"].to_numpy()):
+            self.set_hidden(cell, risky)
+
+    def set_hidden(self, cell: int, hidden: bool) -> None:
+        """Hide or show a cell, which changes the price of passing through it."""
+        (self.hidden.add if hidden else self.hidden.discard)(cell)
+        price = _HIDDEN_PRICE if hidden else self.jobs[cell] + 1
+        tail, head = self.ends[cell]
+        self._exits[tail][cell], self._exits[head][cell] = (head, 1, price), (tail, -1, price)
+
+    def absorb(
+        self, shifts: Shifts, cell: int, change: float, fixed: set[int], budget: float = math.inf
+    ) -> Shifts | None:
+        """``shifts`` with a further change to ``cell``, made up for by cheap cells that are not ``fixed``."""
         goal, start = self.ends[cell] if change > 0 else reversed(self.ends[cell])
-        shifts, remaining = defaultdict(float), abs(change)
+        shifts, barred, remaining = defaultdict(float, shifts), fixed | {cell}, abs(change)
+        shifts[cell] += change
+        levels = self.jobs.copy()
         while remaining > EPSILON:
-            path = self._cheapest_path(start, goal, cell, shifts, remaining, may_hide)
-            if path is None:
+            for arc, shift in shifts.items():
+                levels[arc] = self.jobs[arc] + shift
+            path = self._cheapest_path(start, goal, barred, levels, remaining, budget)
+            if not path:
                 return None
-            amount = min([remaining, *(self.jobs[arc] + shifts[arc] for arc, sign in path if sign < 0)])
+            amount = min([remaining, *(levels[arc] for arc, sign in path if sign < 0)])
             for arc, sign in path:
                 shifts[arc] += sign * amount
             remaining -= amount
-        return {arc for arc, shift in shifts.items() if abs(shift) > EPSILON}
+        return {arc: shift for arc, shift in shifts.items() if abs(shift) > EPSILON}
 
     def _cheapest_path(
-        self, start: int, goal: int, barred: int, shifts: dict[int, float], amount: float, may_hide: bool
-    ) -> list[tuple[int, int]] | None:
-        """Dijkstra's search. A cell can rise freely but fall only to zero; narrow ones cost more."""
-        best, came_from, queue = {start: 0.0}, {}, [(0.0, start)]
-        while queue:
+        self, start: int, goal: int, barred: set[int], levels: list[float], amount: float, budget: float
+    ) -> list[tuple[int, int]]:
+        """Dijkstra's search. A cell can rise freely but fall only to zero, so small ones cost more."""
+        best, came_from, queue = [budget] * len(self._exits), {}, [(0.0, start)]
+        best[start] = 0.0
+        while queue and queue[0][0] + _HIDDEN_PRICE < best[goal]:
             cost, node = heapq.heappop(queue)
-            if node == goal:
-                path = []
-                while node != start:
-                    node, arc, sign = came_from[node]
-                    path.append((arc, sign))
-                return path
             if cost > best[node]:
                 continue
-            for arc, neighbour, sign in self.exits[node]:
-                if self.hidden[arc] or arc in shifts:
-                    price = _HIDDEN_COST
-                elif may_hide:
-                    price = self.jobs[arc] + 1
-                else:
-                    continue
-                room = amount if sign > 0 else min(amount, self.jobs[arc] + shifts.get(arc, 0))
-                if arc == barred or room <= EPSILON:
-                    continue
-                total = cost + (price + _PUBLIC_COST * self.public[arc]) * amount / room
-                if total < best.get(neighbour, math.inf):
-                    best[neighbour], came_from[neighbour] = total, (node, arc, sign)
-                    heapq.heappush(queue, (total, neighbour))
-        return None
-
-
-def _protect_block(block: pd.DataFrame, margin: float) -> pd.DataFrame:
-    network = _Network(block)
-    risky = block["initial_suppression"].to_numpy(bool)
-    largest_first = np.argsort(-block["jobs"].to_numpy(), kind="stable").tolist()
-    protected = np.ones(len(block), bool)
-
-    covers = {}
-    for cell in (cell for cell in largest_first if risky[cell]):
+            for arc, (neighbour, sign, price) in self._exits[node].items():
+                if sign < 0 and levels[arc] < amount:
+                    price = price * amount / levels[arc] if levels[arc] > EPSILON else math.inf
+                if cost + price < best[neighbour] and arc not in barred:
+                    best[neighbour], came_from[neighbour] = cost + price, (node, arc, sign)
+                    heapq.heappush(queue, (cost + price, neighbour))
+        path = []
+        while goal in came_from:
+            goal, arc, sign = came_from[goal]
+            path.append((arc, sign))
+        return path
+
+
+@dataclass
+class _Cover:
+    """The proof that a risky cell could differ: ``shifts`` that leave the ``fixed`` cells alone."""
+
+    cell: int
+    fixed: set[int]
+    shifts: Shifts
+
+
+def _protect_block(margin: float, block: pa.Table) -> dict[str, np.ndarray]:
+    network, risky = _Network(block), block["risky"].to_numpy()
+    public = set(np.flatnonzero(block["public"]).tolist())
+    largest_first = np.argsort(-block["jobs"].to_numpy(), kind="stable")
+    protected, covers = np.ones(len(risky), bool), []
+
+    for cell in largest_first[risky[largest_first]].tolist():
         width = max(margin * network.jobs[cell], 1)
         for change in (width, -min(width, network.jobs[cell])):
-            cover = network.absorb(cell, change, may_hide=True)
-            if cover is None:
+            for fixed in (public, set()):
+                if (shifts := network.absorb({}, cell, change, fixed)) is not None:
+                    covers.append(_Cover(cell, fixed, shifts))
+                    for arc in shifts.keys() - network.hidden:
+                        network.set_hidden(arc, True)
+                    break
                 protected[cell] = False
-                continue
-            covers[cell, change] = cover
-            for arc in cover:
-                network.hidden[arc] = True
 
-    for cell in largest_first:
-        if network.hidden[cell] and not risky[cell]:
-            _show_if_needless(network, covers, cell)
+    for cell in largest_first[~risky[largest_first]].tolist():
+        if cell in network.hidden:
+            _show_if_cheaper(network, [cover for cover in covers if cell in cover.shifts], cell)
 
-    for (cell, _), cover in covers.items():
-        protected[cell] &= not any(network.public[arc] for arc in cover)
+    needed = risky.copy()
+    needed[[arc for cover in covers for arc in cover.shifts]] = True
     # A cell whose total is absent from the table lies on no cycle; it still must not be alone on a line.
-    hidden = ~np.isnan(hiding_passes(block, np.array(network.hidden)))
-    return block[[*CELL_KEY, "jobs", "initial_suppression"]].assign(final_suppression=hidden, protected=protected)
-
-
-def _show_if_needless(network: _Network, covers: dict[tuple[int, float], set[int]], cell: int) -> None:
-    network.hidden[cell] = False
-    for demand in [demand for demand, cover in covers.items() if cell in cover]:
-        cover = network.absorb(*demand, may_hide=False)
-        if cover is None or any(network.public[arc] for arc in cover - covers[demand]):
-            network.hidden[cell] = True
+    return {"risky": risky, "hidden": hiding_passes(block, needed) != NEVER, "protected": protected}
+
+
+def _show_if_cheaper(network: _Network, users: list[_Cover], cell: int) -> None:
+    """Show a complement if all covers that use it can be led around it at a cost of fewer jobs."""
+    before, savings, detours = set(network.hidden), network.jobs[cell] + 0.5, []
+    for cover in users:
+        detour = network.absorb(cover.shifts, cell, -cover.shifts[cell], cover.fixed | {cover.cell}, savings)
+        for arc in (detour or {}).keys() - network.hidden:
+            network.set_hidden(arc, True)
+            savings -= network.jobs[arc] + 1
+        if detour is None or savings < 0:
+            for arc in network.hidden - before:
+                network.set_hidden(arc, False)
             return
-        covers[demand] = cover
+        detours.append(detour)
+    network.set_hidden(cell, False)
+    for cover, detour in zip(users, detours):
+        cover.shifts = detour

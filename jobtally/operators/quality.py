@@ -46,6 +46,11 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
     return repeated_keys(keyed, REPORT_KEY, F.count_distinct("report_id").alias("filings"))
 
 
+def ambiguous_cells(cells: DataFrame) -> DataFrame:
+    """The cells that year, area id and industry code cannot tell apart without level and area type."""
+    return repeated_keys(cells, ["year", "area_id", "naics"])
+
+
 def unmatched_codes(sources: Mapping[str, DataFrame], tree: DataFrame, bridge: DataFrame) -> DataFrame:
     """The industry and county codes of the named payroll tables that the crosswalks lack.
 

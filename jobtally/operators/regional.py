@@ -35,7 +35,7 @@ def with_quotients(jobs: DataFrame) -> DataFrame:
         .withColumn("overall_share", F.try_divide("in_states", F.sum("in_states").over(Window.partitionBy("year"))))
         .drop("in_states")
     )
-    area_jobs = F.sum("jobs").over(Window.partitionBy("year", *AREA))
+    area_jobs = F.sum("jobs").over(Window.partitionBy("area_id", "year", "area_type"))
     return (
         sectors.withColumn("area_share", F.try_divide("jobs", area_jobs))
         .join(overall, ["year", "naics"])
@@ -52,7 +52,7 @@ def assign_to_base(jobs: DataFrame, always_basic: Collection[str] = ALWAYS_BASIC
     they bring in (``supported_``). ``assigned_`` is direct plus supported and adds up to the area's
     total. In an area without any base, each sector keeps its own.
     """
-    area = Window.partitionBy("year", *AREA)
+    area = Window.partitionBy("area_id", "year", "area_type")
     surplus = F.greatest(1 - F.try_divide(F.lit(1), "quotient"), F.lit(0))
     basic_share = (
         F.when(F.col("jobs") <= 0, 0.0)

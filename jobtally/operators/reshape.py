@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtally.operators.rows import sort_lead
+
 MAX_WIDE_COLUMNS = 10_000
 
 
@@ -36,5 +38,5 @@ def periods_as_columns(rows: DataFrame, keys: Sequence[str], period: str, value:
     if len(found) > MAX_WIDE_COLUMNS:
         raise ValueError(f"{period} has more than {MAX_WIDE_COLUMNS} values, too many for a wide table")
     entry = F.struct(F.col(period).cast("string"), value)
-    series = rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_period"))
+    series = rows.groupBy(sort_lead(*keys), *keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_period"))
     return series.selectExpr(*keys, *[f"by_period['{label}'] AS `{label}`" for (label,) in found])

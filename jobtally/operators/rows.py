@@ -14,6 +14,14 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for work that is large for their size. The groups must be bounded.
+
+    The number of tasks is fixed because Spark would otherwise size them by bytes and use too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sort_lead(*keys: str) -> Column:
     """A hash of the keys, to put before them wherever Spark forms groups by sorting.
 
@@ -24,7 +32,10 @@ def sort_lead(*keys: str) -> Column:
 
 
 def group_window(*keys: str) -> WindowSpec:
-    """A window over each group, for tables that have very many small ones."""
+    """A window over each of very many small groups.
+
+    Spark sorts anew for each ``select`` that uses it; to share a sort, add ``sort_lead`` as a column.
+    """
     return Window.partitionBy(sort_lead(*keys), *keys)
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtally.operators.rows import sort_lead
+
 SERIES = ("series_id", "geo")
 OBSERVATION = (*SERIES, "obs_date")
 
@@ -37,7 +39,7 @@ def newest_release(points: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return (
         points.select(*OBSERVATION, "vintage", "value", *extra)
         .distinct()
-        .withColumn("newest", F.max("vintage").over(Window.partitionBy(*SERIES)))
+        .withColumn("newest", F.max("vintage").over(Window.partitionBy("geo", "series_id")))
         .where("vintage = newest")
         .drop("newest")
     )
@@ -91,25 +93,25 @@ def fill_gaps(
     of the series, but leaves runs longer than ``max_gap``. ``filled`` carries values across those too.
     """
     # Both directions use a running frame: one that ends at the last row would be recomputed for each row.
-    running = Window.partitionBy(*series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("_lead", *series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward, backward = running.orderBy(time), running.orderBy(F.desc(time))
-    here = F.col("_position")
-    known = F.when(F.col(value).isNotNull(), F.struct(here.alias("at"), F.col(value).alias("value")))
+    known_at = F.expr(f"if({value} IS NULL, NULL, _at)")
     neighbours = {
-        "_before": F.last(known, ignorenulls=True).over(forward),
-        "_after": F.last(known, ignorenulls=True).over(backward),
-        "_past_end": here + F.row_number().over(backward),
+        "_before": F.last(value, ignorenulls=True).over(forward),
+        "_before_at": F.max(known_at).over(forward),
+        "_after": F.last(value, ignorenulls=True).over(backward),
+        "_after_at": F.min(known_at).over(backward),
+        "_last_at": F.max("_at").over(backward),
     }
-    before, after = F.col("_before"), F.col("_after")
-    gap = F.coalesce(after["at"], "_past_end") - F.coalesce(before["at"], F.lit(0)) - 1
-    rise = F.try_divide((after["value"] - before["value"]) * (here - before["at"]), after["at"] - before["at"])
-    nearest = F.coalesce(before["value"], after["value"])
-    interpolated = F.coalesce(before["value"] + rise, nearest)
+    on_line = "_before + try_divide((_after - _before) * (_at - _before_at), _after_at - _before_at)"
+    interpolated = F.expr(f"coalesce({on_line}, _before, _after)")
     if max_gap is not None:
+        gap = F.expr("ifnull(_after_at, _last_at + 1) - ifnull(_before_at, 0) - 1")
         interpolated = F.when(gap <= max_gap, interpolated)
     return (
-        rows.withColumn("_position", F.row_number().over(forward))
+        rows.withColumn("_lead", sort_lead(*series))
+        .withColumn("_at", F.row_number().over(forward))
         .withColumns(neighbours)
-        .withColumns({"interpolated": interpolated, "filled": F.coalesce(interpolated, nearest)})
-        .drop("_position", *neighbours)
+        .withColumns({"interpolated": interpolated, "filled": F.coalesce(interpolated, "_before", "_after")})
+        .drop("_lead", "_at", *neighbours)
     )

@@ -15,9 +15,15 @@ _PAYROLL_MEASURES = {"ws": "employment", "incws": "wages", "largest_firm": "larg
 _ADDITIVE = ("ws", "incws", "firmws", "prop", "incp", "jobs", "inc", "firms")
 
 
+def payroll_years(payroll: DataFrame) -> list[int]:
+    """The years for which there are payroll cells."""
+    return [year for (year,) in payroll.select("year").distinct().collect()]
+
+
 def total_jobs(
     payroll: DataFrame,
     proprietor_cells: DataFrame,
+    last_proprietor_year: int,
     levels: Collection[int] = ALL_LEVELS,
     receipts_scale: float = 1,
 ) -> DataFrame:
@@ -25,13 +31,13 @@ def total_jobs(
 
     Proprietor cells count if they hold anything and the payroll covers their year. Receipts are added to
     wages as they are; the source states them in thousands, so a ``receipts_scale`` of 1000 gives income
-    in dollars. ``payroll`` must include the sectors whatever ``levels`` are wanted. Both inputs are read
-    several times, so they should be stored or materialized.
+    in dollars. Totals rest on sectors, so both inputs must include those if totals are wanted. They are
+    read several times and should be stored or materialized.
     """
     moved_forward, years = in_parallel(
         payroll.sparkSession,
-        lambda: proprietors.nowcast(proprietor_cells, payroll),
-        lambda: payroll.selectExpr("collect_set(year)").first()[0],
+        lambda: proprietors.nowcast(proprietor_cells, payroll, last_proprietor_year),
+        lambda: payroll_years(payroll),
     )
     self_employed = moved_forward.where(F.expr("prop + inc > 0") & is_one_of("year", years))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import CELL_KEY, SECTOR_LEVEL, SUBSECTOR_LEVEL
+from jobtally.functions.codes import CELL_KEY, SECTOR_LEVEL
 from jobtally.operators import proprietors, totals
 from jobtally.operators.establishments import received_before
-from jobtally.operators.rows import repeated_keys
+from jobtally.operators.quality import ambiguous_cells
 from jobtally.plans import stages
 from jobtally.plans.stages import ESTIMATE_YEAR
 from jobtally.session import in_parallel
@@ -19,9 +19,7 @@ from jobtally.storage.tables import report_findings, store
 
 def proprietor_county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proprietor rows under the payroll's codes, levels and names; also a view of this name."""
-    inputs = Inputs(spark, data_dir)
-    rows = proprietors.county_rows(inputs["proprietor_survey"], inputs["industry_tree"])
-    return offer_view(rows, "proprietor_county_rows")
+    return offer_view(stages.proprietor_rows(Inputs(spark, data_dir)), "proprietor_county_rows")
 
 
 def proprietor_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +29,8 @@ def proprietor_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proprietor_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proprietor cells, which lag the payroll, with one more year estimated from payroll growth."""
-    payroll, cells = stages.both_sides(Inputs(spark, data_dir), (SECTOR_LEVEL, SUBSECTOR_LEVEL))
-    return proprietors.nowcast(cells, payroll)
+    sides = stages.both_sides(Inputs(spark, data_dir), proprietors.LEVELS)
+    return proprietors.nowcast(sides.proprietor_cells, sides.payroll, sides.last_proprietor_year)
 
 
 def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +48,11 @@ def total_jobs_estimate(
     Payroll cells that year, area and industry code alone cannot tell apart go to ``ambiguous_cells``.
     """
     out_dir = output_folder(spark, out_dir)
-    payroll, cells = stages.both_sides(Inputs(spark, data_dir))
+    sides = stages.both_sides(Inputs(spark, data_dir))
     stored, _ = in_parallel(
         spark,
-        lambda: store(totals.total_jobs(payroll, cells, receipts_scale=receipts_scale), out_dir, "total_jobs"),
-        lambda: report_findings(repeated_keys(payroll, ["year", "area_id", "naics"]), out_dir, "ambiguous_cells"),
+        lambda: store(totals.total_jobs(*sides, receipts_scale=receipts_scale), out_dir, "total_jobs"),
+        lambda: report_findings(ambiguous_cells(sides.payroll), out_dir, "ambiguous_cells"),
     )
     return stored
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.operators import cells, disclosure, job_series, totals
+from jobtally.operators import cells, disclosure, job_series, proprietors, totals
 from jobtally.operators.rows import stack
 from jobtally.plans import stages
 from jobtally.plans.deliverables import export_job_series, jobs_releases, publish_jobs
@@ -99,14 +99,15 @@ class AnnualRun:
         table.replace(cells.county_industry(self.result("firm_listing_build")))
 
     def _roll_up_areas(self, table: StoredTable) -> None:
-        counties = cells.county_cells(self.result("county_industry_build"))
-        table.replace(cells.area_cells(counties, self.inputs["area_bridge"]))
+        industries = self.result("county_industry_build")
+        table.replace(cells.area_cells_from_industries(industries, self.inputs["area_bridge"]))
 
     def _roll_up_proprietors(self, table: StoredTable) -> None:
         table.replace(stages.proprietor_cells(self.inputs))
 
     def _estimate_total_jobs(self, table: StoredTable) -> None:
-        table.replace(totals.total_jobs(self.result("payroll_area_cells"), self.result("proprietor_area_cells")))
+        payroll, self_employed = self.result("payroll_area_cells"), self.result("proprietor_area_cells")
+        table.replace(totals.total_jobs(payroll, self_employed, proprietors.last_detailed_year(self_employed)))
 
     def _audit_suppression(self, table: StoredTable) -> None:
         table.replace(disclosure.hidden_totals(disclosure.suppress(self._publication_cells(), strict=False)))

@@ -1,10 +1,12 @@
 """The chain from the input tables to total jobs, on which most jobs build."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL
+from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
+from jobtally.functions.numbers import is_one_of
 from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, totals
 from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
@@ -23,27 +25,46 @@ def listing(inputs: Inputs) -> DataFrame:
 
 def payroll_cells(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
     """Payroll jobs by year, area and industry. Levels that are not asked for are not computed."""
-    return cells.area_cells_from_listing(listing(inputs), inputs["area_bridge"], levels)
+    bridge = inputs["area_bridge"]
+    rows, nested = in_parallel(inputs.spark, lambda: listing(inputs), lambda: cells.areas_nest(bridge))
+    return cells.area_cells_from_listing(rows, bridge, levels, nested=nested)
+
+
+def proprietor_rows(inputs: Inputs) -> DataFrame:
+    """Sole proprietors by year, county and industry."""
+    return proprietors.county_rows(inputs["proprietor_survey"], inputs["industry_tree"])
 
 
 def proprietor_cells(inputs: Inputs) -> DataFrame:
     """Sole proprietors by year, area and industry."""
-    counties = proprietors.county_rows(inputs["proprietor_survey"], inputs["industry_tree"])
-    return proprietors.area_cells(counties, inputs["area_bridge"])
+    return proprietors.area_cells(proprietor_rows(inputs), inputs["area_bridge"])
+
+
+class Sides(NamedTuple):
+    """What total jobs are made from. The cells are materialized, so the payroll records are summed once."""
+
+    payroll: DataFrame
+    proprietor_cells: DataFrame
+    last_proprietor_year: int
 
 
-def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> list[DataFrame]:
-    """The payroll cells and the proprietor cells, materialized so that the raw records are read only once."""
-    return in_parallel(
-        inputs.spark,
-        lambda: materialize(payroll_cells(inputs, levels)),
-        lambda: materialize(proprietor_cells(inputs)),
+def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> Sides:
+    """The payroll cells and proprietor cells that total jobs at the given levels need."""
+    # The proprietors' new total is the sum of their sectors; the payroll's totals tell which years it covers.
+    needed = {SECTOR_LEVEL, *levels} if TOTAL_LEVEL in levels else set(levels)
+    return Sides(
+        *in_parallel(
+            inputs.spark,
+            lambda: materialize(payroll_cells(inputs, {TOTAL_LEVEL, *needed})),
+            lambda: materialize(proprietor_cells(inputs).where(is_one_of("lvl", needed))),
+            lambda: proprietors.last_detailed_year(proprietor_rows(inputs)),
+        )
     )
 
 
 def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
     """Payroll jobs and proprietors together, at the given levels."""
-    return totals.total_jobs(*both_sides(inputs, {SECTOR_LEVEL, *levels}), levels)
+    return totals.total_jobs(*both_sides(inputs, levels), levels)
 
 
 def publication_cells(inputs: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from jobtally.storage.manifest import Manifest
 
 log = logging.getLogger(__name__)
 
-_PERIOD = "stored_period"
+_PART = "stored_part"
 
 
 class StoredTable:
@@ -49,6 +49,13 @@ class StoredTable:
         """Add the rows as one part. Using a label again replaces that part, so a retry adds nothing."""
         self._commit(rows, {**self.parts(), label: self._write(rows)})
 
+    def append_split(self, rows: DataFrame, label: str, kind: Column) -> list[str]:
+        """``append`` with one part, labelled ``<label>/<kind>``, per kind of row; returns those labels."""
+        written = self._write_split(rows.withColumn(_PART, kind))
+        parts = {f"{label}/{value}": folder for value, folder in written.items()}
+        self._commit(rows, {**self.parts(), **parts})
+        return list(parts)
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
@@ -57,6 +64,12 @@ class StoredTable:
         rows.write.parquet(self.manifest.locate(folder))
         return folder
 
+    def _write_split(self, labelled: DataFrame) -> dict[str, str]:
+        folder = self.manifest.new_folder()
+        labelled.write.partitionBy(_PART).parquet(self.manifest.locate(folder))
+        names = [name for name in self.manifest.children(folder) if name.startswith(_PART)]
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+
     def _commit(self, rows: DataFrame, parts: dict[str, str]) -> None:
         self.manifest.commit({"parts": parts, "schema": rows.schema.jsonValue()})
 
@@ -95,12 +108,8 @@ class PeriodTable(StoredTable):
         return periods
 
     def _write_periods(self, rows: DataFrame) -> dict[str, str]:
-        folder = self.manifest.new_folder()
         # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PERIOD, self._label).hint("rebalance", _PERIOD)
-        labelled.write.partitionBy(_PERIOD).parquet(self.manifest.locate(folder))
-        names = [name for name in self.manifest.children(folder) if name.startswith(_PERIOD)]
-        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in names}
+        return self._write_split(rows.withColumn(_PART, self._label).hint("rebalance", _PART))
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What all streaming jobs share: reading a landing folder, checkpoints, and handing batches to storage."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,15 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch while it is read several times, so that the work behind it is done once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """A stream that maintains stored tables in the folder ``<out_dir>/<name>``.
 
@@ -42,7 +53,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, at an interval such as ``"10 minutes"`` or else until no file is left."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
@@ -50,10 +61,3 @@ class StreamJob(ABC):
         """Work through everything that has landed so far and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.absorb(batch, batch_id)
-        finally:
-            batch.unpersist()

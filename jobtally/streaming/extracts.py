@@ -8,7 +8,7 @@ from jobtally.sources.downloads import from_source
 from jobtally.sources.extracts import annual_records
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import PeriodTable
-from jobtally.streaming.base import StreamJob
+from jobtally.streaming.base import StreamJob, cached
 
 _KEY = ("stfips", "area", "periodyear", "ownership", "code")
 _FIGURES = ("avgemp", "estab")
@@ -29,7 +29,8 @@ class NewestExtracts(StreamJob):
         return annual_records(from_source(stream, "extract"), [*_KEY, *_FIGURES], carry=_ORIGIN)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.merge(batch, lambda figures: keep_greatest(figures, _KEY, [*_ORIGIN, *_FIGURES]))
+        with cached(batch):
+            self._figures.merge(batch, lambda figures: keep_greatest(figures, _KEY, [*_ORIGIN, *_FIGURES]))
 
     def result(self) -> DataFrame:
         return self._figures.read().select(*_KEY, *_FIGURES, "path")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import COUNTY, has_valid_quarter
-from jobtally.functions.numbers import job_months, sum_or_zero
+from jobtally.functions.numbers import job_months, sum_or_zero, sums
 from jobtally.incremental import REPORT_FIELDS, CurrentReports, TouchedSlices
 from jobtally.operators.employers import establishment_risk
 from jobtally.operators.establishments import FILING_ORDER, usable_reports, with_sector
@@ -16,7 +16,7 @@ from jobtally.operators.quality import rejection_reason
 from jobtally.operators.rows import keep_greatest
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import PeriodTable, StoredTable
-from jobtally.streaming.base import StreamJob
+from jobtally.streaming.base import StreamJob, cached
 
 LATE_AFTER_DAYS = 90
 
@@ -49,7 +49,8 @@ class CountyPayroll(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # A batch holds whole totals, not increments, and the newer total is the one with more reports.
-        self._totals.merge(batch, lambda totals: keep_greatest(totals, _COUNTY_SECTOR, ["reports"]))
+        with cached(batch):
+            self._totals.merge(batch, lambda totals: keep_greatest(totals, _COUNTY_SECTOR, ["reports"]))
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -63,19 +64,20 @@ class ReportIntake(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self.accepted = StoredTable(inputs.spark, f"{self.root}/accepted")
-        self.quarantine = StoredTable(inputs.spark, f"{self.root}/quarantine")
+        self._routed = StoredTable(inputs.spark, f"{self.root}/routed")
         self._counts = StoredTable(inputs.spark, f"{self.root}/counts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["report_id"]).withColumn("reason", rejection_reason())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = F.col("reason").isNull()
-        quarter_end = F.expr("last_day(make_date(year, 3 * quarter, 1))")
-        delay = F.when(accepted, F.datediff(F.col("received_at").cast("date"), quarter_end))
+        label, accepted = f"batch-{batch_id}", F.col("reason").isNull()
+        # One pass writes both stores; counting from the written files then reads only five columns.
+        parts = self._routed.append_split(batch, label, F.when(accepted, "accepted").otherwise("quarantine"))
+        delay = F.when(accepted, F.expr("datediff(date(received_at), last_day(make_date(year, 3 * quarter, 1)))"))
         counts = (
-            batch.withColumn("month_start", F.trunc(F.col("received_at").cast("date"), "month"))
+            self._routed.read(parts)
+            .withColumn("month_start", F.expr("trunc(date(received_at), 'month')"))
             .groupBy(*_STATE_MONTH)
             .agg(
                 F.count_if(accepted).alias("accepted"),
@@ -84,15 +86,22 @@ class ReportIntake(StreamJob):
                 F.max(delay).alias("max_delay_days"),
             )
         )
-        label = f"batch-{batch_id}"
-        self.accepted.append(batch.where(accepted).drop("reason"), label)
-        self.quarantine.append(batch.where(~accepted), label)
         self._counts.append(counts, label)
 
+    def accepted(self) -> DataFrame:
+        """The accepted reports, once each."""
+        return self._store("accepted").drop("reason")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected reports, once each, with the ``reason``."""
+        return self._store("quarantine")
+
     def result(self) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("accepted", "rejected", "late")]
         longest = F.max("max_delay_days").alias("max_delay_days")
-        return self._counts.read().groupBy(*_STATE_MONTH).agg(*sums, longest)
+        return self._counts.read().groupBy(*_STATE_MONTH).agg(*sums("accepted", "rejected", "late"), longest)
+
+    def _store(self, route: str) -> DataFrame:
+        return self._routed.read({label for label in self._routed.parts() if label.endswith(route)})
 
 
 class DisclosureWatch(StreamJob):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtally.operators.rows import sort_lead
 from jobtally.operators.series import OBSERVATION
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import PeriodTable
@@ -39,10 +40,11 @@ class LatestSeries(StreamJob):
 
 def _combine(observations: DataFrame) -> DataFrame:
     """Keeping the labels seen, at most one a month, instead of a count makes a repeated batch harmless."""
-    return observations.groupBy(*OBSERVATION).agg(
+    combined = observations.groupBy(sort_lead(*OBSERVATION).alias("lead"), *OBSERVATION).agg(
         F.max("vintage").alias("vintage"),
         F.max_by("value", "vintage").alias("value"),
         F.min("first_vintage").alias("first_vintage"),
         F.min_by("first_value", "first_vintage").alias("first_value"),
         F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"),
     )
+    return combined.drop("lead")

@@ -165,8 +165,11 @@ def test_a_cell_that_public_figures_give_away_is_reported(spark):
     assert values(protection.protect(*table).where("initial_suppression"), "protected") == [(False,)]
 
 
-def test_an_area_that_crosses_states_is_refused(spark):
-    table, bridge = one_state(spark, [[5, 9], [8, 7]])
-    stray = frame(spark, "area_bridge", [("0001", "001", "region", "0002801", "elsewhere")])
-    with pytest.raises(Exception, match="0002801 is listed for a county of state 0001"):
-        margins.closure(disclosure.suppress(table), bridge.union(stray)).collect()
+def test_states_that_share_a_region_are_solved_together(spark):
+    areas = [("county", "0001001", 5, 1), ("county", "0002001", 7, 9), ("region", "0002801", 12, 10)]
+    table = frame(spark, CELLS, [(2020, 2, kind, area, "11", jobs, firms, 0, None) for kind, area, jobs, firms in areas])
+    bridge = frame(spark, "area_bridge", [(state, "001", "region", "0002801", None) for state in ("0001", "0002")])
+    found = margins.recoverable(disclosure.suppress(table), bridge)
+    assert values(found, "area_id", "recovered_round") == [("0001001", 1)]
+    with pytest.raises(ValueError, match="spans two states"):
+        protection.protect(table, bridge)

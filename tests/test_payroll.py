@@ -77,6 +77,17 @@ def test_the_direct_way_to_area_cells_equals_the_layered_one(spark, messy):
     assert_same_rows(stages.payroll_cells(inputs, [0, 4]), expected)
 
 
+def test_a_region_that_spans_two_states_is_one_cell(spark, tmp_path):
+    states = ("0001", "0002")
+    folder = write_tables(
+        tmp_path,
+        payroll_quarters=[report(8, state_fips=state) for state in states],
+        area_bridge=[(state, "001", "region", "0001801", None) for state in states],
+        industry_tree=TREE,
+    )
+    assert values(payroll.payroll_area_cells(spark, folder).where("lvl = 0"), "employment") == [(4,)]
+
+
 def test_the_three_views_make_up_the_county_cells(spark, messy):
     payroll.county_cells(spark, messy)
     parts = spark.sql("TABLE private_cells UNION ALL TABLE government_cells UNION ALL TABLE total_cells")

@@ -64,8 +64,8 @@ def test_intake_routes_each_filing_once(deliver):
     faulty = [report(quarter=9, cnty=None), report(cnty="900")]
     job = deliver(ReportIntake, [on_time, faulty[0]], [on_time, late, late, *faulty])
     assert values(job.result()) == [("0001", date(2020, 5, 1), 0, 2, 0, None), ("0001", date(2020, 6, 1), 2, 0, 1, 91)]
-    assert values(job.accepted.read(), "report_id") == [(on_time["report_id"],), (late["report_id"],)]
-    assert values(job.quarantine.read(), "reason") == [("bad_quarter",), ("no_county",)]
+    assert values(job.accepted(), "report_id") == [(on_time["report_id"],), (late["report_id"],)]
+    assert values(job.quarantine(), "reason") == [("bad_quarter",), ("no_county",)]
 
 
 def test_an_amendment_withdraws_the_report_that_it_replaces(deliver):

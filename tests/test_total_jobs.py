@@ -3,7 +3,9 @@
 import pytest
 
 from jobtally.operators import proprietors, totals
-from tests.building import frame, values
+from jobtally.plans import stages
+from jobtally.sources.inputs import Inputs
+from tests.building import county_areas, frame, industry, report, values, write_tables
 
 KEY = "year int, lvl int, area_type string, area_id string, naics string"
 
@@ -31,7 +33,7 @@ def test_growth_is_zero_without_a_basis(spark):
 def test_the_nowcast_follows_payroll_and_rebuilds_the_total(spark):
     payroll = payroll_cells(spark, (2020, "11", 1), (2022, "11", 80), (2024, "11", 100), (2025, "11", 9))
     last = [(2023, "10", 999, 999), (2023, "11", 200, 8), (2023, "21", 50, None), (2023, "111", 7, 7)]
-    moved = proprietors.nowcast(proprietor_cells(spark, (2022, "23", 5, 5), *last), payroll)
+    moved = proprietors.nowcast(proprietor_cells(spark, (2022, "23", 5, 5), *last), payroll, 2023)
     assert values(moved.where("year = 2024"), "naics", "prop", "inc", "f_prop") == [
         ("10", 300, 10, None),
         ("11", 250, 10, 1),
@@ -42,14 +44,25 @@ def test_the_nowcast_follows_payroll_and_rebuilds_the_total(spark):
 
 def test_a_total_that_the_source_has_is_kept(spark):
     cells = proprietor_cells(spark, (2023, "11", 200, 8), (2024, "10", 7, 7))
-    assert values(proprietors.nowcast(cells, payroll_cells(spark)).where("lvl = 0"), "year", "prop") == [(2024, 7)]
+    assert values(proprietors.nowcast(cells, payroll_cells(spark), proprietors.last_detailed_year(cells)).where("lvl = 0"), "year", "prop") == [(2024, 7)]
 
 
 def test_proprietors_count_only_with_receipts_and_in_payroll_years(spark):
     cells = proprietor_cells(spark, (2020, "21", 4, 9), (2020, "23", 4, None), (2019, "11", 4, 9), (2020, "11", 3, 2))
-    jobs = totals.total_jobs(payroll_cells(spark, (2020, "11", None), (2020, "1111", 6)), cells, receipts_scale=1000)
+    jobs = totals.total_jobs(payroll_cells(spark, (2020, "11", None), (2020, "1111", 6)), cells, 2020, receipts_scale=1000)
     assert values(jobs, "year", "naics", "ws", "jobs", "firms", "inc", "f_prop") == [
         (2020, "11", 0, 3, 5, 2500, 1),
         (2020, "1111", 6, 6, 2, 500, None),
         (2020, "21", 0, 4, 4, 9000, 1),
     ]
+
+
+def test_a_year_with_only_unstated_ownership_is_still_a_payroll_year(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        payroll_quarters=[report(own_code=None)],
+        proprietor_survey=[(2020, "0001", "001", "111", 4, None, 9, None)],
+        industry_tree=[industry("111110")],
+        area_bridge=county_areas("001")[:1],
+    )
+    assert values(stages.total_jobs(Inputs(spark, folder), [3]), "year", "naics", "jobs") == [(2020, "111", 4)]
