@@ -1,6 +1,8 @@
 """Finding peer counties: k-means on the share of each sector in a county's private establishments."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import COUNTY, PRIVATE, establishment_id
 from jobtally.functions.numbers import or_zero
 from jobtally.operators.establishments import with_sector
+from jobtally.session import in_parallel
 from jobtally.storage.folders import materialize
 
 
@@ -33,8 +36,11 @@ def industry_mix(reports: DataFrame, tree: DataFrame, bridge: DataFrame) -> Data
     )
 
 
-def cluster_counties(mix: DataFrame, clusters: int = 4, starts: int = 2) -> DataFrame:
-    """Number each county's ``cluster`` from 0, keeping the best of several seeded starts."""
+def cluster_counties(mix: DataFrame, clusters: int = 4) -> DataFrame:
+    """Number each county's ``cluster`` from 0, keeping the better of two ways to start.
+
+    The usual start favours outliers, which tiny counties are, so a plain random one competes with it.
+    """
     counties = materialize(mix)
     mixes = sorted(shares for (shares,) in counties.select("shares").distinct().take(clusters + 1))
     if len(mixes) <= clusters:
@@ -42,7 +48,15 @@ def cluster_counties(mix: DataFrame, clusters: int = 4, starts: int = 2) -> Data
         assigned = counties.withColumn("cluster", (position - 1).cast("int"))
     else:
         vectors = counties.withColumn("features", array_to_vector("shares"))
-        method = KMeans(k=clusters, predictionCol="cluster", maxIter=100)
-        models = [method.setSeed(seed).fit(vectors) for seed in range(starts)]
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+        fits = [
+            partial(KMeans(k=clusters, initMode=start, seed=0, maxIter=100, predictionCol="cluster").fit, vectors)
+            for start in ("k-means||", "random")
+        ]
+        models = in_parallel(mix.sparkSession, *fits)
+        assigned = min(models, key=_shortfall).transform(vectors)
     return assigned.select(*COUNTY, "establishments", "cluster")
+
+
+def _shortfall(model: KMeansModel) -> tuple[int, float]:
+    """Ranks models: first by the number of clusters found, then by the distance of counties to them."""
+    return -len(model.clusterCenters()), model.summary.trainingCost

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import job_months, or_zero
 from jobtally.operators.establishments import usable_reports
+from jobtally.operators.rows import sort_lead, splittable
 from jobtally.storage.folders import materialize
 
 _ESTABLISHMENT = ["state_fips", "seasid"]
@@ -67,7 +68,7 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
     histories = (
         training.groupBy(*_ESTABLISHMENT, "year")
         .agg(_anchor("own").alias("anchor"))
-        .groupBy(*_ESTABLISHMENT)
+        .groupBy(sort_lead(*_ESTABLISHMENT), *_ESTABLISHMENT)
         .agg(F.collect_list(F.struct("year", "anchor")).alias("history"))
     )
     industries = training.groupBy("naics").agg(_anchor("industry").alias("industry_anchor"))
@@ -77,7 +78,7 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
     )
     overall = training.agg(_anchor("overall")).scalar()
     return (
-        targets.join(histories, _ESTABLISHMENT, "left")
+        targets.join(splittable(histories), _ESTABLISHMENT, "left")
         .join(industries, "naics", "left")
         .withColumn("anchor", F.coalesce(F.array_min(by_distance)["anchor"], "industry_anchor", overall))
         .selectExpr(
@@ -94,9 +95,9 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
 def _learn_growth(calibration: DataFrame) -> Column:
     """Logarithmic job growth as an expression of ``wage_growth``; one for one where examples are few."""
     x, y = F.col("wage_growth"), F.ln(F.try_divide("actual", "anchor_jobs"))
-    fits = calibration.groupBy("basis").agg(F.regr_count(y, x), F.regr_avgx(y, x), F.regr_avgy(y, x), F.regr_slope(y, x))
+    figures = [figure(y, x) for figure in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_slope)]
     growth = x
-    for basis, examples, mean_x, mean_y, slope in fits.collect():
+    for basis, examples, mean_x, mean_y, slope in calibration.groupBy("basis").agg(*figures).collect():
         if examples >= _MIN_EXAMPLES and slope is not None:
             elasticity = min(max(slope, 0.0), 1.0)
             growth = F.when(F.col("basis") == basis, mean_y + elasticity * (x - mean_x)).otherwise(growth)

@@ -28,27 +28,26 @@ def account_names(reports: DataFrame, tree: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(training: DataFrame, vocabulary: int = 100_000) -> PipelineModel:
-    """Learn ``predicted_sector`` from ``words``. A word used by a single business says nothing and is left out."""
+def fit_classifier(training: DataFrame, min_accounts: int = 2, vocabulary: int = 100_000) -> PipelineModel:
+    """Learn ``predicted_sector`` from the commonest ``words`` that at least ``min_accounts`` use."""
     sectors = StringIndexer(inputCol="actual_sector", outputCol="label").fit(training)
-    # A word that every account has keeps the vocabulary from being empty when no names are known.
     stages = [
-        sectors.setHandleInvalid("keep"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
-        NaiveBayes(smoothing=0.3),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=min_accounts, vocabSize=vocabulary, binary=True),
+        NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(sectors.transform(training))
 
 
 def suggest_sectors(reports: DataFrame, tree: DataFrame) -> DataFrame:
     """A sector for every unlabelled and holdout account; null only if there is nothing to learn from."""
+    # A word that every account has keeps the vocabulary from being empty when no names are known.
     accounts = materialize(account_names(reports, tree).withColumn("words", F.array_append("words", "")))
     training, wanted = accounts.where("kind = 'training'"), accounts.where("kind != 'training'")
-    if training.isEmpty():
-        predicted = wanted.withColumn("predicted_sector", F.lit(None).cast("string"))
+    if examples := training.count():
+        predicted = fit_classifier(training, min_accounts=min(2, examples)).transform(wanted)
     else:
-        predicted = fit_classifier(training).transform(wanted)
+        predicted = wanted.withColumn("predicted_sector", F.lit(None).cast("string"))
     return predicted.select("ui_acct_num", "kind", "actual_sector", "predicted_sector")
 
 

@@ -81,22 +81,32 @@ def largest_in_cells(listing: DataFrame, bridge: DataFrame, count: int = 3) -> D
 
 
 def account_groups(reports: DataFrame) -> DataFrame:
-    """Group the accounts that are linked by chains of shared employer numbers.
-
-    Each account is linked only to the least account of each of its numbers, so a number with very many
-    accounts gives that many links and not all their pairs.
-    """
+    """Group the accounts that are linked by chains of shared employer numbers, and size the groups."""
     pairs = materialize(reports.select("ui_acct_num", "ein").distinct())
-    anchored = materialize(with_group_figures(pairs, "ein", "ui_acct_num", anchor=(F.min, "ui_acct_num")))
-    roots = component_roots(anchored.select("ui_acct_num", "anchor")).withColumnRenamed("node", "ui_acct_num")
+    anchored = materialize(_with_anchors(pairs))
     # Counting each employer number at its least account alone counts it once in the whole group.
     members = (
         stack(pairs.where("ein IS NULL"), anchored)
         .groupBy("ui_acct_num")
         .agg(F.count_if(F.col("anchor") == F.col("ui_acct_num")).alias("numbers"))
-        .join(roots, "ui_acct_num", "left")
+        .join(_group_roots(anchored), "ui_acct_num", "left")
         .selectExpr("ui_acct_num", "coalesce(root, ui_acct_num) AS group_id", "numbers", "1 AS one")
     )
     sizes = {"accounts": (F.sum, "one"), "employer_numbers": (F.sum, "numbers")}
     sized = with_group_figures(materialize(members), "group_id", "ui_acct_num", **sizes)
     return sized.select("ui_acct_num", "group_id", *sizes)
+
+
+def under_group_numbers(reports: DataFrame) -> DataFrame:
+    """The reports with the id of their account's group in place of the employer number."""
+    roots = _group_roots(_with_anchors(materialize(reports.select("ui_acct_num", "ein").distinct())))
+    return reports.join(roots, "ui_acct_num", "left").withColumn("ein", F.coalesce("root", "ui_acct_num")).drop("root")
+
+
+def _with_anchors(pairs: DataFrame) -> DataFrame:
+    """Link each account to the least account of each of its numbers, and not to all the others."""
+    return with_group_figures(pairs, "ein", "ui_acct_num", anchor=(F.min, "ui_acct_num"))
+
+
+def _group_roots(anchored: DataFrame) -> DataFrame:
+    return component_roots(anchored.select("ui_acct_num", "anchor")).withColumnRenamed("node", "ui_acct_num")

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import (
-    COUNTY,
-    LEVEL_COLUMNS,
-    establishment_id,
-    has_known_county,
-    has_valid_quarter,
-)
+from jobtally.functions.codes import COUNTY, LEVEL_COLUMNS, establishment_id, has_known_county, has_valid_quarter
 from jobtally.functions.numbers import job_months
 from jobtally.operators.rows import keep_greatest, sort_lead
 

@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import (
-    ALL_INDUSTRIES,
-    AREA,
-    CELL_KEY,
-    COUNTY,
-    SECTOR_LEVEL,
-    SUBSECTOR_LEVEL,
-    TOTAL_LEVEL,
-)
+from jobtally.functions.codes import ALL_INDUSTRIES, AREA, CELL_KEY, SECTOR_LEVEL, SUBSECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import sums
 from jobtally.operators.cells import in_areas, level_codes
 from jobtally.operators.rows import group_window, stack, year_before

@@ -7,8 +7,8 @@ sent around cycles of hidden cells without any of them going below zero.
 
 Finding the cheapest such cells is NP-hard. As in Castro, "A Shortest-Paths Heuristic for Statistical Data
 Protection in Positive Tables" (2007), each risky cell takes the cheapest cycles given what is hidden
-already. Each complement is then shown again if cheaper cells, or none, can take its place. Spark derives the network and
-hands each task whole blocks, as described in ``margins``.
+already. Each complement is then shown again if cheaper cells, or none, can take its place. Spark derives
+the network and hands each task whole blocks, as described in ``margins``.
 """
 
 import heapq

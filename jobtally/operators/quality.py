@@ -5,10 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import establishment_id, has_known_county, has_valid_quarter
+from jobtally.functions.codes import (
+    AREA,
+    SECTOR_LEVEL,
+    TOTAL_LEVEL,
+    establishment_id,
+    has_known_county,
+    has_valid_quarter,
+)
 from jobtally.functions.numbers import job_months, sum_or_zero
-from jobtally.operators.establishments import REPORT_KEY, with_sector
-from jobtally.operators.rows import repeated_keys, stack
+from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
+from jobtally.operators.rows import repeated_keys, splittable, stack
 
 OK = "ok"
 
@@ -28,8 +35,7 @@ def with_verdicts(reports: DataFrame, tree: DataFrame, bridge: DataFrame) -> Dat
         .when(job_months().isNull(), "missing_month")
         .otherwise(OK)
     )
-    # Spark splits a hot county only if both sides are shuffled for the join itself, hence the rebalance.
-    looked_up = with_sector(reports, tree, "left").join(mapped.hint("rebalance"), ["state_fips", "cnty"], "left")
+    looked_up = with_sector(reports, tree, "left").join(splittable(mapped), ["state_fips", "cnty"], "left")
     return looked_up.select(*reports.columns, verdict.alias("verdict"))
 
 
@@ -46,6 +52,42 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
     return repeated_keys(keyed, REPORT_KEY, F.count_distinct("report_id").alias("filings"))
 
 
+def overcount(reports: DataFrame) -> DataFrame:
+    """The jobs and wages that each state and year gains from copies and from filings that were amended."""
+    figures = {"reports": F.lit(1), "months": job_months(), "wages": F.col("total_wages")}
+    usable = usable_reports(reports)
+
+    def totals(rows: DataFrame, prefix: str) -> DataFrame:
+        summed = [sum_or_zero(value).alias(prefix + name) for name, value in figures.items()]
+        return rows.groupBy("state_fips", "year").agg(*summed)
+
+    return (
+        totals(usable, "")
+        .join(totals(current_reports(usable), "current_"), ["state_fips", "year"])
+        .selectExpr(
+            "state_fips",
+            "year",
+            "reports",
+            "reports - current_reports AS surplus_reports",
+            "months / 12 AS jobs",
+            "(months - current_months) / 12 AS surplus_jobs",
+            "wages",
+            "wages - current_wages AS surplus_wages",
+        )
+    )
+
+
+def total_gaps(jobs: DataFrame) -> DataFrame:
+    """By how much each area's all-industry total exceeds the sum of its sectors, for each kind of job."""
+    sign = f"if(lvl = {TOTAL_LEVEL}, 1, -1)"
+    gaps = [F.expr(f"sum({sign} * {name}) AS {name}_gap") for name in ("ws", "prop", "jobs")]
+    return (
+        jobs.where(f"area_id IS NOT NULL AND lvl IN ({TOTAL_LEVEL}, {SECTOR_LEVEL})")
+        .groupBy("year", *AREA)
+        .agg(F.expr(f"sum(if(lvl = {TOTAL_LEVEL}, jobs, NULL)) AS total_jobs"), *gaps)
+    )
+
+
 def ambiguous_cells(cells: DataFrame) -> DataFrame:
     """The cells that year, area id and industry code cannot tell apart without level and area type."""
     return repeated_keys(cells, ["year", "area_id", "naics"])

@@ -61,6 +61,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> Dat
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *figures).where("row_count > 1")
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows among which one key may be very common.
+
+    If the aggregate is too large to broadcast, Spark splits the hot key over many tasks, but only when
+    both sides are shuffled for the join itself. This drops the partitioning left by the aggregation.
+    """
+    return lookup.hint("rebalance")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key equals a null key."""
     aside = {key: f"_right_{key}" for key in keys}

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import ALL_LEVELS, AREA, CELL_KEY, county_area_id
 from jobtally.functions.numbers import is_one_of, or_zero, sums
 from jobtally.operators import proprietors
+from jobtally.operators.reshape import matching_columns
 from jobtally.operators.rows import stack
 from jobtally.session import in_parallel
 
 _PAYROLL_MEASURES = {"ws": "employment", "incws": "wages", "largest_firm": "largest_firm", "firmws": "total_firms"}
-_ADDITIVE = ("ws", "incws", "firmws", "prop", "incp", "jobs", "inc", "firms")
 
 
 def payroll_years(payroll: DataFrame) -> list[int]:
@@ -69,12 +69,13 @@ def total_jobs(
 def region_totals(jobs: DataFrame, bridge: DataFrame) -> DataFrame:
     """Sum the finished county cells to regions, keeping the largest of their largest firms."""
     regions = bridge.where("area_type = 'region'").select(county_area_id().alias("county"), "area_id")
+    additive = matching_columns(jobs, "ws|prop|inc|jobs|firms", exclude="^f_")
     return (
         jobs.where("area_type = 'county'")
         .withColumnRenamed("area_id", "county")
         .join(regions, "county")
         .groupBy("year", "lvl", "area_id", "naics")
-        .agg(*sums(*_ADDITIVE), F.max("largest_firm").alias("largest_firm"))
+        .agg(*sums(*additive), F.max("largest_firm").alias("largest_firm"))
     )
 
 

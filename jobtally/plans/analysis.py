@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, SECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.operators import dynamics, labor, public_figures, regional, sketches
-from jobtally.plans import forecast, stages
+from jobtally.plans import stages
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
@@ -43,15 +43,15 @@ def real_wage_panel(
 ) -> DataFrame:
     """Pay per job by area and sector, also in the prices of ``base_year``."""
     is_price_index = (F.col("series_id") == price_series) & (F.col("var") == "prices")
-    prices = forecast.macro_annual_series(spark, data_dir).where(is_price_index)
-    payroll = stages.payroll_cells(Inputs(spark, data_dir), (TOTAL_LEVEL, SECTOR_LEVEL))
-    return regional.real_pay(payroll, prices, base_year)
+    inputs = Inputs(spark, data_dir)
+    payroll = stages.payroll_cells(inputs, (TOTAL_LEVEL, SECTOR_LEVEL))
+    return regional.real_pay(payroll, stages.macro_years(inputs).where(is_price_index), base_year)
 
 
 def jobs_labor_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's jobs, reconciled with its working residents through second jobs and commuting."""
     inputs = Inputs(spark, data_dir)
-    residents = labor.county_years(forecast.county_labor_series(spark, data_dir))
+    residents = labor.county_years(labor.county_series(inputs["series_points"], inputs["area_bridge"]))
     return regional.labor_balance(stages.total_jobs(inputs, [TOTAL_LEVEL]), inputs["county_measures"], residents)
 
 

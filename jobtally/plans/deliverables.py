@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtally.operators import disclosure
 from jobtally.operators.reshape import periods_as_columns
 from jobtally.sources.csv_files import export_csv
-from jobtally.storage.releases import MONTHLY, YEARLY, ReleaseStore
+from jobtally.storage.releases import MONTHLY, YEARLY, Release, ReleaseStore
 
 
 def jobs_releases(spark: SparkSession, out_dir: str) -> ReleaseStore:
@@ -19,12 +19,10 @@ def forecast_releases(spark: SparkSession, out_dir: str) -> ReleaseStore:
     return ReleaseStore(spark, f"{out_dir}/national_forecast", MONTHLY)
 
 
-def publish_jobs(
-    releases: ReleaseStore, cells: DataFrame, vintage: str, version: str, *, strict: bool = False
-) -> None:
-    """Mask publication cells and publish them as the latest release, unless that release exists."""
-    rows = disclosure.release_rows(disclosure.suppress(cells, strict=strict))
-    releases.publish(rows.withColumns({"vintage": F.lit(vintage), "version": F.lit(version)}), vintage, version)
+def publish_jobs(releases: ReleaseStore, suppressed: DataFrame, release: Release) -> None:
+    """Publish the masked figures of suppressed cells as the latest release, unless that release exists."""
+    labels = {name: F.lit(label) for name, label in release._asdict().items()}
+    releases.publish(disclosure.release_rows(suppressed).withColumns(labels), *release)
 
 
 def export_job_series(series: DataFrame, out_dir: str | None) -> None:

@@ -1,17 +1,21 @@
 """Jobs that prepare population, labour force and commuting figures for the forecasting model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.operators import demographics
-from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
 
-def population_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residents of each state and county by year, in eight age bands."""
-    return demographics.age_bands(Inputs(spark, data_dir)["population_ages"])
+def population_age_bands(
+    spark: SparkSession, data_dir: str, *, breaks: Sequence[int] = demographics.AGE_BREAKS
+) -> DataFrame:
+    """Residents of each state and county by year, in the age bands that start at ``breaks``."""
+    return demographics.age_bands(Inputs(spark, data_dir)["population_ages"], breaks)
 
 
 def projection_splice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +23,11 @@ def projection_splice(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.splice_projections(Inputs(spark, data_dir)["county_measures"])
 
 
+def participation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's labour force, adults and participation rate, in all years that the source covers."""
+    return demographics.participation(Inputs(spark, data_dir)["county_measures"])
+
+
 def participation_projection(spark: SparkSession, data_dir: str, *, base_year: int = ESTIMATE_YEAR) -> DataFrame:
     """Each county's labour force participation by age and sex, projected along the national rates."""
     inputs = Inputs(spark, data_dir)

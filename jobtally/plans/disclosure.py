@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtally.functions.codes import AREA, CELL_KEY, SUBSECTOR_LEVEL
 from jobtally.operators import disclosure, employers, margins, protection
 from jobtally.plans import stages
+from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.plans.deliverables import jobs_releases, publish_jobs
-from jobtally.plans.stages import ESTIMATE_YEAR
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import output_folder
+from jobtally.storage.releases import Release
 
 
 def publication_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,9 @@ def suppression_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked.select(*CELL_KEY, *disclosure.FLAGS, "final_jobs", "largest_firm")
 
 
-def suppression_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def suppression_strict(spark: SparkSession, data_dir: str, *, share_pct: int = 80, max_firms: int = 3) -> DataFrame:
     """Mask cells under the 80/3 rule so that every flag is decided and every lone cell gets a complement."""
-    masked = disclosure.suppress(publication_cells(spark, data_dir))
+    masked = disclosure.suppress(publication_cells(spark, data_dir), disclosure.Rule(share_pct, max_firms))
     return masked.select(*CELL_KEY, *disclosure.FLAGS, "final_jobs")
 
 
@@ -61,8 +62,9 @@ def publish_jobs_release(
 
     An existing release is never overwritten. With ``strict``, masking follows ``suppression_strict``.
     """
-    releases = jobs_releases(spark, output_folder(spark, out_dir))
-    publish_jobs(releases, publication_cells(spark, data_dir), vintage, version, strict=strict)
+    releases, release = jobs_releases(spark, output_folder(spark, out_dir)), Release(vintage, version)
+    releases.check_publishable(release)
+    publish_jobs(releases, disclosure.suppress(publication_cells(spark, data_dir), strict=strict), release)
     return releases.read()
 
 
@@ -95,6 +97,13 @@ def employer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.account_groups(Inputs(spark, data_dir)["payroll_quarters"])
 
 
+def group_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 80/3 test with each of the ``employer_groups`` as one firm, whatever numbers it files under."""
+    inputs = Inputs(spark, data_dir)
+    grouped = employers.under_group_numbers(inputs["payroll_quarters"])
+    return employers.employer_risk(grouped, inputs["industry_tree"], inputs["area_bridge"])
+
+
 def largest_establishments(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The largest establishments behind each area and sector, for checking masks and sudden changes."""
     inputs = Inputs(spark, data_dir)

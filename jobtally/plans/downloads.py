@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.codes import local_code
-from jobtally.plans.stages import ESTIMATE_YEAR
-from jobtally.sources import archives, extracts, farm_answers
+from jobtally.plans.cycle import ESTIMATE_YEAR
+from jobtally.sources import archives, extracts, farm_answers, proprietor_answers
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.downloads import from_source, problems, records
 from jobtally.sources.inputs import Inputs
-from jobtally.sources.proprietor_answers import ProprietorTable
 from jobtally.storage.folders import materialize, output_folder
 from jobtally.storage.tables import report_findings, store
 
@@ -29,9 +28,15 @@ def public_archive_append(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.summary()
 
 
+def missing_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states and years whose proprietor answers are saved but not loaded, without loading them."""
+    held = Inputs(spark, data_dir)["proprietor_survey"]
+    return proprietor_answers.missing_vintages(_files(spark, data_dir, "survey"), held)
+
+
 def survey_vintage_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the saved answers for missing years to the stored ``proprietor_survey``; return the new rows."""
-    table = ProprietorTable(spark, f"{output_folder(spark, out_dir)}/proprietor_survey")
+    table = proprietor_answers.ProprietorTable(spark, f"{output_folder(spark, out_dir)}/proprietor_survey")
     table.start_from(Inputs(spark, data_dir)["proprietor_survey"])
     return table.load_missing(_files(spark, data_dir, "survey"))
 

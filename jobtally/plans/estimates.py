@@ -8,7 +8,7 @@ from jobtally.operators import proprietors, totals
 from jobtally.operators.establishments import received_before
 from jobtally.operators.quality import ambiguous_cells
 from jobtally.plans import stages
-from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.session import in_parallel
 from jobtally.sources.csv_files import export_csv, read_csv
 from jobtally.sources.inputs import Inputs
@@ -17,9 +17,10 @@ from jobtally.storage.folders import output_folder
 from jobtally.storage.tables import report_findings, store
 
 
-def proprietor_county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def proprietor_county_rows(spark: SparkSession, data_dir: str, *, drop_repeats: bool = False) -> DataFrame:
     """Proprietor rows under the payroll's codes, levels and names; also a view of this name."""
-    return offer_view(stages.proprietor_rows(Inputs(spark, data_dir)), "proprietor_county_rows")
+    rows = stages.proprietor_rows(Inputs(spark, data_dir))
+    return offer_view(rows.distinct() if drop_repeats else rows, "proprietor_county_rows")
 
 
 def proprietor_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtally.operators import farm, totals
 from jobtally.operators.disclosure import FIRST_PUBLISHED_YEAR
 from jobtally.plans import stages
-from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.plans.cycle import ESTIMATE_YEAR, FARM_CENSUS_YEAR
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
 log = logging.getLogger(__name__)
 
-LATEST_CENSUS = MappingProxyType({"source_desc": "CENSUS", "year": 2022})
+LATEST_CENSUS = MappingProxyType({"source_desc": "CENSUS", "year": FARM_CENSUS_YEAR})
 LATEST_COUNTY_TOTALS = MappingProxyType({**LATEST_CENSUS, "agg_level_desc": "COUNTY", "domain_desc": "TOTAL"})
 
 

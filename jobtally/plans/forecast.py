@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from jobtally.operators import job_series, labor, series
 from jobtally.plans import stages
+from jobtally.plans.cycle import ESTIMATE_YEAR, FIRST_MODEL_YEAR, JOBS_VINTAGE, NATIONAL_VINTAGE
 from jobtally.plans.deliverables import export_dated_series, export_job_series, forecast_releases
-from jobtally.plans.stages import ESTIMATE_YEAR
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize, output_folder
 
-# The model's first year, and the releases that this cycle's job and other national series are filed under.
-FIRST_MODEL_YEAR = 1990
-JOBS_VINTAGE = "2025-08"
-NATIONAL_VINTAGE = "2025-09"
-
 _NAMED_OBSERVATION = ("series_id", "geo", "var", "obs_date")
 
 
@@ -30,10 +25,10 @@ def national_job_export(
 ) -> DataFrame:
     """Store the forecaster's job series as a release, and export them by industry as ``national_jobs``."""
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    pull = series.release(stages.listed_series(inputs, "forecast", "jobs"), vintage)
     releases = forecast_releases(spark, out_dir)
-    stored = releases.publish(series.release(_listed(inputs, "forecast", "jobs"), vintage), vintage, overwrite=True)
-    recent = releases.read(stored).where(series.since(FIRST_MODEL_YEAR))
-    rows = job_series.national_series(recent, inputs["series_catalog"])
+    stored = releases.read(releases.publish(pull, vintage, overwrite=True))
+    rows = job_series.national_series(stored.where(series.since(FIRST_MODEL_YEAR)), inputs["series_catalog"])
     export_dated_series(rows, out_dir, "national_jobs")
     return rows.select(*_NAMED_OBSERVATION, "value", "description")
 
@@ -48,9 +43,9 @@ def national_macro_export(
 ) -> DataFrame:
     """Store the forecaster's job and other series as one release; export the others as ``national_macro``."""
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    jobs = series.release(_listed(inputs, "forecast", "jobs"), jobs_vintage)
+    jobs = series.release(stages.listed_series(inputs, "forecast", "jobs"), jobs_vintage)
     others = series.newest_release(
-        _listed(inputs, "forecast", "national"), ["provider", "periods_per_year", "description"]
+        stages.listed_series(inputs, "forecast", "national"), ["provider", "periods_per_year", "description"]
     )
     pull = jobs.withColumn("list_name", F.lit("jobs")).unionByName(others.withColumn("list_name", F.lit("national")))
     releases = forecast_releases(spark, out_dir)
@@ -61,17 +56,9 @@ def national_macro_export(
     return rows.select(*_NAMED_OBSERVATION, "vintage", "value")
 
 
-def macro_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogued monthly, quarterly and half-yearly economic series as yearly means."""
-    inputs = Inputs(spark, data_dir)
-    years = series.annual_means(_listed(inputs, "macro", "macro")).where(series.since(FIRST_MODEL_YEAR))
-    rows = series.named(years, series.catalog_list(inputs["series_catalog"], "macro"))
-    return rows.select(*_NAMED_OBSERVATION, "vintage", "value")
-
-
 def macro_annual_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the yearly means of the catalogued economic series as ``macro_annual``."""
-    rows = materialize(macro_annual_series(spark, data_dir))
+    rows = materialize(stages.macro_years(Inputs(spark, data_dir)).select(*_NAMED_OBSERVATION, "vintage", "value"))
     export_dated_series(rows, out_dir, "macro_annual")
     return rows
 
@@ -93,6 +80,11 @@ def series_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor.id_parts(Inputs(spark, data_dir)["series_points"])
 
 
+def labor_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the county unemployment series to ask the provider for."""
+    return labor.series_catalog(Inputs(spark, data_dir)["area_bridge"])
+
+
 def county_labor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's unemployment rate, unemployed and employed as one long table."""
     inputs = Inputs(spark, data_dir)
@@ -102,8 +94,3 @@ def county_labor_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_labor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employed, unemployed and the unemployment rate of counties, regions and states."""
     return labor.area_rates(county_labor_series(spark, data_dir), Inputs(spark, data_dir)["area_bridge"])
-
-
-def _listed(inputs: Inputs, provider: str, list_name: str) -> DataFrame:
-    points = series.from_provider(inputs["series_points"], provider)
-    return series.listed(points, series.catalog_list(inputs["series_catalog"], list_name))

@@ -1,7 +1,5 @@
 """Jobs that fit a model and apply it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,10 @@ from jobtally.functions.codes import SECTOR_LEVEL
 from jobtally.models import clusters, imputation, names, regressions
 from jobtally.operators import job_series, proprietors, series
 from jobtally.plans import stages
-from jobtally.plans.forecast import FIRST_MODEL_YEAR, JOBS_VINTAGE
-from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.plans.cycle import ESTIMATE_YEAR, FIRST_MODEL_YEAR, JOBS_VINTAGE
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
-from jobtally.storage.tables import store
-
-log = logging.getLogger(__name__)
+from jobtally.storage.tables import report_figures, store
 
 
 def area_jobs_forecast(
@@ -49,18 +44,20 @@ def proprietor_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.fit_proprietor_growth(stages.proprietor_cells(inputs), growth)
 
 
-def employment_imputation(spark: SparkSession, data_dir: str, *, holdout_from: int = ESTIMATE_YEAR) -> DataFrame:
-    """Estimated employment for reports with missing months. The holdout error is logged."""
+def employment_imputation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, holdout_from: int = ESTIMATE_YEAR
+) -> DataFrame:
+    """Estimated employment for reports with missing months; the holdout error goes to ``imputation_quality``."""
     estimates = imputation.impute_employment(Inputs(spark, data_dir)["payroll_quarters"], holdout_from)
-    log.info("employment imputation: holdout error as a share of jobs is %s", imputation.holdout_error(estimates))
+    report_figures(spark, out_dir, "imputation_quality", holdout_error=imputation.holdout_error(estimates))
     return estimates
 
 
-def sector_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested sector for accounts with a missing or unknown industry. The holdout accuracy is logged."""
+def sector_from_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggested sectors for accounts without a known industry; the accuracy goes to ``suggestion_quality``."""
     inputs = Inputs(spark, data_dir)
     suggestions = materialize(names.suggest_sectors(inputs["payroll_quarters"], inputs["industry_tree"]))
-    log.info("sector from name: holdout accuracy is %s", names.holdout_accuracy(suggestions))
+    report_figures(spark, out_dir, "suggestion_quality", holdout_accuracy=names.holdout_accuracy(suggestions))
     return suggestions
 
 

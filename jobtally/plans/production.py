@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from jobtally.operators import cells, disclosure, job_series, proprietors, totals
 from jobtally.operators.rows import stack
 from jobtally.plans import stages
+from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.plans.deliverables import export_job_series, jobs_releases, publish_jobs
-from jobtally.plans.stages import ESTIMATE_YEAR
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import output_folder
 from jobtally.storage.manifest import Manifest
-from jobtally.storage.releases import Release, ReleaseExistsError
+from jobtally.storage.releases import Release
 from jobtally.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,8 @@ class AnnualRun:
         if stop_after not in (None, *names):
             raise ValueError(f"unknown stage {stop_after!r}; choose from {', '.join(names)}")
         finished = self.finished()
-        if not finished and self.release in self.releases.releases():
-            raise ReleaseExistsError(f"{self.release} was published by another run; choose a new version")
+        if not finished:
+            self.releases.check_publishable(self.release)
         wanted = names[: names.index(stop_after) + 1] if stop_after else names
         pending = [name for name in wanted if name not in finished]
         if pending:
@@ -89,8 +89,9 @@ class AnnualRun:
     def _table(self, stage: str) -> StoredTable:
         return StoredTable(self.inputs.spark, f"{self.confidential}/{stage}")
 
-    def _publication_cells(self) -> DataFrame:
-        return disclosure.publication_cells(self.result("total_jobs_estimate"), self.inputs["public_annual"])
+    def _suppressed_cells(self) -> DataFrame:
+        chosen = disclosure.publication_cells(self.result("total_jobs_estimate"), self.inputs["public_annual"])
+        return disclosure.suppress(chosen, strict=False)
 
     def _list_establishments(self, table: StoredTable) -> None:
         table.replace(stages.listing(self.inputs))
@@ -110,12 +111,12 @@ class AnnualRun:
         table.replace(totals.total_jobs(payroll, self_employed, proprietors.last_detailed_year(self_employed)))
 
     def _audit_suppression(self, table: StoredTable) -> None:
-        table.replace(disclosure.hidden_totals(disclosure.suppress(self._publication_cells(), strict=False)))
+        table.replace(disclosure.hidden_totals(self._suppressed_cells()))
 
     def _publish(self, _: StoredTable) -> None:
         # The release exists already if the run stopped between publishing it and recording that.
         if self.release not in self.releases.releases():
-            publish_jobs(self.releases, self._publication_cells(), *self.release)
+            publish_jobs(self.releases, self._suppressed_cells(), self.release)
 
     def _export_forecast_inputs(self, table: StoredTable) -> None:
         measures = job_series.industry_measures(self.result("total_jobs_estimate"), self.inputs["series_catalog"])

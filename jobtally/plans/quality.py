@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators import cells, public_figures, quality
+from jobtally.operators.disclosure import PUBLISHED_LEVELS
 from jobtally.plans import stages
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import report_findings
@@ -22,6 +23,11 @@ def duplicate_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_reports(Inputs(spark, data_dir)["payroll_quarters"])
 
 
+def amendment_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs and wages that the estimates count too many because repeated and amended reports add up."""
+    return quality.overcount(Inputs(spark, data_dir)["payroll_quarters"])
+
+
 def crosswalk_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry and county codes in the payroll records that the crosswalks lack."""
     inputs = Inputs(spark, data_dir)
@@ -34,6 +40,11 @@ def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.level_totals(stages.payroll_cells(Inputs(spark, data_dir)))
 
 
+def sector_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs in each area's total that none of its sectors accounts for, which readers will ask about."""
+    return quality.total_gaps(stages.total_jobs(Inputs(spark, data_dir), PUBLISHED_LEVELS))
+
+
 def payroll_public_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll cells made from the confidential reports, checked against the published figures."""
     inputs = Inputs(spark, data_dir)

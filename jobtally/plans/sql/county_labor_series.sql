@@ -1,10 +1,5 @@
-WITH ids AS (
-    SELECT DISTINCT state_fips, county_fips, var,
-           'LAUCN' || state_fips || county_fips || '000000000' || digit || 'A' AS series_id
-    FROM (SELECT *, unnest([3, 4, 5]) AS digit, unnest(['ur', 'unem', 'empl']) AS var FROM area_bridge)
-    WHERE county_fips <> '014'
-)
+-- uses: labor_series_catalog
 SELECT DISTINCT state_fips, county_fips, var, geo, obs_date, series_id, year(obs_date)::INT AS year, value
 FROM series_points
-JOIN ids USING (series_id)
+JOIN labor_series_catalog USING (series_id)
 QUALIFY rank() OVER (PARTITION BY series_id, geo ORDER BY vintage DESC) = 1

@@ -1,4 +1,4 @@
-"""The chain from the input tables to total jobs, on which most jobs build."""
+"""The chains of operators that several jobs share, above all that from the input tables to total jobs."""
 
 from collections.abc import Collection
 from typing import NamedTuple
@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 
 from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import is_one_of
-from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, totals
+from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, series, totals
+from jobtally.plans.cycle import FIRST_MODEL_YEAR
 from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
-# The year that the estimates are made for.
-ESTIMATE_YEAR = 2024
-
 
 def listing(inputs: Inputs) -> DataFrame:
     """One row per establishment, year, industry, ownership and county."""
@@ -77,3 +75,15 @@ def model_industry_measures(inputs: Inputs) -> DataFrame:
     """Total jobs and income under the forecasting model's industries."""
     levels = job_series.levels_in_model(inputs["series_catalog"], inputs["industry_tree"])
     return job_series.industry_measures(total_jobs(inputs, set(ALL_LEVELS) & levels), inputs["series_catalog"])
+
+
+def listed_series(inputs: Inputs, provider: str, list_name: str) -> DataFrame:
+    """A provider's observations of the series on one of the catalogue's lists."""
+    points = series.from_provider(inputs["series_points"], provider)
+    return series.listed(points, series.catalog_list(inputs["series_catalog"], list_name))
+
+
+def macro_years(inputs: Inputs) -> DataFrame:
+    """The catalogued monthly, quarterly and half-yearly economic series as named yearly means."""
+    years = series.annual_means(listed_series(inputs, "macro", "macro")).where(series.since(FIRST_MODEL_YEAR))
+    return series.named(years, series.catalog_list(inputs["series_catalog"], "macro"))

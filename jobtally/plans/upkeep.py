@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtally.incremental import SLICE, CountyIndustryTable, CurrentReports, TouchedSlices
 from jobtally.operators import public_figures
 from jobtally.operators.establishments import received_before
-from jobtally.plans.stages import ESTIMATE_YEAR
+from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.sources.archives import parse_published_figures
 from jobtally.sources.downloads import from_source, records
 from jobtally.sources.inputs import Inputs

@@ -6,6 +6,7 @@ describes something that could not be read. One pass over the files thus serves
 
 import csv
 import io
+import json
 import lzma
 import re
 import zipfile
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from jobtally.sources.inputs import SCHEMAS
+
 UNREADABLE = "unreadable file"
 EMPTY = "no records"
 
@@ -26,10 +29,19 @@ EMPTY = "no records"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def read_downloads(spark: SparkSession, pattern: str) -> DataFrame:
-    """The files that match a glob pattern, as rows of ``path``, ``fetched_at`` and ``content``."""
-    fetched_at = F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at")
-    return spark.read.format("binaryFile").load(pattern).select("path", fetched_at, "content")
+def read_downloads(
+    spark: SparkSession, pattern: str, source: str, state_fips: str, year: int, layout: list[dict] | None = None
+) -> DataFrame:
+    """The files that match a glob pattern, as rows of the input table ``source_files``."""
+    schema = StructType.fromDDL(SCHEMAS["source_files"])
+    details = {
+        "source": F.lit(source),
+        "state_fips": F.lit(state_fips),
+        "year": F.lit(year),
+        "fetched_at": F.col("modificationTime").cast("timestamp_ntz"),
+        "layout": F.from_json(F.lit(json.dumps(layout)), schema["layout"].dataType),
+    }
+    return spark.read.format("binaryFile").load(pattern).withColumns(details).select(schema.names)
 
 
 def from_source(files: DataFrame, source: str) -> DataFrame:

@@ -58,6 +58,14 @@ class Manifest:
         entries = self._files.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the content in force does not name: superseded or never completed.
+
+        They can be removed once no job is writing to this output or reading an earlier state of it.
+        """
+        in_force = json.dumps(self.read())
+        return [self.locate(f"data/{name}") for name in self.children("data") if name not in in_force]
+
     def _last_number(self) -> int:
         names = self.children("manifest")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

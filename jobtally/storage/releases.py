@@ -34,6 +34,13 @@ class ReleaseStore:
         self.manifest = Manifest(spark, root)
         self._vintage_form = vintage_form
 
+    def check_publishable(self, release: Release, *, overwrite: bool = False) -> None:
+        """Raise what ``publish`` would raise for this name, before any work is spent on the rows."""
+        if not re.fullmatch(self._vintage_form, release.vintage):
+            raise ValueError(f"vintage {release.vintage!r} does not have the form {self._vintage_form}")
+        if not overwrite and release in self.releases():
+            raise ReleaseExistsError(f"release {' '.join(release)} exists already in {self.manifest.root}")
+
     def publish(
         self,
         rows: DataFrame,
@@ -44,15 +51,12 @@ class ReleaseStore:
         overwrite: bool = False,
     ) -> Release:
         """Store the rows as a release, leaving all other releases as they are."""
-        if not re.fullmatch(self._vintage_form, vintage):
-            raise ValueError(f"vintage {vintage!r} does not have the form {self._vintage_form}")
-        state = self.manifest.read()
-        versions = state.setdefault("releases", {}).setdefault(vintage, {})
-        if version in versions and not overwrite:
-            raise ReleaseExistsError(f"release {vintage} {version} exists in {self.manifest.root}")
-
+        self.check_publishable(Release(vintage, version), overwrite=overwrite)
         folder = self.manifest.new_folder()
         rows.write.parquet(self.manifest.locate(folder))
+
+        state = self.manifest.read()
+        versions = state.setdefault("releases", {}).setdefault(vintage, {})
         versions[version] = {"folder": folder, "schema": rows.schema.jsonValue()}
         if latest:
             state["latest"] = [vintage, version]

@@ -128,3 +128,9 @@ def report_findings(findings: DataFrame, out_dir: str | None, name: str) -> int:
     if count:
         log.warning("%s: %d found, listed in %s", name, count, root)
     return count
+
+
+def report_figures(spark: SparkSession, out_dir: str | None, name: str, **figures: float | None) -> None:
+    """Log a few figures about a run, and add them to the history of such figures kept under ``name``."""
+    Manifest(spark, f"{output_folder(spark, out_dir)}/{name}").commit(figures)
+    log.info("%s: %s", name, figures)

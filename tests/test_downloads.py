@@ -200,6 +200,13 @@ def test_annual_rows_are_exported(spark, messy, tmp_path):
 def test_files_on_disk_are_parsed_like_stored_ones(spark, tmp_path):
     (tmp_path / "one [1].csv").write_text("Area,Avgemp\n000001,4\n")
     (tmp_path / "two.csv").write_text("Avgemp,Area\n*,000003\n")
-    parsed = extracts.parse_extracts(read_downloads(spark, f"{tmp_path}/*.csv"))
+    parsed = extracts.parse_extracts(read_downloads(spark, f"{tmp_path}/*.csv", "extract", "0001", 2024))
     assert values(records(parsed), "area", "avgemp") == [("000001", 4), ("000003", None)]
     assert parsed.where(F.col("path").endswith("two.csv")).count() == 1
+
+
+def test_archives_on_disk_are_loaded_under_their_layout(spark, tmp_path):
+    (tmp_path / "2024.zip").write_bytes(zipped({"Statewide.csv": "h,h\n000,12"}))
+    table = archives.ArchiveTable(spark, str(tmp_path))
+    table.load_new(read_downloads(spark, f"{tmp_path}/*.zip", "archive", "0001", 2024, LAYOUT))
+    assert values(table.figures(), "area_fips", "annual_avg_emplvl") == [("000", 12)]

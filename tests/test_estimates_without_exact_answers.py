@@ -1,7 +1,6 @@
 """Sketches against exact counts, and models against held-out rows and their own laws."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest

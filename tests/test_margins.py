@@ -167,7 +167,7 @@ def test_a_cell_that_public_figures_give_away_is_reported(spark):
 
 def test_states_that_share_a_region_are_solved_together(spark):
     areas = [("county", "0001001", 5, 1), ("county", "0002001", 7, 9), ("region", "0002801", 12, 10)]
-    table = frame(spark, CELLS, [(2020, 2, kind, area, "11", jobs, firms, 0, None) for kind, area, jobs, firms in areas])
+    table = frame(spark, CELLS, [(2020, 2, kind, area, "11", *sizes, 0, None) for kind, area, *sizes in areas])
     bridge = frame(spark, "area_bridge", [(state, "001", "region", "0002801", None) for state in ("0001", "0002")])
     found = margins.recoverable(disclosure.suppress(table), bridge)
     assert values(found, "area_id", "recovered_round") == [("0001001", 1)]

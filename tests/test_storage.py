@@ -25,6 +25,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert values(table.read()) == [(0,), (1,)]
 
 
+def test_superseded_folders_are_listed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    first = table.manifest.locate(table.parts()["all"])
+    assert table.manifest.unused_folders() == []
+    table.replace(spark.range(2))
+    assert table.manifest.unused_folders() == [first]
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself_and_nothing_is_deleted(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     table = StoredTable(spark, str(tmp_path))

@@ -7,14 +7,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from jobtally.sources.inputs import Inputs
-from jobtally.streaming import (
-    CountyPayroll,
-    DisclosureWatch,
-    LatestSeries,
-    NewestExtracts,
-    ReportIntake,
-    read_landing,
-)
+from jobtally.streaming import CountyPayroll, DisclosureWatch, LatestSeries, NewestExtracts, ReportIntake, read_landing
 from tests.building import arrow_table, download, industry, report, values, write_tables
 
 
@@ -84,7 +77,8 @@ def test_an_older_release_never_replaces_a_newer_one(deliver):
     def point(vintage, value):
         return "S", "us", vintage, date(2020, 1, 1), value, "macro", 1, None
 
-    job = deliver(LatestSeries, [point("2025-09", None), point("2025-06", 2)], [point("2025-03", 1), point("2025-06", 2)])
+    repeated = point("2025-06", 2)
+    job = deliver(LatestSeries, [point("2025-09", None), repeated], [point("2025-03", 1), repeated])
     assert values(job.result()) == [("S", "us", date(2020, 1, 1), "2025-09", None, "2025-03", 1, 3)]
 
 

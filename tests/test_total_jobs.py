@@ -44,12 +44,14 @@ def test_the_nowcast_follows_payroll_and_rebuilds_the_total(spark):
 
 def test_a_total_that_the_source_has_is_kept(spark):
     cells = proprietor_cells(spark, (2023, "11", 200, 8), (2024, "10", 7, 7))
-    assert values(proprietors.nowcast(cells, payroll_cells(spark), proprietors.last_detailed_year(cells)).where("lvl = 0"), "year", "prop") == [(2024, 7)]
+    moved = proprietors.nowcast(cells, payroll_cells(spark), proprietors.last_detailed_year(cells))
+    assert values(moved.where("lvl = 0"), "year", "prop") == [(2024, 7)]
 
 
 def test_proprietors_count_only_with_receipts_and_in_payroll_years(spark):
     cells = proprietor_cells(spark, (2020, "21", 4, 9), (2020, "23", 4, None), (2019, "11", 4, 9), (2020, "11", 3, 2))
-    jobs = totals.total_jobs(payroll_cells(spark, (2020, "11", None), (2020, "1111", 6)), cells, 2020, receipts_scale=1000)
+    payroll = payroll_cells(spark, (2020, "11", None), (2020, "1111", 6))
+    jobs = totals.total_jobs(payroll, cells, 2020, receipts_scale=1000)
     assert values(jobs, "year", "naics", "ws", "jobs", "firms", "inc", "f_prop") == [
         (2020, "11", 0, 3, 5, 2500, 1),
         (2020, "1111", 6, 6, 2, 500, None),
