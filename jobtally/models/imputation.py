@@ -79,7 +79,7 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
     overall = training.agg(_anchor("overall")).scalar()
     return (
         targets.join(splittable(histories), _ESTABLISHMENT, "left")
-        .join(industries, "naics", "left")
+        .join(splittable(industries), "naics", "left")
         .withColumn("anchor", F.coalesce(F.array_min(by_distance)["anchor"], "industry_anchor", overall))
         .selectExpr(
             "report_id",

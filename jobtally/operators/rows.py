@@ -22,6 +22,12 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def sort_lead(*keys: str) -> Column:
     """A hash of the keys, to put before them wherever Spark forms groups by sorting.
 

@@ -21,8 +21,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file with line breaks inside its fields is read by a single task, so none may grow large.
-_ROWS_PER_FILE = 1_000_000
+_WRITING = {
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A file with line breaks inside its fields is read by a single task, so none may grow large.
+    "maxRecordsPerFile": "1000000",
+}
 
 
 def export_csv(rows: DataFrame, out_dir: str | None, name: str, split_by: Sequence[str] = ()) -> str:
@@ -33,7 +37,7 @@ def export_csv(rows: DataFrame, out_dir: str | None, name: str, split_by: Sequen
     """
     manifest = Manifest(rows.sparkSession, f"{output_folder(rows.sparkSession, out_dir)}/{name}")
     folder = manifest.new_folder()
-    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, **_WRITING)
     writer.partitionBy(*split_by).csv(manifest.locate(folder))
     manifest.commit({"folder": folder})
     return manifest.locate(folder)

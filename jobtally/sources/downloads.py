@@ -65,7 +65,7 @@ class CsvSplitter:
     """Splits UTF-8 CSV content into text columns; giving them types is left to Spark.
 
     Attributes:
-        fields: The fields wanted, in lower case. One that a file lacks is null.
+        fields: The fields wanted, in lower case. One that a file lacks is null; a file with none is unreadable.
         carry: Columns of the file to repeat on each of its records.
         members: If given, the content is a ZIP archive, and this pattern picks members by file name.
         by_layout: Take field names by position from the file's ``layout`` instead of from its header.
@@ -128,6 +128,8 @@ class CsvSplitter:
         try:
             names = [(name or "").lower() for name in names or _header(text)]
             places = {field: names.index(field) for field in self.fields if field in names}
+            if names and not places:
+                return [_problem(UNREADABLE)]
             table, ragged = _read_fields(text, len(names), places)
             if ragged and self.keep_ragged:
                 return [table, _pad(ragged, places)]

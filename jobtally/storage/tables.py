@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,12 +121,9 @@ def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 
 def report_findings(findings: DataFrame, out_dir: str | None, name: str) -> int:
     """Store rows that someone should look at, warn if there are any, and return their number."""
-    root = f"{output_folder(findings.sparkSession, out_dir)}/{name}"
-    written = Observation()
-    StoredTable(findings.sparkSession, root).replace(findings.observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
-    if count:
-        log.warning("%s: %d found, listed in %s", name, count, root)
+    out_dir = output_folder(findings.sparkSession, out_dir)
+    if count := store(findings, out_dir, name).count():
+        log.warning("%s: %d found, listed in %s/%s", name, count, out_dir, name)
     return count
 
 

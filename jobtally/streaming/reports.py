@@ -1,7 +1,8 @@
 """Streams of quarterly reports.
 
 Reports can be years late and can be delivered again at any time, so no watermark is used: nothing is
-dropped, and the ids seen stay in the state store, spread evenly by ``report_id``.
+dropped, and the ids seen stay in the state store, spread evenly by ``report_id``. Copies of one report pass
+through one task, but only those of a single batch, and they are discarded one by one rather than held.
 """
 
 from pyspark.sql import DataFrame

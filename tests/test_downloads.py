@@ -181,7 +181,9 @@ def test_a_second_vintage_load_adds_nothing(spark, tmp_path):
 
 
 def test_farm_errors_and_empty_answers_are_reported_without_failing(spark, tmp_path):
+    # Made-up answers that are empty, cut short or not data at all.
     answers = {"a.json": '{"error": ["busy"]}', "b.json": '{"data": []}', "c.csv": "YEAR\n", "d.json": '{"data": [{'}
+    answers["e.csv"] = "<html>\nService unavailable\n</html>"
     folder = write_tables(tmp_path, source_files=[download(f"farm/{n}", text) for n, text in answers.items()])
     assert downloads.farm_response_load(spark, folder, folder).isEmpty()
     assert values(StoredTable(spark, f"{folder}/farm_answers_problems").read()) == [
@@ -189,6 +191,7 @@ def test_farm_errors_and_empty_answers_are_reported_without_failing(spark, tmp_p
         ("farm/b.json", "no records"),
         ("farm/c.csv", "no records"),
         ("farm/d.json", "unreadable file"),
+        ("farm/e.csv", "unreadable file"),
     ]
 
 

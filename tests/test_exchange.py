@@ -1,6 +1,6 @@
 """CSV files, databases and SQL as ways in and out."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -8,7 +8,7 @@ from jobtally.plans import exchange
 from jobtally.sources.csv_files import export_csv, read_csv, read_csv_by_layout
 from jobtally.sources.database import Database
 from jobtally.storage.catalog import read_source, store_in_catalog
-from tests.building import frame, values
+from tests.building import frame, values, write_tables
 from tests.comparing import assert_same_rows
 from tests.messy_tables import TEXTS
 
@@ -23,6 +23,12 @@ def test_awkward_text_survives_csv_in_any_column(spark, tmp_path):
     assert values(received, "id", "first", "last") == [(n, text, text) for n, text in enumerate(kept)]
 
 
+def test_times_and_numbers_survive_csv(spark, tmp_path):
+    figures = (datetime(2024, 3, 10, 2, 30, 0, 123456), date(1988, 12, 31), 0.1 + 0.2, 2**62)
+    rows = frame(spark, "moment timestamp_ntz, day date, share double, wages bigint", [figures, [None] * 4])
+    assert_same_rows(read_csv(spark, export_csv(rows, str(tmp_path), "figures"), rows.schema), rows)
+
+
 def test_many_files_are_read_as_one_table(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfcode,jobs\r\n001,NA\r\n")
     (tmp_path / "b.csv").write_bytes(b'code,jobs\n"31-33",4\n,\n')
@@ -53,6 +59,12 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark):
     assert values(database.read_query(spark, "SELECT COUNT(*) AS n FROM xwalk.labels")) == [(len(AWKWARD),)]
 
 
+def test_codes_that_differ_in_trailing_spaces_are_counted_apart(spark, tmp_path):
+    bridge = [("0001", county, "region", area, None) for county, area in (("1", "801"), ("2", "801 "), ("3", "801"))]
+    pulled = exchange.database_crosswalk_pull(spark, write_tables(tmp_path, area_bridge=bridge))
+    assert values(pulled, "county_fips", "counties") == [("1", 2), ("2", 1), ("3", 2)]
+
+
 def test_a_password_is_not_shown():
     # The password is made up for this test.
     assert "hunter" not in repr(Database("jdbc:example", {"password": "hunter"}))
