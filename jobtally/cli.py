@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from jobtally.plans import (
@@ -24,8 +25,7 @@ from jobtally.plans import (
     upkeep,
 )
 from jobtally.session import build_session
-from jobtally.sources.inputs import InputError, Inputs
-from jobtally.storage.releases import ReleaseExistsError
+from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import store
 from jobtally.streaming import STREAMS, read_landing
 
@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("jobtally").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (argparse.ArgumentTypeError, InputError, ReleaseExistsError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"jobtally: {error}\n")
 
 
@@ -107,14 +107,14 @@ def _run(args: argparse.Namespace) -> None:
     else:
         result = job(spark, args.data, **options)
         result = store(result, args.out, args.job) if args.out else result
-    result.show(args.show)
+    result.show(args.show, truncate=40)
 
 
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     job = STREAMS[args.job](Inputs(spark, args.data), args.out)
     job.start(read_landing(spark, args.landing, job.input_table), args.every).awaitTermination()
-    job.result().show(args.show)
+    job.result().show(args.show, truncate=40)
 
 
 def _options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
@@ -124,9 +124,9 @@ def _options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str
     for name, _, value in (setting.partition("=") for setting in settings):
         if name not in defaults:
             known = ", ".join(defaults) or "none"
-            raise argparse.ArgumentTypeError(f"{job.__name__} has no option {name!r}; its options are: {known}")
+            raise ValueError(f"{job.__name__} has no option {name!r}; its options are: {known}")
         try:
             options[name] = value if isinstance(defaults[name], str) else json.loads(value)
         except json.JSONDecodeError:
-            raise argparse.ArgumentTypeError(f"{name} takes a JSON value, not {value!r}") from None
+            raise ValueError(f"{name} takes a JSON value, not {value!r}") from None
     return options

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import job_months, or_zero
 from jobtally.operators.establishments import usable_reports
-from jobtally.operators.rows import sort_lead, splittable
+from jobtally.operators.partitioning import sort_lead, splittable
 from jobtally.storage.folders import materialize
 
 _ESTABLISHMENT = ["state_fips", "seasid"]

@@ -29,7 +29,7 @@ from jobtally.functions.codes import (
     state_code,
 )
 from jobtally.functions.numbers import exact_job_sum, sums, whole_jobs
-from jobtally.operators.rows import gather
+from jobtally.operators.partitioning import gather
 
 COUNTY_CELL_KEY = ("year", "lvl", *COUNTY, "naics")
 

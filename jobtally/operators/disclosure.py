@@ -23,7 +23,7 @@ from jobtally.functions.codes import (
     state_code,
 )
 from jobtally.functions.numbers import sum_or_zero
-from jobtally.operators.rows import gather, sort_lead
+from jobtally.operators.partitioning import gather, sort_lead
 
 PUBLISHED_LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL)
 FIRST_PUBLISHED_YEAR = 2001

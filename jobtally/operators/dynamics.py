@@ -7,7 +7,8 @@ from jobtally.functions.codes import AREA, COUNTY
 from jobtally.functions.numbers import job_months, sum_or_zero
 from jobtally.operators.cells import in_areas
 from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
-from jobtally.operators.rows import group_window, year_before
+from jobtally.operators.partitioning import group_window
+from jobtally.operators.rows import year_before
 
 _ESTABLISHMENT = ("state_fips", "seasid")
 _MONTHS = ("m1emp", "m2emp", "m3emp")

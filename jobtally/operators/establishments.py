@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.codes import COUNTY, LEVEL_COLUMNS, establishment_id, has_known_county, has_valid_quarter
 from jobtally.functions.numbers import job_months
-from jobtally.operators.rows import keep_greatest, sort_lead
+from jobtally.operators.partitioning import sort_lead
+from jobtally.operators.rows import keep_greatest
 
 REPORT_KEY = ("state_fips", "seasid", "year", "quarter")
 FILING_ORDER = ("received_at", "report_id")

@@ -1,6 +1,8 @@
 """Farm jobs, which the payroll misses: picked from the farm census and interpolated between censuses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ FACETS = (
     "year",
 )
 
+# What the descriptions of an operator count contain, and the 2017 item that overlaps with it.
+OPERATOR_PHRASES = {"short_desc": "PRIMARY OCCUPATION, FARMING", "class_desc": "ALL", "domain_desc": "TOTAL"}
+OVERLAPPING_ITEM = {"year": 2017, "commodity_desc": "PRODUCERS"}
+
 # How each census words the state's count of operators whose main occupation is farming.
 OPERATOR_WORDING = {
     2007: "OPERATORS, PRINCIPAL, PRIMARY OCCUPATION, FARMING - NUMBER OF OPERATORS",
@@ -52,11 +58,7 @@ _COUNTY = ("state_fips", "county_code")
 def has_facets(**facets: str | int | None) -> Column:
     """Whether a row equals every facet given; a facet that is None restricts nothing."""
     _check_facets(facets)
-    condition = F.lit(True)
-    for name, value in facets.items():
-        if value is not None:
-            condition &= F.col(name) == value
-    return condition
+    return reduce(and_, [F.col(name) == value for name, value in facets.items() if value is not None], F.lit(True))
 
 
 def facet_values(census: DataFrame, facets: Sequence[str]) -> DataFrame:
@@ -73,10 +75,8 @@ def census_measures(census: DataFrame) -> DataFrame:
     county = F.when(F.col("agg_level_desc") == "STATE", STATEWIDE).otherwise(F.col("county_code"))
     wording = F.coalesce(*[F.when(F.col("year") == year, text) for year, text in OPERATOR_WORDING.items()])
     operators = (
-        F.col("short_desc").contains("PRIMARY OCCUPATION, FARMING")
-        & F.col("class_desc").contains("ALL")
-        & F.col("domain_desc").contains("TOTAL")
-        & ~has_facets(year=2017, commodity_desc="PRODUCERS")
+        reduce(and_, [F.col(name).contains(phrase) for name, phrase in OPERATOR_PHRASES.items()])
+        & ~has_facets(**OVERLAPPING_ITEM)
         & ((county != STATEWIDE) | wording.isNull() | (F.col("short_desc") == wording))
     )
     workers = has_facets(**HIRED_WORKERS) & F.col("class_desc").rlike(LONG_TERM_CLASSES)
@@ -144,7 +144,7 @@ def annual_jobs(panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
     )
 
 
-def _check_facets(names: Sequence[str]) -> None:
+def _check_facets(names: Iterable[str]) -> None:
     unknown = [name for name in names if name not in FACETS]
     if unknown:
         raise ValueError(f"unknown facets {unknown}; choose from {', '.join(FACETS)}")

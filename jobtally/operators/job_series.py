@@ -14,6 +14,7 @@ from jobtally.functions.codes import (
     outside_codes,
 )
 from jobtally.operators.cells import level_codes
+from jobtally.operators.reshape import periods_as_columns
 from jobtally.operators.series import catalog_list, named
 
 MEASURES = ("jobs", "ws", "prop", "inc", "incws", "incp")
@@ -24,6 +25,9 @@ TRADE_GROUP = "ttu"
 TRADE_GROUP_CODE = "200"
 TRADE_GROUP_MEMBERS = ("traderet", "tradewh", "transware", "util")
 
+_INDUSTRY = (*AREA, "ind", "naics")
+_SERIES_NAME = "concat(measure, '_', ind, '_c', area_id) AS var"
+
 
 def model_industries(catalog: DataFrame) -> DataFrame:
     """The industry and ownership behind each of the model's industry names (``ind``)."""
@@ -56,15 +60,26 @@ def industry_measures(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
         .join(names, ["industry_code", "own_code"])
         .select("year", *AREA, labels.alias("ind", "naics"), *MEASURES)
         .where("ind IS NOT NULL")
-        .groupBy("year", *AREA, "ind", "naics")
+        .groupBy("year", *_INDUSTRY)
         .agg(*[F.sum(name).cast("double").alias(name) for name in MEASURES])
     )
 
 
 def local_series(measures: DataFrame) -> DataFrame:
-    """One row per year and series, each named like ``ws_util_c0001000``."""
-    long = measures.unpivot(["year", *AREA, "ind", "naics"], list(MEASURES), "measure", "value")
-    return long.selectExpr("year", *AREA, "concat(measure, '_', ind, '_c', area_id) AS var", "naics", "value")
+    """``industry_measures`` as one row per year and series, each named like ``ws_util_c0001000``."""
+    long = measures.unpivot(["year", *_INDUSTRY], list(MEASURES), "measure", "value")
+    return long.selectExpr("year", *AREA, _SERIES_NAME, "naics", "value")
+
+
+def wide_local_series(measures: DataFrame) -> DataFrame:
+    """``local_series`` as ``area_type``, ``var`` and one column per year. Reads ``measures`` twice.
+
+    The six measures travel through the shuffle in one row and are told apart only afterwards.
+    """
+    wide = periods_as_columns(measures.withColumn("values", F.array(*MEASURES)), _INDUSTRY, "year", "values")
+    years = [f"`{year}`[place] AS `{year}`" for year in wide.columns if year not in _INDUSTRY]
+    apart = wide.select("*", F.posexplode(F.lit(list(MEASURES))).alias("place", "measure"))
+    return apart.selectExpr("area_type", _SERIES_NAME, *years)
 
 
 def national_series(points: DataFrame, catalog: DataFrame) -> DataFrame:

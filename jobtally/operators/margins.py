@@ -18,7 +18,7 @@ from jobtally.functions.codes import AREA, CELL_KEY, county_area_id, state_code
 from jobtally.operators.cells import areas_nest
 from jobtally.operators.components import component_roots
 from jobtally.operators.disclosure import EPSILON
-from jobtally.operators.rows import gather
+from jobtally.operators.partitioning import gather
 
 LINES = ("industry_line", "region_line", "state_line")
 NEVER = -1
@@ -70,7 +70,7 @@ def solve_blocks(
         block = block.sort_by(_TIE_ORDER)
         return pa.table({name: block[name] for name in (*CELL_KEY, "jobs")} | solve(block))
 
-    blocks = gather(cells, "year", "block").groupBy("block", "year")
+    blocks = gather(cells.withColumn("block", F.concat("year", "block")), "block").groupBy("block")
     return blocks.applyInArrow(solve_in_order, f"{_CELL_SCHEMA}, {added}")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import ALL_INDUSTRIES, AREA, CELL_KEY, SECTOR_LEVEL, SUBSECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import sums
 from jobtally.operators.cells import in_areas, level_codes
-from jobtally.operators.rows import group_window, splittable, stack, year_before
+from jobtally.operators.partitioning import group_window, splittable
+from jobtally.operators.rows import stack, year_before
 
 # The levels at which proprietors are counted.
 LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL, SUBSECTOR_LEVEL)
@@ -82,7 +83,7 @@ def nowcast(cells: DataFrame, payroll: DataFrame, last_year: int) -> DataFrame:
         .repartition(*AREA)
         .groupBy(*_SERIES)
         .agg(*[F.expr(f"sum({name}) * (1 + {growth}) AS {name}") for name in _AMOUNTS], *sums(*_FLAGS))
-        .where("f_prop IS NOT NULL")
+        .where("f_prop IS NOT NULL")  # Only series that have a proprietor cell have flag counts.
     )
     return cells.unionByName(_with_new_totals(moved).withColumn("year", F.lit(new_year)))
 

@@ -15,7 +15,8 @@ from jobtally.functions.codes import (
 )
 from jobtally.functions.numbers import job_months, sum_or_zero
 from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
-from jobtally.operators.rows import repeated_keys, splittable, stack
+from jobtally.operators.partitioning import splittable
+from jobtally.operators.rows import repeated_keys, stack
 
 OK = "ok"
 

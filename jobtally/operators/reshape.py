@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.operators.rows import sort_lead
+from jobtally.operators.partitioning import sort_lead
 
 MAX_WIDE_COLUMNS = 10_000
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtally.operators.rows import sort_lead
+from jobtally.operators.partitioning import sort_lead
 
 SERIES = ("series_id", "geo")
 OBSERVATION = (*SERIES, "obs_date")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import ALL_LEVELS, AREA, CELL_KEY, county_area_id
 from jobtally.functions.numbers import is_one_of, or_zero, sums
 from jobtally.operators import proprietors
+from jobtally.operators.partitioning import gather
 from jobtally.operators.reshape import matching_columns
 from jobtally.operators.rows import stack
 from jobtally.session import in_parallel
@@ -45,9 +46,7 @@ def total_jobs(
     # areas. Grouping within areas lets the disclosure windows follow without another shuffle.
     shared_levels = set(levels) & set(proprietors.LEVELS)
     cells = (
-        stack(payroll, self_employed)
-        .where(is_one_of("lvl", shared_levels))
-        .repartition("year", *AREA)
+        gather(stack(payroll, self_employed).where(is_one_of("lvl", shared_levels)), "year", *AREA)
         .groupBy(*CELL_KEY)
         .agg(*sums(*_PAYROLL_MEASURES.values(), "prop", "inc", "f_prop", "f_inc"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.operators import disclosure
+from jobtally.operators import disclosure, job_series
 from jobtally.operators.reshape import periods_as_columns
 from jobtally.sources.csv_files import export_csv
+from jobtally.storage.folders import materialize
 from jobtally.storage.releases import MONTHLY, YEARLY, Release, ReleaseStore
 
 
@@ -25,11 +26,12 @@ def publish_jobs(releases: ReleaseStore, suppressed: DataFrame, release: Release
     releases.publish(disclosure.release_rows(suppressed).withColumns(labels), *release)
 
 
-def export_job_series(series: DataFrame, out_dir: str | None) -> None:
-    """Export ``forecast_jobs``: per area type, ``var`` and one column per year. Reads ``series`` twice."""
-    wide = periods_as_columns(series, ["area_type", "var", "naics"], "year", "value")
-    in_order = wide.sortWithinPartitions("area_type", "var", "naics").drop("naics")
+def export_job_series(measures: DataFrame, out_dir: str | None) -> DataFrame:
+    """Export ``forecast_jobs``, one wide output per area type, and return the same series in long form."""
+    measures = materialize(measures)
+    in_order = job_series.wide_local_series(measures).sortWithinPartitions("area_type", "var")
     export_csv(in_order, out_dir, "forecast_jobs", split_by=["area_type"])
+    return job_series.local_series(measures)
 
 
 def export_dated_series(series: DataFrame, out_dir: str | None, name: str) -> None:

@@ -15,9 +15,7 @@ _NAMED_OBSERVATION = ("series_id", "geo", "var", "obs_date")
 
 def forecast_job_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export total jobs and income as named yearly series, one wide output per area type. Confidential."""
-    rows = job_series.local_series(materialize(stages.model_industry_measures(Inputs(spark, data_dir))))
-    export_job_series(rows, out_dir)
-    return rows
+    return export_job_series(stages.model_industry_measures(Inputs(spark, data_dir)), out_dir)
 
 
 def national_job_export(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.operators import cells, disclosure, job_series, proprietors, totals
+from jobtally.operators import cells, disclosure, job_series, proprietors, quality, totals
 from jobtally.operators.rows import stack
 from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR
@@ -15,7 +15,7 @@ from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import output_folder
 from jobtally.storage.manifest import Manifest
 from jobtally.storage.releases import Release
-from jobtally.storage.tables import StoredTable
+from jobtally.storage.tables import StoredTable, report_findings
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +108,7 @@ class AnnualRun:
 
     def _estimate_total_jobs(self, table: StoredTable) -> None:
         payroll, self_employed = self.result("payroll_area_cells"), self.result("proprietor_area_cells")
+        report_findings(quality.ambiguous_cells(payroll), self.confidential, "ambiguous_cells")
         table.replace(totals.total_jobs(payroll, self_employed, proprietors.last_detailed_year(self_employed)))
 
     def _audit_suppression(self, table: StoredTable) -> None:
@@ -120,8 +121,7 @@ class AnnualRun:
 
     def _export_forecast_inputs(self, table: StoredTable) -> None:
         measures = job_series.industry_measures(self.result("total_jobs_estimate"), self.inputs["series_catalog"])
-        table.replace(job_series.local_series(measures))
-        export_job_series(table.read(), self.confidential)
+        table.replace(export_job_series(measures, self.confidential))
 
 
 def annual_estimates_run(

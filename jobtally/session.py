@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to make good use of its cores."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +35,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that Spark will not resize by itself.
+
+    On a cluster this is ``spark.sql.shuffle.partitions``. One machine gains nothing from many more tasks
+    than cores, whatever that setting says.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, 2 * spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the tail of one leaves no cores idle; return their results.
 

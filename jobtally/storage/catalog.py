@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtally.storage.manifest import Manifest
 from jobtally.storage.tables import StoredTable
 
 _NAME = re.compile(r"\w+(\.\w+){0,2}")
@@ -22,24 +23,17 @@ def store_in_catalog(rows: DataFrame, out_dir: str, schema: str, name: str) -> D
     owns its data and is refused.
     """
     spark, qualified = rows.sparkSession, f"{schema}.{name}"
-    create_schema(spark, out_dir, schema)
+    home = Manifest(spark, out_dir).locate(schema)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": schema, "home": home})
     if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
         raise ValueError(f"{qualified} exists and is not an external table")
-    table = StoredTable(spark, f"{out_dir}/{schema}/{name}")
+    table = StoredTable(spark, f"{home}/{name}")
     table.replace(rows)
     (folder,) = table.parts().values()
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": qualified})
     return spark.catalog.createTable(qualified, table.manifest.locate(folder), "parquet", rows.schema)
 
 
-def create_schema(spark: SparkSession, out_dir: str, schema: str) -> None:
-    """Add a schema to the catalog unless it is there."""
-    spark.sql(
-        "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-        {"name": schema, "folder": f"{out_dir}/{schema}"},
-    )
-
-
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """The rows of a table or view given by name, or the result of a SQL statement."""
     source = source.strip()

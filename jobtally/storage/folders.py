@@ -1,11 +1,12 @@
 """Where jobs keep intermediate and final results: always on storage that all executors share."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtally.session import is_single_machine
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="jobtally-")
     if in_use is None:

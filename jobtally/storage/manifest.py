@@ -15,9 +15,10 @@ class Manifest:
     """The numbered JSON files in ``<root>/manifest``, of which the highest is in force."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against its own folder, so it is made absolute here.
+        self.root = root.rstrip("/") if self._hadoop_path(root).isAbsolute() else self._qualified(root)
 
     def read(self) -> dict:
         """The content in force; empty before the first commit."""
@@ -70,5 +71,8 @@ class Manifest:
         names = self.children("manifest")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
+    def _qualified(self, root: str) -> str:
+        return self._files.makeQualified(self._hadoop_path(root)).toString()
+
     def _path(self, relative: str):
         return self._hadoop_path(self.locate(relative))

@@ -97,15 +97,14 @@ class PeriodTable(StoredTable):
         kept = {label: folder for label, folder in self.parts().items() if label not in periods}
         self._commit(rows, {**kept, **self._write_periods(rows)})
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Upsert a batch and return the periods that it touched.
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert a batch into the periods that it touches.
 
         ``combine`` reduces the batch, stacked on the held rows of those periods, to one row per key.
         """
         periods = self.periods_of(batch)
         held = self.read(periods) if self.exists() else self._no_rows(batch.schema)
         self.replace_periods(combine(held.unionByName(batch)), periods)
-        return periods
 
     def _write_periods(self, rows: DataFrame) -> dict[str, str]:
         # Rebalancing gathers a small period into one file and spreads a large one over many tasks.

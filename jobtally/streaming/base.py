@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtally.session import SHUFFLE_PARTITIONS, task_count
 from jobtally.sources.inputs import SCHEMAS, Inputs
 from jobtally.storage.folders import output_folder
 
@@ -55,7 +56,14 @@ class StreamJob(ABC):
         """Start or resume, at an interval such as ``"10 minutes"`` or else until no file is left."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+        # A stream copies the settings as it starts, and keeps that many state partitions for good.
+        settings = stream.sparkSession.conf
+        configured = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, task_count(stream.sparkSession))
+        try:
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, configured)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has landed so far and return the result."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.operators.rows import sort_lead
+from jobtally.operators.partitioning import sort_lead
 from jobtally.operators.series import OBSERVATION
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import PeriodTable

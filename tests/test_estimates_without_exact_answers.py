@@ -7,7 +7,9 @@ import pytest
 
 from jobtally.models import clusters, imputation, names
 from jobtally.operators import regional, sketches
+from jobtally.plans import models
 from jobtally.sources.inputs import Inputs
+from jobtally.storage.manifest import Manifest
 from tests.building import frame, industry, report, values
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import run_jobs
@@ -78,6 +80,12 @@ def test_imputation_covers_missing_and_holdout_reports(results, tables, sample):
         assert (rows["predicted"] - rows["actual"]).abs().sum() <= 0.15 * rows["actual"].sum()
 
 
+def test_the_holdout_error_is_kept(spark, messy, tmp_path):
+    rows = models.employment_imputation(spark, messy, str(tmp_path)).toPandas()
+    error = (rows["predicted"] - rows["actual"]).abs().sum() / rows["actual"].sum()
+    assert Manifest(spark, f"{tmp_path}/imputation_quality").read() == {"holdout_error": pytest.approx(error)}
+
+
 def test_imputation_never_sees_holdout_months(spark, messy):
     reports = Inputs(spark, messy)["payroll_quarters"]
     altered = reports.withColumn("m1emp", reports["m1emp"] + (reports["year"] >= 2024).cast("int") * 500)

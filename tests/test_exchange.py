@@ -1,5 +1,6 @@
 """CSV files, databases and SQL as ways in and out."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -70,8 +71,8 @@ def test_a_password_is_not_shown():
     assert "hunter" not in repr(Database("jdbc:example", {"password": "hunter"}))
 
 
-def test_sql_takes_a_name_or_a_statement(spark, messy):
-    bridge = exchange.sql_sector_report(spark, messy, source="crosswalks.area_bridge")
+def test_sql_takes_a_name_or_a_statement(spark, messy, tmp_path):
+    bridge = exchange.sql_sector_report(spark, messy, os.path.relpath(tmp_path), source="crosswalks.area_bridge")
     assert_same_rows(bridge, spark.read.parquet(f"{messy}/area_bridge.parquet"))
     assert values(read_source(spark, "SELECT max(lvl) FROM payroll.county_industry")) == [(6,)]
 

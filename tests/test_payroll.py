@@ -5,8 +5,9 @@ from decimal import Decimal
 import pytest
 
 from jobtally.operators import cells, dynamics, editions, establishments
-from jobtally.plans import payroll, stages
+from jobtally.plans import payroll, quality, stages
 from jobtally.sources.inputs import Inputs
+from jobtally.storage.tables import StoredTable
 from tests.building import county_areas, frame, industry, report, values, write_tables
 from tests.comparing import assert_same_rows
 
@@ -114,3 +115,18 @@ def test_an_establishment_that_skips_a_year_closes_and_reopens(spark):
     steady = [report(jobs, year=year, run="1") for year, jobs in {2018: 40, 2019: 48, 2020: 44}.items()]
     reports = frame(spark, "payroll_quarters", [report(8, year=2018), report(12, year=2020), *steady])
     assert values(dynamics.job_flows(reports)) == [("0001", 2019, 0, 1, 0, 2, 2, 0), ("0001", 2020, 1, 0, 3, 0, 0, 1)]
+
+
+def test_faulty_reports_are_quarantined_with_their_first_fault(spark, tmp_path):
+    faults = {
+        "bad_quarter": report(quarter=0, cnty=None),
+        "missing_month": report(m3emp=None),
+        "no_county": report(cnty="900", naics=None),
+        "unknown_industry": report(naics="111110 ", cnty="999"),
+        "unmapped_county": report(None, cnty="999"),
+    }
+    reports = [report(), *faults.values()]
+    folder = write_tables(tmp_path, payroll_quarters=reports, industry_tree=TREE, area_bridge=county_areas("001"))
+    assert values(quality.report_validation(spark, folder, folder), "reports") == [(1,)] * 6
+    quarantined = StoredTable(spark, f"{folder}/report_quarantine").read()
+    assert values(quarantined, "verdict", "report_id") == [(name, row["report_id"]) for name, row in faults.items()]

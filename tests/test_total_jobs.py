@@ -4,7 +4,9 @@ import pytest
 
 from jobtally.operators import proprietors, totals
 from jobtally.plans import stages
+from jobtally.plans.estimates import total_jobs_estimate
 from jobtally.sources.inputs import Inputs
+from jobtally.storage.tables import StoredTable
 from tests.building import county_areas, frame, industry, report, values, write_tables
 
 KEY = "year int, lvl int, area_type string, area_id string, naics string"
@@ -68,3 +70,15 @@ def test_a_year_with_only_unstated_ownership_is_still_a_payroll_year(spark, tmp_
         area_bridge=county_areas("001")[:1],
     )
     assert values(stages.total_jobs(Inputs(spark, folder), [3]), "year", "naics", "jobs") == [(2020, "111", 4)]
+
+
+def test_a_code_that_stands_at_two_levels_is_reported(spark, tmp_path, caplog):
+    folder = write_tables(
+        tmp_path,
+        payroll_quarters=[report()],
+        industry_tree=[industry("111110", naics1_code="111")],
+        area_bridge=county_areas("001")[:1],
+    )
+    assert total_jobs_estimate(spark, folder, folder).count() == 7
+    assert values(StoredTable(spark, f"{folder}/ambiguous_cells").read()) == [(2020, "0001001", "111", 2)]
+    assert "ambiguous_cells: 1 found" in caplog.text
