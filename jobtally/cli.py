@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.plans import (
     analysis,
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, stream):
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     return parser
 
@@ -101,7 +102,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     options = _options(job, args.set)
-    spark = build_session(args.master)
+    spark = _session(args)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, args.data, args.out, **options)
     else:
@@ -111,12 +112,16 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
+    spark = _session(args)
     job = STREAMS[args.job](Inputs(spark, args.data), args.out)
     job.start(read_landing(spark, args.landing, job.input_table), args.every).awaitTermination()
     job.result().show(args.show, truncate=40)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+
+
 def _options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from ``NAME=VALUE`` pairs. Text is taken as it is; other values are JSON."""
     defaults = job.__kwdefaults__ or {}

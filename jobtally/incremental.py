@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import establishment_id, has_valid_quarter
 from jobtally.operators.cells import county_industry
 from jobtally.operators.establishments import FILING_ORDER, REPORT_KEY, current_reports, firm_listing
+from jobtally.operators.partitioning import broadcast_if_few
 from jobtally.storage.folders import materialize
 from jobtally.storage.tables import PeriodTable
 
@@ -17,8 +18,9 @@ class TouchedSlices:
     """The pairs of state and year to which some newly arrived reports belong."""
 
     def __init__(self, arrivals: DataFrame) -> None:
-        self.pairs = materialize(arrivals.select(SLICE).distinct())
-        self.years = self.pairs.agg(F.collect_set("year")).first()[0]
+        pairs = materialize(arrivals.select(SLICE).distinct())
+        self.years, count = pairs.agg(F.collect_set("year"), F.count("*")).first()
+        self.pairs = broadcast_if_few(pairs, count)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows inside the slices. The filter on years reaches the scan, so other years are not read."""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from jobtally.session import task_count
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring each key's rows together for work that is large for their size. The groups must be bounded.
@@ -37,6 +39,15 @@ def group_window(*keys: str) -> WindowSpec:
     return Window.partitionBy(sort_lead(*keys), *keys)
 
 
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow lookup for broadcasting if its rows, already counted, are few; else leave it to Spark.
+
+    Spark overestimates what is derived from a large table, and would find out how small it is only after
+    shuffling the other side of the join.
+    """
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows among which one key may be very common.
 

@@ -29,6 +29,7 @@ def with_quotients(jobs: DataFrame) -> DataFrame:
     ``jobs`` is read twice, so it should be stored or materialized.
     """
     sectors = jobs.where((F.col("lvl") == SECTOR_LEVEL) & F.col("area_id").isNotNull())
+    # The window over a year sees one row per sector, and that over an area and year no more.
     overall = (
         sectors.groupBy("year", "naics")
         .agg(sum_or_zero(F.when(F.col("area_type") == "state", F.col("jobs"))).alias("in_states"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators import disclosure, job_series
-from jobtally.operators.reshape import periods_as_columns
+from jobtally.operators.reshape import matching_columns, periods_as_columns
 from jobtally.sources.csv_files import export_csv
 from jobtally.storage.folders import materialize
 from jobtally.storage.releases import MONTHLY, YEARLY, Release, ReleaseStore
@@ -36,5 +36,6 @@ def export_job_series(measures: DataFrame, out_dir: str | None) -> DataFrame:
 
 def export_dated_series(series: DataFrame, out_dir: str | None, name: str) -> None:
     """Export one row per series and variable, with one column per date. Reads ``series`` twice."""
-    keys = ["series_id", "geo", "var"]
-    export_csv(periods_as_columns(series, keys, "obs_date", "value").sortWithinPartitions(keys), out_dir, name)
+    keys, labels = ["series_id", "geo", "var"], matching_columns(series, "^(vintage|description)$")
+    wide = periods_as_columns(series, keys, "obs_date", "value", labels)
+    export_csv(wide.sortWithinPartitions(keys), out_dir, name)

@@ -10,6 +10,7 @@ from jobtally.operators import farm, totals
 from jobtally.operators.disclosure import FIRST_PUBLISHED_YEAR
 from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR, FARM_CENSUS_YEAR
+from jobtally.session import in_parallel
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
@@ -53,7 +54,8 @@ def farm_jobs_export(
 def total_jobs_with_farm(spark: SparkSession, data_dir: str, *, last_year: int = ESTIMATE_YEAR) -> DataFrame:
     """Total jobs with the interpolated farm jobs added to the farming sector."""
     farm_jobs = farm.annual_jobs(farm_census_panel(spark, data_dir), FIRST_PUBLISHED_YEAR, last_year)
-    return totals.add_farm_jobs(stages.total_jobs(Inputs(spark, data_dir)), farm_jobs)
+    both = in_parallel(spark, lambda: stages.total_jobs(Inputs(spark, data_dir)), lambda: stages.as_lookup(farm_jobs))
+    return totals.add_farm_jobs(*both)
 
 
 def farm_facet_query(

@@ -8,6 +8,7 @@ from jobtally.models import clusters, imputation, names, regressions
 from jobtally.operators import job_series, proprietors, series
 from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR, FIRST_MODEL_YEAR, JOBS_VINTAGE
+from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 from jobtally.storage.tables import report_figures, store
@@ -28,12 +29,15 @@ def area_jobs_forecast(
     inputs = Inputs(spark, data_dir)
     points = series.from_provider(inputs["series_points"], "forecast")
     pull = series.release(points.where((F.col("geo") == "us") & series.since(FIRST_MODEL_YEAR)), vintage)
-    national = materialize(
+    national_years = (
         job_series.national_series(pull, inputs["series_catalog"])
         .groupBy("ind", F.year("obs_date").alias("year"))
         .agg(F.avg("value").alias("national_jobs"))
     )
-    links = regressions.fit_national_links(stages.model_industry_measures(inputs), national)
+    local, national = in_parallel(
+        spark, lambda: stages.model_industry_measures(inputs), lambda: stages.as_lookup(national_years)
+    )
+    links = regressions.fit_national_links(local, national)
     return regressions.project_along_national(store(links, out_dir, "forecast_coefficients"), national, after_year)
 
 

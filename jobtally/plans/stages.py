@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import is_one_of
 from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, series, totals
+from jobtally.operators.partitioning import broadcast_if_few
 from jobtally.plans.cycle import FIRST_MODEL_YEAR
 from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
@@ -87,3 +88,9 @@ def macro_years(inputs: Inputs) -> DataFrame:
     """The catalogued monthly, quarterly and half-yearly economic series as named yearly means."""
     years = series.annual_means(listed_series(inputs, "macro", "macro")).where(series.since(FIRST_MODEL_YEAR))
     return series.named(years, series.catalog_list(inputs["series_catalog"], "macro"))
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a narrow table now, so that it can be broadcast in later joins if it turns out small."""
+    rows = materialize(rows)
+    return broadcast_if_few(rows, rows.count())

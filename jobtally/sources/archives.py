@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobtally.functions.text import parse_as, without_markers
+from jobtally.operators.partitioning import broadcast_if_few
 from jobtally.sources.csv_files import layout_schema
 from jobtally.sources.downloads import CsvSplitter, problems, records
 from jobtally.storage.folders import materialize
@@ -85,9 +86,11 @@ class ArchiveTable:
         offered = archives.select("path", "year")
         new = materialize(offered.join(self._ledger.read(), "path", "left_anti") if run > 1 else offered)
         per_year = dict(new.groupBy("year").count().collect())
-        if per_year or run == 1:
+        count = sum(per_year.values())
+        if count or run == 1:
             # The filter on years reaches the scan, so the content of other years is not even fetched.
-            wanted = archives.where(F.col("year").isin(*per_year)).join(new, "path", "left_semi")
+            in_years = archives.where(F.col("year").isin(*per_year))
+            wanted = in_years.join(broadcast_if_few(new, count), "path", "left_semi")
             self._parsed.append(parse_published_figures(wanted), f"run-{run}")
             self._ledger.append(new.select("path", F.lit(run).alias("loaded_in_run")), f"run-{run}")
         return sum(per_year.values())

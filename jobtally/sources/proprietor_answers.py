@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from jobtally.functions.text import parse_as, parse_json
+from jobtally.operators.partitioning import broadcast_if_few
 from jobtally.sources.downloads import UNREADABLE, problems, records
 from jobtally.storage.folders import materialize
-from jobtally.storage.tables import StoredTable, report_findings
+from jobtally.storage.tables import StoredTable, report_findings, store
 
 FIRST_VINTAGE = 2000
 
@@ -85,11 +86,11 @@ class ProprietorTable:
         The pairs that were missing and the files that could not be read are listed beside the rows.
         """
         held = self._table.read()
-        pairs = materialize(missing_vintages(files, held))
-        report_findings(pairs, self._root, "missing_vintages")
+        pairs = store(missing_vintages(files, held), self._root, "missing_vintages")
         # An answer filed under the wrong state never closes its gap, so its path is checked as well.
         taken = held.where("path IS NOT NULL").select("path").distinct()
-        wanted = files.join(pairs, _PAIR, "left_semi").join(taken, "path", "left_anti")
+        paths = materialize(files.join(pairs, _PAIR, "left_semi").select("path").join(taken, "path", "left_anti"))
+        wanted = files.join(broadcast_if_few(paths, paths.count()), "path", "left_semi")
         parsed = materialize(parse_answers(wanted))
         report_findings(problems(parsed), self._root, "unreadable_answers")
         label = f"load-{len(self._table.parts())}"

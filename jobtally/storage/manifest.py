@@ -68,8 +68,8 @@ class Manifest:
         return [self.locate(f"data/{name}") for name in self.children("data") if name not in in_force]
 
     def _last_number(self) -> int:
-        names = self.children("manifest")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        in_order = self._files.globStatus(self._path("manifest/*.json"))
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
 
     def _qualified(self, root: str) -> str:
         return self._files.makeQualified(self._hadoop_path(root)).toString()

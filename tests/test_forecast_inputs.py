@@ -103,9 +103,9 @@ def test_job_series_are_written_wide_for_each_area_type(spark, messy, tmp_path):
 def test_dated_series_are_written_wide(spark, messy, tmp_path, job, name):
     long = job(spark, messy, str(tmp_path)).where("value IS NOT NULL")
     header, *records = exported(spark, tmp_path, name)
-    dates = [date.fromisoformat(text) for text in header[3:]]
-    assert dates == sorted(dates)
-    written = [(*r[:3], day, float(v)) for r in records for day, v in zip(dates, r[3:]) if v != "NA"]
+    dates = [date.fromisoformat(text) for text in header if text[0].isdigit()]
+    assert dates == sorted(dates) and header[3] == "vintage"
+    written = [(*r[:3], day, float(v)) for r in records for day, v in zip(dates, r[-len(dates) :]) if v != "NA"]
     assert sorted(written) == values(long, *header[:3], "obs_date", "value")
 
 

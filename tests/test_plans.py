@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jobtally.cli import JOBS
+from jobtally.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_few
 from jobtally.plans import stages
 from jobtally.sources.inputs import Inputs
 
@@ -58,3 +59,9 @@ def test_facets_reach_the_scan(spark, messy, plan_of):
 @pytest.mark.parametrize("name", ["largest_establishments", "reclassified_establishments"])
 def test_groups_are_cut_down_before_they_are_shuffled(spark, messy, plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, messy)))
+
+
+@pytest.mark.parametrize(("count", "broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
+def test_a_lookup_is_broadcast_only_up_to_a_bound(spark, plan_of, count, broadcast):
+    large = spark.range(10**9)
+    assert ("Broadcast" in plan_of(large.join(broadcast_if_few(large, count), "id"))) == broadcast
