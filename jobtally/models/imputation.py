@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import job_months, or_zero
 from jobtally.operators.establishments import usable_reports
-from jobtally.operators.partitioning import sort_lead, splittable
+from jobtally.operators.partitioning import look_up, sort_lead
 from jobtally.storage.folders import materialize
 
 _ESTABLISHMENT = ["state_fips", "seasid"]
@@ -78,8 +78,7 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
     )
     overall = training.agg(_anchor("overall")).scalar()
     return (
-        targets.join(splittable(histories), _ESTABLISHMENT, "left")
-        .join(splittable(industries), "naics", "left")
+        look_up(look_up(targets, histories, _ESTABLISHMENT), industries, ["naics"])
         .withColumn("anchor", F.coalesce(F.array_min(by_distance)["anchor"], "industry_anchor", overall))
         .selectExpr(
             "report_id",

@@ -26,8 +26,8 @@ def component_roots(links: DataFrame, chunk_size: int = 500_000) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     while True:
-        collapsed = edges.hint("rebalance").mapInArrow(partial(_collapse_chunks, chunk_size), edges.schema)
-        edges = materialize(collapsed)
+        balanced = edges.hint("rebalance", "root")
+        edges = materialize(balanced.mapInArrow(partial(_collapse_chunks, chunk_size), edges.schema))
         if _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))

@@ -1,4 +1,6 @@
-"""How rows are dealt out to tasks and sorted within them. Nothing here changes a result."""
+"""How rows are dealt out to tasks, sorted within them and brought together for joins."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,10 +50,11 @@ def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows among which one key may be very common.
+def look_up(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join an aggregate to rows among which one key may be very common.
 
     If the aggregate is too large to broadcast, Spark splits the hot key over many tasks, but only when
-    both sides are shuffled for the join itself. This drops the partitioning left by the aggregation.
+    both sides are shuffled for the join itself. The partitioning left by the aggregation is therefore
+    replaced, by a hash and not in turns, so that a task that is run again deals out its rows the same way.
     """
-    return lookup.hint("rebalance")
+    return rows.join(aggregate.repartition(F.xxhash64(*keys)), list(keys), "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.codes import ALL_INDUSTRIES, AREA, CELL_KEY, SECTOR_LEVEL, SUBSECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import sums
 from jobtally.operators.cells import in_areas, level_codes
-from jobtally.operators.partitioning import group_window, splittable
+from jobtally.operators.partitioning import group_window, look_up
 from jobtally.operators.rows import stack, year_before
 
 # The levels at which proprietors are counted.
@@ -26,7 +26,7 @@ def county_rows(survey: DataFrame, tree: DataFrame) -> DataFrame:
     recoded = survey.selectExpr(
         "*", "vintage AS year", f"if(industry_code = '{_SOURCE_TOTAL}', '{ALL_INDUSTRIES}', industry_code) AS naics"
     )
-    return recoded.join(splittable(levels), ["year", "naics"], "left").selectExpr(
+    return look_up(recoded, levels, ["year", "naics"]).selectExpr(
         "year",
         "state_fips",
         "county AS county_fips",

@@ -15,7 +15,7 @@ from jobtally.functions.codes import (
 )
 from jobtally.functions.numbers import job_months, sum_or_zero
 from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
-from jobtally.operators.partitioning import splittable
+from jobtally.operators.partitioning import look_up
 from jobtally.operators.rows import repeated_keys, stack
 
 OK = "ok"
@@ -36,13 +36,13 @@ def with_verdicts(reports: DataFrame, tree: DataFrame, bridge: DataFrame) -> Dat
         .when(job_months().isNull(), "missing_month")
         .otherwise(OK)
     )
-    looked_up = with_sector(reports, tree, "left").join(splittable(mapped), ["state_fips", "cnty"], "left")
+    looked_up = look_up(with_sector(reports, tree, "left"), mapped, ["state_fips", "cnty"])
     return looked_up.select(*reports.columns, verdict.alias("verdict"))
 
 
-def verdict_totals(judged: DataFrame) -> DataFrame:
+def verdict_totals(checked: DataFrame) -> DataFrame:
     """Reports and wages by state, year and verdict."""
-    return judged.groupBy("state_fips", "year", "verdict").agg(
+    return checked.groupBy("state_fips", "year", "verdict").agg(
         F.count("*").alias("reports"), sum_or_zero("total_wages").alias("wages")
     )
 

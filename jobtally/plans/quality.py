@@ -13,9 +13,9 @@ from jobtally.storage.tables import report_findings
 def report_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reports and wages by state, year and verdict. Reports with a fault go to ``report_quarantine``."""
     inputs = Inputs(spark, data_dir)
-    judged = quality.with_verdicts(inputs["payroll_quarters"], inputs["industry_tree"], inputs["area_bridge"])
-    report_findings(judged.where(F.col("verdict") != quality.OK), out_dir, "report_quarantine")
-    return quality.verdict_totals(judged)
+    checked = quality.with_verdicts(inputs["payroll_quarters"], inputs["industry_tree"], inputs["area_bridge"])
+    report_findings(checked.where(F.col("verdict") != quality.OK), out_dir, "report_quarantine")
+    return quality.verdict_totals(checked)
 
 
 def duplicate_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN coalesce(quarter, 0) NOT BETWEEN 1 AND 4 THEN 'bad_quarter'
         WHEN coalesce(cnty, '900') = '900' THEN 'no_county'
@@ -11,5 +11,5 @@ WITH judged AS (
     FROM payroll_quarters AS q
 )
 SELECT state_fips, year, verdict, count(*) AS reports, sum(coalesce(total_wages, 0))::BIGINT AS wages
-FROM judged
+FROM checked
 GROUP BY ALL

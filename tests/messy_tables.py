@@ -42,7 +42,7 @@ def write_messy_tables(folder: Path, seed: int) -> None:
         farm_census=dice.with_copies(_farm(dice)),
         population_ages=_population(dice),
         county_measures=_measures(dice),
-        source_files=[make(dice, n) for n in range(14) for make in (_archive, _extract, _answer, _farm_answer)],
+        source_files=[make(dice, n) for n in range(30) for make in (_archive, _extract, _answer, _farm_answer)],
     )
 
 
@@ -245,6 +245,7 @@ def _measures(dice: _Dice) -> list[tuple]:
     datasets = ("profile", "component", "household", "labor_force", "commute", "multiple_jobs")
     details = ((None, "Estimate", "Projection"), (None, 0, 1, 2), (None, 0), (None, "F", "M"))
     keys = dice.some(0.03, datasets, STATES, (0, 1, 3, 1001), range(2020, 2028), *details)
+    keys += dice.some(0.6, ["labor_force"], STATES, (5, 7, 9), [2024], details[0], (1, 2), [None], "FM")
     figures = len(arrow_schema("county_measures")) - len(keys[0])
     return [(*key, *[dice.amount(99) for _ in range(figures)]) for key in keys]
 
