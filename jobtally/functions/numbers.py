@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nowcast figures are fractions, so values this close count as equal wherever they meet a threshold.
+EPSILON = 1e-9
+
 # Yearly employment is a number of twelfths (monthly counts) or of hundredths (older records), so it is
 # always a whole number of three-hundredths.
 _PARTS_PER_JOB = 300

@@ -22,16 +22,13 @@ from jobtally.functions.codes import (
     outside_codes,
     state_code,
 )
-from jobtally.functions.numbers import sum_or_zero
+from jobtally.functions.numbers import EPSILON, sum_or_zero
 from jobtally.operators.partitioning import gather, sort_lead
 
 PUBLISHED_LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL)
 FIRST_PUBLISHED_YEAR = 2001
 FLAGS = ("initial_suppression", "additional_suppression", "final_suppression")
 
-# Nowcast figures are fractions, so values this close count as equal in every comparison.
-EPSILON = 1e-9
-
 _LEVEL_GROUP = ("year", "lvl", *AREA)
 
 

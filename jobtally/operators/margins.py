@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, CELL_KEY, county_area_id, state_code
+from jobtally.functions.numbers import EPSILON
 from jobtally.operators.cells import areas_nest
 from jobtally.operators.components import component_roots
-from jobtally.operators.disclosure import EPSILON
 from jobtally.operators.partitioning import gather
 
 LINES = ("industry_line", "region_line", "state_line")

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import CELL_KEY, STATEWIDE, TOTAL_LEVEL, state_code
+from jobtally.functions.numbers import EPSILON
 from jobtally.operators.cells import areas_nest
-from jobtally.operators.disclosure import EPSILON, STANDARD_RULE, Rule, primary_flags
+from jobtally.operators.disclosure import STANDARD_RULE, Rule, primary_flags
 from jobtally.operators.margins import LINES, NEVER, hiding_passes, solve_blocks, with_lines
 
 # Passing through a cell that is hidden anyway is all but free.

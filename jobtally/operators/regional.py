@@ -16,7 +16,7 @@ from jobtally.functions.codes import (
     local_code,
     state_code,
 )
-from jobtally.functions.numbers import or_zero, sum_or_zero
+from jobtally.functions.numbers import EPSILON, sum_or_zero
 from jobtally.operators.demographics import in_dataset
 
 # Sectors that are paid from outside an area whatever their size: farming and the federal government.
@@ -54,11 +54,11 @@ def assign_to_base(jobs: DataFrame, always_basic: Collection[str] = ALWAYS_BASIC
     total. In an area without any base, each sector keeps its own.
     """
     area = Window.partitionBy("area_id", "year", "area_type")
-    surplus = F.greatest(1 - F.try_divide(F.lit(1), "quotient"), F.lit(0))
     basic_share = (
         F.when(F.col("jobs") <= 0, 0.0)
         .when(F.col("naics").isin(*always_basic) | (F.col("overall_share") == 0), 1.0)
-        .otherwise(F.least(surplus, F.lit(1)))
+        .when(F.col("quotient") > 1 + EPSILON, 1 - F.try_divide(F.lit(1), "quotient"))
+        .otherwise(0.0)
     )
     inflow, base_jobs = (F.col("basic_share") * F.greatest(name, F.lit(0)) for name in ("inc", "jobs"))
     weight = F.coalesce(*[F.try_divide(part, F.sum(part).over(area)) for part in (inflow, base_jobs)])
@@ -72,7 +72,7 @@ def assign_to_base(jobs: DataFrame, always_basic: Collection[str] = ALWAYS_BASIC
         parts += [name, *[value.alias(f"{part}_{name}") for part, value in split.items()]]
     return (
         with_quotients(jobs)
-        .withColumn("basic_share", or_zero(basic_share))
+        .withColumn("basic_share", basic_share)
         .select("year", *AREA, "naics", "quotient", (F.col("basic_share") > 0).alias("is_base"), *parts)
     )
 

@@ -43,13 +43,15 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_county_totals_count_each_filing_once(deliver):
+def test_county_totals_count_each_filing_once(spark, deliver):
+    settings = spark.conf.getAll
     repeated = report(4, received_at=datetime(2024, 1, 1))
     job = deliver(CountyPayroll, [repeated, report(8, cnty="003")], [repeated, report(None), report(12)])
     assert values(job.result(), "county_fips", "reports", "employment", "wages") == [
         ("001", 3, 4, 3000),
         ("003", 1, 2, 1000),
     ]
+    assert spark.conf.getAll == settings
 
 
 def test_intake_routes_each_filing_once(deliver):
