@@ -1,5 +1,7 @@
 """Stored payroll tables that are kept up to date as reports arrive, without rebuilding them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ class TouchedSlices:
         pairs = materialize(arrivals.select(SLICE).distinct())
         self.years, count = pairs.agg(F.collect_set("year"), F.count("*")).first()
         self.pairs = broadcast_if_few(pairs, count)
+        self.periods = [str(year) for year in self.years]
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows inside the slices. The filter on years reaches the scan, so other years are not read."""
@@ -28,10 +31,9 @@ class TouchedSlices:
 
     def replace_in(self, table: PeriodTable, rebuilt: DataFrame) -> None:
         """Swap the slices of a table that is stored by year; its other years are not rewritten."""
-        periods = [str(year) for year in self.years]
         if table.exists():
-            rebuilt = rebuilt.unionByName(table.read(periods).join(self.pairs, SLICE, "left_anti"))
-        table.replace_periods(rebuilt, periods)
+            rebuilt = rebuilt.unionByName(table.read(self.periods).join(self.pairs, SLICE, "left_anti"))
+        table.replace_periods(rebuilt, self.periods)
 
 
 class CurrentReports:
@@ -43,10 +45,10 @@ class CurrentReports:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = PeriodTable(spark, root, F.col("year"))
 
-    def merge(self, reports: DataFrame) -> None:
+    def merge(self, reports: DataFrame, periods: Collection[str] | None = None) -> None:
         """Insert reports for new quarters and replace held reports by later filings."""
         keyed = reports.where(has_valid_quarter()).withColumn("seasid", establishment_id())
-        self._table.merge(keyed.select(*REPORT_KEY, *FILING_ORDER, *REPORT_FIELDS), current_reports)
+        self._table.merge(keyed.select(*REPORT_KEY, *FILING_ORDER, *REPORT_FIELDS), current_reports, periods)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""

@@ -37,9 +37,10 @@ class AnnualRun:
     is unmasked and goes to ``<out_dir>/confidential/<vintage>-<version>``.
     """
 
-    def __init__(self, inputs: Inputs, out_dir: str, release: Release) -> None:
+    def __init__(self, inputs: Inputs, out_dir: str, release: Release, *, strict: bool = False) -> None:
         self.inputs = inputs
         self.release = release
+        self.strict = strict
         self.confidential = f"{out_dir}/confidential/{release.vintage}-{release.version}"
         self.releases = jobs_releases(inputs.spark, f"{out_dir}/published")
         self._progress = Manifest(inputs.spark, f"{self.confidential}/progress")
@@ -66,6 +67,8 @@ class AnnualRun:
         finished = self.finished()
         if not finished:
             self.releases.check_publishable(self.release)
+        elif self._progress.read()["strict"] != self.strict:
+            raise ValueError(f"this run was started with strict={not self.strict}; resume it the same way")
         wanted = names[: names.index(stop_after) + 1] if stop_after else names
         pending = [name for name in wanted if name not in finished]
         if pending:
@@ -74,7 +77,7 @@ class AnnualRun:
             log.info("running stage %s", name)
             self._stages[name](self._table(name))
             finished.append(name)
-            self._progress.commit({"finished": finished})
+            self._progress.commit({"finished": finished, "strict": self.strict})
         return pending
 
     def result(self, stage: str) -> DataFrame:
@@ -91,7 +94,7 @@ class AnnualRun:
 
     def _suppressed_cells(self) -> DataFrame:
         chosen = disclosure.publication_cells(self.result("total_jobs_estimate"), self.inputs["public_annual"])
-        return disclosure.suppress(chosen, strict=False)
+        return disclosure.suppress(chosen, strict=self.strict)
 
     def _list_establishments(self, table: StoredTable) -> None:
         table.replace(stages.listing(self.inputs))
@@ -131,16 +134,18 @@ def annual_estimates_run(
     *,
     vintage: str = str(ESTIMATE_YEAR),
     version: str = "v1",
+    strict: bool = False,
     payroll_only: bool = False,
 ) -> DataFrame:
     """Run or resume the yearly production and summarize what each stage stored.
 
     The run stops once the payroll cells are stored, which is where ``payroll_only`` leaves it for
-    checking. Otherwise it is started again and picks up from the record of finished stages.
+    checking. Otherwise it is started again and picks up from the record of finished stages. With
+    ``strict``, masking follows ``suppression_strict``.
     """
     settings = (Inputs(spark, data_dir), output_folder(spark, out_dir), Release(vintage, version))
-    AnnualRun(*settings).run(stop_after="payroll_area_cells")
-    resumed = AnnualRun(*settings)
+    AnnualRun(*settings, strict=strict).run(stop_after="payroll_area_cells")
+    resumed = AnnualRun(*settings, strict=strict)
     if not payroll_only:
         resumed.run()
     return resumed.summary()

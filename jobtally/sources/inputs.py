@@ -65,6 +65,9 @@ SCHEMAS = {
         layout array<struct<name string, data_type string, predicate_only string>>, content binary""",
 }
 
+# Stored types that are read without loss under another declared type.
+_ALSO_ACCEPTED = {"bigint": "int", "timestamp_ntz": "timestamp"}
+
 
 class InputError(ValueError):
     """An input table lacks a declared column or holds it under another type."""
@@ -99,7 +102,7 @@ class Inputs:
             faults += [
                 f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
                 for column, declared in self[name].dtypes
-                if stored.get(column) != declared
+                if stored.get(column) not in (declared, _ALSO_ACCEPTED.get(declared, declared))
             ]
         if faults:
             raise InputError("; ".join(faults))

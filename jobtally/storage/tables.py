@@ -97,12 +97,14 @@ class PeriodTable(StoredTable):
         kept = {label: folder for label, folder in self.parts().items() if label not in periods}
         self._commit(rows, {**kept, **self._write_periods(rows)})
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert a batch into the periods that it touches.
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], periods: Collection[str] | None = None
+    ) -> None:
+        """Upsert a batch into the ``periods`` that it touches, which are looked up unless given.
 
         ``combine`` reduces the batch, stacked on the held rows of those periods, to one row per key.
         """
-        periods = self.periods_of(batch)
+        periods = self.periods_of(batch) if periods is None else periods
         held = self.read(periods) if self.exists() else self._no_rows(batch.schema)
         self.replace_periods(combine(held.unionByName(batch)), periods)
 

@@ -125,8 +125,8 @@ class DisclosureWatch(StreamJob):
         return stream.where(has_valid_quarter()).select(*identity, *FILING_ORDER, *REPORT_FIELDS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._current.merge(batch)
         touched = TouchedSlices(batch)
+        self._current.merge(batch, touched.periods)
         cells = establishment_risk(touched.restrict(self._current.read()), self.inputs["industry_tree"])
         touched.replace_in(self._cells, cells)
 

@@ -7,7 +7,7 @@ from jobtally.plans import sql
 from jobtally.plans.production import AnnualRun
 from jobtally.sources.inputs import InputError, Inputs
 from jobtally.storage.releases import Release, ReleaseExistsError
-from tests.building import arrow_table, write_tables
+from tests.building import arrow_table, frame, report, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 RELEASE = Release("2024", "v1")
@@ -34,6 +34,8 @@ def test_an_interrupted_run_resumes_and_stores_the_right_rows(spark, messy, tmp_
     stop_before_recording(restart(), "county_industry_build")
     assert restart().run(stop_after="payroll_area_cells") == ["county_industry_build", "payroll_area_cells"]
     assert not (tmp_path / "published").exists()
+    with pytest.raises(ValueError, match="started with strict=False"):
+        AnnualRun(Inputs(spark, messy), str(tmp_path), RELEASE, strict=True).run()
     stop_before_recording(restart(), "publish_jobs_release")
     assert "publish_jobs_release" in restart().run()
     assert restart().run() == []
@@ -59,3 +61,13 @@ def test_another_runs_release_is_not_adopted(spark, messy, tmp_path):
     run.releases.publish(spark.range(1), *RELEASE)
     with pytest.raises(ReleaseExistsError):
         run.run()
+
+
+def test_narrower_numbers_and_zoned_times_are_accepted(spark, tmp_path):
+    original = frame(spark, "payroll_quarters", [report()])
+    retyped = {"total_wages": "int", "received_at": "timestamp"}
+    stored = original.withColumns({name: original[name].cast(kind) for name, kind in retyped.items()})
+    stored.write.parquet(f"{tmp_path}/payroll_quarters.parquet")
+    inputs = Inputs(spark, str(tmp_path))
+    inputs.check(["payroll_quarters"])
+    assert_same_rows(inputs["payroll_quarters"], original)
