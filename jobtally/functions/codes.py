@@ -33,6 +33,7 @@ ALL_LEVELS = (TOTAL_LEVEL, *LEVEL_COLUMNS)
 COUNTY = ("state_fips", "county_fips")
 AREA = ("area_type", "area_id")
 CELL_KEY = ("year", "lvl", *AREA, "naics")
+CELL_KEY_SCHEMA = "year int, lvl int, area_type string, area_id string, naics string"
 
 
 def establishment_id() -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import AREA, CELL_KEY, county_area_id, state_code
+from jobtally.functions.codes import AREA, CELL_KEY, CELL_KEY_SCHEMA, county_area_id, state_code
 from jobtally.functions.numbers import EPSILON
 from jobtally.operators.cells import areas_nest
 from jobtally.operators.components import component_roots
@@ -25,7 +25,6 @@ NEVER = -1
 
 # The order that decides between equally small cells: details first, then by codes.
 _TIE_ORDER = [("lvl", "descending"), *[(name, "ascending") for name in (*AREA, "naics")]]
-_CELL_SCHEMA = "year int, lvl int, area_type string, area_id string, naics string, jobs double"
 
 
 def recoverable(suppressed: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def solve_blocks(
         return pa.table({name: block[name] for name in (*CELL_KEY, "jobs")} | solve(block))
 
     blocks = gather(cells.withColumn("block", F.concat("year", "block")), "block").groupBy("block")
-    return blocks.applyInArrow(solve_in_order, f"{_CELL_SCHEMA}, {added}")
+    return blocks.applyInArrow(solve_in_order, f"{CELL_KEY_SCHEMA}, jobs double, {added}")
 
 
 def revealing_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:

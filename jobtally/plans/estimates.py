@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import CELL_KEY, SECTOR_LEVEL
+from jobtally.functions.codes import CELL_KEY, CELL_KEY_SCHEMA, SECTOR_LEVEL
 from jobtally.operators import proprietors, totals
 from jobtally.operators.establishments import received_before
 from jobtally.operators.quality import ambiguous_cells
@@ -65,22 +65,24 @@ def region_jobs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = ESTIMATE_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = ESTIMATE_YEAR, prior_csv: str = ""
 ) -> DataFrame:
     """The cells added, removed and revised since the estimate of a year earlier.
 
-    That estimate is rebuilt from what was known by the middle of ``year``, kept as the CSV export
-    ``prior_total_jobs``, and compared as read back.
+    That estimate is read from ``prior_csv``, which holds the cell key and ``jobs``. Without one, it is
+    first rebuilt from what was known by the middle of ``year`` and exported as ``prior_total_jobs``.
     """
     inputs = Inputs(spark, data_dir)
+    current, kept_in = in_parallel(
+        spark, lambda: stages.total_jobs(inputs), lambda: prior_csv or _export_prior(inputs, year, out_dir)
+    )
+    return totals.compare_estimates(current, read_csv(spark, kept_in, f"{CELL_KEY_SCHEMA}, jobs double"))
+
+
+def _export_prior(inputs: Inputs, year: int, out_dir: str | None) -> str:
     known_then = (F.col("year") < year) & received_before(f"{year}-07-01")
     earlier = inputs.replacing(
         payroll_quarters=inputs["payroll_quarters"].where(known_then),
         proprietor_survey=inputs["proprietor_survey"].where(F.col("vintage") < year - 1),
     )
-
-    def keep_prior() -> DataFrame:
-        prior = stages.total_jobs(earlier).select(*CELL_KEY, "jobs")
-        return read_csv(spark, export_csv(prior, out_dir, "prior_total_jobs"), prior.schema, line_end="\n")
-
-    return totals.compare_estimates(*in_parallel(spark, lambda: stages.total_jobs(inputs), keep_prior))
+    return export_csv(stages.total_jobs(earlier).select(*CELL_KEY, "jobs"), out_dir, "prior_total_jobs")

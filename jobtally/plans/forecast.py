@@ -18,6 +18,23 @@ def forecast_job_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return export_job_series(stages.model_industry_measures(Inputs(spark, data_dir)), out_dir)
 
 
+def forecast_pull_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    vintage: str = NATIONAL_VINTAGE,
+    version: str = "v1",
+    latest: bool = True,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Keep all of one month's forecast series as a release of ``national_forecast``; list all its releases."""
+    points = series.from_provider(Inputs(spark, data_dir)["series_points"], "forecast")
+    releases = forecast_releases(spark, output_folder(spark, out_dir))
+    releases.publish(series.release(points, vintage), vintage, version, latest=latest, overwrite=overwrite)
+    return releases.inventory(*series.release_figures())
+
+
 def national_job_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, vintage: str = JOBS_VINTAGE
 ) -> DataFrame:

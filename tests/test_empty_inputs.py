@@ -12,7 +12,7 @@ def results(spark, tmp_path_factory):
     return run_jobs(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"annual_estimates_run"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"annual_estimates_run", "forecast_pull_publish"}))
 def test_no_rows_in_no_rows_out(results, name):
     assert results[name].result().num_rows == 0
 
@@ -20,3 +20,7 @@ def test_no_rows_in_no_rows_out(results, name):
 def test_the_yearly_run_reports_empty_stages(results):
     summary = results["annual_estimates_run"].result().drop_columns("stage").to_pylist()
     assert summary == [{"row_count": 0, "first_year": None, "last_year": None}] * 8
+
+
+def test_an_empty_pull_is_still_a_release(results):
+    assert results["forecast_pull_publish"].result()["row_count"].to_pylist() == [0]

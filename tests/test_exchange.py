@@ -62,7 +62,8 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark):
 
 def test_codes_that_differ_in_trailing_spaces_are_counted_apart(spark, tmp_path):
     bridge = [("0001", county, "region", area, None) for county, area in (("1", "801"), ("2", "801 "), ("3", "801"))]
-    pulled = exchange.database_crosswalk_pull(spark, write_tables(tmp_path, area_bridge=bridge))
+    folder, address = write_tables(tmp_path, area_bridge=bridge), Database.in_process(spark).url
+    pulled = exchange.database_crosswalk_pull(spark, folder, connection=address)
     assert values(pulled, "county_fips", "counties") == [("1", 2), ("2", 1), ("3", 2)]
 
 

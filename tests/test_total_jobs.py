@@ -4,7 +4,7 @@ import pytest
 
 from jobtally.operators import proprietors, totals
 from jobtally.plans import stages
-from jobtally.plans.estimates import total_jobs_estimate
+from jobtally.plans.estimates import release_comparison, total_jobs_estimate
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import StoredTable
 from tests.building import county_areas, frame, industry, report, values, write_tables
@@ -82,3 +82,12 @@ def test_a_code_that_stands_at_two_levels_is_reported(spark, tmp_path, caplog):
     assert total_jobs_estimate(spark, folder, folder).count() == 7
     assert values(StoredTable(spark, f"{folder}/ambiguous_cells").read()) == [(2020, "0001001", "111", 2)]
     assert "ambiguous_cells: 1 found" in caplog.text
+
+
+def test_an_estimate_is_compared_with_one_kept_as_csv(spark, tmp_path):
+    tables = {"industry_tree": [industry("111110")], "area_bridge": county_areas("001")[:1]}
+    folder = write_tables(tmp_path, payroll_quarters=[report(8, own_code="0")], **tables)
+    kept = tmp_path / "last_year.csv"
+    kept.write_text("year,lvl,area_type,area_id,naics,jobs\n2020,0,county,0001001,10,3\n2019,0,NA,NA,10,1\n")
+    changes = release_comparison(spark, folder, prior_csv=str(kept))
+    assert values(changes, "year", "area_id", "status") == [(2019, None, "removed"), (2020, "0001001", "changed")]
