@@ -52,7 +52,8 @@ def jobs_labor_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's jobs, reconciled with its working residents through second jobs and commuting."""
     inputs = Inputs(spark, data_dir)
     residents = labor.county_years(labor.county_series(inputs["series_points"], inputs["area_bridge"]))
-    return regional.labor_balance(stages.total_jobs(inputs, [TOTAL_LEVEL]), inputs["county_measures"], residents)
+    jobs = stages.total_jobs(inputs, [TOTAL_LEVEL], stages.COUNTIES)
+    return regional.labor_balance(jobs, inputs["county_measures"], residents)
 
 
 def public_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:

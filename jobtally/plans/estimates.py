@@ -61,7 +61,7 @@ def total_jobs_estimate(
 def region_jobs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total jobs, income and firms of each region as the sum of its counties' finished cells."""
     inputs = Inputs(spark, data_dir)
-    return totals.region_totals(stages.total_jobs(inputs), inputs["area_bridge"])
+    return totals.region_totals(stages.total_jobs(inputs, areas=stages.COUNTIES), inputs["area_bridge"])
 
 
 def release_comparison(

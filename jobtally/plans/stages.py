@@ -14,6 +14,9 @@ from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
 
+ALL_AREAS = "true"
+COUNTIES = "area_type = 'county'"
+
 
 def listing(inputs: Inputs) -> DataFrame:
     """One row per establishment, year, industry, ownership and county."""
@@ -47,23 +50,23 @@ class Sides(NamedTuple):
     last_proprietor_year: int
 
 
-def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> Sides:
-    """The payroll cells and proprietor cells that total jobs at the given levels need."""
+def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str = ALL_AREAS) -> Sides:
+    """The payroll cells and proprietor cells that total jobs for the given levels and areas need."""
     # The proprietors' new total is the sum of their sectors; the payroll's totals tell which years it covers.
     needed = {SECTOR_LEVEL, *levels} if TOTAL_LEVEL in levels else set(levels)
     return Sides(
         *in_parallel(
             inputs.spark,
-            lambda: materialize(payroll_cells(inputs, {TOTAL_LEVEL, *needed})),
-            lambda: materialize(proprietor_cells(inputs).where(is_one_of("lvl", needed))),
+            lambda: materialize(payroll_cells(inputs, {TOTAL_LEVEL, *needed}).where(f"{areas} OR lvl = {TOTAL_LEVEL}")),
+            lambda: materialize(proprietor_cells(inputs).where(areas).where(is_one_of("lvl", needed))),
             lambda: proprietors.last_detailed_year(proprietor_rows(inputs)),
         )
     )
 
 
-def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
-    """Payroll jobs and proprietors together, at the given levels."""
-    return totals.total_jobs(*both_sides(inputs, levels), levels)
+def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str = ALL_AREAS) -> DataFrame:
+    """Payroll jobs and proprietors together, at the given levels and in the areas that meet a condition."""
+    return totals.total_jobs(*both_sides(inputs, levels, areas), levels).where(areas)
 
 
 def publication_cells(inputs: Inputs) -> DataFrame:
