@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, COUNTY
-from jobtally.functions.numbers import job_months, sum_or_zero
+from jobtally.functions.numbers import job_months, sum_or_zero, sums
 from jobtally.operators.cells import in_areas
 from jobtally.operators.establishments import REPORT_KEY, current_reports, usable_reports, with_sector
 from jobtally.operators.partitioning import group_window
@@ -16,20 +16,19 @@ _MONTHS = ("m1emp", "m2emp", "m3emp")
 
 def monthly_jobs(reports: DataFrame, tree: DataFrame, bridge: DataFrame) -> DataFrame:
     """Jobs by area, sector and calendar month, with the change since the same month a year before."""
-    series = (*AREA, "sector_code", "month")
-    county_months = (
-        with_sector(usable_reports(reports), tree)
-        .groupBy(*COUNTY, "sector_code", "year", "quarter")
-        .agg(F.array(*[F.sum(month) for month in _MONTHS]).alias("months"))
-        .select("*", F.posexplode("months").alias("offset", "jobs"))
-        .where("jobs IS NOT NULL")
-        .withColumn("month", F.expr("3 * (quarter - 1) + offset + 1"))
-    )
+    series = (*AREA, "sector_code")
+    counties = with_sector(usable_reports(reports), tree).groupBy(*COUNTY, "sector_code", "year", "quarter")
+    # A quarter's three months stay in one row until the end, and one shuffle serves the sum and the window.
+    changes = [F.col(month) - year_before(month, (*series, "quarter")) for month in _MONTHS]
     return (
-        in_areas(county_months, bridge)
-        .groupBy(*AREA, "sector_code", "year", "month")
-        .agg(F.sum("jobs").alias("jobs"))
-        .withColumn("change_12m", F.col("jobs") - year_before("jobs", series))
+        in_areas(counties.agg(*sums(*_MONTHS)), bridge)
+        .repartition(*series, "quarter")
+        .groupBy(*series, "year", "quarter")
+        .agg(*sums(*_MONTHS))
+        .withColumn("changes", F.array(*changes))
+        .select("*", F.posexplode(F.array(*_MONTHS)).alias("place", "jobs"))
+        .where("jobs IS NOT NULL")
+        .selectExpr(*series, "year", "3 * quarter - 2 + place AS month", "jobs", "changes[place] AS change_12m")
     )
 
 
