@@ -1,27 +1,29 @@
 """Where jobs keep intermediate and final results: always on storage that all executors share."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.session import is_single_machine
 
-_SETTING = "spark.checkpoint.dir"
+SHARED_FOLDER = "spark.checkpoint.dir"
+_LOCAL_FOLDER = "JOBTALLY_LOCAL_SCRATCH"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made the session's checkpoint folder if it has none.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Confidential rows are written there, so no folder is ever chosen for the user. A single-machine session
+    that was started without the setting may name one in the variable ``JOBTALLY_LOCAL_SCRATCH``.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(_SETTING, None) or in_use
-    if folder is None:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="jobtally-")
+    folder = spark.conf.get(SHARED_FOLDER, None) or in_use
+    if not folder and is_single_machine(spark):
+        folder = os.environ.get(_LOCAL_FOLDER)
+    if not folder:
+        raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -17,6 +17,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
 
 
