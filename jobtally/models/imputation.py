@@ -5,8 +5,9 @@ failing that, the average report of its industry or of all industries. The estim
 
     anchor jobs * exp(drift) * (wages / anchor wages) ** elasticity
 
-where drift and elasticity are learned for each kind of anchor, by predicting the last training year from
-the years before it. A report without wages gets the anchor's jobs.
+where drift and elasticity are learned for each kind of anchor, by predicting every training year from
+the years before it. They shrink towards 0 and 1 as far as the examples are few. A report without wages gets
+the anchor's jobs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from jobtally.operators.partitioning import look_up, sort_lead
 from jobtally.storage.folders import materialize
 
 _ESTABLISHMENT = ["state_fips", "seasid"]
-_MIN_EXAMPLES = 30
+# The assumption that jobs follow wages one for one weighs as much as so many examples with this variance.
+_PRIOR_EXAMPLES, _PRIOR_VARIANCE = 30, 0.1
 
 
 def impute_employment(reports: DataFrame, holdout_from: int) -> DataFrame:
@@ -40,12 +42,8 @@ def impute_employment(reports: DataFrame, holdout_from: int) -> DataFrame:
     )
     year, actual = F.col("year"), F.col("actual")
     training = examples.where(actual.isNotNull() & (year < holdout_from))
-    kind = (
-        F.when(actual.isNull(), "missing")
-        .when(year >= holdout_from, "holdout")
-        .when(year == holdout_from - 1, "calibration")
-    )
-    anchored = materialize(_with_anchors(examples.withColumn("kind", kind).where("kind IS NOT NULL"), training))
+    kind = F.when(actual.isNull(), "missing").when(year >= holdout_from, "holdout").otherwise("calibration")
+    anchored = materialize(_with_anchors(examples.withColumn("kind", kind), training))
     growth = _learn_growth(anchored.where("kind = 'calibration'"))
     predicted = F.greatest(F.col("anchor_jobs") * F.exp(or_zero(growth)), F.lit(0.0))
     return anchored.where("kind != 'calibration'").select("report_id", "kind", actual, predicted.alias("predicted"))
@@ -92,12 +90,13 @@ def _with_anchors(targets: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _learn_growth(calibration: DataFrame) -> Column:
-    """Logarithmic job growth as an expression of ``wage_growth``; one for one where examples are few."""
+    """Logarithmic job growth as an expression of ``wage_growth``; one for one without any example."""
     x, y = F.col("wage_growth"), F.ln(F.try_divide("actual", "anchor_jobs"))
-    figures = [figure(y, x) for figure in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_slope)]
-    growth = x
-    for basis, examples, mean_x, mean_y, slope in calibration.groupBy("basis").agg(*figures).collect():
-        if examples >= _MIN_EXAMPLES and slope is not None:
-            elasticity = min(max(slope, 0.0), 1.0)
-            growth = F.when(F.col("basis") == basis, mean_y + elasticity * (x - mean_x)).otherwise(growth)
+    figures = [figure(y, x) for figure in (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy)]
+    fitted = calibration.where(x.isNotNull() & y.isNotNull()).groupBy("basis").agg(*figures)
+    growth, prior = x, _PRIOR_EXAMPLES * _PRIOR_VARIANCE
+    for basis, examples, mean_x, mean_y, squares, products in fitted.collect():
+        elasticity = min(max((products + prior) / (squares + prior), 0.0), 1.0)
+        drift = (mean_y - elasticity * mean_x) * examples / (examples + _PRIOR_EXAMPLES)
+        growth = F.when(F.col("basis") == basis, drift + elasticity * x).otherwise(growth)
     return growth

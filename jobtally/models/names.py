@@ -1,18 +1,26 @@
-"""Suggesting a sector from the words in a business's names, with a naive Bayes classifier."""
+"""Suggesting a sector from the words in a business's names, with a naive Bayes classifier.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+The model is a table of every training word's count per sector, and is applied by a join.
+"""
+
+import math
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtally.functions.numbers import sum_or_zero
 from jobtally.operators.establishments import FILING_ORDER, with_sector
+from jobtally.operators.partitioning import look_up
 from jobtally.operators.rows import keep_greatest
 from jobtally.storage.folders import materialize
 
 # Labelled accounts whose number ends in one of these are kept out of training, to measure accuracy.
 HOLDOUT_ENDINGS = ("0", "1")
 
+_ACCOUNT = ("ui_acct_num", "kind", "actual_sector")
+_SMOOTHING = 0.1
+
 
 def account_names(reports: DataFrame, tree: DataFrame) -> DataFrame:
     """Each account's ``words`` and sector as of its last report, and the ``kind`` of example that it is."""
@@ -28,27 +36,28 @@ def account_names(reports: DataFrame, tree: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(training: DataFrame, min_accounts: int = 2, vocabulary: int = 100_000) -> PipelineModel:
-    """Learn ``predicted_sector`` from the commonest ``words`` that at least ``min_accounts`` use."""
-    sectors = StringIndexer(inputCol="actual_sector", outputCol="label").fit(training)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", minDF=min_accounts, vocabSize=vocabulary, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels),
-    ]
-    return Pipeline(stages=stages).fit(sectors.transform(training))
-
-
 def suggest_sectors(reports: DataFrame, tree: DataFrame) -> DataFrame:
     """A sector for every unlabelled and holdout account; null only if there is nothing to learn from."""
-    # A word that every account has keeps the vocabulary from being empty when no names are known.
-    accounts = materialize(account_names(reports, tree).withColumn("words", F.array_append("words", "")))
-    training, wanted = accounts.where("kind = 'training'"), accounts.where("kind != 'training'")
-    if examples := training.count():
-        predicted = fit_classifier(training, min_accounts=min(2, examples)).transform(wanted)
-    else:
-        predicted = wanted.withColumn("predicted_sector", F.lit(None).cast("string"))
-    return predicted.select("ui_acct_num", "kind", "actual_sector", "predicted_sector")
+    accounts = materialize(account_names(reports, tree))
+    sizes = dict(accounts.where("kind = 'training'").groupBy("actual_sector").count().collect())
+    if not sizes:
+        return accounts.select(*_ACCOUNT, F.lit(None).cast("string").alias("predicted_sector"))
+
+    uses = accounts.select(*_ACCOUNT, F.explode_outer(F.array_distinct("words")).alias("word"))
+    columns = {sector: f"uses_{number}" for number, sector in enumerate(sizes)}
+    per_sector = [F.count_if(F.col("actual_sector") == sector).alias(name) for sector, name in columns.items()]
+    counts = materialize(uses.where("kind = 'training' AND word IS NOT NULL").groupBy("word").agg(*per_sector))
+    totals = counts.agg(F.count("*").alias("words"), *[sum_or_zero(name).alias(name) for name in columns.values()])
+    totals = totals.first()
+
+    def score(sector: str, name: str) -> Column:
+        likelihood = F.try_divide(F.col(name) + _SMOOTHING, F.lit(totals[name] + _SMOOTHING * totals.words))
+        evidence = F.round(math.log(sizes[sector]) + sum_or_zero(F.ln(likelihood)), 9)
+        return F.struct(evidence.alias("evidence"), F.lit(sector).alias("sector"))
+
+    best = F.array_max(F.array(*starmap(score, columns.items())))
+    wanted = look_up(uses.where("kind != 'training'"), counts, ["word"])
+    return wanted.groupBy(*_ACCOUNT).agg(best["sector"].alias("predicted_sector"))
 
 
 def holdout_accuracy(suggestions: DataFrame) -> float | None:

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out rows and their own laws."""
 
 import math
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from jobtally.operators import regional, sketches
 from jobtally.plans import models
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.manifest import Manifest
-from tests.building import frame, industry, report, values
+from tests.building import frame, industry, report, values, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import run_jobs
 
@@ -92,6 +93,14 @@ def test_imputation_never_sees_holdout_months(spark, messy):
     assert_same_rows(*[imputation.impute_employment(rows, 2024).drop("actual") for rows in (reports, altered)])
 
 
+def test_imputation_learns_from_any_training_years(spark):
+    # Wages double every year while jobs stay at 10, and the two years before the holdout are absent.
+    years = {2019: 1_000, 2020: 2_000, 2021: 4_000, 2024: 8_000}
+    rows = [report(10, run=str(unit), year=y, total_wages=wages) for unit in range(300) for y, wages in years.items()]
+    estimates = imputation.impute_employment(frame(spark, "payroll_quarters", rows), 2024)
+    assert imputation.holdout_error(estimates) < 0.05
+
+
 def test_imputation_without_history_gives_zero(spark):
     reports = frame(spark, "payroll_quarters", [report(None, total_wages=None), report(5, year=2024)])
     assert values(imputation.impute_employment(reports, 2024), "predicted") == [(0,), (0,)]
@@ -120,6 +129,17 @@ def test_a_nameless_account_gets_a_sector_if_any_is_known(spark, others, suggest
     assert values(found, "kind", "predicted_sector") == [("unlabelled", suggestion)]
 
 
+def test_the_rarest_of_very_many_words_decides_a_sector(spark, tmp_path):
+    common = " ".join(map("".join, islice(product("abcdefghijklmnopqrst", repeat=4), 100_500)))
+    reports = [
+        *[report(ui_acct_num=account, lglnm=common) for account in ("2", "3")],
+        *[report(ui_acct_num=account, lglnm="Zymurgy", naics="211110") for account in ("4", "10")],
+    ]
+    folder = write_tables(tmp_path, payroll_quarters=reports, industry_tree=[industry("111110"), industry("211110")])
+    assert values(models.sector_from_name(spark, folder, folder)) == [("10", "holdout", "21", "21")]
+    assert Manifest(spark, f"{folder}/suggestion_quality").read() == {"holdout_accuracy": 1}
+
+
 def test_counties_are_nearest_to_their_own_cluster(results, tables):
     exact = f"""SELECT state_fips, cnty AS county_fips, sector_code, count(DISTINCT concat(ui_acct_num, run)) AS n
                 FROM payroll_quarters JOIN {SECTORS}
