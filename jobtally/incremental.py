@@ -1,39 +1,56 @@
 """Stored payroll tables that are kept up to date as reports arrive, without rebuilding them."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import establishment_id, has_valid_quarter
 from jobtally.operators.cells import county_industry
 from jobtally.operators.establishments import FILING_ORDER, REPORT_KEY, current_reports, firm_listing
-from jobtally.operators.partitioning import broadcast_if_few
-from jobtally.storage.folders import materialize
-from jobtally.storage.tables import PeriodTable
+from jobtally.storage.tables import GrowingTable, SlicedTable
 
-SLICE = ["state_fips", "year"]
+SLICE = ("year", "state_fips")
 REPORT_FIELDS = ("naics", "own_code", "cnty", "m1emp", "m2emp", "m3emp", "total_wages")
 
 
+def slice_label() -> Column:
+    """The name of a row's year and state."""
+    return F.concat_ws("-", *SLICE)
+
+
 class TouchedSlices:
-    """The pairs of state and year to which some newly arrived reports belong."""
+    """The years and states to which some newly arrived reports belong. Calendar and code list bound them."""
 
     def __init__(self, arrivals: DataFrame) -> None:
-        pairs = materialize(arrivals.select(SLICE).distinct())
-        self.years, count = pairs.agg(F.collect_set("year"), F.count("*")).first()
-        self.pairs = broadcast_if_few(pairs, count)
-        self.periods = [str(year) for year in self.years]
+        found = arrivals.select(*SLICE, slice_label().alias("label")).distinct().collect()
+        self._years, self._states, self.labels = ({row[name] for row in found} for name in (*SLICE, "label"))
+
+    def contains(self) -> Column:
+        """Whether a row is inside the slices. The tests on year and state reach the scan."""
+        nearby = F.col("year").isin(self._years) & F.col("state_fips").isin(self._states)
+        return nearby & slice_label().isin(self.labels)
+
+
+class ReportLog:
+    """Every filing once, however often and however late it is delivered."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = GrowingTable(spark, root, order=SLICE)
+
+    def unseen(self, reports: DataFrame) -> DataFrame:
+        """One copy of each filing that is not held.
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows inside the slices. The filter on years reaches the scan, so other years are not read."""
-        return rows.where(F.col("year").isin(self.years)).join(self.pairs, SLICE, "left_semi")
+        Copies are reduced within each task before the shuffle. They agree in year and state, so only the
+        ids held for those are read.
+        """
+        distinct = reports.dropDuplicates(["report_id"])
+        if not self.table.exists():
+            return distinct
+        held = self.table.read().where(TouchedSlices(reports).contains())
+        return distinct.join(held, "report_id", "left_anti").select(reports.columns)
 
-    def replace_in(self, table: PeriodTable, rebuilt: DataFrame) -> None:
-        """Swap the slices of a table that is stored by year; its other years are not rewritten."""
-        if table.exists():
-            rebuilt = rebuilt.unionByName(table.read(self.periods).join(self.pairs, SLICE, "left_anti"))
-        table.replace_periods(rebuilt, self.periods)
+    def add(self, reports: DataFrame, label: str) -> DataFrame:
+        """Store the unseen filings and return them. A batch that is given again returns the same ones."""
+        return self.table.add(self.unseen(reports), label)
 
 
 class CurrentReports:
@@ -43,12 +60,12 @@ class CurrentReports:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PeriodTable(spark, root, F.col("year"))
+        self._table = GrowingTable(spark, root, current_reports, SLICE)
 
-    def merge(self, reports: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Insert reports for new quarters and replace held reports by later filings."""
+    def merge(self, reports: DataFrame, label: str | None = None) -> None:
+        """Insert reports for new quarters and replace held reports by later filings. Only these are written."""
         keyed = reports.where(has_valid_quarter()).withColumn("seasid", establishment_id())
-        self._table.merge(keyed.select(*REPORT_KEY, *FILING_ORDER, *REPORT_FIELDS), current_reports, periods)
+        self._table.add(keyed.select(*REPORT_KEY, *FILING_ORDER, *REPORT_FIELDS), label)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
@@ -56,10 +73,10 @@ class CurrentReports:
 
 
 class CountyIndustryTable:
-    """The county and industry table, stored by year so that late reports rebuild only what they touch."""
+    """The county and industry table, stored by year and state so that late reports rebuild only what they touch."""
 
     def __init__(self, spark: SparkSession, root: str, legacy: DataFrame, tree: DataFrame) -> None:
-        self.table = PeriodTable(spark, root, F.col("year"))
+        self.table = SlicedTable(spark, root, slice_label())
         self._legacy = legacy
         self._tree = tree
 
@@ -69,5 +86,5 @@ class CountyIndustryTable:
 
     def refresh(self, reports: DataFrame, touched: TouchedSlices) -> None:
         """Recompute the touched slices from all of their reports, so repeating a refresh changes nothing."""
-        listing = firm_listing(touched.restrict(reports), touched.restrict(self._legacy), self._tree)
-        touched.replace_in(self.table, county_industry(listing))
+        listing = firm_listing(reports.where(touched.contains()), self._legacy.where(touched.contains()), self._tree)
+        self.table.replace_slices(county_industry(listing), touched.labels)

@@ -1,17 +1,16 @@
 """Jobs that bring stored tables up to date when late or revised data arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobtally.incremental import SLICE, CountyIndustryTable, CurrentReports, TouchedSlices
+from jobtally.incremental import CountyIndustryTable, CurrentReports, TouchedSlices
 from jobtally.operators import public_figures
 from jobtally.operators.establishments import received_before
 from jobtally.plans.cycle import ESTIMATE_YEAR
-from jobtally.sources.archives import parse_published_figures
-from jobtally.sources.downloads import from_source, records
+from jobtally.sources.archives import parse_archives
+from jobtally.sources.downloads import from_source, problems, records
 from jobtally.sources.inputs import Inputs
-from jobtally.storage.folders import output_folder
-from jobtally.storage.tables import StoredTable
+from jobtally.storage.folders import materialize, output_folder
+from jobtally.storage.tables import StoredTable, report_findings
 
 
 def current_reports_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,16 +35,18 @@ def late_report_refresh(
         stored.build(reports.where(received_before(since)))
     touched = TouchedSlices(reports.where(~received_before(since)))
     stored.refresh(reports, touched)
-    rows = stored.table.read()
-    marked = rows.join(touched.pairs.withColumn("refreshed", F.lit(True)), SLICE, "left")
-    return marked.select(*rows.columns, F.col("refreshed").isNotNull().alias("refreshed"))
+    return stored.table.read().withColumn("refreshed", touched.contains())
 
 
 def public_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge downloaded archives into the stored ``public_annual``, which starts as a copy of the input."""
-    inputs = Inputs(spark, data_dir)
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/public_annual")
+    """Merge downloaded archives into the stored ``public_annual``, which starts as a copy of the input.
+
+    Other jobs can read that table as their input. What could not be read is listed in ``archive_problems``.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    table = StoredTable(spark, f"{out_dir}/public_annual")
     held = table.read() if table.exists() else inputs["public_annual"]
-    downloaded = records(parse_published_figures(from_source(inputs["source_files"], "archive")))
-    table.replace(public_figures.merge_revisions(held, public_figures.newest_figures(downloaded)))
-    return table.read()
+    parsed = materialize(parse_archives(from_source(inputs["source_files"], "archive")).drop("fields"))
+    report_findings(problems(parsed), out_dir, "archive_problems")
+    table.replace(public_figures.merge_revisions(held, public_figures.newest_figures(records(parsed))))
+    return table.read().drop("agglvl_code")

@@ -7,6 +7,8 @@ previous state readable, and nothing is ever overwritten or deleted. One writer
 
 import json
 import uuid
+from bisect import bisect_left
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -33,14 +35,13 @@ class Manifest:
 
     def commit(self, content: dict) -> None:
         """Put new content in force with a single rename."""
-        draft = self._path(f"manifest/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"manifest/{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(f"manifest/{self._last_number() + 1:08d}.json")):
-            raise OSError(f"could not commit to {self.root}; is another job writing to it?")
+        self.rename(draft, f"manifest/{self._last_number() + 1:08d}.json")
 
     @staticmethod
     def new_folder() -> str:
@@ -51,6 +52,19 @@ class Manifest:
         """The full path of a folder named relative to the root."""
         return f"{self.root}/{folder}"
 
+    def holds(self, name: str) -> bool:
+        """Whether the root has a file or folder of this name."""
+        return self._files.exists(self._path(name))
+
+    def size(self, folder: str) -> int:
+        """The bytes of the files in a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file inside the root. The new name must be free."""
+        if not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not create {self.locate(new_name)}; is another job writing to it?")
+
     def children(self, folder: str) -> list[str]:
         """The names inside a folder; none if it does not exist."""
         path = self._path(folder)
@@ -68,8 +82,13 @@ class Manifest:
         return [self.locate(f"data/{name}") for name in self.children("data") if name not in in_force]
 
     def _last_number(self) -> int:
-        in_order = self._files.globStatus(self._path("manifest/*.json"))
-        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
+        """Numbers have no gaps, so a few probes find the last without listing a long history."""
+
+        def is_free(number: int) -> bool:
+            return not self.holds(f"manifest/{number:08d}.json")
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
 
     def _qualified(self, root: str) -> str:
         return self._files.makeQualified(self._hadoop_path(root)).toString()

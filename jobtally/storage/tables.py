@@ -1,7 +1,9 @@
 """Parquet tables that are replaced, extended or merged into without readers seeing a partial write."""
 
 import logging
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from jobtally.storage.manifest import Manifest
 
 log = logging.getLogger(__name__)
 
+MAX_PARTS = 8
+
 _PART = "stored_part"
 
 
@@ -49,13 +53,6 @@ class StoredTable:
         """Add the rows as one part. Using a label again replaces that part, so a retry adds nothing."""
         self._commit(rows, {**self.parts(), label: self._write(rows)})
 
-    def append_split(self, rows: DataFrame, label: str, kind: Column) -> list[str]:
-        """``append`` with one part, labelled ``<label>/<kind>``, per kind of row; returns those labels."""
-        written = self._write_split(rows.withColumn(_PART, kind))
-        parts = {f"{label}/{value}": folder for value, folder in written.items()}
-        self._commit(rows, {**self.parts(), **parts})
-        return list(parts)
-
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
@@ -64,53 +61,90 @@ class StoredTable:
         rows.write.parquet(self.manifest.locate(folder))
         return folder
 
-    def _write_split(self, labelled: DataFrame) -> dict[str, str]:
-        folder = self.manifest.new_folder()
-        labelled.write.partitionBy(_PART).parquet(self.manifest.locate(folder))
-        names = [name for name in self.manifest.children(folder) if name.startswith(_PART)]
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
-
     def _commit(self, rows: DataFrame, parts: dict[str, str]) -> None:
         self.manifest.commit({"parts": parts, "schema": rows.schema.jsonValue()})
 
 
-class PeriodTable(StoredTable):
-    """A table with one part per period, so that a change rewrites only the periods that it touches.
+class SlicedTable(StoredTable):
+    """A table with one part per slice, so that replacing some slices leaves the files of all others alone.
 
-    ``period`` is a whole-number expression such as the year; the calendar keeps the parts few.
+    ``label`` names a row's slice, such as its state and year. It is never null, and code lists bound it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Column) -> None:
+    def __init__(self, spark: SparkSession, root: str, label: Column) -> None:
         super().__init__(spark, root)
-        self._label = F.coalesce(period.cast("string"), F.lit("unknown"))
-
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the parts that the rows belong to."""
-        return [label for (label,) in rows.select(self._label).distinct().collect()]
+        self._label = label
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._commit(rows, self._write_periods(rows))
+        self._commit(rows, self._write_slices(rows))
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
-        """Make the rows the content of the given periods; one that has no rows is left empty."""
-        kept = {label: folder for label, folder in self.parts().items() if label not in periods}
-        self._commit(rows, {**kept, **self._write_periods(rows)})
+    def replace_slices(self, rows: DataFrame, labels: Collection[str]) -> None:
+        """Make the rows the content of the given slices; one that has no rows is left empty."""
+        kept = {label: folder for label, folder in self.parts().items() if label not in labels}
+        self._commit(rows, {**kept, **self._write_slices(rows)})
+
+    def _write_slices(self, rows: DataFrame) -> dict[str, str]:
+        folder = self.manifest.new_folder()
+        # Rebalancing gathers a small slice into one file and spreads a large one over many tasks.
+        labelled = rows.withColumn(_PART, self._label).hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(self.manifest.locate(folder))
+        names = [name for name in self.manifest.children(folder) if name.startswith(_PART)]
+        return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in names}
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], periods: Collection[str] | None = None
-    ) -> None:
-        """Upsert a batch into the ``periods`` that it touches, which are looked up unless given.
 
-        ``combine`` reduces the batch, stacked on the held rows of those periods, to one row per key.
-        """
-        periods = self.periods_of(batch) if periods is None else periods
-        held = self.read(periods) if self.exists() else self._no_rows(batch.schema)
-        self.replace_periods(combine(held.unionByName(batch)), periods)
+class GrowingTable(StoredTable):
+    """A table that takes in batches at the cost of the batch: each is a new part, and reading resolves them.
+
+    ``combine`` reduces any stack of rows to one per key, such as the newest or a sum; without it, all rows
+    stay. Parts are sorted by ``order``, so that filters on those columns skip most of a large one.
+    """
 
-    def _write_periods(self, rows: DataFrame) -> dict[str, str]:
-        # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
-        return self._write_split(rows.withColumn(_PART, self._label).hint("rebalance", _PART))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, root)
+        self._combine = combine
+        self._order = order
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The combined rows of all parts, or of those named."""
+        parts = [label for label in self.parts() if labels is None or label in labels]
+        rows = super().read(parts)
+        return self._combine(rows) if len(parts) > 1 else rows
+
+    def add(self, batch: DataFrame, label: str | None = None) -> DataFrame:
+        """Store a batch and return it as stored. The last batch, given again under its label, is ignored."""
+        label = label or uuid.uuid4().hex
+        if label not in (parts := self.parts()):
+            if len(parts) >= MAX_PARTS:
+                self.compact(self._small_tail(parts))
+            self.append(self._arranged(self._combine(batch)), label)
+        return self.read([label])
+
+    def compact(self, labels: Collection[str] | None = None) -> None:
+        """Rewrite some parts, by default all, as one. What the table holds does not change."""
+        kept = {label: folder for label, folder in self.parts().items() if labels is not None and label not in labels}
+        rows = self._arranged(self.read(labels))
+        self._commit(rows, {**kept, uuid.uuid4().hex: self._write(rows)})
+
+    def _small_tail(self, parts: dict[str, str]) -> list[str]:
+        """The newest parts, up to one that is larger than all after it. Large parts are thus seldom rewritten."""
+        chosen, total = [], 0
+        for label, folder in reversed(parts.items()):
+            size = self.manifest.size(folder)
+            if len(chosen) >= 2 and size > total:
+                break
+            chosen.append(label)
+            total += size
+        return chosen
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._order).sortWithinPartitions(*self._order) if self._order else rows
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

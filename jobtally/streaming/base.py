@@ -1,38 +1,22 @@
 """What all streaming jobs share: reading a landing folder, checkpoints, and handing batches to storage."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtally.session import SHUFFLE_PARTITIONS, task_count
 from jobtally.sources.inputs import SCHEMAS, Inputs
 from jobtally.storage.folders import output_folder
 
-# Reports may be redelivered at any time, so the ids that a stream has seen must be able to outgrow the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of an input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is read several times, so that the work behind it is done once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def batch_label(batch_id: int) -> str:
+    """The label under which a batch is stored, by which a table knows it when it is run again."""
+    return f"batch-{batch_id}"
 
 
 class StreamJob(ABC):
@@ -63,30 +47,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, at an interval such as ``"10 minutes"`` or else until no file is left."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_settings(stream.sparkSession):
-            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has landed so far and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings that a stream copies as it starts and keeps for good. A state store chosen by the user stays."""
-    wanted = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    wanted[SHUFFLE_PARTITIONS] = task_count(spark)
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

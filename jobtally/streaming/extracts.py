@@ -1,14 +1,13 @@
 """A stream of downloaded files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobtally.operators.rows import keep_greatest
 from jobtally.sources.downloads import from_source
 from jobtally.sources.extracts import annual_records
 from jobtally.sources.inputs import Inputs
-from jobtally.storage.tables import PeriodTable
-from jobtally.streaming.base import StreamJob, cached
+from jobtally.storage.tables import GrowingTable
+from jobtally.streaming.base import StreamJob, batch_label
 
 _KEY = ("stfips", "area", "periodyear", "ownership", "code")
 _FIGURES = ("avgemp", "estab")
@@ -23,14 +22,17 @@ class NewestExtracts(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self._figures = PeriodTable(inputs.spark, f"{self.root}/figures", F.col("periodyear"))
+        self._figures = GrowingTable(inputs.spark, f"{self.root}/figures", _newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return annual_records(from_source(stream, "extract"), [*_KEY, *_FIGURES], carry=_ORIGIN)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._figures.merge(batch, lambda figures: keep_greatest(figures, _KEY, [*_ORIGIN, *_FIGURES]))
+        self._figures.add(batch, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self._figures.read().select(*_KEY, *_FIGURES, "path")
+
+
+def _newest(figures: DataFrame) -> DataFrame:
+    return keep_greatest(figures, _KEY, [*_ORIGIN, *_FIGURES])

@@ -1,23 +1,23 @@
 """Streams of quarterly reports.
 
-Reports can be years late and can be delivered again at any time, so no watermark is used: nothing is
-dropped, and the ids seen stay in the state store, spread evenly by ``report_id``. Copies of one report pass
-through one task, but only those of a single batch, and they are discarded one by one rather than held.
+Reports can be years late and can be delivered again at any time, so there is no watermark and nothing is
+dropped. Nor is there streaming state, which could only grow: each batch is checked against the stored ids of
+the years and states that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import COUNTY, has_valid_quarter
-from jobtally.functions.numbers import job_months, sum_or_zero, sums
-from jobtally.incremental import REPORT_FIELDS, CurrentReports, TouchedSlices
+from jobtally.functions.numbers import job_months, or_zero, sums
+from jobtally.incremental import REPORT_FIELDS, CurrentReports, ReportLog, TouchedSlices, slice_label
 from jobtally.operators.employers import establishment_risk
 from jobtally.operators.establishments import FILING_ORDER, usable_reports, with_sector
 from jobtally.operators.quality import rejection_reason
-from jobtally.operators.rows import keep_greatest
+from jobtally.operators.rows import stack
 from jobtally.sources.inputs import Inputs
-from jobtally.storage.tables import PeriodTable, StoredTable
-from jobtally.streaming.base import StreamJob, cached
+from jobtally.storage.tables import GrowingTable, SlicedTable
+from jobtally.streaming.base import StreamJob, batch_label
 
 LATE_AFTER_DAYS = 90
 
@@ -33,28 +33,20 @@ class CountyPayroll(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self._totals = PeriodTable(inputs.spark, f"{self.root}/totals", F.col("year"))
+        self._counted = ReportLog(inputs.spark, f"{self.root}/counted")
+        self._totals = GrowingTable(inputs.spark, f"{self.root}/totals", _sum_payroll)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_sector(usable_reports(stream), self.inputs["industry_tree"])
-            .select("report_id", *_COUNTY_SECTOR, job_months().alias("job_months"), "total_wages")
-            .dropDuplicates(["report_id"])
-            .groupBy(*_COUNTY_SECTOR)
-            .agg(
-                F.count("*").alias("reports"),
-                (sum_or_zero("job_months") / 12).alias("employment"),
-                sum_or_zero("total_wages").alias("wages"),
-            )
-        )
+        classified = with_sector(usable_reports(stream), self.inputs["industry_tree"])
+        figures = (or_zero(job_months()).alias("job_months"), or_zero("total_wages").alias("wages"))
+        return classified.select("report_id", *_COUNTY_SECTOR, *figures)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch holds whole totals, not increments, and the newer total is the one with more reports.
-        with cached(batch):
-            self._totals.merge(batch, lambda totals: keep_greatest(totals, _COUNTY_SECTOR, ["reports"]))
+        label = batch_label(batch_id)
+        self._totals.add(self._counted.add(batch, label).withColumn("reports", F.lit(1)), label)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().selectExpr(*_COUNTY_SECTOR, "reports", "job_months / 12 AS employment", "wages")
 
 
 class ReportIntake(StreamJob):
@@ -65,44 +57,39 @@ class ReportIntake(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self._routed = StoredTable(inputs.spark, f"{self.root}/routed")
-        self._counts = StoredTable(inputs.spark, f"{self.root}/counts")
+        self._accepted = ReportLog(inputs.spark, f"{self.root}/accepted")
+        self._quarantine = ReportLog(inputs.spark, f"{self.root}/quarantine")
+        self._counts = GrowingTable(inputs.spark, f"{self.root}/counts", _sum_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["report_id"]).withColumn("reason", rejection_reason())
+        return stream.withColumn("reason", rejection_reason())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        label, accepted = f"batch-{batch_id}", F.col("reason").isNull()
-        # One pass writes both stores; counting from the written files then reads only five columns.
-        parts = self._routed.append_split(batch, label, F.when(accepted, "accepted").otherwise("quarantine"))
-        delay = F.when(accepted, F.expr("datediff(date(received_at), last_day(make_date(year, 3 * quarter, 1)))"))
-        counts = (
-            self._routed.read(parts)
-            .withColumn("month_start", F.expr("trunc(date(received_at), 'month')"))
-            .groupBy(*_STATE_MONTH)
-            .agg(
-                F.count_if(accepted).alias("accepted"),
-                F.count_if(~accepted).alias("rejected"),
-                F.count_if(delay > LATE_AFTER_DAYS).alias("late"),
-                F.max(delay).alias("max_delay_days"),
-            )
+        label, accepted = batch_label(batch_id), F.col("reason").isNull()
+        new = stack(
+            self._accepted.add(batch.where(accepted).drop("reason"), label),
+            self._quarantine.add(batch.where(~accepted), label),
         )
-        self._counts.append(counts, label)
+        delay = F.when(accepted, F.expr("datediff(date(received_at), last_day(make_date(year, 3 * quarter, 1)))"))
+        counts = {
+            "month_start": F.expr("trunc(date(received_at), 'month')"),
+            "accepted": accepted.cast("int"),
+            "rejected": (~accepted).cast("int"),
+            "late": F.when(delay > LATE_AFTER_DAYS, 1).otherwise(0),
+            "max_delay_days": delay,
+        }
+        self._counts.add(new.withColumns(counts), label)
 
     def accepted(self) -> DataFrame:
         """The accepted reports, once each."""
-        return self._store("accepted").drop("reason")
+        return self._accepted.table.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected reports, once each, with the ``reason``."""
-        return self._store("quarantine")
+        return self._quarantine.table.read()
 
     def result(self) -> DataFrame:
-        longest = F.max("max_delay_days").alias("max_delay_days")
-        return self._counts.read().groupBy(*_STATE_MONTH).agg(*sums("accepted", "rejected", "late"), longest)
-
-    def _store(self, route: str) -> DataFrame:
-        return self._routed.read({label for label in self._routed.parts() if label.endswith(route)})
+        return self._counts.read()
 
 
 class DisclosureWatch(StreamJob):
@@ -118,7 +105,7 @@ class DisclosureWatch(StreamJob):
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
         self._current = CurrentReports(inputs.spark, f"{self.root}/current_reports")
-        self._cells = PeriodTable(inputs.spark, f"{self.root}/cells", F.col("year"))
+        self._cells = SlicedTable(inputs.spark, f"{self.root}/cells", slice_label())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         identity = ("state_fips", "ui_acct_num", "run", "year", "quarter")
@@ -126,9 +113,18 @@ class DisclosureWatch(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched = TouchedSlices(batch)
-        self._current.merge(batch, touched.periods)
-        cells = establishment_risk(touched.restrict(self._current.read()), self.inputs["industry_tree"])
-        touched.replace_in(self._cells, cells)
+        self._current.merge(batch, batch_label(batch_id))
+        cells = establishment_risk(self._current.read().where(touched.contains()), self.inputs["industry_tree"])
+        self._cells.replace_slices(cells, touched.labels)
 
     def result(self) -> DataFrame:
         return self._cells.read()
+
+
+def _sum_payroll(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_COUNTY_SECTOR).agg(*sums("reports", "job_months", "wages"))
+
+
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    longest = F.max("max_delay_days").alias("max_delay_days")
+    return rows.groupBy(*_STATE_MONTH).agg(*sums("accepted", "rejected", "late"), longest)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobtally.operators.partitioning import sort_lead
 from jobtally.operators.series import OBSERVATION
 from jobtally.sources.inputs import Inputs
-from jobtally.storage.tables import PeriodTable
-from jobtally.streaming.base import StreamJob
+from jobtally.storage.tables import GrowingTable
+from jobtally.streaming.base import StreamJob, batch_label
 
 
 class LatestSeries(StreamJob):
@@ -18,8 +18,7 @@ class LatestSeries(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        decade = F.expr("year(obs_date) DIV 10 * 10")
-        self._observations = PeriodTable(inputs.spark, f"{self.root}/observations", decade)
+        self._observations = GrowingTable(inputs.spark, f"{self.root}/observations", _combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
@@ -32,7 +31,7 @@ class LatestSeries(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._observations.merge(batch, _combine)
+        self._observations.add(batch, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self._observations.read().withColumn("vintages", F.size("seen")).drop("seen")

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from jobtally.incremental import CurrentReports
+from jobtally.incremental import CurrentReports, ReportLog
 from jobtally.plans import upkeep
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import StoredTable
-from tests.building import industry, report, values, write_tables
+from tests.building import frame, industry, report, values, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -24,7 +24,7 @@ def test_the_last_filing_wins_as_a_whole(spark, tmp_path):
     assert values(current, "m1emp", "cnty") == [(None, "900")]
 
 
-def test_a_refresh_rewrites_only_touched_years_and_can_be_repeated(spark, tmp_path):
+def test_a_refresh_rewrites_only_touched_slices_and_can_be_repeated(spark, tmp_path):
     late = datetime(2025, 3, 1)
     reports = [report(4), report(8, year=2019), report(12, state_fips="0002"), report(16, received_at=late)]
     tree = [industry("111110", year) for year in (2019, 2020)]
@@ -38,4 +38,20 @@ def test_a_refresh_rewrites_only_touched_years_and_can_be_repeated(spark, tmp_pa
             (2020, "0002", 3, False),
         ]
         parts.append(StoredTable(spark, f"{folder}/county_industry_by_year").parts())
-    assert parts[0]["2019"] == parts[1]["2019"] and parts[0]["2020"] != parts[1]["2020"]
+    assert [label for label in parts[0] if parts[0][label] != parts[1][label]] == ["2020-0001"]
+
+
+def test_merging_one_report_writes_one_row_and_touches_no_other_file(spark, tmp_path):
+    table, files = CurrentReports(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    table.merge(frame(spark, "payroll_quarters", [report(1), report(2, run="1"), report(3, state_fips="0002")]))
+    before = files.parts()
+    table.merge(frame(spark, "payroll_quarters", [report(9)]))
+    assert before.items() < files.parts().items() and files.read(files.parts().keys() - before).count() == 1
+    assert values(table.read(), "m1emp") == [(2,), (3,), (9,)]
+
+
+def test_copies_of_a_report_are_reduced_before_the_shuffle(spark, tmp_path, capsys):
+    log, copies = ReportLog(spark, str(tmp_path)), frame(spark, "payroll_quarters", [report()] * 50)
+    log.unseen(copies).explain()
+    assert "partial_first" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert [log.add(copies, label).count() for label in ("first", "first", "late")] == [1, 1, 0]

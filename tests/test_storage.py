@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtally.storage.folders import output_folder, shared_folder
 from jobtally.storage.releases import ReleaseExistsError, ReleaseStore
-from jobtally.storage.tables import PeriodTable, StoredTable, report_findings
+from jobtally.storage.tables import MAX_PARTS, GrowingTable, SlicedTable, StoredTable, report_findings
 from tests.building import frame, values
 
 
@@ -51,18 +51,31 @@ def test_appending_under_a_used_label_adds_nothing(spark, tmp_path):
     assert values(table.read()) == [(0,), (5,)]
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
+def test_replacing_slices_leaves_the_others_alone(spark, tmp_path):
     def rows(*pairs):
-        return frame(spark, "year int, jobs int", pairs)
+        return frame(spark, "state string, jobs int", pairs)
 
-    table = PeriodTable(spark, str(tmp_path), F.col("year"))
-    table.replace(rows((2019, 1), (2020, 2), (None, 3)))
+    table = SlicedTable(spark, str(tmp_path), F.col("state"))
+    table.replace(rows(("a", 1), ("b/[%]", 2), ("c", 3)))
     before = table.parts()
-    table.merge(rows((2020, 9), (None, 1)), lambda both: both.groupBy("year").agg(F.max("jobs").alias("jobs")))
-    assert values(table.read()) == [(2019, 1), (2020, 9), (None, 3)]
-    assert [label for label, folder in table.parts().items() if before[label] == folder] == ["2019"]
-    table.replace_periods(rows(), ["2019", "2020", "unknown"])
-    assert table.read().isEmpty() and table.read().columns == ["year", "jobs"]
+    table.replace_slices(rows(("b/[%]", 9)), ["b/[%]", "c"])
+    assert values(table.read()) == [("a", 1), ("b/[%]", 9)]
+    assert [label for label, folder in table.parts().items() if before[label] == folder] == ["a"]
+    table.replace_slices(rows(), ["a", "b/[%]"])
+    assert table.read().isEmpty() and table.read().columns == ["state", "jobs"]
+
+
+def test_small_batches_keep_the_parts_few_and_never_rewrite_a_large_one(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.add(spark.range(100_000).withColumn("n", F.lit(1)), "large")
+    large = table.parts()["large"]
+    for number in range(MAX_PARTS + 3):
+        for _ in range(2):
+            table.add(spark.range(1).withColumn("n", F.lit(1)), f"small-{number}")
+        assert len(table.parts()) <= MAX_PARTS and table.parts()["large"] == large
+    assert values(table.read().where("id < 2")) == [(0, MAX_PARTS + 4), (1, 1)]
+    table.compact()
+    assert len(table.parts()) == 1 and values(table.read().where("id < 2")) == [(0, MAX_PARTS + 4), (1, 1)]
 
 
 def test_findings_are_counted(spark, tmp_path, caplog):
@@ -107,7 +120,9 @@ def test_each_run_gets_its_own_folder_on_shared_storage(spark):
     assert first != second and second.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/scratch"), ("local[2]", "")])
+def test_a_session_must_name_its_shared_folder(monkeypatch, master, local_folder):
+    monkeypatch.setenv("JOBTALLY_LOCAL_SCRATCH", local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
