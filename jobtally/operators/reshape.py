@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from jobtally.operators.partitioning import sort_lead
 
-MAX_WIDE_COLUMNS = 10_000
-
 
 def matching_columns(rows: DataFrame, include: str = "", exclude: str | None = None) -> list[str]:
     """The column names in which the pattern ``include`` is found and ``exclude`` is not."""
@@ -27,19 +25,14 @@ def rename_columns(rows: DataFrame, rule: Callable[[str], str], keep: Sequence[s
     return rows.toDF(*names)
 
 
-def periods_as_columns(
-    rows: DataFrame, keys: Sequence[str], period: str, value: str, labels: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key, with one value of each label and one column per year or date in rising order.
+def periods_as_columns(rows: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
+    """One row per key, with one column per period, such as a year, in rising order.
 
     The periods are looked up first, so pass rows that are cheap to read twice. Gathering each series in
     a map takes one shuffle where ``pivot`` takes two, and fails if a series has a period twice instead
     of silently choosing a value.
     """
-    found = rows.select(period).distinct().orderBy(period).limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{period} has more than {MAX_WIDE_COLUMNS} values, too many for a wide table")
+    found = sorted(rows.select(period).distinct().collect())
     by_period = F.map_from_entries(F.collect_list(F.struct(F.col(period).cast("string"), value)))
-    described = [F.min(name).alias(name) for name in labels]
-    series = rows.groupBy(sort_lead(*keys), *keys).agg(by_period.alias("by_period"), *described)
-    return series.selectExpr(*keys, *labels, *[f"by_period['{name}'] AS `{name}`" for (name,) in found])
+    series = rows.groupBy(sort_lead(*keys), *keys).agg(by_period.alias("by_period"))
+    return series.selectExpr(*keys, *[f"by_period['{name}'] AS `{name}`" for (name,) in found])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.codes import local_code
 from jobtally.plans.cycle import ESTIMATE_YEAR
+from jobtally.session import in_parallel
 from jobtally.sources import archives, extracts, farm_answers, proprietor_answers
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.downloads import from_source, problems, records
@@ -15,10 +16,17 @@ from jobtally.storage.tables import report_findings, store
 def public_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the county and state figures of all yearly archives as ``public_figures``.
 
-    Unreadable archives and records of the wrong length are listed in ``public_figures_problems``.
+    The table keeps every field of each layout; the standard ones are returned. Unreadable archives and
+    records of the wrong length are listed in ``public_figures_problems``.
     """
-    parsed = archives.parse_published_figures(_files(spark, data_dir, "archive"))
-    return _store_parsed(parsed.drop("fetched_at"), out_dir, "public_figures")
+    parsed = archives.parse_archives(_files(spark, data_dir, "archive"))
+    return archives.standard_figures(_store_parsed(parsed, out_dir, "public_figures"))
+
+
+def archive_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``public_archive_load`` from a folder of ZIP files and their layouts, returning all fields in long form."""
+    parsed = archives.parse_archives(archives.read_archive_folder(spark, data_dir))
+    return archives.field_values(_store_parsed(parsed, out_dir, "public_figures"))
 
 
 def public_archive_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,5 +95,9 @@ def _files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def _store_parsed(parsed: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     out_dir, parsed = output_folder(parsed.sparkSession, out_dir), materialize(parsed)
-    report_findings(problems(parsed), out_dir, f"{name}_problems")
-    return store(records(parsed), out_dir, name)
+    stored, _ = in_parallel(
+        parsed.sparkSession,
+        lambda: store(records(parsed), out_dir, name),
+        lambda: report_findings(problems(parsed), out_dir, f"{name}_problems"),
+    )
+    return stored

@@ -1,12 +1,16 @@
 """Published payroll figures, which come as yearly ZIP archives with one CSV file per area."""
 
+from functools import reduce
+from itertools import starmap
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
-from jobtally.functions.text import parse_as, without_markers
+from jobtally.functions.text import parse_as, parse_json
 from jobtally.operators.partitioning import broadcast_if_few
-from jobtally.sources.csv_files import layout_schema
+from jobtally.sources.csv_files import LAYOUT_TYPES, layout_schema
 from jobtally.sources.downloads import CsvSplitter, problems, records
 from jobtally.storage.folders import materialize
 from jobtally.storage.tables import StoredTable
@@ -31,42 +35,79 @@ STANDARD_FIELDS = layout_schema(
     ]
 )
 
-_ORIGIN = ("path", "fetched_at", "member", "problem")
+# Beside an archive on disk lies a JSON file with this added to its name. It holds the provider's field list
+# and, if the archive should be known by another path than that on disk, that path.
+DESCRIPTION_SUFFIX = ".json"
+_DESCRIPTION = "path string, layout array<struct<name string, data_type string>>"
+
 
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files anywhere in a folder, each with the ``layout`` from the description beside it."""
 
-def combined_layout(archives: DataFrame) -> StructType:
-    """The schema that holds every field of every archive's layout, in the order of the layouts."""
-    fields = (
-        archives.select(F.posexplode("layout"))
-        .where("col.name IS NOT NULL")
-        .groupBy(F.lower("col.name").alias("name"), "col.data_type")
-        .agg(F.max("pos").alias("position"))
+    def files(pattern: str) -> DataFrame:
+        return spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+    descriptions = files(f"*.zip{DESCRIPTION_SUFFIX}").select(
+        F.col("path").alias("beside"), parse_json(F.col("content"), f"struct<{_DESCRIPTION}>")["value"].alias("stated")
+    )
+    described = files("*.zip").join(descriptions, F.expr(f"beside = concat(path, '{DESCRIPTION_SUFFIX}')"), "left")
+    return described.selectExpr(
+        "coalesce(stated.path, path) AS path",
+        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        "stated.layout",
+        "content",
     )
-    in_order = sorted(fields.collect(), key=lambda field: (field.position, field.name))
-    return layout_schema((field.name, field.data_type) for field in in_order)
 
 
 def parse_archives(archives: DataFrame, members: str = AREA_MEMBERS) -> DataFrame:
-    """The records of the matching members, with fields named and typed by each archive's layout."""
-    schema = combined_layout(archives)
-    splitter = CsvSplitter(schema.names, carry=("path", "fetched_at"), members=members, by_layout=True)
-    typed = [parse_as(without_markers(F.col(f"`{f.name}`"), ("",)), f.dataType).alias(f.name) for f in schema]
-    return splitter.split(archives).select(*_ORIGIN, *typed)
+    """The records and problems of the matching members, each read by the layout of its own archive alone.
+
+    ``fields`` has every field of the layout, in order, with its ``name`` and its value as ``text_value``,
+    ``number_value`` or ``date_value``. A provider's names thus never meet those of columns. The standard
+    fields are columns too; they are null where the layout lacks them or their text is not of its type.
+    """
+    names = F.transform("layout.name", lambda name: F.lower(name))
+    places = [(F.array_position(names, name) - 1).cast("int") for name in STANDARD_FIELDS.names]
+    kinds = F.array(*[F.get("layout.data_type", place) for place in places])
+    carried = ("path", "fetched_at", "layout", "kinds")
+    splitter = CsvSplitter(STANDARD_FIELDS.names, carried, members, by_layout=True)
+
+    def standard(place: int, field: StructField) -> Column:
+        text = F.col(field.name)
+        is_sound = reduce(or_, [value.isNotNull() for value in _by_type(text, F.col("kinds")[place]).values()])
+        return parse_as(F.when(is_sound, text), field.dataType).alias(field.name)
+
+    def typed(entry: Column, text: Column) -> Column:
+        values = [value.alias(name) for name, value in _by_type(text, entry["data_type"]).items()]
+        return F.struct(entry["name"].alias("name"), *values)
+
+    return splitter.split(archives.withColumn("kinds", kinds)).select(
+        *("path", "fetched_at", "member", "problem", "record_no"),
+        *starmap(standard, enumerate(STANDARD_FIELDS)),
+        F.zip_with("layout", "texts", typed).alias("fields"),
+    )
+
 
+def standard_figures(parsed: DataFrame) -> DataFrame:
+    """Records under the standard fields alone, with the file that each came from."""
+    return parsed.select("path", "member", *STANDARD_FIELDS.names)
 
-def parse_published_figures(archives: DataFrame) -> DataFrame:
-    """``parse_archives`` under the standard fields; those that no layout lists are null."""
-    parsed = parse_archives(archives)
-    types = {field.name: field.dataType for field in parsed.schema}
 
-    def standard(field: StructField) -> Column:
-        if field.name not in types:
-            return F.lit(None).cast(field.dataType)
-        if types[field.name] == field.dataType:
-            return F.col(field.name)
-        return parse_as(F.col(field.name).cast("string"), field.dataType)
+def field_values(parsed: DataFrame) -> DataFrame:
+    """Records in long form: one row per field of their layout, numbered from 1."""
+    return parsed.select("path", "member", "record_no", F.posexplode("fields")).selectExpr(
+        *("path", "member", "record_no", "pos + 1 AS field_no", "col.name AS field"),
+        *("col.text_value", "col.number_value", "col.date_value"),
+    )
+
 
-    return parsed.select(*_ORIGIN, *[standard(field).alias(field.name) for field in STANDARD_FIELDS])
+def _by_type(text: Column, type_name: Column) -> dict[str, Column]:
+    is_number, is_date = type_name.eqNullSafe("Numeric"), type_name.eqNullSafe("Date")
+    return {
+        "text_value": F.when(~is_number & ~is_date & (text != ""), text),
+        "number_value": F.when(is_number, parse_as(text, LAYOUT_TYPES["Numeric"])),
+        "date_value": F.when(is_date, parse_as(text, LAYOUT_TYPES["Date"])),
+    }
 
 
 class ArchiveTable:
@@ -91,7 +132,7 @@ class ArchiveTable:
             # The filter on years reaches the scan, so the content of other years is not even fetched.
             in_years = archives.where(F.col("year").isin(*per_year))
             wanted = in_years.join(broadcast_if_few(new, count), "path", "left_semi")
-            self._parsed.append(parse_published_figures(wanted), f"run-{run}")
+            self._parsed.append(parse_archives(wanted), f"run-{run}")
             self._ledger.append(new.select("path", F.lit(run).alias("loaded_in_run")), f"run-{run}")
         return sum(per_year.values())
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
@@ -35,21 +35,54 @@ def export_csv(rows: DataFrame, out_dir: str | None, name: str, split_by: Sequen
     With ``split_by`` there is one subfolder per value. ``latest_export`` finds the folder again once it
     is complete; earlier exports stay where they are.
     """
-    manifest = Manifest(rows.sparkSession, f"{output_folder(rows.sparkSession, out_dir)}/{name}")
-    folder = manifest.new_folder()
-    writer = rows.write.options(**_DIALECT, **_WRITING)
-    writer.partitionBy(*split_by).csv(manifest.locate(folder))
-    manifest.commit({"folder": folder})
-    return manifest.locate(folder)
+    writer = rows.write.options(**_DIALECT, **_WRITING).partitionBy(*split_by).format("csv")
+    header = [column for column in rows.columns if column not in split_by]
+    return _commit_export(rows.sparkSession, writer, header, out_dir, name)
+
+
+def export_by_date(
+    rows: DataFrame, out_dir: str | None, name: str, keys: Sequence[str], labels: Sequence[str] = ()
+) -> str:
+    """``export_csv`` with a line per key, one value of each label, and each ``obs_date``'s ``value`` as a field.
+
+    The lines are put together as text, so that the number of dates is not limited by the width of a plan.
+    The dates, which the calendar bounds, are looked up first, so pass rows that are cheap to read twice.
+    """
+    spark = rows.sparkSession
+    dates = [day.isoformat() for (day,) in sorted(rows.select("obs_date").distinct().collect())]
+    if not dates:
+        return export_csv(rows.select(*keys, *labels), out_dir, name)
+    numbered = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(dates)), ",")).alias("place", "day"))
+    series = (
+        rows.join(numbered, F.col("obs_date") == F.col("day").cast("date"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("points"), *map(_least, labels))
+        .sortWithinPartitions(*keys)
+    )
+    skipped = "point.place - ifnull(get(points, i - 1).place, -1) - 1"
+    fields = f"""array_join(transform(points, (point, i) -> concat(
+        if({skipped} < 0, raise_error('a series has a date twice'), repeat(',{MISSING}', {skipped})),
+        ',', ifnull(string(point.value), '{MISSING}')
+    )), '') || repeat(',{MISSING}', {len(dates) - 1} - element_at(points, -1).place)"""
+    header = [*keys, *labels, *dates]
+    # The lower 33 bits of this id number the rows of a partition, and each partition becomes a file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    line = F.concat(F.to_csv(F.struct(*keys, *labels), _DIALECT), F.expr(fields))
+    lines = series.select(F.concat_ws("\n", F.when(opens_file, ",".join(header)), line))
+    return _commit_export(spark, lines.write.format("text").option("maxRecordsPerFile", 0), header, out_dir, name)
 
 
 def latest_export(spark: SparkSession, out_dir: str, name: str) -> str:
     """The folder of the newest complete export called ``name``."""
-    manifest = Manifest(spark, f"{out_dir}/{name}")
-    state = manifest.read()
-    if not state:
-        raise FileNotFoundError(f"nothing has been exported to {manifest.root}")
-    return manifest.locate(state["folder"])
+    return _newest_export(spark, out_dir, name)[0]
+
+
+def read_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """All files of the newest complete export, with every field as the text that was written."""
+    folder, header = _newest_export(spark, out_dir, name)
+    reader = spark.read.schema(StructType([StructField(column, StringType()) for column in header]))
+    reader = reader.options(**_DIALECT).options(nullValue="", maxColumns=len(header) + 1, recursiveFileLookup=True)
+    return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST", lineSep=_WRITING["lineSep"])
 
 
 def read_csv(
@@ -84,3 +117,29 @@ def read_csv_by_layout(
     as_text = StructType([StructField(field.name, StringType()) for field in schema])
     rows = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=True, mode="FAILFAST")
     return rows.select([parse_as(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema])
+
+
+def _least(column: str) -> Column:
+    return F.min(column).alias(column)
+
+
+def _commit_export(
+    spark: SparkSession, writer: DataFrameWriter, header: list[str], out_dir: str | None, name: str
+) -> str:
+    manifest = Manifest(spark, f"{output_folder(spark, out_dir)}/{name}")
+    folder = manifest.new_folder()
+    writer.save(manifest.locate(folder))
+    # Spark names the files of ready-made lines as plain text.
+    for file in manifest.children(folder):
+        if file.endswith(".txt"):
+            manifest.rename(f"{folder}/{file}", f"{folder}/{file.removesuffix('.txt')}.csv")
+    manifest.commit({"folder": folder, "header": header})
+    return manifest.locate(folder)
+
+
+def _newest_export(spark: SparkSession, out_dir: str, name: str) -> tuple[str, list[str]]:
+    manifest = Manifest(spark, f"{out_dir}/{name}")
+    state = manifest.read()
+    if not state:
+        raise FileNotFoundError(f"nothing has been exported to {manifest.root}")
+    return manifest.locate(state["folder"]), state["header"]

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from jobtally.sources.inputs import SCHEMAS
 UNREADABLE = "unreadable file"
 EMPTY = "no records"
 
+_WHOLE_RECORD = {"record_no": pa.int64(), "texts": pa.list_(pa.string())}
+
 # What a damaged archive or text in another encoding can raise.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -68,7 +71,8 @@ class CsvSplitter:
         fields: The fields wanted, in lower case. One that a file lacks is null; a file with none is unreadable.
         carry: Columns of the file to repeat on each of its records.
         members: If given, the content is a ZIP archive, and this pattern picks members by file name.
-        by_layout: Take field names by position from the file's ``layout`` instead of from its header.
+        by_layout: Take field names by position from the file's ``layout`` instead of from its header,
+            and add each record's ``record_no`` within its member and all its fields as the array ``texts``.
         keep_ragged: Pad or cut records of the wrong length instead of leaving them out.
     """
 
@@ -81,9 +85,10 @@ class CsvSplitter:
     def split(self, files: DataFrame) -> DataFrame:
         """One row per record or problem, with the carried columns, ``member``, ``problem`` and the fields."""
         texts = [StructField(name, StringType()) for name in ("member", "problem", *self.fields)]
+        whole = StructType.fromDDL("record_no bigint, texts array<string>") if self.by_layout else []
         names = F.col("layout.name") if self.by_layout else F.lit(None).cast("array<string>")
         return files.select(*self.carry, "content", names.alias("names")).mapInArrow(
-            self._split_batches, StructType([*files.select(*self.carry).schema, *texts])
+            self._split_batches, StructType([*files.select(*self.carry).schema, *texts, *whole])
         )
 
     def _split_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,11 +97,13 @@ class CsvSplitter:
                 content, names = batch["content"][index].as_py(), batch["names"][index].as_py()
                 for member, found in self._split_file(content, names):
                     size = found.num_rows
-                    columns = {name: pa.repeat(batch[name][index], size) for name in self.carry}
+                    columns = {name: batch[name].take(np.full(size, index)) for name in self.carry}
                     columns["member"] = pa.repeat(pa.scalar(member, pa.string()), size)
                     present, absent = set(found.column_names), pa.nulls(size, pa.string())
                     for name in ("problem", *self.fields):
                         columns[name] = found[name] if name in present else absent
+                    for name, kind in _WHOLE_RECORD.items() if self.by_layout else ():
+                        columns[name] = found[name] if name in present else pa.nulls(size, kind)
                     yield from pa.table(columns).to_batches(max_chunksize=10_000)
 
     def _split_file(self, content: bytes, names: list[str] | None) -> Iterator[tuple[str | None, pa.Table]]:
@@ -128,9 +135,11 @@ class CsvSplitter:
         try:
             names = [(name or "").lower() for name in names or _header(text)]
             places = {field: names.index(field) for field in self.fields if field in names}
-            if names and not places:
+            if names and not places and not self.by_layout:
                 return [_problem(UNREADABLE)]
-            table, ragged = _read_fields(text, len(names), places)
+            by_position, ragged = _read_fields(text, len(names))
+            wanted = {field: by_position[place] for field, place in places.items()}
+            table = pa.table(wanted | (_whole_records(by_position) if self.by_layout else {}))
             if ragged and self.keep_ragged:
                 return [table, _pad(ragged, places)]
         except (csv.Error, pa.ArrowInvalid):
@@ -148,17 +157,17 @@ def _header(text: bytes) -> list[str]:
     return next(csv.reader(io.TextIOWrapper(io.BytesIO(text), "utf-8-sig", newline="")), [])
 
 
-def _read_fields(text: bytes, width: int, places: dict[str, int]) -> tuple[pa.Table, list[str]]:
-    """The wanted fields of the records that have ``width`` fields, and the text of all other records."""
+def _read_fields(text: bytes, width: int) -> tuple[pa.Table, list[str]]:
+    """The records that have ``width`` fields, and the text of all other records."""
     ragged = []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
         ragged.append(record.text)
         return "skip"
 
-    if width == 0 or not re.search(rb"[\r\n][^\r\n]", text):
-        return pa.table({}), ragged
     positions = [str(place) for place in range(width)]
+    if width == 0 or not re.search(rb"[\r\n][^\r\n]", text):
+        return pa.schema(dict.fromkeys(positions, pa.string())).empty_table(), ragged
     table = arrow_csv.read_csv(
         pa.BufferReader(text),
         arrow_csv.ReadOptions(
@@ -167,7 +176,15 @@ def _read_fields(text: bytes, width: int, places: dict[str, int]) -> tuple[pa.Ta
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string()), check_utf8=False),
     )
-    return table.select(list(places.values())).rename_columns(list(places)), ragged
+    return table, ragged
+
+
+def _whole_records(table: pa.Table) -> dict[str, pa.Array]:
+    count, width = table.shape
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_record = by_column.take(np.arange(count * width).reshape(width, count).T.ravel())
+    texts = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, by_record)
+    return {"record_no": pa.array(np.arange(1, count + 1)), "texts": texts}
 
 
 def _pad(ragged: list[str], places: dict[str, int]) -> pa.Table:

@@ -1,10 +1,16 @@
-"""The input tables: their declared schemas, and reading them from a folder."""
+"""The input tables: their declared schemas, and reading them from folders or a catalog."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from jobtally.session import in_parallel
+from jobtally.storage.manifest import Manifest
+from jobtally.storage.tables import StoredTable
 
 SCHEMAS = {
     # Confidential reports: one per establishment, quarter and filing.
@@ -65,47 +71,98 @@ SCHEMAS = {
         layout array<struct<name string, data_type string, predicate_only string>>, content binary""",
 }
 
+# A finished estimate, from which masking, audits and exports can start in place of the records behind it.
+TOTAL_JOBS = "total_jobs"
+_DECLARED = SCHEMAS | {
+    TOTAL_JOBS: """
+        year int, lvl int, area_type string, area_id string, naics string, ws bigint, incws bigint,
+        largest_firm bigint, firmws bigint, prop double, incp double, jobs double, inc double, firms double,
+        f_prop bigint, f_inc bigint"""
+}
+
+CATALOG = "catalog:"
+
 # Stored types that are read without loss under another declared type.
 _ALSO_ACCEPTED = {"bigint": "int", "timestamp_ntz": "timestamp"}
 
 
 class InputError(ValueError):
-    """An input table lacks a declared column or holds it under another type."""
+    """An input table is absent, lacks a declared column or holds it under another type."""
 
 
 class Inputs:
-    """The tables in a folder, each a Parquet file or folder called ``<name>.parquet``.
+    """The input tables, each checked against its declared schema when ``inputs[name]`` first reads it.
+
+    ``places`` is a comma-separated list, searched in order, of:
+
+    - a folder, with tables as ``<name>.parquet`` or as a job stored them under ``<name>``;
+    - ``catalog:<schema>``, for the tables and views of a schema in the session's catalog;
+    - ``<name>=<folder>`` or ``<name>=catalog:<schema>.<table>`` for a single table, which goes before the rest.
 
-    ``inputs["area_bridge"]`` reads a table under its declared schema. DataFrames passed by name stand in
-    for the stored ones, which is how an estimate is rerun on the data of an earlier date.
+    Stored ``total_jobs`` are used only if named in the last way, so that an old estimate is never taken by
+    accident. DataFrames passed by name stand in for stored tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, places: str, **tables: DataFrame) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self._named, self._searched = {}, []
+        for place in places.split(","):
+            name, _, location = place.partition("=")
+            if location and name in _DECLARED:
+                self._named[name] = location
+            else:
+                self._searched.append(place.rstrip("/"))
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = _as_declared(name, self._read(self.locate(name)))
         return self._tables[name]
 
+    @property
+    def has_total_jobs(self) -> bool:
+        """Whether a stored estimate was named."""
+        return TOTAL_JOBS in self._named
+
     def replacing(self, **tables: DataFrame) -> Inputs:
-        """The same inputs with some tables swapped."""
-        return Inputs(self.spark, self.folder, **{**self._tables, **tables})
+        """The same inputs with some tables swapped, to which a stored estimate no longer applies."""
+        named = [f"{name}={location}" for name, location in self._named.items() if name != TOTAL_JOBS]
+        return Inputs(self.spark, ",".join([*named, *self._searched]), **{**self._tables, **tables})
 
     def check(self, names: Iterable[str]) -> None:
-        """Raise ``InputError`` unless the stored tables have every declared column and type."""
-        faults = []
-        for name in names:
-            stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
-            faults += [
-                f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
-                for column, declared in self[name].dtypes
-                if stored.get(column) not in (declared, _ALSO_ACCEPTED.get(declared, declared))
-            ]
-        if faults:
-            raise InputError("; ".join(faults))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Open some tables side by side, and so raise now the ``InputError`` that any would raise later."""
+        in_parallel(self.spark, *[partial(self.__getitem__, name) for name in names])
+
+    def locate(self, name: str) -> str:
+        """The path of a table, or its qualified name behind ``catalog:``."""
+        if name in self._named:
+            return self._named[name]
+        for place in self._searched:
+            if place.startswith(CATALOG):
+                if self.spark.catalog.tableExists(f"{place.removeprefix(CATALOG)}.{name}"):
+                    return f"{place}.{name}"
+            elif Manifest(self.spark, place).holds(f"{name}.parquet"):
+                return f"{place}/{name}.parquet"
+            elif StoredTable(self.spark, f"{place}/{name}").exists():
+                return f"{place}/{name}"
+        raise InputError(f"there is no table {name} in {', '.join(self._searched)}")
+
+    def _read(self, location: str) -> DataFrame:
+        if location.startswith(CATALOG):
+            return self.spark.table(location.removeprefix(CATALOG))
+        if not location.endswith(".parquet") and (stored := StoredTable(self.spark, location)).exists():
+            return stored.read()
+        return self.spark.read.parquet(location)
+
+
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(_DECLARED[name])}
+    stored = {column.lower(): kind for column, kind in rows.dtypes}
+    faults = [
+        f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if stored.get(column) not in (kind, _ALSO_ACCEPTED.get(kind, kind))
+    ]
+    if faults:
+        raise InputError("; ".join(faults))
+    return rows.selectExpr(*[f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in declared.items()])

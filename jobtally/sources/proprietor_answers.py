@@ -65,11 +65,14 @@ def missing_vintages(files: DataFrame, held: DataFrame, first_vintage: int = FIR
 
 
 class ProprietorTable:
-    """A stored copy of the proprietor rows that grows as answers for further years are saved."""
+    """A stored copy of the proprietor rows that grows as answers for further years are saved.
+
+    Other jobs can read ``root`` as their input table.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._table = StoredTable(spark, f"{root}/rows")
+        self._table = StoredTable(spark, root)
 
     def start_from(self, survey: DataFrame) -> None:
         """Store the rows that are already held, unless the copy exists."""

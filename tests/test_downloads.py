@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import logging
+from datetime import date
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ from jobtally.plans import downloads, upkeep
 from jobtally.sources import archives, extracts
 from jobtally.sources.csv_files import latest_export, read_csv
 from jobtally.sources.downloads import CsvSplitter, read_downloads, records
+from jobtally.sources.inputs import Inputs
 from jobtally.storage.tables import StoredTable
 from tests import plain_readers as plain
 from tests.building import download, frame, read_rows, values, write_tables
@@ -133,12 +135,41 @@ def test_archive_problems_are_reported(spark, tmp_path, caplog):
     assert "3 found" in caplog.text
 
 
-def test_fields_beyond_the_standard_ones_come_from_the_layout(spark):
-    layout = [*LAYOUT, {"name": "checked.on", "data_type": "Date"}]
-    files = [download("archive/a.zip", zipped({"Statewide": "h\n000,1,2024-01-31"}), layout=layout)]
-    parsed = archives.parse_archives(frame(spark, "source_files", files))
-    assert parsed.dtypes[-3:] == [("area_fips", "string"), ("annual_avg_emplvl", "double"), ("checked.on", "date")]
-    assert str(parsed.first()["checked.on"]) == "2024-01-31"
+def test_each_archive_is_typed_by_its_own_layout_whatever_is_loaded_with_it(spark, tmp_path):
+    def archive(name, kind):
+        layout = [{"name": field, "data_type": kind} for field in ("year", "path", "member", "problem", "fetched_at")]
+        return download(f"archive/{name}", zipped({"County": "h\n2024,1,2,3,4\nsoon,1,2,3,4"}), layout=layout)
+
+    files = [archive("a", "Numeric"), archive("b", "Text")]
+    together = downloads.public_archive_load(spark, write_tables(tmp_path, source_files=files))
+    assert values(together, "path", "member", "year") == [
+        ("archive/a", "County", "2024"),
+        ("archive/a", "County", None),
+        ("archive/b", "County", "2024"),
+        ("archive/b", "County", "soon"),
+    ]
+    in_turn = archives.ArchiveTable(spark, str(tmp_path))
+    for file in files:
+        in_turn.load_new(frame(spark, "source_files", [file]))
+    assert_same_rows(archives.standard_figures(in_turn.figures()), together)
+
+
+def test_a_folder_of_archives_keeps_every_field_of_each_layout(spark, tmp_path):
+    layout = [{"name": n, "data_type": t} for n, t in (("Path", "Text"), ("Path", "Numeric"), ("checked.on", "Date"))]
+    folder = tmp_path / "in" / "2024 [1]"
+    folder.mkdir(parents=True)
+    for name in ("a.zip", "bare.zip"):
+        (folder / name).write_bytes(zipped({"x/Statewide": "h\nshort\n007,1,2024-01-31\n,n/a,never"}))
+    (folder / "a.zip.json").write_text(json.dumps({"layout": layout}))
+    rows = downloads.archive_folder_load(spark, str(tmp_path / "in"), str(tmp_path))
+    assert values(rows.where(F.col("path").endswith("/a.zip")).drop("path", "member")) == [
+        (1, 1, "Path", "007", None, None),
+        (1, 2, "Path", None, 1, None),
+        (1, 3, "checked.on", None, None, date(2024, 1, 31)),
+        *[(2, number, field["name"], None, None, None) for number, field in enumerate(layout, 1)],
+    ]
+    found = values(StoredTable(spark, f"{tmp_path}/public_figures_problems").read(), "problem")
+    assert found == [("no layout",), ("records of the wrong length: 1",)]
 
 
 def test_archives_are_taken_once_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -175,7 +206,7 @@ def test_a_second_vintage_load_adds_nothing(spark, tmp_path):
     def stored(name):
         return StoredTable(spark, f"{tmp_path}/proprietor_survey/{name}").read()
 
-    assert stored("rows").count() == 3
+    assert Inputs(spark, str(tmp_path))["proprietor_survey"].count() == 3
     assert values(stored("missing_vintages")) == [("0001", 2022), ("0001", 2023)]
     assert values(stored("unreadable_answers"), "path") == [("survey/cut.json",)]
 
