@@ -17,6 +17,7 @@ from jobtally.functions.codes import (
     SECTOR_LEVEL,
     SUBSECTOR_LEVEL,
     TOTAL_LEVEL,
+    county_area_id,
     is_government,
     local_code,
     outside_codes,
@@ -28,6 +29,7 @@ from jobtally.operators.partitioning import gather, sort_lead
 PUBLISHED_LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL)
 FIRST_PUBLISHED_YEAR = 2001
 FLAGS = ("initial_suppression", "additional_suppression", "final_suppression")
+RELEASE_KEY = ("year", "state_fips", *AREA, "ind_code")
 
 _LEVEL_GROUP = ("year", "lvl", *AREA)
 
@@ -159,6 +161,45 @@ def release_rows(suppressed: DataFrame, first_year: int = FIRST_PUBLISHED_YEAR)
     )
 
 
+def exposed_pairs(masked: DataFrame, bridge: DataFrame, first_year: int = FIRST_PUBLISHED_YEAR) -> DataFrame:
+    """Released county cells with the jobs and firms of their region's or state's, where only one is masked.
+
+    The shown one gives the other away. The list itself is confidential.
+    """
+    released = masked.where(F.col("year") >= first_year).withColumn("masked", F.isnull("final_jobs"))
+    industry = ["year", "lvl", "naics"]
+    counties = released.where("area_type = 'county'").select(
+        *industry, F.col("area_id").alias("county_id"), F.struct("jobs", "firms", "masked").alias("county")
+    )
+    enclosing = bridge.where("area_type IN ('region', 'state')").select(county_area_id().alias("county_id"), *AREA)
+    return (
+        counties.join(enclosing, "county_id")
+        .join(released, [*industry, *AREA])
+        .where(f"abs(county.jobs - jobs) <= {EPSILON} AND abs(county.firms - firms) <= {EPSILON}")
+        .where("county.masked != masked")
+        .selectExpr(*industry, "county_id", *AREA, "if(masked, area_id, county_id) AS masked_area_id", "jobs")
+    )
+
+
+def release_changes(prior: DataFrame, current: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The cells in which two releases differ, as their readers see it. Cells masked in both do not."""
+    sides = {"prior": prior, "current": current}
+    old, new = (rows.select(*RELEASE_KEY, F.struct("jobs").alias(side)) for side, rows in sides.items())
+    before, now = F.col("prior.jobs"), F.col("current.jobs")
+    status = (
+        F.when(F.isnull("prior"), "added")
+        .when(F.isnull("current"), "removed")
+        .when(before.isNotNull() & now.isNull(), "newly_masked")
+        .when(before.isNull() & now.isNotNull(), "newly_shown")
+        .when(F.abs(now - before) > tolerance, "revised")
+    )
+    return (
+        old.join(new, list(RELEASE_KEY), "full")
+        .select(*RELEASE_KEY, status.alias("status"), before.alias("prior_jobs"), now.alias("current_jobs"))
+        .where("status IS NOT NULL")
+    )
+
+
 def threshold_sweep(cells: DataFrame, shares_pct: Sequence[int], firm_limits: Sequence[int]) -> DataFrame:
     """The cells and jobs hidden under each combination of thresholds, by year and area type."""
     thresholds = ("share_pct", "max_firms")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.functions.codes import AREA, CELL_KEY, CELL_KEY_SCHEMA, county_area_id, state_code
+from jobtally.functions.codes import AREA, CELL_KEY, CELL_KEY_SCHEMA, TOTAL_LEVEL, county_area_id, state_code
 from jobtally.functions.numbers import EPSILON
 from jobtally.operators.cells import areas_nest
 from jobtally.operators.components import component_roots
@@ -43,8 +43,35 @@ def closure(suppressed: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
+def close_masks(masked: DataFrame, bridge: DataFrame) -> DataFrame:
+    """``closure`` for publishing: it also hides both or neither of a county and an area with equal figures.
+
+    The result has the cell key, ``jobs``, ``firms`` and the new ``final_jobs``.
+    """
+
+    def close(block: pa.Table) -> dict[str, np.ndarray]:
+        passes = hiding_passes(block, block["final_jobs"].is_null().to_numpy(), _twins(block))
+        return {"firms": block["firms"].to_numpy(), "hidden": passes != NEVER}
+
+    cells = in_blocks(masked, bridge).select(*CELL_KEY, *LINES, "block", "is_total", "jobs", "firms", "final_jobs")
+    closed = solve_blocks(cells, close, "firms double, hidden boolean")
+    return closed.selectExpr(*CELL_KEY, "jobs", "firms", "if(hidden, NULL, jobs) AS final_jobs")
+
+
+def in_blocks(cells: DataFrame, bridge: DataFrame) -> DataFrame:
+    """``with_lines``, with the ``block`` that holds all of a cell's lines: its state and any that share an area."""
+    cells = with_lines(cells, bridge).withColumn("block", state_code("area_id"))
+    if areas_nest(bridge):
+        return cells
+    joined = component_roots(bridge.select("state_fips", state_code("area_id").alias("named_after")))
+    return cells.join(joined, F.expr("block = node"), "left").withColumn("block", F.nvl("root", "block"))
+
+
 def with_lines(cells: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Name the up to three lines that each cell is on, and a county's ``region`` and ``state``."""
+    """Name the up to three lines that each cell is on, and a county's ``region`` and ``state``.
+
+    ``is_total`` says for each of the three whether the cell is its total.
+    """
     kinds = ("region", "state")
     enclosing = bridge.groupBy(county_area_id().alias("county")).agg(
         *[F.expr(f"min(if(area_type = '{kind}', area_id, NULL)) AS {kind}") for kind in kinds]
@@ -54,7 +81,8 @@ def with_lines(cells: DataFrame, bridge: DataFrame) -> DataFrame:
         for kind in kinds
     ]
     placed = cells.join(enclosing, F.expr("area_type = 'county' AND area_id = county"), "left")
-    return placed.selectExpr("*", "concat(area_id, '|', area_type) AS industry_line", *area_lines)
+    is_total = f"array(lvl = {TOTAL_LEVEL}, area_type = 'region', area_type = 'state') AS is_total"
+    return placed.selectExpr("*", "concat(area_id, '|', area_type) AS industry_line", *area_lines, is_total)
 
 
 def solve_blocks(
@@ -85,9 +113,15 @@ def revealing_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:
         passes[cell[alone]] = number
 
 
-def hiding_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:
-    """The pass in which each cell has to be hidden: 0 if it is already, ``NEVER`` if it can be shown."""
+def hiding_passes(block: pa.Table, hidden: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+    """The pass in which each cell has to be hidden: 0 if it is already, ``NEVER`` if it can be shown.
+
+    Each row of ``pairs`` is a further line of two cells.
+    """
     cell, line = _memberships(block)
+    if pairs is not None:
+        numbers = line.max(initial=0) + 1 + np.arange(len(pairs))
+        cell, line = np.append(cell, pairs), np.append(line, numbers.repeat(2))
     jobs = block["jobs"].to_numpy()[cell]
     passes = np.where(hidden, 0, NEVER).astype(np.int32)
     for number in count(1):
@@ -102,10 +136,33 @@ def hiding_passes(block: pa.Table, hidden: np.ndarray) -> np.ndarray:
         passes[cell[smallest][first_on_line]] = number
 
 
+def totals_and_parts(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each part of a line that has a total: the line's number, the total's position and the part's."""
+    numbers = _line_numbers(block)
+    is_total = np.asarray(block["is_total"].combine_chunks().flatten()).reshape(numbers.shape)
+    total = np.full(numbers.max() + 1, -1)
+    total[numbers[is_total]] = np.nonzero(is_total)[0]
+    is_part = (numbers >= 0) & ~is_total & (total[numbers] >= 0)
+    return numbers[is_part], total[numbers[is_part]], np.nonzero(is_part)[0]
+
+
+def _twins(block: pa.Table) -> np.ndarray:
+    """The positions of a total and a part that is another area's and has the same jobs and firms."""
+    _, total, part = totals_and_parts(block)
+    jobs, firms, area = (block[name].to_numpy() for name in ("jobs", "firms", "area_id"))
+    equal = (abs(jobs[total] - jobs[part]) <= EPSILON) & (abs(firms[total] - firms[part]) <= EPSILON)
+    return np.column_stack([total, part])[equal & (area[total] != area[part])]
+
+
+def _line_numbers(block: pa.Table) -> np.ndarray:
+    """A row per cell with the numbers of its lines, or -1."""
+    names = pa.concat_arrays([block[name].combine_chunks() for name in LINES])
+    return names.dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(LINES), -1).T
+
+
 def _memberships(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a cell's position and a line's number, in cell order, for lines of two or more cells."""
-    names = pa.concat_arrays([block[name].combine_chunks() for name in LINES])
-    numbers = names.dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(LINES), -1).T
+    numbers = _line_numbers(block)
     cell, line = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0]
     shared = np.bincount(line)[line] > 1
     return cell[shared], line[shared]
@@ -114,13 +171,8 @@ def _memberships(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _passes(
     suppressed: DataFrame, bridge: DataFrame, method: Callable[[pa.Table, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    cells = with_lines(suppressed, bridge).withColumn("block", state_code("area_id"))
-    if not areas_nest(bridge):
-        # States that share an area have to be solved together.
-        joined = component_roots(bridge.select("state_fips", state_code("area_id").alias("named_after")))
-        cells = cells.join(joined, F.expr("block = node"), "left").withColumn("block", F.nvl("root", "block"))
     return solve_blocks(
-        cells.select(*CELL_KEY, *LINES, "block", "jobs", "final_suppression"),
+        in_blocks(suppressed, bridge).select(*CELL_KEY, *LINES, "block", "jobs", "final_suppression"),
         lambda block: {"pass": method(block, block["final_suppression"].to_numpy())},
         "pass int",
     )

@@ -7,8 +7,11 @@ sent around cycles of hidden cells without any of them going below zero.
 
 Finding the cheapest such cells is NP-hard. As in Castro, "A Shortest-Paths Heuristic for Statistical Data
 Protection in Positive Tables" (2007), each risky cell takes the cheapest cycles given what is hidden
-already. Each complement is then shown again if cheaper cells, or none, can take its place. Spark derives
-the network and hands each task whole blocks, as described in ``margins``.
+already. Each complement is then shown again if cheaper cells, or none, can take its place.
+
+Spark derives the network and solves it in two passes. The counties of each region first cover one another,
+in many small blocks. Only the risky cells that this leaves open are searched in the whole block of their
+state, as described in ``margins``.
 """
 
 import heapq
@@ -24,9 +27,9 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.codes import CELL_KEY, STATEWIDE, TOTAL_LEVEL, state_code
 from jobtally.functions.numbers import EPSILON
-from jobtally.operators.cells import areas_nest
 from jobtally.operators.disclosure import STANDARD_RULE, Rule, primary_flags
-from jobtally.operators.margins import LINES, NEVER, hiding_passes, solve_blocks, with_lines
+from jobtally.operators.margins import LINES, NEVER, hiding_passes, in_blocks, solve_blocks
+from jobtally.storage.folders import materialize
 
 # Passing through a cell that is hidden anyway is all but free.
 _HIDDEN_PRICE = 1e-6
@@ -41,35 +44,56 @@ def protect(
     """Hide the risky publication cells, and cheap complements that leave each of them uncertain.
 
     Afterwards the published figures are consistent with every risky cell being higher, and lower, by the
-    share ``margin`` and by at least one job. ``protected`` is null for other cells, and false for a risky
-    cell whose margin depends on hiding a figure that another office has published.
+    share ``margin`` and by at least one job. ``protected`` is null for other cells. Where it is false,
+    ``reason`` says why: the margin holds within the release but not against ``public figures`` of another
+    office, the cell's ``region spans states`` and its total cannot be moved, or a ``total is missing``.
+    """
+    arcs = materialize(_arcs(primary_flags(cells, rule), bridge, rule))
+    # A county's total is dear, so it is left for the second pass, which may find something cheaper.
+    local = arcs.where(f"area_type = 'county' AND neighbours IS NOT NULL AND (lvl != {TOTAL_LEVEL} OR risky)")
+    local = local.withColumns({"block": F.col("neighbours"), "hidden": F.col("risky"), "open": F.col("risky")})
+    first = solve_blocks(local, partial(_protect_region, margin), "hidden boolean, open boolean").drop("jobs")
+    whole = arcs.join(first, list(CELL_KEY), "left").withColumns({n: F.nvl(n, "risky") for n in ("hidden", "open")})
+    second = solve_blocks(whole, partial(_protect_state, margin), "risky boolean, hidden boolean, reason string")
+    return second.selectExpr(
+        *CELL_KEY,
+        "risky AS initial_suppression",
+        "hidden AND NOT risky AS additional_suppression",
+        "hidden AS final_suppression",
+        "if(hidden, NULL, jobs) AS final_jobs",
+        "if(risky, reason IS NULL, NULL) AS protected",
+        "reason",
+    )
+
+
+def _arcs(flagged: DataFrame, bridge: DataFrame, rule: Rule) -> DataFrame:
+    """Each cell with the two ``ends`` of its arc.
+
+    The counties that a region has in each of several states hang from a node of their own. Shifts among
+    them change neither the region nor a state.
     """
-    if not areas_nest(bridge):
-        raise ValueError("cells can be protected as a network only if no area spans two states")
-    county, total = F.col("area_type") == "county", F.col("lvl") == TOTAL_LEVEL
-    parent = F.when(county, F.coalesce("region", "state")).when(
-        F.col("area_type") == "region", F.concat(state_code("area_id"), F.lit(STATEWIDE))
+    foreign = bridge.where((F.col("area_type") == "region") & (state_code("area_id") != F.col("state_fips")))
+    spanning = foreign.select(F.col("area_id").alias("spanning")).distinct()
+    county, total, spans = F.col("area_type") == "county", F.col("lvl") == TOTAL_LEVEL, F.col("spanning").isNotNull()
+    parent = (
+        F.when(county & spans, F.concat_ws("@", "region", state_code("area_id")))
+        .when(county, F.coalesce("region", "state"))
+        .when(F.col("area_type") == "region", F.concat(state_code("area_id"), F.lit(STATEWIDE)))
     )
     upper = F.coalesce(F.concat(parent, F.lit("|"), "naics"), F.concat("area_id", F.lit("/top")))
     lower = F.when(county, F.col("area_id")).otherwise(F.concat_ws("|", "area_id", "naics"))
-    arcs = with_lines(primary_flags(cells, rule), bridge).select(
+    placed = in_blocks(flagged, bridge).join(spanning, F.expr("spanning = coalesce(region, area_id)"), "left")
+    return placed.select(
         *CELL_KEY,
         *LINES,
         "jobs",
-        state_code("area_id").alias("block"),
+        "block",
+        parent.alias("neighbours"),
+        F.when(spans, "region spans states").otherwise("total is missing").alias("obstacle"),
         F.col("initial_suppression").alias("risky"),
         rule.is_public().eqNullSafe(True).alias("public"),
         F.when(total, F.array(lower, upper)).otherwise(F.array(upper, lower)).alias("ends"),
     )
-    added = "risky boolean, hidden boolean, protected boolean"
-    return solve_blocks(arcs, partial(_protect_block, margin), added).selectExpr(
-        *CELL_KEY,
-        "risky AS initial_suppression",
-        "hidden AND NOT risky AS additional_suppression",
-        "hidden AS final_suppression",
-        "if(hidden, NULL, jobs) AS final_jobs",
-        "if(risky, protected, NULL) AS protected",
-    )
 
 
 class _Network:
@@ -81,8 +105,8 @@ class _Network:
         self.jobs = block["jobs"].to_numpy().clip(0).tolist()
         self.hidden = set()
         self._exits = [{} for _ in range(len(nodes.dictionary))]
-        for cell, risky in enumerate(block["risky"].to_numpy()):
-            self.set_hidden(cell, risky)
+        for cell, hidden in enumerate(block["hidden"].to_numpy()):
+            self.set_hidden(cell, hidden)
 
     def set_hidden(self, cell: int, hidden: bool) -> None:
         """Hide or show a cell, which changes the price of passing through it."""
@@ -92,39 +116,36 @@ class _Network:
         self._exits[tail][cell], self._exits[head][cell] = (head, 1, price), (tail, -1, price)
 
     def absorb(
-        self, shifts: Shifts, cell: int, change: float, fixed: set[int], budget: float = math.inf
+        self, shifts: Shifts, cell: int, change: float, fixed: set[int], held: set[int], budget: float = math.inf
     ) -> Shifts | None:
-        """``shifts`` with a further change to ``cell``, made up for by cheap cells that are not ``fixed``."""
+        """``shifts`` with a further change to ``cell``, made up for by cheap cells, not ``fixed`` or ``held``."""
         goal, start = self.ends[cell] if change > 0 else reversed(self.ends[cell])
-        shifts, barred, remaining = defaultdict(float, shifts), fixed | {cell}, abs(change)
+        shifts, remaining = defaultdict(float, shifts), abs(change)
         shifts[cell] += change
-        levels = self.jobs.copy()
         while remaining > EPSILON:
-            for arc, shift in shifts.items():
-                levels[arc] = self.jobs[arc] + shift
-            path = self._cheapest_path(start, goal, barred, levels, remaining, budget)
+            path = self._cheapest_path(start, goal, (fixed, held), shifts, remaining, budget)
             if not path:
                 return None
-            amount = min([remaining, *(levels[arc] for arc, sign in path if sign < 0)])
+            amount = min([remaining, *(self.jobs[arc] + shifts[arc] for arc, sign in path if sign < 0)])
             for arc, sign in path:
                 shifts[arc] += sign * amount
             remaining -= amount
         return {arc: shift for arc, shift in shifts.items() if abs(shift) > EPSILON}
 
     def _cheapest_path(
-        self, start: int, goal: int, barred: set[int], levels: list[float], amount: float, budget: float
+        self, start: int, goal: int, barred: tuple[set[int], set[int]], shifts: Shifts, amount: float, budget: float
     ) -> list[tuple[int, int]]:
         """Dijkstra's search. A cell can rise freely but fall only to zero, so small ones cost more."""
-        best, came_from, queue = [budget] * len(self._exits), {}, [(0.0, start)]
+        best, came_from, queue = defaultdict(lambda: budget), {}, [(0.0, start)]
         best[start] = 0.0
         while queue and queue[0][0] + _HIDDEN_PRICE < best[goal]:
             cost, node = heapq.heappop(queue)
             if cost > best[node]:
                 continue
             for arc, (neighbour, sign, price) in self._exits[node].items():
-                if sign < 0 and levels[arc] < amount:
-                    price = price * amount / levels[arc] if levels[arc] > EPSILON else math.inf
-                if cost + price < best[neighbour] and arc not in barred:
+                if sign < 0 and (level := self.jobs[arc] + shifts.get(arc, 0)) < amount:
+                    price = price * amount / level if level > EPSILON else math.inf
+                if cost + price < best[neighbour] and arc not in barred[0] and arc not in barred[1]:
                     best[neighbour], came_from[neighbour] = cost + price, (node, arc, sign)
                     heapq.heappush(queue, (cost + price, neighbour))
         path = []
@@ -134,7 +155,7 @@ class _Network:
         return path
 
 
-@dataclass
+@dataclass(eq=False)
 class _Cover:
     """The proof that a risky cell could differ: ``shifts`` that leave the ``fixed`` cells alone."""
 
@@ -143,46 +164,69 @@ class _Cover:
     shifts: Shifts
 
 
-def _protect_block(margin: float, block: pa.Table) -> dict[str, np.ndarray]:
-    network, risky = _Network(block), block["risky"].to_numpy()
-    public = set(np.flatnonzero(block["public"]).tolist())
+# For each cell, the covers that pass it, in the order in which they came.
+Users = dict[int, dict[_Cover, None]]
+
+
+def _protect_region(margin: float, block: pa.Table) -> dict[str, np.ndarray]:
+    hidden, failures = _cover(block, margin, [set(np.flatnonzero(block["public"]).tolist())])
+    return {"hidden": hidden, "open": failures > 0}
+
+
+def _protect_state(margin: float, block: pa.Table) -> dict[str, np.ndarray]:
+    hidden, failures = _cover(block, margin, [set(np.flatnonzero(block["public"]).tolist()), set()])
+    reason = pa.array(np.choose(failures, [None, "public figures", block["obstacle"].to_numpy()]), pa.string())
+    # A cell that lies on no cycle still must not be alone on a line.
+    return {"risky": block["risky"], "hidden": hiding_passes(block, hidden) != NEVER, "reason": reason}
+
+
+def _cover(block: pa.Table, margin: float, attempts: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The cells to hide for the ``open`` ones, and how many of the sets of fixed cells were tried in vain."""
+    network, needed = _Network(block), block["hidden"].to_numpy().copy()
     largest_first = np.argsort(-block["jobs"].to_numpy(), kind="stable")
-    protected, covers = np.ones(len(risky), bool), []
+    failures, users = np.zeros(len(block), int), defaultdict(dict)
 
-    for cell in largest_first[risky[largest_first]].tolist():
+    for cell in largest_first[block["open"].to_numpy()[largest_first]].tolist():
         width = max(margin * network.jobs[cell], 1)
         for change in (width, -min(width, network.jobs[cell])):
-            for fixed in (public, set()):
-                if (shifts := network.absorb({}, cell, change, fixed)) is not None:
-                    covers.append(_Cover(cell, fixed, shifts))
-                    for arc in shifts.keys() - network.hidden:
+            for attempt, fixed in enumerate(attempts, 1):
+                if (shifts := network.absorb({}, cell, change, fixed, {cell})) is not None:
+                    _lead(_Cover(cell, fixed, {}), shifts, users)
+                    for arc in shifts:
                         network.set_hidden(arc, True)
                     break
-                protected[cell] = False
+                failures[cell] = max(failures[cell], attempt)
 
-    for cell in largest_first[~risky[largest_first]].tolist():
+    for cell in largest_first[~needed[largest_first]].tolist():
         if cell in network.hidden:
-            _show_if_cheaper(network, [cover for cover in covers if cell in cover.shifts], cell)
+            _show_if_cheaper(network, users, cell)
+    needed[[arc for arc, covers in users.items() if covers]] = True
+    return needed, failures
+
 
-    needed = risky.copy()
-    needed[[arc for cover in covers for arc in cover.shifts]] = True
-    # A cell whose total is absent from the table lies on no cycle; it still must not be alone on a line.
-    return {"risky": risky, "hidden": hiding_passes(block, needed) != NEVER, "protected": protected}
+def _lead(cover: _Cover, shifts: Shifts, users: Users) -> None:
+    """Give a cover new shifts, and list it under the cells that it now passes."""
+    for arc in cover.shifts:
+        del users[arc][cover]
+    for arc in shifts:
+        users[arc][cover] = None
+    cover.shifts = shifts
 
 
-def _show_if_cheaper(network: _Network, users: list[_Cover], cell: int) -> None:
+def _show_if_cheaper(network: _Network, users: Users, cell: int) -> None:
     """Show a complement if all covers that use it can be led around it at a cost of fewer jobs."""
-    before, savings, detours = set(network.hidden), network.jobs[cell] + 0.5, []
-    for cover in users:
-        detour = network.absorb(cover.shifts, cell, -cover.shifts[cell], cover.fixed | {cover.cell}, savings)
-        for arc in (detour or {}).keys() - network.hidden:
+    bought, savings, detours = [], network.jobs[cell] + 0.5, {}
+    for cover in users[cell]:
+        detour = network.absorb(cover.shifts, cell, -cover.shifts[cell], cover.fixed, {cell, cover.cell}, savings)
+        for arc in [arc for arc in detour or () if arc not in network.hidden]:
+            bought.append(arc)
             network.set_hidden(arc, True)
             savings -= network.jobs[arc] + 1
         if detour is None or savings < 0:
-            for arc in network.hidden - before:
+            for arc in bought:
                 network.set_hidden(arc, False)
             return
-        detours.append(detour)
+        detours[cover] = detour
     network.set_hidden(cell, False)
-    for cover, detour in zip(users, detours):
-        cover.shifts = detour
+    for cover, detour in detours.items():
+        _lead(cover, detour, users)

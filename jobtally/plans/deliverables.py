@@ -1,13 +1,19 @@
 """What leaves the estimates: the public release and the forecasting model's files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.operators import disclosure, job_series
-from jobtally.operators.reshape import matching_columns, periods_as_columns
-from jobtally.sources.csv_files import export_csv
+from jobtally.functions.codes import CELL_KEY, STATEWIDE
+from jobtally.operators import disclosure, job_series, margins
+from jobtally.operators.reshape import matching_columns
+from jobtally.sources.csv_files import export_by_date, export_csv, read_export
 from jobtally.storage.folders import materialize
 from jobtally.storage.releases import MONTHLY, YEARLY, Release, ReleaseStore
+from jobtally.storage.tables import report_findings
+
+SERIES_NAME = ("series_id", "geo", "var")
 
 
 def jobs_releases(spark: SparkSession, out_dir: str) -> ReleaseStore:
@@ -20,10 +26,38 @@ def forecast_releases(spark: SparkSession, out_dir: str) -> ReleaseStore:
     return ReleaseStore(spark, f"{out_dir}/national_forecast", MONTHLY)
 
 
-def publish_jobs(releases: ReleaseStore, suppressed: DataFrame, release: Release) -> None:
-    """Publish the masked figures of suppressed cells as the latest release, unless that release exists."""
+def confidential_folder(out_dir: str, release: Release) -> str:
+    """Where the unmasked results and the findings behind a release are kept."""
+    return f"{out_dir}/confidential/{release.vintage}-{release.version}"
+
+
+@dataclass(frozen=True)
+class Masking:
+    """How a release is masked beyond the plain 80/3 rule.
+
+    With ``strict``, a risky cell without a public figure gets a complement too. With ``closure``, further
+    cells are hidden until none follows from a single total or shows in an enclosing area.
+    """
+
+    strict: bool = False
+    closure: bool = False
+
+    def apply(self, cells: DataFrame, bridge: DataFrame) -> DataFrame:
+        """Publication cells with ``final_suppression`` and ``final_jobs``."""
+        masked = disclosure.suppress(cells, strict=self.strict)
+        if self.closure:
+            return margins.close_masks(masked, bridge).withColumn("final_suppression", F.isnull("final_jobs"))
+        return masked
+
+
+def publish_jobs(
+    releases: ReleaseStore, masked: DataFrame, release: Release, bridge: DataFrame, findings_dir: str
+) -> None:
+    """Publish masked cells as the latest release, unless it exists, after listing its ``exposed_pairs``."""
+    masked = materialize(masked.select(*CELL_KEY, "jobs", "firms", "final_jobs"))
+    report_findings(disclosure.exposed_pairs(masked, bridge), findings_dir, "exposed_pairs")
     labels = {name: F.lit(label) for name, label in release._asdict().items()}
-    releases.publish(disclosure.release_rows(suppressed).withColumns(labels), *release)
+    releases.publish(disclosure.release_rows(masked).withColumns(labels), *release)
 
 
 def export_job_series(measures: DataFrame, out_dir: str | None) -> DataFrame:
@@ -36,6 +70,27 @@ def export_job_series(measures: DataFrame, out_dir: str | None) -> DataFrame:
 
 def export_dated_series(series: DataFrame, out_dir: str | None, name: str) -> None:
     """Export one row per series and variable, with one column per date. Reads ``series`` twice."""
-    keys, labels = ["series_id", "geo", "var"], matching_columns(series, "^(vintage|description)$")
-    wide = periods_as_columns(series, keys, "obs_date", "value", labels)
-    export_csv(wide.sortWithinPartitions(keys), out_dir, name)
+    export_by_date(series, out_dir, name, SERIES_NAME, matching_columns(series, "^(vintage|description)$"))
+
+
+def delivered_figures(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The figures in one of the model's exports as ``geo``, ``var``, ``year`` and ``value``, read from its files.
+
+    An export has either a column per variable and a line per state and year, or a column per period.
+    """
+    lines = read_export(spark, out_dir, name)
+    by_state = "state_fips" in lines.columns
+    headings = matching_columns(lines, exclude="^(state_fips|year)$") if by_state else matching_columns(lines, r"^\d")
+    fields = F.array(*[f"`{heading}`" for heading in headings]).cast("array<string>")
+    heading = F.split(F.lit(",".join(headings)), ",")[F.col("place")]
+    if by_state:
+        geo, var, year = F.concat("state_fips", F.lit(STATEWIDE)), heading, F.col("year")
+    else:
+        geo = F.col("geo") if "geo" in lines.columns else F.substring_index("var", "_c", -1)
+        var, year = F.col("var"), F.substring_index(heading, "-", 1)
+    return (
+        lines.select("*", F.posexplode(fields).alias("place", "field"))
+        .select(geo, var, year.cast("int"), F.col("field").try_cast("double"))
+        .toDF("geo", "var", "year", "value")
+        .where("value IS NOT NULL")
+    )

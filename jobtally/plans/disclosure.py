@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.codes import AREA, CELL_KEY, SUBSECTOR_LEVEL
-from jobtally.operators import disclosure, employers, margins, protection
+from jobtally.operators import bounds, disclosure, employers, margins, protection
 from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR
-from jobtally.plans.deliverables import jobs_releases, publish_jobs
+from jobtally.plans.deliverables import Masking, confidential_folder, jobs_releases, publish_jobs
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import output_folder
 from jobtally.storage.releases import Release
@@ -57,15 +57,49 @@ def publish_jobs_release(
     vintage: str = str(ESTIMATE_YEAR),
     version: str = "v1",
     strict: bool = False,
+    closure: bool = False,
 ) -> DataFrame:
     """Publish the masked estimates as the latest release of ``jobs_estimates`` and read it back.
 
-    An existing release is never overwritten. With ``strict``, masking follows ``suppression_strict``.
+    An existing release is never overwritten. Masked figures that show in an enclosing area are listed in the
+    confidential ``exposed_pairs``, with a warning. ``closure`` hides enough to leave none, and with ``strict``
+    masking starts from ``suppression_strict``.
     """
-    releases, release = jobs_releases(spark, output_folder(spark, out_dir)), Release(vintage, version)
-    releases.check_publishable(release)
-    publish_jobs(releases, disclosure.suppress(publication_cells(spark, data_dir), strict=strict), release)
-    return releases.read()
+    out_dir = output_folder(spark, out_dir)
+    _publish(Inputs(spark, data_dir), out_dir, Release(vintage, version), Masking(strict, closure))
+    return jobs_releases(spark, out_dir).read()
+
+
+def published_release_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    vintage: str = str(ESTIMATE_YEAR),
+    version: str = "v1",
+    prior_vintage: str = str(ESTIMATE_YEAR - 1),
+    prior_version: str = "v1",
+) -> DataFrame:
+    """The cells added, removed, revised, newly masked and newly shown between two published releases.
+
+    Only the two releases are read. A store that is still empty first gets both, the prior one from what was
+    known by the middle of the year after it.
+    """
+    out_dir = output_folder(spark, out_dir)
+    releases = jobs_releases(spark, out_dir)
+    prior, current = Release(prior_vintage, prior_version), Release(vintage, version)
+    if not releases.releases():
+        inputs = Inputs(spark, data_dir)
+        _publish(stages.a_year_before(inputs, int(prior_vintage) + 1), out_dir, prior, Masking())
+        _publish(inputs, out_dir, current, Masking())
+    return disclosure.release_changes(releases.read(prior), releases.read(current))
+
+
+def suppressed_cell_bounds(spark: SparkSession, data_dir: str, *, closure: bool = False) -> DataFrame:
+    """The narrowest range that a reader of the release can derive for each masked cell from all its totals."""
+    inputs = Inputs(spark, data_dir)
+    released = stages.publication_cells(inputs).where(f"year >= {disclosure.FIRST_PUBLISHED_YEAR}")
+    return bounds.cell_bounds(Masking(closure=closure).apply(released, inputs["area_bridge"]), inputs["area_bridge"])
 
 
 def recoverable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +142,10 @@ def largest_establishments(spark: SparkSession, data_dir: str, *, count: int = 3
     """The largest establishments behind each area and sector, for checking masks and sudden changes."""
     inputs = Inputs(spark, data_dir)
     return employers.largest_in_cells(stages.listing(inputs), inputs["area_bridge"], count)
+
+
+def _publish(inputs: Inputs, out_dir: str, release: Release, masking: Masking) -> None:
+    releases, bridge = jobs_releases(inputs.spark, out_dir), inputs["area_bridge"]
+    releases.check_publishable(release)
+    masked = masking.apply(stages.publication_cells(inputs), bridge)
+    publish_jobs(releases, masked, release, bridge, confidential_folder(out_dir, release))

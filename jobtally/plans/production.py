@@ -1,16 +1,27 @@
-"""The yearly production run, from the raw tables to the published release and the forecast files."""
+"""Whole production runs, from raw tables or downloads to the published release and the forecast files."""
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators import cells, disclosure, job_series, proprietors, quality, totals
 from jobtally.operators.rows import stack
-from jobtally.plans import stages
+from jobtally.plans import demographics, downloads, forecast, stages, upkeep
 from jobtally.plans.cycle import ESTIMATE_YEAR
-from jobtally.plans.deliverables import export_job_series, jobs_releases, publish_jobs
+from jobtally.plans.deliverables import (
+    Masking,
+    confidential_folder,
+    delivered_figures,
+    export_job_series,
+    jobs_releases,
+    publish_jobs,
+)
+from jobtally.plans.disclosure import publish_jobs_release
+from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import output_folder
 from jobtally.storage.manifest import Manifest
@@ -19,15 +30,7 @@ from jobtally.storage.tables import StoredTable, report_findings
 
 log = logging.getLogger(__name__)
 
-REQUIRED_TABLES = (
-    "payroll_quarters",
-    "payroll_legacy",
-    "industry_tree",
-    "area_bridge",
-    "proprietor_survey",
-    "public_annual",
-    "series_catalog",
-)
+REQUIRED_TABLES = (*stages.ESTIMATE_TABLES, "public_annual", "series_catalog")
 
 
 class AnnualRun:
@@ -37,11 +40,11 @@ class AnnualRun:
     is unmasked and goes to ``<out_dir>/confidential/<vintage>-<version>``.
     """
 
-    def __init__(self, inputs: Inputs, out_dir: str, release: Release, *, strict: bool = False) -> None:
+    def __init__(self, inputs: Inputs, out_dir: str, release: Release, masking: Masking = Masking()) -> None:
         self.inputs = inputs
         self.release = release
-        self.strict = strict
-        self.confidential = f"{out_dir}/confidential/{release.vintage}-{release.version}"
+        self.masking = masking
+        self.confidential = confidential_folder(out_dir, release)
         self.releases = jobs_releases(inputs.spark, f"{out_dir}/published")
         self._progress = Manifest(inputs.spark, f"{self.confidential}/progress")
         self._stages: dict[str, Callable[[StoredTable], None]] = {
@@ -67,8 +70,9 @@ class AnnualRun:
         finished = self.finished()
         if not finished:
             self.releases.check_publishable(self.release)
-        elif self._progress.read()["strict"] != self.strict:
-            raise ValueError(f"this run was started with strict={not self.strict}; resume it the same way")
+        elif (started := self._progress.read()["masking"]) != asdict(self.masking):
+            options = ", ".join(f"{name}={value}" for name, value in started.items())
+            raise ValueError(f"this run was started with {options}; resume it the same way")
         wanted = names[: names.index(stop_after) + 1] if stop_after else names
         pending = [name for name in wanted if name not in finished]
         if pending:
@@ -77,7 +81,7 @@ class AnnualRun:
             log.info("running stage %s", name)
             self._stages[name](self._table(name))
             finished.append(name)
-            self._progress.commit({"finished": finished, "strict": self.strict})
+            self._progress.commit({"finished": finished, "masking": asdict(self.masking)})
         return pending
 
     def result(self, stage: str) -> DataFrame:
@@ -94,7 +98,7 @@ class AnnualRun:
 
     def _suppressed_cells(self) -> DataFrame:
         chosen = disclosure.publication_cells(self.result("total_jobs_estimate"), self.inputs["public_annual"])
-        return disclosure.suppress(chosen, strict=self.strict)
+        return self.masking.apply(chosen, self.inputs["area_bridge"])
 
     def _list_establishments(self, table: StoredTable) -> None:
         table.replace(stages.listing(self.inputs))
@@ -120,7 +124,8 @@ class AnnualRun:
     def _publish(self, _: StoredTable) -> None:
         # The release exists already if the run stopped between publishing it and recording that.
         if self.release not in self.releases.releases():
-            publish_jobs(self.releases, self._suppressed_cells(), self.release)
+            bridge = self.inputs["area_bridge"]
+            publish_jobs(self.releases, self._suppressed_cells(), self.release, bridge, self.confidential)
 
     def _export_forecast_inputs(self, table: StoredTable) -> None:
         measures = job_series.industry_measures(self.result("total_jobs_estimate"), self.inputs["series_catalog"])
@@ -135,17 +140,59 @@ def annual_estimates_run(
     vintage: str = str(ESTIMATE_YEAR),
     version: str = "v1",
     strict: bool = False,
+    closure: bool = False,
     payroll_only: bool = False,
 ) -> DataFrame:
     """Run or resume the yearly production and summarize what each stage stored.
 
-    The run stops once the payroll cells are stored, which is where ``payroll_only`` leaves it for
-    checking. Otherwise it is started again and picks up from the record of finished stages. With
-    ``strict``, masking follows ``suppression_strict``.
+    ``payroll_only`` stops once the payroll cells are stored, for checking; the next call picks up from there.
+    ``strict`` and ``closure`` are those of ``publish_jobs_release``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    run = AnnualRun(Inputs(spark, data_dir), out_dir, Release(vintage, version), Masking(strict, closure))
+    run.run(stop_after="payroll_area_cells" if payroll_only else None)
+    return run.summary()
+
+
+def release_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    vintage: str = str(ESTIMATE_YEAR),
+    version: str = "v1",
+    strict: bool = False,
+    closure: bool = False,
+) -> DataFrame:
+    """Load new proprietor years and revised public figures, then estimate, mask and publish from them.
+
+    The two updated tables and the lists of unreadable files are kept in ``loaded``; the inputs stay as they are.
     """
-    settings = (Inputs(spark, data_dir), output_folder(spark, out_dir), Release(vintage, version))
-    AnnualRun(*settings, strict=strict).run(stop_after="payroll_area_cells")
-    resumed = AnnualRun(*settings, strict=strict)
-    if not payroll_only:
-        resumed.run()
-    return resumed.summary()
+    out_dir = output_folder(spark, out_dir)
+    jobs_releases(spark, out_dir).check_publishable(Release(vintage, version))
+    loaded, loaders = f"{out_dir}/loaded", (downloads.survey_vintage_load, upkeep.public_revision_merge)
+    in_parallel(spark, *[partial(loader, spark, data_dir, loaded) for loader in loaders])
+    updated = f"{data_dir},proprietor_survey={loaded}/proprietor_survey,public_annual={loaded}/public_annual"
+    options = {"vintage": vintage, "version": version, "strict": strict, "closure": closure}
+    return publish_jobs_release(spark, updated, out_dir, **options).drop("vintage", "version")
+
+
+def forecast_inputs_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver all six exports for the forecasting model to one folder, and read their figures back."""
+    out_dir = output_folder(spark, out_dir)
+    # The two national exports write to one release store, so they run in turn.
+    deliveries = (
+        {"forecast_jobs": forecast.forecast_job_export},
+        {"national_jobs": forecast.national_job_export, "national_macro": forecast.national_macro_export},
+        {"macro_annual": forecast.macro_annual_export},
+        {"demographics": demographics.demographic_export, "commuting": demographics.commuting_export},
+    )
+
+    def deliver(exports: dict[str, Callable[..., DataFrame]]) -> DataFrame:
+        received = []
+        for name, export in exports.items():
+            export(spark, data_dir, out_dir)
+            received.append(delivered_figures(spark, out_dir, name).select(F.lit(export.__name__).alias("source"), "*"))
+        return stack(*received)
+
+    return stack(*in_parallel(spark, *[partial(deliver, exports) for exports in deliveries]))

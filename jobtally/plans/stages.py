@@ -4,6 +4,7 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import is_one_of
@@ -11,9 +12,12 @@ from jobtally.operators import cells, disclosure, establishments, job_series, pr
 from jobtally.operators.partitioning import broadcast_if_few
 from jobtally.plans.cycle import FIRST_MODEL_YEAR
 from jobtally.session import in_parallel
-from jobtally.sources.inputs import Inputs
+from jobtally.sources.inputs import TOTAL_JOBS, Inputs
 from jobtally.storage.folders import materialize
 
+PAYROLL_TABLES = ("payroll_quarters", "payroll_legacy", "industry_tree", "area_bridge")
+ESTIMATE_TABLES = (*PAYROLL_TABLES, "proprietor_survey")
+
 ALL_AREAS = "true"
 COUNTIES = "area_type = 'county'"
 
@@ -27,6 +31,7 @@ def listing(inputs: Inputs) -> DataFrame:
 
 def payroll_cells(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
     """Payroll jobs by year, area and industry. Levels that are not asked for are not computed."""
+    inputs.check(PAYROLL_TABLES)
     bridge = inputs["area_bridge"]
     rows, nested = in_parallel(inputs.spark, lambda: listing(inputs), lambda: cells.areas_nest(bridge))
     return cells.area_cells_from_listing(rows, bridge, levels, nested=nested)
@@ -54,6 +59,7 @@ def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str
     """The payroll cells and proprietor cells that total jobs for the given levels and areas need."""
     # The proprietors' new total is the sum of their sectors; the payroll's totals tell which years it covers.
     needed = {SECTOR_LEVEL, *levels} if TOTAL_LEVEL in levels else set(levels)
+    inputs.check(ESTIMATE_TABLES)
     return Sides(
         *in_parallel(
             inputs.spark,
@@ -65,10 +71,24 @@ def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str
 
 
 def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str = ALL_AREAS) -> DataFrame:
-    """Payroll jobs and proprietors together, at the given levels and in the areas that meet a condition."""
+    """Payroll jobs and proprietors together, at the given levels and in the areas that meet a condition.
+
+    If the inputs name a stored estimate, it is read and no record is.
+    """
+    if inputs.has_total_jobs:
+        return inputs[TOTAL_JOBS].where(is_one_of("lvl", levels)).where(areas)
     return totals.total_jobs(*both_sides(inputs, levels, areas), levels).where(areas)
 
 
+def a_year_before(inputs: Inputs, year: int) -> Inputs:
+    """The inputs of the estimate before that of ``year``: what was known by the middle of that year."""
+    known_then = (F.col("year") < year) & establishments.received_before(f"{year}-07-01")
+    return inputs.replacing(
+        payroll_quarters=inputs["payroll_quarters"].where(known_then),
+        proprietor_survey=inputs["proprietor_survey"].where(F.col("vintage") < year - 1),
+    )
+
+
 def publication_cells(inputs: Inputs) -> DataFrame:
     """The cells meant for publication, still unmasked."""
     jobs = total_jobs(inputs, disclosure.PUBLISHED_LEVELS)

@@ -5,6 +5,7 @@ import pytest
 from jobtally.operators import disclosure, employers
 from jobtally.plans.disclosure import publish_jobs_release
 from jobtally.storage.releases import ReleaseExistsError
+from jobtally.storage.tables import StoredTable
 from tests.building import county_areas, frame, industry, report, values, write_tables
 
 PRIMARY, COMPLEMENT, SHOWN, UNDECIDED = (True, False), (False, True), (False, False), (None, False)
@@ -60,6 +61,49 @@ def test_a_release_holds_no_masked_figure_and_is_never_overwritten(spark, tmp_pa
     assert values(stricter, "jobs", "version") == [(161, "v2"), (None, "v2"), (None, "v2")]
 
 
+def test_a_region_of_one_county_is_reported_and_closure_leaves_no_such_pair(spark, tmp_path, caplog):
+    # The county's figure is public and so is shown, while the same figure of its region and state is masked.
+    public = {"area_fips": "0001001", "year": 2020, "own_code": "5", "industry_code": "11", "annual_avg_emplvl": 111}
+    folder = write_tables(
+        tmp_path,
+        payroll_quarters=[report(444)],
+        industry_tree=[industry("111110")],
+        area_bridge=county_areas("001"),
+        public_annual=[public],
+    )
+
+    def exposed(version):
+        finding = StoredTable(spark, f"{folder}/confidential/2024-{version}/exposed_pairs").read()
+        return values(finding, "naics", "county_id", "masked_area_id", "jobs")
+
+    assert values(publish_jobs_release(spark, folder, folder).dropna(), "area_id", "jobs") == [("001", 111)]
+    assert exposed("v1") == [("11", "0001001", "0001000", 111), ("11", "0001001", "0001801", 111)]
+    assert publish_jobs_release(spark, folder, folder, version="v2", closure=True).dropna().isEmpty()
+    assert exposed("v2") == [] and caplog.text.count("exposed_pairs: ") == 1
+
+
+def test_closure_leaves_no_exposed_pair_in_whole_tables(spark, sample, tmp_path):
+    assert publish_jobs_release(spark, sample, str(tmp_path), closure=True).dropna().count() > 0
+    assert StoredTable(spark, f"{tmp_path}/confidential/2024-v1/exposed_pairs").read().isEmpty()
+
+
+def test_two_releases_are_compared_as_their_readers_see_them(spark):
+    def release(**jobs):
+        rows = frame(spark, "ind_code string, jobs double", list(jobs.items()))
+        return rows.selectExpr("*", "1 year", "'' state_fips", "'' area_type", "'' area_id")
+
+    changes = disclosure.release_changes(
+        release(a=None, b=1, c=None, d=1, e=1, f=None), release(b=None, c=2, d=2, e=1 + 1e-9, f=None, g=None)
+    )
+    assert values(changes, "ind_code", "status", "prior_jobs", "current_jobs") == [
+        ("a", "removed", None, None),
+        ("b", "newly_masked", 1, None),
+        ("c", "newly_shown", None, 2),
+        ("d", "revised", 1, 2),
+        ("g", "added", None, None),
+    ]
+
+
 def test_a_chain_puts_a_cell_with_many_establishments_at_risk(spark):
     chain = [report(10, run=str(unit)) for unit in range(16)]
     independents = [report(10, ein=None, ui_acct_num=account) for account in ("B", "C", "D", "E1")]

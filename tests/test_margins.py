@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from jobtally.functions.codes import CELL_KEY
-from jobtally.operators import disclosure, margins, protection
+from jobtally.operators import bounds, disclosure, margins, protection
 from jobtally.plans import sql
 from tests.building import county_areas, frame, read_rows, values
 from tests.comparing import assert_same_rows, run_sql
@@ -23,7 +23,8 @@ def by_key(table):
 
 @pytest.fixture(scope="module")
 def results(spark, tables):
-    return run_jobs(spark, tables, ["recoverable_cells", "suppression_closure", "minimal_suppression"])
+    solved = ["minimal_suppression", "suppressed_cell_bounds"]
+    return run_jobs(spark, tables, ["recoverable_cells", "suppression_closure", *solved])
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,7 @@ def test_protection_hides_all_risky_cells_and_only_their_figures(results, cells)
     assert chosen.keys() == cells.keys()
     for key, row in chosen.items():
         assert row["initial_suppression"] == cells[key]["initial_suppression"] == (row["protected"] is not None)
+        assert (row["protected"] is False) == (row["reason"] is not None)
         assert row["final_suppression"] == row["initial_suppression"] + row["additional_suppression"]
         assert row["final_jobs"] == (None if row["final_suppression"] else pytest.approx(cells[key]["jobs"]))
 
@@ -162,7 +164,8 @@ def test_a_figure_that_is_public_anyway_is_not_used_as_cover(spark):
 
 def test_a_cell_that_public_figures_give_away_is_reported(spark):
     table = one_state(spark, [[50, 90], [80, 70]], public=[(2, 1), (0, 1)])
-    assert values(protection.protect(*table).where("initial_suppression"), "protected") == [(False,)]
+    risky = protection.protect(*table).where("initial_suppression")
+    assert values(risky, "protected", "reason") == [(False, "public figures")]
 
 
 def test_states_that_share_a_region_are_solved_together(spark):
@@ -171,5 +174,51 @@ def test_states_that_share_a_region_are_solved_together(spark):
     bridge = frame(spark, "area_bridge", [(state, "001", "region", "0002801", None) for state in ("0001", "0002")])
     found = margins.recoverable(disclosure.suppress(table), bridge)
     assert values(found, "area_id", "recovered_round") == [("0001001", 1)]
-    with pytest.raises(ValueError, match="spans two states"):
-        protection.protect(table, bridge)
+    assert values(protection.protect(table, bridge), "area_id", "final_suppression", "reason") == [
+        ("0001001", True, "region spans states"),
+        ("0002001", True, None),
+        ("0002801", False, None),
+    ]
+
+
+def test_counties_of_a_region_that_spans_states_cover_each_other(spark):
+    table, bridge = one_state(spark, [[50, 90], [80, 70]])
+    shared = frame(spark, "area_bridge", [("0001", county, "region", "0002801", None) for county in ("001", "002")])
+    protected = protection.protect(table, bridge.union(shared)).where("final_suppression")
+    assert values(protected, "protected") == [(True,), (None,), (None,), (None,)]
+
+
+def test_bounds_of_a_hidden_rectangle_and_of_a_table_without_any_figure(spark):
+    table, bridge = one_state(spark, [[50, 90], [80, 70]])
+
+    def ranges(shown):
+        masked = table.selectExpr("*", f"if({shown}, jobs, NULL) AS final_jobs")
+        return values(bounds.cell_bounds(masked, bridge), "area_id", "naics", "lower_bound", "upper_bound")
+
+    assert ranges("lvl = 0 OR area_type = 'state'") == [
+        ("0001001", "11", 0, 130),
+        ("0001001", "12", 10, 140),
+        ("0001002", "11", 0, 130),
+        ("0001002", "12", 20, 150),
+    ]
+    assert ranges("jobs != 50") == [("0001001", "11", 50, 50)]
+    assert {row[2:] for row in ranges("false")} == {(0, None)}
+
+
+def test_each_bound_can_be_reached_and_not_passed(results, tables, cells, lines):
+    flags = by_key(run_sql(sql.statement("suppression_flags"), tables))
+    found = by_key(results["suppressed_cell_bounds"].result())
+    assert found.keys() == {key for key, row in flags.items() if row["final_jobs"] is None and key[0] >= 2001}
+    for keys, matrix in equations_by_block(found, [line for line in lines if -1 in line.values()])[-3:]:
+        truth = np.array([cells[key]["jobs"] for key in keys])
+        floor = np.minimum(truth, 0)
+
+        def is_possible(place, value):
+            pinned = np.vstack([matrix, np.eye(len(keys))[place]])
+            return has_nonnegative_solution(pinned, np.append(matrix @ (truth - floor), value - floor[place]))
+
+        for place, key in enumerate(keys):
+            low, high = found[key]["lower_bound"], found[key]["upper_bound"]
+            assert is_possible(place, low) and not is_possible(place, low - 0.01), key
+            assert is_possible(place, 1e5 if high is None else high), key
+            assert high is None or not is_possible(place, high + 0.01), key

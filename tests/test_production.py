@@ -4,6 +4,7 @@ import pytest
 from pyarrow import parquet
 
 from jobtally.plans import sql
+from jobtally.plans.deliverables import Masking
 from jobtally.plans.production import AnnualRun
 from jobtally.sources.inputs import InputError, Inputs
 from jobtally.storage.releases import Release, ReleaseExistsError
@@ -35,7 +36,7 @@ def test_an_interrupted_run_resumes_and_stores_the_right_rows(spark, messy, tmp_
     assert restart().run(stop_after="payroll_area_cells") == ["county_industry_build", "payroll_area_cells"]
     assert not (tmp_path / "published").exists()
     with pytest.raises(ValueError, match="started with strict=False"):
-        AnnualRun(Inputs(spark, messy), str(tmp_path), RELEASE, strict=True).run()
+        AnnualRun(Inputs(spark, messy), str(tmp_path), RELEASE, Masking(strict=True)).run()
     stop_before_recording(restart(), "publish_jobs_release")
     assert "publish_jobs_release" in restart().run()
     assert restart().run() == []
