@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.plans import (
     analysis,
+    catalog,
     demographics,
     disclosure,
     downloads,
@@ -26,11 +27,13 @@ from jobtally.plans import (
 )
 from jobtally.session import build_session
 from jobtally.sources.inputs import Inputs
+from jobtally.storage.folders import SHARED_FOLDER
 from jobtally.storage.tables import store
 from jobtally.streaming import STREAMS, read_landing
 
 _TOPICS = (
     production,
+    catalog,
     payroll,
     estimates,
     disclosure,
@@ -85,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_stream)
 
     for command in (run, stream):
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", required=True, help="folders or catalog:SCHEMA with the inputs, by commas")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
@@ -119,7 +122,11 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+    """A session whose checkpoints go beside its output, unless it has a folder for them."""
+    spark = build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+    if args.out and not spark.conf.get(SHARED_FOLDER, None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{args.out}/confidential/scratch")
+    return spark
 
 
 def _options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:

@@ -40,7 +40,7 @@ _BLOCK = ("year", "state_fips")
 _MEASURES = ("employment", "wages", "largest_firm", "total_firms")
 
 # The industry code that also says who owns it: 1001, 02, 022 and so on for government.
-_FOLDED_CODE = f"""CASE
+FOLDED_CODE = f"""CASE
     WHEN own_code = '{PRIVATE}' OR lvl = {TOTAL_LEVEL} THEN naics
     WHEN own_code != '{ALL_OWNERS}' AND lvl = {GROUP_LEVEL} THEN '{GOVERNMENT_GROUP}'
     WHEN own_code != '{ALL_OWNERS}' THEN '{GOVERNMENT_PREFIX}' || repeat(own_code, lvl - 1)
@@ -77,7 +77,7 @@ def private_cells(industries: DataFrame) -> DataFrame:
 def government_cells(industries: DataFrame) -> DataFrame:
     """The government rows of ``county_industry``, each kind of government as an industry of its own."""
     government = industries.where(~F.col("own_code").isin(ALL_OWNERS, PRIVATE))
-    return _roll_up(government.withColumn("naics", F.expr(_FOLDED_CODE)), COUNTY_CELL_KEY)
+    return _roll_up(government.withColumn("naics", F.expr(FOLDED_CODE)), COUNTY_CELL_KEY)
 
 
 def total_cells(industries: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def area_cells_from_listing(
     listing: DataFrame, bridge: DataFrame, levels: Collection[int] = ALL_LEVELS, *, nested: bool = False
 ) -> DataFrame:
     """``area_cells`` at the given levels, without forming the two county tables on the way."""
-    pieces = _by_level(listing, levels).withColumn("naics", F.expr(_FOLDED_CODE))
+    pieces = _by_level(listing, levels).withColumn("naics", F.expr(FOLDED_CODE))
     return area_cells(pieces.where("naics IS NOT NULL"), bridge, nested=nested)
 
 
@@ -146,5 +146,5 @@ def _by_level(listing: DataFrame, levels: Collection[int]) -> DataFrame:
 def _fold_ownership(pieces: DataFrame) -> DataFrame:
     """Put each row under its folded code, and count the top level once more towards the total."""
     total = f"if(lvl = {GROUP_LEVEL}, '{ALL_INDUSTRIES}', NULL)"
-    places = f"stack(2, lvl, {_FOLDED_CODE}, {TOTAL_LEVEL}, {total}) AS (lvl, naics)"
+    places = f"stack(2, lvl, {FOLDED_CODE}, {TOTAL_LEVEL}, {total}) AS (lvl, naics)"
     return pieces.selectExpr("year", *COUNTY, places, *_MEASURES).where("naics IS NOT NULL")

@@ -89,11 +89,10 @@ def census_measures(census: DataFrame) -> DataFrame:
     )
 
 
-def census_panel(measures: DataFrame, *, withheld_as_zero: bool = True) -> DataFrame:
+def census_panel(measures: DataFrame) -> DataFrame:
     """Both measures and their sum for every county and census year in which a state counted operators.
 
-    Withheld and absent figures are 0, and the job fails should a sum still be missing. Without
-    ``withheld_as_zero`` they stay null, so that ``annual_jobs`` interpolates across them.
+    Withheld and absent figures are null, and so is their sum; ``annual_jobs`` interpolates across them.
     """
 
     def by_year(measure: str) -> Column:
@@ -103,20 +102,21 @@ def census_panel(measures: DataFrame, *, withheld_as_zero: bool = True) -> DataF
     # A county is one row by now, and a state has at most a thousand of them.
     state_years = F.flatten(F.collect_set(F.map_keys("prop")).over(Window.partitionBy("state_fips")))
     prop, ws = (F.try_element_at(name, F.col("year")) for name in ("prop", "ws"))
-    jobs = prop + ws
-    if withheld_as_zero:
-        prop, ws = or_zero(prop), or_zero(ws)
-        jobs = F.coalesce(prop + ws, F.raise_error("a farm jobs value is missing"))
     return (
         measures.groupBy(*_COUNTY)
         .agg(by_year("prop"), by_year("ws"))
         .where("size(prop) > 0")
         .withColumn("years", F.array_distinct(state_years))
         .withColumn("year", F.explode("years"))
-        .select(*_COUNTY, "year", prop.alias("prop"), ws.alias("ws"), jobs.alias("jobs"))
+        .select(*_COUNTY, "year", prop.alias("prop"), ws.alias("ws"), (prop + ws).alias("jobs"))
     )
 
 
+def missing_as_zero(panel: DataFrame) -> DataFrame:
+    """The panel with 0 for withheld and absent figures, so that no sum is missing."""
+    return panel.withColumns({"prop": or_zero("prop"), "ws": or_zero("ws"), "jobs": or_zero("prop") + or_zero("ws")})
+
+
 def place_names(census: DataFrame) -> DataFrame:
     """One name per county; the state goes by its postal code."""
     places = census.selectExpr(

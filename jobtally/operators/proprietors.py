@@ -13,7 +13,7 @@ from jobtally.operators.rows import stack, year_before
 LEVELS = (TOTAL_LEVEL, SECTOR_LEVEL, SUBSECTOR_LEVEL)
 
 # The proprietor source's own code for all industries.
-_SOURCE_TOTAL = "00"
+SOURCE_TOTAL = "00"
 
 _SERIES = ("lvl", *AREA, "naics")
 _AMOUNTS = ("prop", "inc")
@@ -24,7 +24,7 @@ def county_rows(survey: DataFrame, tree: DataFrame) -> DataFrame:
     """Proprietor rows under the payroll's codes and names; ``lvl`` is null for unknown industries."""
     levels = tree.select("year", level_codes()).groupBy("year", "naics").agg(F.expr("min(lvl) AS lvl"))
     recoded = survey.selectExpr(
-        "*", "vintage AS year", f"if(industry_code = '{_SOURCE_TOTAL}', '{ALL_INDUSTRIES}', industry_code) AS naics"
+        "*", "vintage AS year", f"if(industry_code = '{SOURCE_TOTAL}', '{ALL_INDUSTRIES}', industry_code) AS naics"
     )
     return look_up(recoded, levels, ["year", "naics"]).selectExpr(
         "year",

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.codes import (
     ALL_INDUSTRIES,
+    ALL_OWNERS,
     AREA,
+    CELL_KEY,
+    GOVERNMENT_PREFIX,
+    GOVERNMENT_SECTORS,
     PRIVATE,
     SECTOR_LEVEL,
     STATEWIDE,
     SUBSECTOR_LEVEL,
+    TOTAL_LEVEL,
     county_area_id,
     is_government,
     local_code,
     state_code,
 )
 from jobtally.functions.numbers import or_zero, sum_or_zero
+from jobtally.operators.cells import level_codes
 from jobtally.operators.rows import keep_greatest
 
 KEY = ("area_fips", "year", "own_code", "industry_code")
@@ -42,14 +48,17 @@ def newest_figures(downloaded: DataFrame) -> DataFrame:
 
 
 def merge_revisions(held: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace held figures by incoming ones as a whole and add new keys; ``action`` says which happened."""
-    old = held.select(*KEY, F.struct(*_FIGURES).alias("old"))
+    """Replace held figures by incoming ones as a whole and add new keys; ``action`` says which happened.
+
+    A held key keeps its ``agglvl_code``, and a new one gets that which its codes imply.
+    """
+    old = held.select(*KEY, "agglvl_code", F.struct(*_FIGURES).alias("old"))
     new = incoming.select(*KEY, F.struct(*_FIGURES).alias("new"))
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("updated")
     return (
         old.join(new, list(KEY), "full")
         .withColumns({"action": action, "figures": F.coalesce("new", "old")})
-        .select(*KEY, "action", "figures.*")
+        .select(*KEY, F.coalesce("agglvl_code", _aggregation_level()).alias("agglvl_code"), "action", "figures.*")
     )
 
 
@@ -95,6 +104,34 @@ def area_totals(public: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
+def payroll_cells(public: DataFrame, bridge: DataFrame, tree: DataFrame) -> DataFrame:
+    """Published figures under the cell key: counties, their sums by region, and the states' own rows."""
+    codes = ("year", *AREA, "own_code", "industry_code")
+    summed = area_totals(public, bridge.where("area_type IN ('county', 'region')"))
+    states = public.withColumnRenamed("area_fips", "area_id").withColumn("area_type", F.lit("state"))
+    figures = summed.selectExpr(*codes, "employment", "wages", "withheld_counties > 0 AS withheld").union(
+        states.join(bridge, list(AREA), "left_semi").select(
+            *codes, or_zero("annual_avg_emplvl"), or_zero("total_annual_wages"), is_withheld()
+        )
+    )
+    levels = tree.select("year", level_codes(COMPARED_LEVELS)).groupBy("year", F.col("naics").alias("industry_code"))
+
+    owner, is_total = F.col("own_code"), F.col("industry_code") == ALL_INDUSTRIES
+    government = F.concat(F.lit(GOVERNMENT_PREFIX), owner)
+    is_government_total = is_total & government.isin(*GOVERNMENT_SECTORS)
+    level = (
+        F.when(is_total & (owner == ALL_OWNERS), TOTAL_LEVEL)
+        .when(is_government_total, SECTOR_LEVEL)
+        .when(owner == PRIVATE, F.col("lvl"))
+    )
+    return (
+        figures.join(levels.agg(F.min("lvl").alias("lvl")), ["year", "industry_code"], "left")
+        .withColumns({"lvl": level, "naics": F.when(is_government_total, government).otherwise(F.col("industry_code"))})
+        .where("lvl IS NOT NULL")
+        .select(*CELL_KEY, "employment", "wages", "withheld")
+    )
+
+
 def rake_withheld(public: DataFrame, passes: int = 10) -> DataFrame:
     """Estimate withheld private county and sector jobs by iterative proportional fitting.
 
@@ -131,3 +168,14 @@ def rake_withheld(public: DataFrame, passes: int = 10) -> DataFrame:
     for scaled in scalings * passes:
         cells = cells.withColumn("estimated_jobs", scaled)
     return cells.select("area_fips", "year", "industry_code", "estimated_jobs")
+
+
+def _aggregation_level() -> Column:
+    """The publisher's code for a row: 5 for a state or 7 for a county, and a digit for the industry's depth."""
+    industry = F.col("industry_code")
+    depth = (
+        F.when(industry != ALL_INDUSTRIES, F.length(F.substring_index(industry, "-", 1)) + 2)
+        .when(F.col("own_code") == ALL_OWNERS, 0)
+        .otherwise(1)
+    )
+    return F.concat(F.when(local_code("area_fips") == STATEWIDE, "5").otherwise("7"), depth.cast("string"))

@@ -65,6 +65,26 @@ def total_jobs(
     )
 
 
+def from_published(payroll: DataFrame, proprietor_cells: DataFrame) -> DataFrame:
+    """``total_jobs`` on published payroll cells, of which those that are ``withheld`` give no growth."""
+    trusted = payroll.selectExpr(
+        *CELL_KEY, "if(withheld, NULL, employment) AS employment", "wages", "0 AS largest_firm", "0 AS total_firms"
+    )
+    jobs = total_jobs(trusted, proprietor_cells, proprietors.last_detailed_year(proprietor_cells), proprietors.LEVELS)
+    return (
+        jobs.where("area_id IS NOT NULL")
+        .join(payroll, list(CELL_KEY), "left")
+        .withColumn("ws", or_zero("employment"))
+        .selectExpr(*CELL_KEY, "ws", "incws", "prop", "incp", "ws + prop AS jobs", "withheld IS TRUE AS withheld")
+    )
+
+
+def with_scaled_receipts(jobs: DataFrame, receipts_scale: float) -> DataFrame:
+    """Total jobs with the proprietors' receipts converted to the unit of wages before the two are added."""
+    receipts = F.col("incp") * receipts_scale
+    return jobs.withColumns({"incp": receipts, "inc": F.col("incws") + receipts})
+
+
 def region_totals(jobs: DataFrame, bridge: DataFrame) -> DataFrame:
     """Sum the finished county cells to regions, keeping the largest of their largest firms."""
     regions = bridge.where("area_type = 'region'").select(county_area_id().alias("county"), "area_id")

@@ -1,5 +1,7 @@
 """Complete jobs: each reads the input tables in ``data_dir`` and returns its result as a DataFrame.
 
+``data_dir`` is a folder, or any list of places that ``jobtally.sources.inputs.Inputs`` accepts.
+
 Jobs that also store tables, publish releases or export files take an ``out_dir``. Without one they write
 to a new folder inside the session's shared checkpoint folder.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import AREA, SECTOR_LEVEL, TOTAL_LEVEL
-from jobtally.operators import dynamics, labor, public_figures, regional, sketches
+from jobtally.operators import dynamics, labor, public_figures, regional, sketches, totals
 from jobtally.plans import stages
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
@@ -33,9 +33,13 @@ def location_quotients(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.with_quotients(sectors).select("year", *AREA, "naics", *figures)
 
 
-def base_industry_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's jobs and income, assigned to the base sectors that bring in outside money."""
-    return regional.assign_to_base(materialize(stages.total_jobs(Inputs(spark, data_dir), [SECTOR_LEVEL])))
+def base_industry_assignment(spark: SparkSession, data_dir: str, *, receipts_scale: float = 1000) -> DataFrame:
+    """Each area's jobs and income, assigned to the base sectors that bring in outside money.
+
+    Income is in dollars: receipts, which the source states in thousands, are scaled to match the wages.
+    """
+    sectors = stages.total_jobs(Inputs(spark, data_dir), [SECTOR_LEVEL])
+    return regional.assign_to_base(materialize(totals.with_scaled_receipts(sectors, receipts_scale)))
 
 
 def real_wage_panel(

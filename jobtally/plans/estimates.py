@@ -1,11 +1,9 @@
-"""Jobs that add sole proprietors to the payroll to estimate total jobs. Their results are confidential."""
+"""Jobs that add sole proprietors to the payroll to estimate total jobs, confidential if made from reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtally.functions.codes import CELL_KEY, CELL_KEY_SCHEMA, SECTOR_LEVEL
-from jobtally.operators import proprietors, totals
-from jobtally.operators.establishments import received_before
+from jobtally.operators import proprietors, public_figures, totals
 from jobtally.operators.quality import ambiguous_cells
 from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR
@@ -13,7 +11,7 @@ from jobtally.session import in_parallel
 from jobtally.sources.csv_files import export_csv, read_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.catalog import offer_view
-from jobtally.storage.folders import output_folder
+from jobtally.storage.folders import materialize, output_folder
 from jobtally.storage.tables import report_findings, store
 
 
@@ -79,10 +77,20 @@ def release_comparison(
     return totals.compare_estimates(current, read_csv(spark, kept_in, f"{CELL_KEY_SCHEMA}, jobs double"))
 
 
-def _export_prior(inputs: Inputs, year: int, out_dir: str | None) -> str:
-    known_then = (F.col("year") < year) & received_before(f"{year}-07-01")
-    earlier = inputs.replacing(
-        payroll_quarters=inputs["payroll_quarters"].where(known_then),
-        proprietor_survey=inputs["proprietor_survey"].where(F.col("vintage") < year - 1),
+def public_jobs_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store total jobs from published payroll figures, without any confidential record, as ``public_jobs``.
+
+    A cell is ``withheld`` if one of its figures is. It then says nothing about growth, so that the
+    proprietors of the last year stay as they were.
+    """
+    inputs = Inputs(spark, data_dir)
+    published = public_figures.payroll_cells(inputs["public_annual"], inputs["area_bridge"], inputs["industry_tree"])
+    payroll, self_employed = in_parallel(
+        spark, lambda: materialize(published), lambda: materialize(stages.proprietor_cells(inputs))
     )
-    return export_csv(stages.total_jobs(earlier).select(*CELL_KEY, "jobs"), out_dir, "prior_total_jobs")
+    return store(totals.from_published(payroll, self_employed), out_dir, "public_jobs")
+
+
+def _export_prior(inputs: Inputs, year: int, out_dir: str | None) -> str:
+    prior = stages.total_jobs(stages.a_year_before(inputs, year))
+    return export_csv(prior.select(*CELL_KEY, "jobs"), out_dir, "prior_total_jobs")

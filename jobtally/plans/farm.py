@@ -14,6 +14,7 @@ from jobtally.session import in_parallel
 from jobtally.sources.csv_files import export_csv
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize
+from jobtally.storage.tables import report_findings
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,16 @@ def farm_census_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return farm.census_measures(Inputs(spark, data_dir)["farm_census"])
 
 
-def farm_census_panel(spark: SparkSession, data_dir: str, *, withheld_as_zero: bool = True) -> DataFrame:
-    """The complete county by census year panel of farm operators, workers and their sum."""
-    return farm.census_panel(farm_census_measures(spark, data_dir), withheld_as_zero=withheld_as_zero)
+def farm_census_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, withheld_as_zero: bool = True
+) -> DataFrame:
+    """The complete county by census year panel of farm operators, workers and their sum.
+
+    Rows with a withheld or absent figure are first listed in ``missing_farm_figures``, with a warning.
+    """
+    panel = materialize(farm.census_panel(farm_census_measures(spark, data_dir)))
+    report_findings(panel.where("jobs IS NULL"), out_dir, "missing_farm_figures")
+    return farm.missing_as_zero(panel) if withheld_as_zero else panel
 
 
 def farm_jobs_export(
@@ -40,7 +48,7 @@ def farm_jobs_export(
     withheld_as_zero: bool = True,
 ) -> DataFrame:
     """Export the farm jobs of each county and state for every year, as ``farm_jobs``."""
-    panel = farm_census_panel(spark, data_dir, withheld_as_zero=withheld_as_zero)
+    panel = farm_census_panel(spark, data_dir, out_dir, withheld_as_zero=withheld_as_zero)
     names = farm.place_names(Inputs(spark, data_dir)["farm_census"]).withColumnRenamed("county_code", "area_id")
     rows = materialize(
         farm.annual_jobs(panel, FIRST_PUBLISHED_YEAR, last_year)
@@ -53,7 +61,8 @@ def farm_jobs_export(
 
 def total_jobs_with_farm(spark: SparkSession, data_dir: str, *, last_year: int = ESTIMATE_YEAR) -> DataFrame:
     """Total jobs with the interpolated farm jobs added to the farming sector."""
-    farm_jobs = farm.annual_jobs(farm_census_panel(spark, data_dir), FIRST_PUBLISHED_YEAR, last_year)
+    panel = farm.missing_as_zero(farm.census_panel(farm_census_measures(spark, data_dir)))
+    farm_jobs = farm.annual_jobs(panel, FIRST_PUBLISHED_YEAR, last_year)
     both = in_parallel(spark, lambda: stages.total_jobs(Inputs(spark, data_dir)), lambda: stages.as_lookup(farm_jobs))
     return totals.add_farm_jobs(*both)
 

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobtally.storage.manifest import Manifest
 from jobtally.storage.tables import StoredTable
@@ -23,18 +24,41 @@ def store_in_catalog(rows: DataFrame, out_dir: str, schema: str, name: str) -> D
     owns its data and is refused.
     """
     spark, qualified = rows.sparkSession, f"{schema}.{name}"
-    home = Manifest(spark, out_dir).locate(schema)
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": schema, "home": home})
-    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-        raise ValueError(f"{qualified} exists and is not an external table")
-    table = StoredTable(spark, f"{home}/{name}")
+    table = StoredTable(spark, f"{create_schema(spark, out_dir, schema)}/{name}")
+    _check_replaceable(spark, qualified)
     table.replace(rows)
     (folder,) = table.parts().values()
+    return register_folder(spark, table.manifest.locate(folder), qualified, rows.schema)
+
+
+def create_schema(spark: SparkSession, out_dir: str, schema: str) -> str:
+    """Create a schema unless it exists, and return the folder for its files under ``out_dir``."""
+    home = Manifest(spark, out_dir).locate(schema)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": schema, "home": home})
+    return home
+
+
+def register_folder(spark: SparkSession, folder: str, qualified: str, columns: StructType) -> DataFrame:
+    """Create or replace an external table over the Parquet files in a folder."""
+    _check_replaceable(spark, qualified)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": qualified})
-    return spark.catalog.createTable(qualified, table.manifest.locate(folder), "parquet", rows.schema)
+    return spark.catalog.createTable(qualified, folder, "parquet", columns)
+
+
+def create_view(spark: SparkSession, qualified: str, statement: str) -> DataFrame:
+    """Create or replace a view in the catalog, where it outlives the session."""
+    if not _NAME.fullmatch(qualified):
+        raise ValueError(f"{qualified!r} is not a plain name")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {statement}")
+    return spark.table(qualified)
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """The rows of a table or view given by name, or the result of a SQL statement."""
     source = source.strip()
     return spark.table(source) if _NAME.fullmatch(source) else spark.sql(source)
+
+
+def _check_replaceable(spark: SparkSession, qualified: str) -> None:
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+        raise ValueError(f"{qualified} exists and is not an external table")

@@ -73,16 +73,20 @@ class ReleaseStore:
         mark = self.manifest.read().get("latest")
         return Release(*mark) if mark else None
 
-    def read(self, release: Release | None = None) -> DataFrame:
-        """The rows of a release; by default of the latest."""
+    def locate(self, release: Release | None = None) -> tuple[str, StructType]:
+        """The folder and the columns of a release; by default of the latest."""
         state = self.manifest.read()
         try:
             vintage, version = release or state["latest"]
             entry = state["releases"][vintage][version]
         except KeyError:
             raise FileNotFoundError(f"{self.manifest.root} has no {release or 'latest release'}") from None
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(self.manifest.locate(entry["folder"]))
+        return self.manifest.locate(entry["folder"]), StructType.fromJson(entry["schema"])
+
+    def read(self, release: Release | None = None) -> DataFrame:
+        """The rows of a release; by default of the latest."""
+        folder, columns = self.locate(release)
+        return self.spark.read.schema(columns).parquet(folder)
 
     def inventory(self, *figures: Column) -> DataFrame:
         """One row per release, even an empty one: its name, whether it is latest, and the aggregates."""

@@ -67,6 +67,13 @@ def test_codes_that_differ_in_trailing_spaces_are_counted_apart(spark, tmp_path)
     assert values(pulled, "county_fips", "counties") == [("1", 2), ("2", 1), ("3", 2)]
 
 
+def test_the_bridge_is_pulled_in_ranges_of_states(spark, tmp_path, capsys):
+    bridge = [(state, "001", "state", f"{state}000", None) for state in ("0001", "0002", "0003")]
+    pulled = exchange.database_crosswalk_pull(spark, write_tables(tmp_path, area_bridge=bridge))
+    pulled.explain()
+    assert "[numPartitions=4]" in capsys.readouterr().out and pulled.count() == 3
+
+
 def test_a_password_is_not_shown():
     # The password is made up for this test.
     assert "hunter" not in repr(Database("jdbc:example", {"password": "hunter"}))

@@ -11,7 +11,7 @@ from jobtally.plans import demographics as demographic_jobs
 from jobtally.plans import farm as farm_jobs
 from jobtally.plans import forecast
 from jobtally.plans.deliverables import forecast_releases
-from jobtally.sources.csv_files import latest_export
+from jobtally.sources.csv_files import export_by_date, latest_export
 from tests.building import frame, values
 
 
@@ -47,7 +47,8 @@ def test_withheld_farm_counts_are_zero_or_interpolated(spark, as_zero, expected)
     operators = {1997: 999, 2002: 10, 2004: None, 2006: 30}
     rows = [("1", "001", year, *pair) for year, n in operators.items() for pair in (("prop", n), ("ws", 2))]
     measures = frame(spark, "state_fips string, county_code string, year int, measure string, amount double", rows)
-    years = farm.annual_jobs(farm.census_panel(measures, withheld_as_zero=as_zero), 2001, 2006)
+    panel = farm.census_panel(measures)
+    years = farm.annual_jobs(farm.missing_as_zero(panel) if as_zero else panel, 2001, 2006)
     assert [jobs for _, jobs in values(years, "year", "ag_jobs")] == expected
 
 
@@ -109,6 +110,20 @@ def test_dated_series_are_written_wide(spark, messy, tmp_path, job, name):
     assert sorted(written) == values(long, *header[:3], "obs_date", "value")
 
 
+def test_an_export_may_have_any_number_of_dates(spark, tmp_path):
+    days = spark.range(10_001).selectExpr("date_add(DATE '1990-01-01', int(id)) AS obs_date", "double(id) AS value")
+    rows = days.selectExpr("'daily' AS id", "*").union(days.where("value = 7").selectExpr("'a,\"b\"'", "*"))
+    export_by_date(rows, str(tmp_path), "daily", ["id"])
+    header, *records = exported(spark, tmp_path, "daily")
+    assert len(header) == 10_002 and header[1:] == sorted(header[1:])
+    assert sorted(records) == [
+        ['a,"b"', *["NA"] * 7, "7.0", *["NA"] * 9_993],
+        ["daily", *(f"{number}.0" for number in range(10_001))],
+    ]
+    with pytest.raises(Exception, match="a date twice"):
+        export_by_date(rows.union(rows), str(tmp_path), "daily", ["id"])
+
+
 def test_national_pulls_are_kept_as_releases(spark, messy, tmp_path):
     for job in (forecast.national_job_export, forecast.national_macro_export, forecast.national_macro_export):
         job(spark, messy, str(tmp_path))

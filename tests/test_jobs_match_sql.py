@@ -4,14 +4,21 @@ import pytest
 
 from jobtally.cli import JOBS
 from jobtally.functions.codes import CELL_KEY
+from jobtally.operators.disclosure import RELEASE_KEY
 from jobtally.plans import sql
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import run_jobs
 
+A_YEAR_EARLIER = {
+    "payroll_quarters": "year <= 2023 AND received_at < TIMESTAMP '2024-07-01'",
+    "proprietor_survey": "vintage <= 2022",
+}
+
 
 @pytest.fixture(scope="module")
 def results(spark, tables):
-    return run_jobs(spark, tables, ["release_comparison", *sql.names()])
+    of_two_runs = ["release_comparison", "published_release_changes", "current_area_cells"]
+    return run_jobs(spark, tables, [*of_two_runs, *sql.names()])
 
 
 @pytest.mark.parametrize("name", sql.names())
@@ -29,10 +36,7 @@ def test_release_comparison_is_the_difference_of_two_estimates(results, tables):
         return {tuple(row[name] for name in CELL_KEY): row["jobs"] for row in rows}
 
     current = estimate()
-    prior = estimate(
-        payroll_quarters="year <= 2023 AND received_at < TIMESTAMP '2024-07-01'",
-        proprietor_survey="vintage <= 2022",
-    )
+    prior = estimate(**A_YEAR_EARLIER)
     statuses = dict.fromkeys(current.keys() - prior, "added") | dict.fromkeys(prior.keys() - current, "removed")
     statuses |= {key: "changed" for key in current.keys() & prior if abs(current[key] - prior[key]) > 1e-6}
     expected = [
@@ -40,3 +44,36 @@ def test_release_comparison_is_the_difference_of_two_estimates(results, tables):
         for key, status in statuses.items()
     ]
     assert_same_rows(results["release_comparison"].result(), expected)
+
+
+def test_release_changes_turn_the_prior_release_into_the_current_one(results, tables):
+    def keyed(table):
+        return {tuple(row[name] for name in RELEASE_KEY): row for row in table.to_pylist()}
+
+    def release(**conditions):
+        rows = keyed(run_sql(sql.statement("publish_jobs_release"), tables, **conditions))
+        return {key: row["jobs"] for key, row in rows.items()}
+
+    patched = release(**A_YEAR_EARLIER)
+    for key, change in keyed(results["published_release_changes"].result()).items():
+        assert (key not in patched) == (change["status"] == "added")
+        assert patched.pop(key, None) == pytest.approx(change["prior_jobs"])
+        if change["status"] != "removed":
+            patched[key] = change["current_jobs"]
+    assert patched == pytest.approx(release(), abs=1e-6)
+
+
+def test_current_cells_are_the_cells_of_the_last_filings(results, tables):
+    last_filing = """quarter BETWEEN 1 AND 4 QUALIFY 1 = row_number() OVER (
+        PARTITION BY state_fips, concat(ui_acct_num, run), year, quarter ORDER BY received_at DESC, report_id DESC)"""
+    statement = sql.statement("payroll_area_cells")
+    rows = run_sql(statement, tables, payroll_quarters=last_filing).to_pylist()
+    current = {tuple(row[name] for name in CELL_KEY): row for row in rows}
+    absent = {"employment": None, "wages": None, "largest_firm": None, "total_firms": 0}
+    expected = [
+        row
+        | {"additive_employment": row["employment"], "additive_wages": row["wages"]}
+        | current.get(tuple(row[name] for name in CELL_KEY), absent)
+        for row in run_sql(statement, tables).to_pylist()
+    ]
+    assert_same_rows(results["current_area_cells"].result(), expected)
