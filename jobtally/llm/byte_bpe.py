@@ -98,15 +98,21 @@ class BytePairEncoding:
             raise ValueError(f"{path} is too large for a vocabulary")
         self._ranks, self._leaf_size = spark.sparkContext.broadcast(path.read_bytes()), leaf_size
 
-    def encode(self, text: str) -> Column:
-        """The ids of a text column; none for null."""
+    def encode(self, text: str, *, verify: bool = False) -> Column:
+        """The ids of a text column; none for null. With ``verify``, the job fails unless they decode to the text."""
         ranks, leaf_size = self._ranks, self._leaf_size
 
+        def ids_of(codec: TreeCodec, text: str) -> np.ndarray:
+            ids = codec.encode(text)
+            if verify and codec.decode(ids) != text.encode():
+                raise ValueError("the tokens of a text do not decode to it")
+            return np.array(ids, np.int32)
+
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = TreeCodec(ranks.value, leaf_size)
             for texts in batches:
-                yield pa.array([np.array(codec.encode(own.as_py()), np.int32) for own in texts], pa.list_(pa.int32()))
+                yield pa.array([ids_of(codec, own.as_py()) for own in texts], pa.list_(pa.int32()))
 
         return bpe_encode(whole_text(text))
 
@@ -124,12 +130,12 @@ class BytePairEncoding:
         return bpe_decode(ids)
 
 
-def tokenize(docs: DataFrame, encoding: BytePairEncoding, *, text: str = "text") -> DataFrame:
-    """Add each text's ``token_ids`` and ``n_tokens``. Nothing is shuffled.
+def tokenize(docs: DataFrame, encoding: BytePairEncoding, *, text: str = "text", verify: bool = False) -> DataFrame:
+    """Add each text's ``token_ids`` and ``n_tokens``, decoding them again if asked to ``verify``.
 
     Null and empty texts have no tokens, long ones are encoded whole, and the names of special tokens are
     ordinary text. Every row is encoded by itself, so ids, ties and repeated rows do not matter. Other
     columns pass through unless they have a result's name, and an empty table stays empty.
     """
-    encoded = docs.withColumn("token_ids", computed_once(encoding.encode(text)))
+    encoded = docs.withColumn("token_ids", computed_once(encoding.encode(text, verify=verify)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

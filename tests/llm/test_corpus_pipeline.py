@@ -56,8 +56,8 @@ def test_columns_pass_through_whatever_their_names(stored):
 
 def test_tokens_are_those_of_the_text_that_is_left(stored, flat):
     left = [(1, TEXTS[1]), (3, passage(80, 3)), (6, TEXTS[6]), (None, TEXTS[None])]
-    expected = [(doc_id, len(text), flat.encode_ordinary(text), True) for doc_id, text in left]
-    assert values(stored["byte_bpe"], "doc_id", "n_chars", "token_ids", "lossless") == expected
+    expected = [(doc_id, len(text), flat.encode_ordinary(text)) for doc_id, text in left]
+    assert values(stored["byte_bpe"], "doc_id", "n_chars", "token_ids") == expected
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path, ranks):
