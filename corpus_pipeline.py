@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtally.llm.byte_bpe import BytePairEncoding, tokenize
 from jobtally.llm.decontamination import flag_contaminated
-from jobtally.llm.frames import use_small_batches, whole_text
+from jobtally.llm.frames import use_small_batches
 from jobtally.llm.near_duplicates import Similarity, drop_near_duplicates
 from jobtally.llm.quality import judge_quality
 from jobtally.llm.queries import read_table
@@ -50,11 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``. ``lossless`` says that they decode to the text."""
-    encoding = BytePairEncoding(spark)
+    """Replace each text by ``token_ids`` and ``n_tokens``, once decoding has shown that nothing is lost."""
     use_small_batches(spark)
-    lossless = encoding.decode("token_ids") == whole_text("text").cast("binary")
-    return tokenize(docs, encoding).withColumn("lossless", lossless).drop("text")
+    return tokenize(docs, BytePairEncoding(spark), verify=True).drop("text")
 
 
 STAGES = [
