@@ -15,15 +15,18 @@ from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtally.llm.batches import to_batches
-from jobtally.llm.frames import whole_text
+from jobtally.llm.frames import finish_step, spare_name, whole_text
+from jobtally.operators.partitioning import broadcast_if_few
 
 Message = tuple[str, str]
 
+MAX_TURNS = 64
+
 # A code point that Unicode reserves for a program's internal use.
 _PROBE = chr(0xFDD0)
 _OFFSETS = dict.fromkeys(("start", "stop", "text_start", "text_stop"), pa.int32())
@@ -90,14 +93,15 @@ def format_conversations(
     template: ChatTemplate = TAGGED,
     *,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 64,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
     """Training examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example has the ``formatted`` text, ``spans`` in code points for its turns and their texts, of which
     those with ``loss`` are the mask, and whether the template ``rewrites_history`` on these turns. A
     conversation is cut every ``max_turns`` turn numbers into parts that are rendered separately, by different
-    tasks, so that no length is too great. ``part``, with null last, and ``example`` give the order.
+    tasks, so that no length is too great. ``part``, with null last, and ``example`` give the order; the
+    examples of one part come out together and in that order.
 
     Null roles and texts are empty, and long texts stay whole. Null turns come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Rows without an id are one conversation. Other columns
@@ -107,7 +111,7 @@ def format_conversations(
         raise ValueError("max_turns must be positive")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.expr(f"turn div {max_turns} AS part"),
+        _part(max_turns).alias("part"),
         F.col("turn").cast("long"),
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
@@ -117,6 +121,19 @@ def format_conversations(
     return ordered.mapInArrow(format_parts, from_arrow_schema(_EXAMPLES))
 
 
+def split_by_length(turns: DataFrame, max_turns: int = MAX_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are formatted in one part, and those of the others."""
+    name, conv_id, part = spare_name(turns), F.col("conv_id").cast("long"), F.struct(_part(max_turns))
+    lengths = turns.groupBy(conv_id.alias(name)).agg((F.min(part) != F.max(part)).alias("is_cut"))
+    cut = finish_step(lengths.where("is_cut").select(name))
+    cut, is_listed = broadcast_if_few(cut, cut.count()), conv_id.eqNullSafe(F.col(name))
+    return turns.join(cut, is_listed, "left_anti"), turns.join(cut, is_listed, "left_semi")
+
+
+def _part(max_turns: int) -> Column:
+    return F.expr(f"turn div {max_turns}")
+
+
 def _format_parts(
     template: ChatTemplate, loss_roles: set[str], max_turns: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
