@@ -2,20 +2,23 @@
 
 Two sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b). That bound prunes twice: a
 template is a candidate only if the whole text has enough of its bigrams, and a passage is compared only with
-the candidates of about its own size. A passage is any run of whole sentences or lines.
+the candidates of about its own size. A passage is a sentence or line, or a run of them that is at most twice
+as long as that bound allows when repeated bigrams count. The time for a text thus grows with its length.
 """
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.llm.frames import computed_once, whole_text
+from jobtally.llm.frames import MAX_BROADCAST_BYTES, computed_once, whole_text
 from jobtally.llm.license_templates import TEMPLATES
 
 # Words that vary freely between copies of a notice: the form that each is read as, or none if it is skipped.
@@ -32,6 +35,7 @@ _FINDINGS = pa.list_(pa.struct({"license": pa.string(), "dice": pa.float64(), "s
 
 class _Template(NamedTuple):
     size: int
+    length: int
     license: str
     bigrams: frozenset[tuple[str, str]]
 
@@ -43,6 +47,14 @@ class _Finding(NamedTuple):
     stop: int
 
 
+def read_templates(folder: str | Path) -> list[tuple[str, str]]:
+    """The whole licences in a folder, one to a file that is named for it, such as ``GPL-3.0.txt``."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    if sum(path.stat().st_size for path in files) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"the templates in {folder} are too large to send to every task")
+    return [(path.name.removesuffix(".txt"), path.read_text("utf-8", errors="replace")) for path in files]
+
+
 def scan_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice_pct: int = 85, *, text: str = "text"
 ) -> DataFrame:
@@ -58,8 +70,9 @@ def scan_licenses(
     """
     if not 0 < min_dice_pct <= 100:
         raise ValueError("min_dice_pct must be 1 to 100")
-    sets = {(name, frozenset(pairwise(normalized_words(wording)))) for name, wording in templates}
-    by_size = sorted((_Template(len(bigrams), name, bigrams) for name, bigrams in sets if bigrams), key=_size)
+    wordings = {(name, tuple(pairwise(normalized_words(wording)))) for name, wording in templates}
+    prepared = (_Template(len(set(own)), len(own), name, frozenset(own)) for name, own in wordings if own)
+    by_size = sorted(prepared, key=_size)
     known = frozenset().union(*(template.bigrams for template in by_size))
 
     @F.arrow_udf("array<struct<license string, dice double, start int, stop int>>")
@@ -89,31 +102,47 @@ def _findings(text: str, templates: list[_Template], known: frozenset, pct: int)
     ]
     if not candidates:
         return []
-    chosen, taken = [], bytearray(len(text))
-    for _, _, finding in sorted(_similar_passages(text, candidates, pct)):
+    sentences, chosen, taken = _Sentences(text), [], bytearray(len(text))
+    for _, _, finding in sorted(ranked for template in candidates for ranked in sentences.similar(template, pct)):
         if taken.find(1, finding.start, finding.stop) < 0:
             taken[finding.start : finding.stop] = b"\1" * (finding.stop - finding.start)
             chosen.append(finding)
     return sorted(chosen, key=lambda finding: finding.start)
 
 
-def _similar_passages(text: str, candidates: list[_Template], pct: int) -> Iterator[tuple[int, int, _Finding]]:
-    """Every passage and template that are similar enough, behind two numbers that rank the best first."""
-    cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-    sentences = [(*span, words) for span in pairwise(cuts) if (words := normalized_words(text[slice(*span)]))]
-    wanted = frozenset().union(*(template.bigrams for template in candidates))
-    most_foreign = candidates[-1].size * 2 * (100 - pct) // pct
-
-    for first, (start, _, _) in enumerate(sentences):
-        bigrams, last_word = set(), []
-        for number in range(first, len(sentences)):
-            _, stop, words = sentences[number]
-            bigrams.update(pairwise(last_word + words))
-            last_word, size = words[-1:], len(bigrams)
-            if len(bigrams - wanted) > most_foreign:
-                break
-            least = bisect_left(candidates, size * pct / (200 - pct), key=_size)
-            for template in candidates[least : bisect_right(candidates, size * (200 - pct) / pct, key=_size)]:
-                shared, together = len(bigrams & template.bigrams), size + template.size
-                if 200 * shared >= pct * together:
-                    yield together - 3 * shared, start, _Finding(template.license, 2 * shared / together, start, stop)
+class _Sentences:
+    """The bigrams of a text in order, and the stretch of them and of the text that each sentence covers."""
+
+    def __init__(self, text: str) -> None:
+        cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
+        worded = {span: words for span in pairwise(cuts) if (words := normalized_words(text[slice(*span)]))}
+        counts = np.array([len(words) for words in worded.values()])
+        self._spans, self._begins, self._ends = list(worded), np.cumsum(counts) - counts, np.cumsum(counts) - 1
+
+        self._numbers: dict[tuple[str, str], int] = {}
+        in_order = pairwise(word for words in worded.values() for word in words)
+        self._bigrams = np.fromiter((self._numbers.setdefault(own, len(self._numbers)) for own in in_order), int)
+        # A bigram is new to a passage if the place where it last occurred lies before the passage.
+        places = np.argsort(self._bigrams, kind="stable")
+        repeats = np.flatnonzero(np.diff(self._bigrams[places]) == 0)
+        self._last_seen = np.full(len(places), -1)
+        self._last_seen[places[repeats + 1]] = places[repeats]
+
+    def similar(self, template: _Template, pct: int) -> Iterator[tuple[int, int, _Finding]]:
+        """The best and the shortest similar passage from each sentence on, behind two numbers that rank them."""
+        held = np.isin(self._bigrams, [self._numbers[own] for own in template.bigrams if own in self._numbers])
+        longest = 2 * template.length * (200 - pct) // pct
+        reach = np.minimum(np.maximum(self._begins + longest, self._ends), len(held))
+        held_before = np.concatenate([[0], np.cumsum(held)])
+        is_hopeful = (held_before[reach] - held_before[self._begins]) * (200 - pct) >= template.size * pct
+
+        for first in np.flatnonzero(is_hopeful):
+            window = slice(self._begins[first], reach[first])
+            lengths = self._ends[first : self._ends.searchsorted(window.stop, "right")] - window.start
+            new = np.flatnonzero(self._last_seen[window] < window.start)
+            together, shared = template.size + new.searchsorted(lengths), new[held[window][new]].searchsorted(lengths)
+            enough, ranks = np.flatnonzero(200 * shared >= pct * together), together - 3 * shared
+            for last in {enough[0], enough[ranks[enough].argmin()]} if len(enough) else ():
+                start, stop = self._spans[first][0], self._spans[first + last][1]
+                dice = float(2 * shared[last] / together[last])
+                yield int(ranks[last]), start, _Finding(template.license, dice, start, stop)

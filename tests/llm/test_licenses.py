@@ -4,7 +4,7 @@ import random
 from itertools import pairwise
 
 from jobtally.llm.license_templates import MIT, TEMPLATES
-from jobtally.llm.licenses import normalized_words, scan_licenses
+from jobtally.llm.licenses import normalized_words, read_templates, scan_licenses
 from jobtally.llm.queries import document_licenses
 from tests.building import read_rows, values
 from tests.llm.corpora import documents, passage
@@ -48,6 +48,23 @@ def test_pruning_loses_no_match(spark):
             assert score in [dice(row.text[start:stop], wording) for own, wording in templates if own == name]
 
 
+def test_a_notice_on_each_of_very_many_lines_is_found_each_time(spark):
+    line = "Licensed under the MIT License.\n"
+    (row,) = scan_licenses(documents(spark, [(1, line * 20_000)])).collect()
+    assert [finding.start for finding in row.license_findings] == list(range(0, 20_000 * len(line), len(line)))
+
+
+def test_whole_licences_from_a_folder_are_told_from_their_other_versions(spark, tmp_path):
+    clauses = [f"{passage(10, number)}." for number in range(600)]
+    (tmp_path / "Long-1.0.txt").write_text("\n".join(clauses[:560]))
+    (tmp_path / "Long-2.0.txt").write_text("\n".join(clauses[40:]))
+    abridged = " ".join(clauses[40:300] + clauses[310:])
+    rows = [(1, f"{passage(500, -1)}.\n{abridged}\n{passage(500, -2)}"), (2, " ".join(clauses[:200]))]
+    whole, excerpt = sorted(scan_licenses(documents(spark, rows), read_templates(tmp_path)).collect())
+    ((name, _, start, stop),) = whole.license_findings
+    assert (name, whole.text[start:stop], excerpt.licenses) == ("Long-2.0", abridged, [])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
