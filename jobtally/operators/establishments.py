@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.functions.codes import COUNTY, LEVEL_COLUMNS, establishment_id, has_known_county, has_valid_quarter
-from jobtally.functions.numbers import job_months
+from jobtally.functions.numbers import is_one_of, job_months
 from jobtally.operators.partitioning import sort_lead
 from jobtally.operators.rows import keep_greatest
 
@@ -96,16 +96,13 @@ def align_legacy(legacy: DataFrame) -> DataFrame:
 def establishment_years(reports: DataFrame, legacy: DataFrame) -> DataFrame:
     """Annualized reports and older records together, with identical rows counted once.
 
-    Annualized rows are distinct already, so they need comparing only in the years that both sources
-    cover, which are looked up first. The bulk of the reports thus avoids a second shuffle, and their
+    Annualized rows are distinct already, so they need comparing only in the states and years that both
+    sources cover, which are looked up first. The bulk of the reports thus avoids a second shuffle, and their
     names and addresses are not even read when only the figures are wanted.
     """
-    spans = reports.selectExpr("year AS reported", "NULL AS older").union(legacy.selectExpr("NULL", "year"))
-    first, last = spans.selectExpr("ifnull(min(reported), 0)", "ifnull(max(older), 0)").first()
-    shared = f"year >= {first} AND year <= {last}"
+    shared = _is_in_both(reports, legacy)
     annual, older = annualize(reports), align_legacy(legacy)
-    compared = annual.union(older).where(shared).distinct()
-    return annual.union(older.distinct()).where(f"NOT ({shared})").union(compared)
+    return annual.where(~shared).union(annual.where(shared).union(older).distinct())
 
 
 def firm_listing(reports: DataFrame, legacy: DataFrame, tree: DataFrame) -> DataFrame:
@@ -118,3 +115,13 @@ def firm_listing(reports: DataFrame, legacy: DataFrame, tree: DataFrame) -> Data
 def received_before(moment: str) -> Column:
     """Whether a report arrived before a date or time. Arrival times have no time zone."""
     return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
+
+
+def _is_in_both(reports: DataFrame, legacy: DataFrame) -> Column:
+    """Whether both sources have a row's year and state. The code lists bound the number of such pairs."""
+    block, label = ("year", "state_fips"), F.concat_ws(" ", "year", "state_fips")
+    sides = reports.selectExpr(*block, "true AS reported").union(legacy.selectExpr(*block, "false"))
+    covered = sides.groupBy(*block).agg(F.expr("min(reported) != max(reported) AS in_both"))
+    pairs = dict(covered.where("in_both AND year IS NOT NULL").select(label, "year").collect())
+    # The condition on years alone is the part that reaches the scan.
+    return is_one_of("year", set(pairs.values())) & label.isin(list(pairs))

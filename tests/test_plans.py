@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtally.cli import JOBS
 from jobtally.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_few
@@ -10,6 +11,11 @@ from jobtally.plans import stages
 from jobtally.sources.inputs import Inputs
 
 
+def pushed_years(scan: str) -> set[int]:
+    """The years to which a scan's pushed filters limit it."""
+    return set(map(int, re.search(r"(?:EqualTo|In)\(year, ?\[?([\d,]+)", scan)[1].split(",")))
+
+
 @pytest.fixture
 def plan_of(spark, capsys):
     spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
@@ -49,7 +55,15 @@ def test_cells_are_built_without_reading_names_from_the_bulk_of_the_reports(spar
     plan = plan_of(stages.payroll_cells(Inputs(spark, messy)))
     narrow, wide = sorted((line for line in plan.splitlines() if "payroll_quarters.parquet" in line), key=len)
     assert "lglnm" not in narrow
-    assert "LessThanOrEqual(year,2013)" in wide
+    assert max(pushed_years(wide)) == 2013
+
+
+def test_a_stray_older_record_has_only_its_own_year_compared(spark, messy, plan_of):
+    inputs = Inputs(spark, messy)
+    stray = inputs["payroll_legacy"].withColumn("year", F.lit(2024))
+    plan = plan_of(stages.payroll_cells(inputs.replacing(payroll_legacy=inputs["payroll_legacy"].union(stray))))
+    (wide,) = (line for line in plan.splitlines() if "payroll_quarters.parquet" in line and "lglnm" in line)
+    assert {year for year in pushed_years(wide) if year > 2013} == {2024}
 
 
 def test_facets_reach_the_scan(spark, messy, plan_of):
