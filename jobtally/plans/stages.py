@@ -60,14 +60,17 @@ def both_sides(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str
     # The proprietors' new total is the sum of their sectors; the payroll's totals tell which years it covers.
     needed = {SECTOR_LEVEL, *levels} if TOTAL_LEVEL in levels else set(levels)
     inputs.check(ESTIMATE_TABLES)
-    return Sides(
-        *in_parallel(
-            inputs.spark,
-            lambda: materialize(payroll_cells(inputs, {TOTAL_LEVEL, *needed}).where(f"{areas} OR lvl = {TOTAL_LEVEL}")),
-            lambda: materialize(proprietor_cells(inputs).where(areas).where(is_one_of("lvl", needed))),
-            lambda: proprietors.last_detailed_year(proprietor_rows(inputs)),
-        )
+
+    def proprietor_side() -> tuple[DataFrame, int]:
+        counted = materialize(proprietor_cells(inputs))
+        return counted.where(areas).where(is_one_of("lvl", needed)), proprietors.last_detailed_year(counted)
+
+    payroll, self_employed = in_parallel(
+        inputs.spark,
+        lambda: materialize(payroll_cells(inputs, {TOTAL_LEVEL, *needed}).where(f"{areas} OR lvl = {TOTAL_LEVEL}")),
+        proprietor_side,
     )
+    return Sides(payroll, *self_employed)
 
 
 def total_jobs(inputs: Inputs, levels: Collection[int] = ALL_LEVELS, areas: str = ALL_AREAS) -> DataFrame:
