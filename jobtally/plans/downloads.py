@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.codes import local_code
 from jobtally.plans.cycle import ESTIMATE_YEAR
-from jobtally.session import in_parallel
 from jobtally.sources import archives, extracts, farm_answers, proprietor_answers
 from jobtally.sources.csv_files import export_csv
-from jobtally.sources.downloads import from_source, problems, records
+from jobtally.sources.downloads import from_source, problems
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.folders import materialize, output_folder
-from jobtally.storage.tables import report_findings, store
+from jobtally.storage.tables import StoredTable, report_findings
 
 
 def public_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,10 +93,7 @@ def _files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 
 def _store_parsed(parsed: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    out_dir, parsed = output_folder(parsed.sparkSession, out_dir), materialize(parsed)
-    stored, _ = in_parallel(
-        parsed.sparkSession,
-        lambda: store(records(parsed), out_dir, name),
-        lambda: report_findings(problems(parsed), out_dir, f"{name}_problems"),
-    )
-    return stored
+    out_dir = output_folder(parsed.sparkSession, out_dir)
+    table = StoredTable(parsed.sparkSession, f"{out_dir}/{name}")
+    report_findings(problems(table.replace_with_sound(parsed, "problem")), out_dir, f"{name}_problems")
+    return table.read()

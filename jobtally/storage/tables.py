@@ -49,6 +49,16 @@ class StoredTable:
         """Make the rows the whole table."""
         self._commit(rows, {"all": self._write(rows)})
 
+    def replace_with_sound(self, rows: DataFrame, fault: str) -> DataFrame:
+        """Make the rows whose ``fault`` is null the whole table; return the others, set aside in the same pass."""
+        folder = self.manifest.new_folder()
+        rows.withColumn(_PART, F.isnull(fault)).write.partitionBy(_PART).parquet(self.manifest.locate(folder))
+        sound, faulty = f"{folder}/{_PART}=true", f"{folder}/{_PART}=false"
+        self._commit(rows.drop(fault), {"all": sound} if self.manifest.holds(sound) else {})
+        if not self.manifest.holds(faulty):
+            return self._no_rows(rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.manifest.locate(faulty))
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows as one part. Using a label again replaces that part, so a retry adds nothing."""
         self._commit(rows, {**self.parts(), label: self._write(rows)})

@@ -126,3 +126,13 @@ def test_a_session_must_name_its_shared_folder(monkeypatch, master, local_folder
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("count", "sound"), [(4, 2), (4, 4), (4, 0), (0, 0)])
+def test_faulty_rows_are_set_aside_while_the_others_replace_the_table(spark, tmp_path, count, sound):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(9))
+    rows = spark.range(count).selectExpr("id", f"if(id < {sound}, NULL, 'bad') AS fault")
+    faulty = table.replace_with_sound(rows, "fault")
+    assert sorted(table.read().collect()) == [(number,) for number in range(sound)]
+    assert sorted(faulty.collect()) == [(number, "bad") for number in range(sound, count)]
