@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.operators.partitioning import look_up
 from jobtally.storage.folders import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_LANE = 256
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -53,6 +55,28 @@ def join_common_key(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFram
     return rows.join(aggregate.repartition(F.xxhash64(key)).hint("shuffle_hash"), key)
 
 
+class Lanes:
+    """Salt for a join that copies one wide row onto all rows of its key, of which one may be very common.
+
+    Spark judges skew by the bytes that go into a join, and would not see that work. Each key gets as many
+    lanes as its rows need, so the two sides are joined on the key and ``lane``, and rare keys cost no copies.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key = key
+        self._counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Each row in one lane of its key, chosen by the hash of a column."""
+        counted = look_up(rows, self._counts, [self._key])
+        return counted.withColumn("lane", F.pmod(F.xxhash64(by), "lanes")).drop("lanes")
+
+    def copy(self, facts: DataFrame) -> DataFrame:
+        """Each key's row of facts in all its lanes. Facts that no row asks for drop out."""
+        counted = facts.join(self._counts, self._key)
+        return counted.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
+
+
 def finish_step(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows to the shared folder and let Spark drop the shuffle files that led to them.
 

@@ -5,9 +5,11 @@ reader picks rows of the index with ordinary DataFrame operations. Their byte ra
 are coalesced into single reads, and nothing else of the archive is touched.
 """
 
+import base64
 import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtally.llm.batches import to_batches
-from jobtally.llm.frames import finish_step, whole_text
+from jobtally.llm.frames import Lanes, finish_step, whole_text
 from jobtally.operators.partitioning import broadcast_if_few, gather
 
 _RECORD = {
@@ -41,6 +43,7 @@ _CONTENT = pa.schema(_RECORD | {"payload": pa.binary()})
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
 _BLANK_LINE = b"\r\n\r\n"
+_SCAN_BYTES = 1 << 16
 
 
 class WarcArchive:
@@ -52,7 +55,8 @@ class WarcArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._index = f"{folder.rstrip('/')}/index"
+        self._folder = folder.rstrip("/")
+        self._index = f"{self._folder}/index"
         records = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder, "records")
         files = records.getFileSystem(spark._jsc.hadoopConfiguration())
         self._records = files.makeQualified(records).toUri().toASCIIString()
@@ -89,6 +93,16 @@ class WarcArchive:
         )
         index.write.parquet(self._index)
 
+    def build_index(self) -> None:
+        """Index the ``.warc.gz`` files that a crawler put in ``records``. The folder must not have an index yet.
+
+        Each file is streamed once, by one task, and its responses and revisits are listed. A digest other than
+        SHA-256 keeps its label. A file that is cut short, or not compressed record by record, fails the job.
+        """
+        listing = self.spark.read.format("binaryFile").load(f"{self._folder}/records", pathGlobFilter="*.warc.gz")
+        names = listing.select(F.substring_index("path", "/", -1).alias("file"))
+        names.mapInArrow(partial(_scan_files, self._records), from_arrow_schema(_INDEX)).write.parquet(self._index)
+
     def index(self) -> DataFrame:
         """One row per record."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(self._index)
@@ -106,14 +120,17 @@ class WarcArchive:
     def read_pages(self, selected: DataFrame) -> DataFrame:
         """``read_records`` with each revisit given the payload of its response, whose page it ``refers_to``.
 
-        A response is fetched once for all its revisits, even if it is not selected itself.
+        A response is fetched once for all its revisits, even if it is not selected itself, and many revisits
+        of one response are shared between tasks. A revisit whose response the archive lacks has no payload.
         """
         responses = self.read_records(selected.where("record_type = 'response'"))
         revisits = selected.where("record_type = 'revisit'")
         wanted = revisits.selectExpr("original_record AS record_id").distinct()
         originals = self.read_records(self.index().join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"]))
         payloads = originals.selectExpr("record_id AS original_record", "payload", "page_id AS refers_to")
-        resolved = self.read_records(revisits).drop("payload").join(payloads.hint("merge"), "original_record", "left")
+        lanes, keys = Lanes(revisits, "original_record"), ["original_record", "lane"]
+        dealt = gather(lanes.deal(self.read_records(revisits).drop("payload"), "record_id"), *keys)
+        resolved = dealt.join(lanes.copy(payloads).hint("merge"), keys, "left").drop("lane")
         return responses.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -187,28 +204,69 @@ def _read_files(uri: str, max_gap: int, max_read: int, batches: Iterator[pa.Reco
                 for together in coalesce_ranges(ranges, max_gap, max_read):
                     origin = together[0][0]
                     data = file.read_at(together[-1][1] - origin, origin)
-                    yield from (_parse(data[start - origin : stop - origin]) for start, stop in together)
+                    for start, stop in together:
+                        yield _parse(gzip.decompress(data[start - origin : stop - origin]))
 
     return to_batches(records(), _CONTENT, lambda record: len(record["payload"] or b""))
 
 
-def _parse(member: bytes) -> dict:
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
-    if not version.startswith("WARC/"):
-        raise ValueError("the index does not point at a WARC record")
-    fields = dict(line.split(": ", 1) for line in lines)
-    digest, payload = fields["WARC-Payload-Digest"].removeprefix("sha256:"), None
-    if fields["WARC-Type"] == "response":
-        payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
-        if hashlib.sha256(payload).hexdigest() != digest:
-            raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
+def _scan_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(uri)
+
+    def entries() -> Iterator[dict]:
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with files.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 22) as stream:
+                offset = 0
+                for record, length in _members(stream):
+                    entry = _parse(record) | {"payload": None, "file": name, "offset": offset, "length": length}
+                    if entry["record_type"] in ("response", "revisit"):
+                        yield entry
+                    offset += length
+
+    return to_batches(entries(), _INDEX, lambda entry: len(entry["url"] or ""))
+
+
+def _members(stream: pa.NativeFile) -> Iterator[tuple[bytes, int]]:
+    """The content of each gzip member of a stream, with the bytes that it takes up there."""
+    data = b""
+    while data := data or stream.read(_SCAN_BYTES):
+        inflater, pieces, length = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0
+        while not inflater.eof:
+            if not (data := data or stream.read(_SCAN_BYTES)):
+                raise ValueError("a WARC file ends inside a record")
+            pieces.append(inflater.decompress(data))
+            length += len(data) - len(inflater.unused_data)
+            data = inflater.unused_data
+        yield b"".join(pieces), length
+
+
+def _parse(record: bytes) -> dict:
+    header, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = header.decode(errors="replace").split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", 0))
+    if not version.startswith("WARC/") or rest[length:].strip():
+        raise ValueError("a gzip member does not hold exactly one WARC record")
+    digest, payload = fields.get("warc-payload-digest"), None
+    if fields["warc-type"] == "response":
+        is_http = fields.get("content-type", "").startswith("application/http")
+        payload = rest[:length].partition(_BLANK_LINE)[2] if is_http else rest[:length]
+        if digest and not _has_digest(payload, digest):
+            raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
+    url = fields.get("warc-target-uri", _NO_URL)
     return {
-        "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
-        "record_id": fields["WARC-Record-ID"].strip("<>"),
-        "record_type": fields["WARC-Type"],
-        "original_record": fields.get("WARC-Refers-To", "").strip("<>") or None,
-        "payload_digest": digest,
+        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+        "url": None if url == _NO_URL else url,
+        "record_id": fields["warc-record-id"].strip("<>"),
+        "record_type": fields["warc-type"],
+        "original_record": fields.get("warc-refers-to", "").strip("<>") or None,
+        "payload_digest": digest and digest.removeprefix("sha256:"),
         "payload": payload,
     }
+
+
+def _has_digest(payload: bytes, labelled: str) -> bool:
+    """Whether a digest such as ``sha1:...``, in base 16 or 32, is that of the payload."""
+    algorithm, _, stated = labelled.partition(":")
+    found = hashlib.new(algorithm.lower(), payload).digest()
+    return stated.upper().rstrip("=") in (found.hex().upper(), base64.b32encode(found).decode().rstrip("="))

@@ -1,6 +1,8 @@
 """Web archives: exact round trips, the files' format, and reads of selected records."""
 
+import base64
 import gzip
+import hashlib
 import re
 from collections import Counter
 
@@ -33,6 +35,19 @@ CASES = [
 ]
 
 
+def crawled(kind: str, number: int, block: bytes, *fields: str) -> bytes:
+    """A made-up record in the older version of the format, as a crawler would write it."""
+    own = (f"WARC-Type: {kind}", f"warc-record-id:<urn:{number}>", f"WARC-Target-URI: {URL}{number}")
+    lines = ("WARC/1.0", *own, "Content-Type: application/http", f"Content-Length: {len(block)}", *fields)
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def archive_of(spark, folder, content: bytes) -> WarcArchive:
+    (folder / "records").mkdir()
+    (folder / "records" / "crawl 1.warc.gz").write_bytes(content)
+    return WarcArchive(spark, str(folder))
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("archives") / "with space"
@@ -60,6 +75,14 @@ def test_a_selected_revisit_gets_the_payload_of_an_unselected_response(archive):
     assert found == [(9, None, HUNDRED_BYTES.encode()), (10, URL, b"x" * 99)]
 
 
+def test_the_revisits_of_one_response_are_resolved_by_several_tasks(spark, tmp_path):
+    archive = WarcArchive(spark, str(tmp_path))
+    archive.write(spark.range(6_000).select("id", F.lit(URL), F.lit(HUNDRED_BYTES)).toDF("page_id", "url", "html"))
+    pages = archive.read_pages(archive.index()).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((page.refers_to, page.payload.decode()) for page in pages)[0, HUNDRED_BYTES] == 5_999
+    assert max(Counter(page.task for page in pages).values()) < 4_000
+
+
 def test_files_can_be_read_without_the_index(archive, folder):
     kinds, files = Counter(), list((folder / "records").iterdir())
     for file in files:
@@ -73,6 +96,29 @@ def test_files_can_be_read_without_the_index(archive, folder):
     assert len(files) > 2 and kinds == {b"warcinfo": len(files), b"response": 9, b"revisit": 2}
 
 
+def test_a_crawlers_files_are_indexed_and_read_selectively(spark, tmp_path):
+    page, head = passage(100_000, 1).encode(), b"HTTP/1.1 200 OK\r\n\r\n"
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(page).digest()).decode()}"
+    records = [
+        crawled("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", 2, head + page, digest),
+        crawled("response", 3, head + b"no digest"),
+        crawled("revisit", 4, head, digest, "WARC-Refers-To: <urn:2>"),
+        crawled("revisit", 5, head),
+    ]
+    archive = archive_of(spark, tmp_path, b"".join(map(gzip.compress, records)))
+    archive.build_index()
+    found = values(archive.read_pages(archive.index().where("record_id != 'urn:2'")), "url", "payload")
+    assert found == [(f"{URL}3", b"no digest"), (f"{URL}4", page), (f"{URL}5", None)]
+
+
+@pytest.mark.parametrize(("copies", "stop", "message"), [(1, -5, "ends inside"), (2, None, "exactly one")])
+def test_a_file_whose_records_cannot_all_be_listed_is_refused(spark, tmp_path, copies, stop, message):
+    archive = archive_of(spark, tmp_path, gzip.compress(crawled("response", 1, b"") * copies)[:stop])
+    with pytest.raises(PythonException, match=message):
+        archive.build_index()
+
+
 def test_a_wrong_offset_fails_the_read(archive):
     with pytest.raises(PythonException):
         archive.read_records(archive.index().withColumn("offset", F.col("offset") + 1)).collect()
