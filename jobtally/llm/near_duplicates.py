@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from jobtally.llm.batches import Words, runs, slices
-from jobtally.llm.frames import finish_step, join_common_key, row_key, spare_name, whole_text
+from jobtally.llm.frames import ROWS_PER_LANE, Lanes, finish_step, join_common_key, row_key, spare_name, whole_text
 from jobtally.llm.setsketch import LEVEL, JointLikelihood, sketch
 from jobtally.operators.components import component_roots
 from jobtally.operators.partitioning import look_up
 
-_POSTINGS_PER_LANE = 256
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -167,7 +165,7 @@ def _link(pairs: DataFrame, sets: DataFrame, similarity: Similarity, known: Data
     sizes = ("n_shingles", "other_n_shingles")
     likely = sketches.where(100 * F.least(*sizes) >= pct * F.greatest(*sizes)).where(_is_plausible(similarity))
 
-    full = _both_sides(likely.select("node", "other"), sets.select("node", "n_shingles", "shingles"))
+    full = _both_sides(finish_step(likely.select("node", "other")), sets.select("node", "n_shingles", "shingles"))
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     linked = (100 + pct) * shared >= pct * (F.col("n_shingles") + F.col("other_n_shingles"))
     links = finish_step(full.where(linked).select("node", F.col("other").alias("root")))
@@ -177,9 +175,10 @@ def _link(pairs: DataFrame, sets: DataFrame, similarity: Similarity, known: Data
 
 
 def _both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach the facts of both nodes. The pivot comes first, while the rows that crowd on it are narrow."""
+    """Attach the facts of both nodes. A node has few pivots, but the pairs of a pivot may fill many lanes."""
     others = facts.toDF("other", *(f"other_{name}" for name in facts.columns[1:]))
-    return pairs.join(others, "other").join(facts, "node")
+    lanes = Lanes(pairs, "other")
+    return lanes.deal(pairs, "node").join(facts, "node").join(lanes.copy(others), ["other", "lane"])
 
 
 def _is_plausible(similarity: Similarity) -> Column:
@@ -245,7 +244,7 @@ def _pairs_across_classes(postings: DataFrame) -> DataFrame:
     mixed = shares.groupBy("shingle").agg(
         F.count("*").alias("classes"),
         F.max(F.struct("count", "class"))["class"].alias("largest"),
-        F.ceil(F.sum("count") / _POSTINGS_PER_LANE).alias("lanes"),
+        F.ceil(F.sum("count") / ROWS_PER_LANE).alias("lanes"),
     )
     open_postings = join_common_key(postings.drop("hub"), mixed.where("classes > 1"), "shingle")
     outsiders = open_postings.where("class != largest").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
