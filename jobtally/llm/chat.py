@@ -10,17 +10,17 @@ import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtally.llm.batches import to_batches
-from jobtally.llm.frames import finish_step, spare_name, whole_text
+from jobtally.llm.frames import finish_step, whole_text
 from jobtally.operators.partitioning import broadcast_if_few
 
 Message = tuple[str, str]
@@ -98,10 +98,10 @@ def format_conversations(
     """Training examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example has the ``formatted`` text, ``spans`` in code points for its turns and their texts, of which
-    those with ``loss`` are the mask, and whether the template ``rewrites_history`` on these turns. A
-    conversation is cut every ``max_turns`` turn numbers into parts that are rendered separately, by different
-    tasks, so that no length is too great. ``part``, with null last, and ``example`` give the order; the
-    examples of one part come out together and in that order.
+    those with ``loss`` are the mask, and whether the template ``rewrites_history`` on these turns. Turn
+    numbers only give the order, and may have any gaps. A conversation of more than ``max_turns`` turns
+    ``is_cut`` into parts of that many, which different tasks render separately, so that no length is too
+    great. ``part`` and ``example`` count from 0; the examples of one part come out together and in order.
 
     Null roles and texts are empty, and long texts stay whole. Null turns come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Rows without an id are one conversation. Other columns
@@ -109,44 +109,61 @@ def format_conversations(
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
+
+    def examples(parts: DataFrame, is_cut: bool) -> DataFrame:
+        ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
+        rendered = ordered.mapInArrow(partial(_format_parts, template, set(loss_roles)), from_arrow_schema(_EXAMPLES))
+        return rendered.withColumn("is_cut", F.lit(is_cut))
+
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        _part(max_turns).alias("part"),
         F.col("turn").cast("long"),
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
-    format_parts = partial(_format_parts, template, set(loss_roles), max_turns)
-    return ordered.mapInArrow(format_parts, from_arrow_schema(_EXAMPLES))
+    short, long = _split_by_length(rows, max_turns)
+    whole = short.withColumn("part", F.lit(0).cast("long"))
+    cut = _with_position(long).withColumn("part", F.expr(f"position div {max_turns}")).drop("position")
+    return examples(whole, False).union(examples(cut, True))
 
 
-def split_by_length(turns: DataFrame, max_turns: int = MAX_TURNS) -> tuple[DataFrame, DataFrame]:
-    """The turns of the conversations that are formatted in one part, and those of the others."""
-    name, conv_id, part = spare_name(turns), F.col("conv_id").cast("long"), F.struct(_part(max_turns))
-    lengths = turns.groupBy(conv_id.alias(name)).agg((F.min(part) != F.max(part)).alias("is_cut"))
-    cut = finish_step(lengths.where("is_cut").select(name))
-    cut, is_listed = broadcast_if_few(cut, cut.count()), conv_id.eqNullSafe(F.col(name))
-    return turns.join(cut, is_listed, "left_anti"), turns.join(cut, is_listed, "left_semi")
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
 
-def _part(max_turns: int) -> Column:
-    return F.expr(f"turn div {max_turns}")
+def _split_by_length(rows: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that fit in one part, and those of the others."""
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = finish_step(lengths.where(F.col("count") > max_turns).select("long_id"))
+    long_ids, is_listed = broadcast_if_few(long_ids, long_ids.count()), F.expr("conv_id <=> long_id")
+    return rows.join(long_ids, is_listed, "left_anti"), rows.join(long_ids, is_listed, "left_semi")
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation, from 0, without bringing a conversation into one task.
+
+    A sort spreads it over ranges that number their own rows. Only one count per range meets in a window.
+    """
+    numbers = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = finish_step(rows.orderBy("conv_id", *_turn_order()).withColumns(numbers))
+    ranges = placed.groupBy("conv_id", "range").agg(F.count("*").alias("turns"), F.min("place").alias("first"))
+    earlier = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("turns")
+    stretch = F.struct("conv_id", "range")
+    shifts = ranges.select(stretch.alias("stretch"), (earlier - F.col("first")).alias("shift"))
+    shifted = placed.join(shifts, stretch == F.col("stretch"))
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("position"))
 
 
 def _format_parts(
-    template: ChatTemplate, loss_roles: set[str], max_turns: int, batches: Iterator[pa.RecordBatch]
+    template: ChatTemplate, loss_roles: set[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def examples() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (conv_id, part), remaining in groupby(rows, itemgetter("conv_id", "part")):
-            numbers = count()
-            # A part has more rows than turn numbers if these tie.
-            while turns := list(islice(remaining, max_turns)):
-                for example in _render_incrementally(turns, template, loss_roles):
-                    yield example | {"conv_id": conv_id, "part": part, "example": next(numbers)}
-
-    return to_batches(examples(), _EXAMPLES, lambda example: len(example["formatted"]))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    examples = (
+        example | {"conv_id": conv_id, "part": part, "example": number}
+        for (conv_id, part), turns in groupby(rows, itemgetter("conv_id", "part"))
+        for number, example in enumerate(_render_incrementally(list(turns), template, loss_roles))
+    )
+    return to_batches(examples, _EXAMPLES, lambda example: len(example["formatted"]))
 
 
 def _render_incrementally(turns: list[dict], template: ChatTemplate, loss_roles: set[str]) -> list[dict]:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtally.llm.batches import to_batches
 from jobtally.llm.byte_bpe import BytePairEncoding, tokenize
-from jobtally.llm.chat import TAGGED, format_conversations, parse_tagged, split_by_length
+from jobtally.llm.chat import TAGGED, format_conversations, parse_tagged
 from jobtally.llm.decontamination import flag_contaminated
 from jobtally.llm.frames import use_small_batches, whole_text
 from jobtally.llm.html_text import extract_text
@@ -111,9 +111,10 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     A conversation of one part is digested where it is formatted. A digest cannot be computed in pieces, so
     the examples of a longer one are shuffled again and streamed through one task, one at a time.
     """
-    whole, in_parts = (format_conversations(rows, TAGGED) for rows in split_by_length(turns))
-    ordered = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "example")
-    return whole.union(ordered).mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+    examples = format_conversations(turns, TAGGED)
+    ordered = examples.where("is_cut").repartition("conv_id").sortWithinPartitions("conv_id", "part", "example")
+    together = examples.where("NOT is_cut").union(ordered)
+    return together.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def _ids_digest(ids: str) -> Column:

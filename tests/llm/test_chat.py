@@ -57,6 +57,31 @@ def test_odd_rows_and_long_conversations_read_back(spark):
     ]
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    numberings = [range(60, 70), range(-5, 5), range(1_700_000_000, 1_700_010_000, 1_000), range(1, 65)]
+    rows = [(conv_id, turn, "user", "hi") for conv_id, numbers in enumerate(numberings) for turn in numbers]
+    examples = format_conversations(frame(spark, TURNS, rows)).select("conv_id", "part", "is_cut", "spans.turn")
+    assert values(examples) == [(conv_id, 0, False, list(numbers)) for conv_id, numbers in enumerate(numberings)]
+
+
+def test_long_conversations_are_cut_by_position_across_sorted_ranges(spark):
+    numberings = {1: [n**3 for n in range(205)], 2: [7] * 25, None: [*range(95), None]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, numbers in numberings.items() for turn in numbers]
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    examples = format_conversations(unmerged.createDataFrame(rows[::-1], TURNS), max_turns=10)
+    assert values(examples.select("conv_id", "part", "is_cut", "spans.turn")) == [
+        (conv_id, at // 10, True, numbers[at : at + 10])
+        for conv_id, numbers in numberings.items()
+        for at in range(0, len(numbers), 10)
+    ]
+
+
+def test_reading_back_renders_each_conversation_once(spark, capsys):
+    chat_round_trip(dialogue(spark, "q", "a")).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 3
+
+
 def test_spans_follow_a_template_with_a_preamble_that_numbers_and_trims(spark):
     template = ChatTemplate(lambda turns: "BEGIN" + "".join(f"[{n} {r}]{t.strip()};" for n, (r, t) in enumerate(turns)))
     (example,) = format_conversations(dialogue(spark, "hi", " assistant ", "", ";"), template).collect()
