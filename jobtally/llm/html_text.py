@@ -1,7 +1,8 @@
 """HTML extraction: all the visible text of a page, laid out as a text browser would.
 
 Blocks start new lines, paragraphs are set apart, list items get markers and indents, preformatted text keeps
-its white space, and table cells line up in columns. Style sheets and scripts are not evaluated.
+its white space, and table cells line up in columns. Inline styles apply, and so do the plain rules with which
+the page's own style sheets hide elements. Linked style sheets and scripts are not evaluated.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.llm.frames import computed_once, whole_text
+from jobtally.llm.html_styles import apply_style_sheets
 from jobtally.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, build_tree
 
 # What a browser's default style sheet hides, sets apart by margins, and leaves preformatted.
@@ -50,6 +52,7 @@ def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 def visible_text(page: str) -> str:
     """The text of one page."""
     body = build_tree(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    apply_style_sheets(body)
     return "\n".join(line.rstrip(" ") for line in _lines(body.children, _Style()))
 
 

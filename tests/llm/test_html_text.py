@@ -29,6 +29,18 @@ LAYOUTS = {
     "<b><p>one</b> two</p></p>three<a title='a>b' href=x>!</a></span>": "one two\n\nthree!",
     "<svg/>a<span style='display:block'>b</span><div style='display:inline'>c</div>d<a href='": "a\nb\ncd",
 }
+STYLED = "<div class='x ad'>a</div><div id=n class=x>b</div><nav>c</nav><div class=ad style='display:block'>d</div>"
+SHOWN_UNDER = {
+    ".ad{display:none}": "bcd",
+    "@import 'x'; #n, NAV { color: red; DISPLAY: none !important": "ad",
+    "div{display:block} .x{display:none}": "cd",
+    ".x{display:none} main > .x.ad:not(.y){display:flex}": "acd",
+    ".x{display:none} @media (min-width: 9em){#n{display:block}}": "bcd",
+    ".x{display:none} main > [id]{display:block}": "abcd",
+    "nav{display:none} nav{display:block}": "abcd",
+    "@media print{.ad{display:none}} /* nav{display:none} */ p .x{display:none} .AD{display:none}": "abcd",
+    ".x:hover{display:none} .ad{display:none;display:block} }} {": "abcd",
+}
 TAGS = "p b a div ul ol li table tbody tr td caption pre h1 h2 dl dd br select option button".split()
 
 
@@ -37,6 +49,21 @@ def test_layout(page):
     assert visible_text(page) == LAYOUTS[page]
 
 
+@pytest.mark.parametrize("sheet", SHOWN_UNDER)
+def test_a_style_sheet_hides_only_what_no_rule_might_display(sheet):
+    assert visible_text(f"{STYLED}<style>{sheet}</style>").replace("\n", "") == SHOWN_UNDER[sheet]
+
+
+@pytest.mark.parametrize("opening", ["<style media=print>", "<template><style>", "<noscript><style>"])
+def test_a_style_sheet_that_is_not_in_force_hides_nothing(opening):
+    assert visible_text(f"<p>a</p>{opening}p{{display:none}}</style>") == "a"
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "[", "(", " ", ";", "a,", ".a{display:none}"])
+def test_a_huge_broken_style_sheet_does_no_harm(piece):
+    assert visible_text(f"<p>a</p><style>{piece * 50_000}{{display:block}}") == "a"
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]), max_size=40))
 def test_no_arrangement_of_visible_tags_loses_or_repeats_text(tags):
