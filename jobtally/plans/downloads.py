@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.functions.codes import local_code
+from jobtally.operators.partitioning import spread
 from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.sources import archives, extracts, farm_answers, proprietor_answers
 from jobtally.sources.csv_files import export_csv
@@ -18,7 +19,8 @@ def public_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None
     The table keeps every field of each layout; the standard ones are returned. Unreadable archives and
     records of the wrong length are listed in ``public_figures_problems``.
     """
-    parsed = archives.parse_archives(_files(spark, data_dir, "archive"))
+    # Spark sizes its splits by the zipped bytes, which stand for many times as much work.
+    parsed = archives.parse_archives(spread(_files(spark, data_dir, "archive")))
     return archives.standard_figures(_store_parsed(parsed, out_dir, "public_figures"))
 
 
