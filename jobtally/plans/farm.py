@@ -35,7 +35,7 @@ def farm_census_panel(
     Rows with a withheld or absent figure are first listed in ``missing_farm_figures``, with a warning.
     """
     panel = materialize(farm.census_panel(farm_census_measures(spark, data_dir)))
-    report_findings(panel.where("jobs IS NULL"), out_dir, "missing_farm_figures")
+    _report_missing(panel, out_dir)
     return farm.missing_as_zero(panel) if withheld_as_zero else panel
 
 
@@ -47,14 +47,20 @@ def farm_jobs_export(
     last_year: int = ESTIMATE_YEAR,
     withheld_as_zero: bool = True,
 ) -> DataFrame:
-    """Export the farm jobs of each county and state for every year, as ``farm_jobs``."""
-    panel = farm_census_panel(spark, data_dir, out_dir, withheld_as_zero=withheld_as_zero)
-    names = farm.place_names(Inputs(spark, data_dir)["farm_census"]).withColumnRenamed("county_code", "area_id")
-    rows = materialize(
-        farm.annual_jobs(panel, FIRST_PUBLISHED_YEAR, last_year)
+    """Export the farm jobs of each county and state for every year, as ``farm_jobs``.
+
+    Before that, withheld and absent census figures are listed in ``missing_farm_figures``, with a warning.
+    """
+    census = Inputs(spark, data_dir)["farm_census"]
+    panel = materialize(farm.census_panel(farm.census_measures(census)))
+    filled = farm.missing_as_zero(panel) if withheld_as_zero else panel
+    names = farm.place_names(census).withColumnRenamed("county_code", "area_id")
+    yearly = (
+        farm.annual_jobs(filled, FIRST_PUBLISHED_YEAR, last_year)
         .join(names, ["state_fips", "area_id"], "left")
         .select("state_fips", "area_id", "year", "county_name", "naics", "ag_jobs")
     )
+    rows, _ = in_parallel(spark, lambda: materialize(yearly), lambda: _report_missing(panel, out_dir))
     export_csv(rows, out_dir, "farm_jobs")
     return rows
 
@@ -90,6 +96,10 @@ def farm_facet_values(
     return values
 
 
+def _report_missing(panel: DataFrame, out_dir: str | None) -> None:
+    report_findings(panel.where("jobs IS NULL"), out_dir, "missing_farm_figures")
+
+
 def _warn_if_empty(rows: DataFrame, filters: Mapping[str, str | int | None]) -> None:
     if rows.isEmpty():
         log.warning("no farm statistics match %s", dict(filters))
