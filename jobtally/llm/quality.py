@@ -19,16 +19,21 @@ from jobtally.llm.batches import Words, scramble, slices
 from jobtally.llm.frames import whole_text, with_fields
 
 # Length in bytes, and the least and greatest accepted ratio of compressed to plain size at that length.
-# Short texts have too little context to compress, so their band is wide.
+# The limits lie just outside the range of clean prose in Latin script; other scripts need bands of their own.
+# The band is wider for short texts, which have little context, and for very long ones, which vary by subject.
 BANDS = (
-    (16, 0.50, 8.00),
-    (64, 0.50, 1.40),
-    (256, 0.35, 1.00),
-    (1_024, 0.25, 0.76),
-    (4_096, 0.20, 0.70),
-    (16_384, 0.16, 0.66),
-    (65_536, 0.12, 0.64),
-    (1_048_576, 0.08, 0.62),
+    (16, 0.90, 1.40),
+    (64, 0.66, 1.15),
+    (128, 0.60, 1.06),
+    (256, 0.53, 0.86),
+    (512, 0.50, 0.75),
+    (1_024, 0.475, 0.67),
+    (2_048, 0.45, 0.60),
+    (4_096, 0.43, 0.55),
+    (8_192, 0.40, 0.52),
+    (16_384, 0.35, 0.50),
+    (65_536, 0.30, 0.47),
+    (1_048_576, 0.26, 0.45),
 )
 
 _SYMBOLS = b"#*$%&|<>"

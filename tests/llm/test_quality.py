@@ -7,7 +7,7 @@ from collections import Counter
 from jobtally.llm.quality import judge_quality
 from jobtally.llm.queries import document_quality
 from tests.building import read_rows, values
-from tests.llm.corpora import documents, passage, plan_of, words_of
+from tests.llm.corpora import documents, passage, plan_of, prose, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -52,6 +52,17 @@ def test_prose_of_any_length_is_kept(spark):
     assert values(judged, "kept") == [(True,)] * 6
 
 
+def test_prose_padded_with_filler_or_mixed_with_noise_is_rejected(spark):
+    # The corrupted texts are made up for this test.
+    padded = [" ".join(f"{word} |---|" for word in prose(count, count)) for count in (100, 400, 1_600)]
+    noisy = [
+        " ".join(f"{passage(8, line)} {line}" for line in noise(size).split()) for size in (600, 2_400, 9_600)
+    ]
+    judged = judge_quality(documents(spark, list(enumerate(padded + noisy))))
+    reasons = ["repetitive"] * 3 + ["incompressible"] * 3
+    assert values(judged, "doc_id", "reason") == list(enumerate(reasons))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
