@@ -3,7 +3,8 @@
 Texts become templates, in which those words are typed placeholders, the slots. Windows of templates are
 hash-joined, and the windows of a document that line up with one item are taken together. Such an alignment
 counts if its slots are filled consistently: a value that recurs in the item recurs in the document, and
-different names stay different. Only DataFrame functions are used.
+different names stay different. Windows are also joined by their literal words, so a copy is found however
+many of its words are slots. Only DataFrame functions are used.
 """
 
 from collections.abc import Sequence
@@ -37,8 +38,9 @@ _BYTES_PER_WINDOW, _BYTES_PER_TOKEN = 128, 16
 class Overlap:
     """When a document holds an item: it covers ``coverage_pct`` of it, or quotes ``quoted_tokens`` unchanged.
 
-    An item shorter than ``window`` tokens is one window. One shorter than ``min_item_tokens``, and a window
-    of which under a quarter is ordinary words, would match by chance and is no evidence.
+    An item shorter than ``window`` tokens is one window. One shorter than ``min_item_tokens`` would match by
+    chance and is no evidence. So would the template of a window of which under a quarter is ordinary words:
+    such a window counts only where it is quoted.
     """
 
     window: int = 8
@@ -89,8 +91,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     items = F.broadcast(items) if (total_bytes or 0) <= MAX_BROADCAST_BYTES else items.hint("shuffle_hash")
 
     templates = _templates(texts, overlap).withColumn("width", F.explode(F.lit(sorted(widths) or [overlap.window])))
-    hits = _windows(templates).select("key", "template", F.col("start").alias("doc_start"), "words")
-    hits = hits.join(items, "template")
+    hits = _windows(templates).select("key", "hash", F.col("start").alias("doc_start"), "words")
+    hits = hits.join(items, "hash")
 
     slots = F.arrays_zip("kinds", F.split("item_words", " ").alias("was"), F.split("words", " ").alias("now"))
     tokens = F.sequence("start", F.col("start") + F.size("kinds") - 1)
@@ -129,13 +131,17 @@ def _templates(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """One row per window of ``width`` tokens: its ``start``, the hash of its ``template``, and its ``words``."""
+    """The ``start`` and ``words`` of each window of ``width`` tokens, once for each ``hash`` to join it by.
+
+    One is the ``literal`` hash of its words. A window with slots also has that of its template.
+    """
     last = F.size("pattern") - F.col("width") + 1
-    return templates.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))).withColumns(
-        {
-            "template": F.xxhash64(F.slice("pattern", "start", "width")),
-            "words": F.array_join(F.slice("tokens", "start", "width"), " "),
-        }
+    tokens, pattern = (F.slice(name, "start", "width") for name in ("tokens", "pattern"))
+    return (
+        templates.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("literal", F.xxhash64(tokens))
+        .withColumn("hash", F.explode(F.array_distinct(F.array("literal", F.xxhash64(pattern)))))
+        .withColumn("words", F.array_join(tokens, " "))
     )
 
 
@@ -148,10 +154,11 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     templates = _templates(readings, overlap).withColumn("n_tokens", F.size("pattern").cast("long"))
     sized = templates.withColumn("width", F.least("n_tokens", F.lit(overlap.window)).cast("int"))
     kinds = F.transform(F.slice("pattern", "start", "width"), lambda token: F.when(token.isin(*_SLOTS), token))
+    is_telling = 4 * F.size(F.array_compact(kinds)) <= 3 * F.col("width")
     return (
         _windows(sized.where(F.col("n_tokens") >= overlap.min_item_tokens))
-        .select("template", "item", "n_tokens", "start", kinds.alias("kinds"), F.col("words").alias("item_words"))
-        .where(4 * F.size(F.array_compact("kinds")) <= 3 * F.size("kinds"))
+        .where((F.col("hash") == F.col("literal")) | is_telling)
+        .select("hash", "item", "n_tokens", "start", kinds.alias("kinds"), F.col("words").alias("item_words"))
         .distinct()
     )
 

@@ -46,6 +46,26 @@ def test_each_case_with_and_without_a_broadcast(spark, monkeypatch, broadcast_by
     assert values(flagged, "doc_id", "contaminated", "item_ids", "reparameterized", "key") == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_a_copy_is_flagged_however_many_numbers_and_names_it_has(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # The questions are made up for this test.
+    items = [
+        "What is the mean of 12, 15, 18, 22, 30, 41, 55, 60, 72, 81, 90, 95?",
+        "Calculate (12 + 7) * 3 - 45 / 9 + 18 * 2 - 6.",
+        "Which River Flows Through Vienna, Bratislava, Budapest And Belgrade?",
+        "1 2 3 4 5",
+        ORIGINAL,
+        SHORT,
+    ]
+    copies = [(n, case(item)) for n, item in enumerate(items) for case in (str, str.title, str.capitalize)]
+    others = [(-1, "Calculate (31 + 8) * 4 - 77 / 5 + 19 * 1 - 0."), (-2, "Ana Bo Cy Di Ed Flo Gus Hal Ivy Jo")]
+    rows = [(n, f"{passage(20, n)} {text} {passage(20, text)}") for n, text in copies + others]
+    flagged = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, list(enumerate(items))))
+    expected = [(-2, [], 0.0, False), (-1, [], 0.0, False), *((n, [n], 1.0, False) for n, _ in copies)]
+    assert sorted(values(flagged, "doc_id", "item_ids", "coverage", "reparameterized")) == expected
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).collect() == []
     assert not flag_contaminated(documents(spark, [(1, ORIGINAL)]), frame(spark, ITEMS, [])).first().contaminated
