@@ -100,8 +100,9 @@ def format_conversations(
     An example has the ``formatted`` text, ``spans`` in code points for its turns and their texts, of which
     those with ``loss`` are the mask, and whether the template ``rewrites_history`` on these turns. Turn
     numbers only give the order, and may have any gaps. A conversation of more than ``max_turns`` turns
-    ``is_cut`` into parts of that many, which different tasks render separately, so that no length is too
-    great. ``part`` and ``example`` count from 0; the examples of one part come out together and in order.
+    ``is_cut`` into parts of that many, which different tasks render. Each part follows all earlier turns, as
+    context without spans or loss, so work and output grow with the square of a conversation's length.
+    ``part`` and ``example`` count from 0; the examples of one part come out together and in order.
 
     Null roles and texts are empty, and long texts stay whole. Null turns come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Rows without an id are one conversation. Other columns
@@ -122,8 +123,10 @@ def format_conversations(
         whole_text("text").alias("text"),
     )
     short, long = _split_by_length(rows, max_turns)
-    whole = short.withColumn("part", F.lit(0).cast("long"))
-    cut = _with_position(long).withColumn("part", F.expr(f"position div {max_turns}")).drop("position")
+    whole = short.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
+    own_part, last_part = F.expr(f"position div {max_turns}"), F.expr(f"(length - 1) div {max_turns}")
+    copies = _with_position(long).withColumn("part", F.explode(F.sequence(own_part, last_part)))
+    cut = copies.withColumn("is_context", F.col("part") > own_part).drop("position", "length")
     return examples(whole, False).union(examples(cut, True))
 
 
@@ -140,7 +143,7 @@ def _split_by_length(rows: DataFrame, max_turns: int) -> tuple[DataFrame, DataFr
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` in its conversation, from 0, without bringing a conversation into one task.
+    """Add each turn's ``position`` from 0 and its conversation's ``length``, without bringing that into one task.
 
     A sort spreads it over ranges that number their own rows. Only one count per range meets in a window.
     """
@@ -148,10 +151,11 @@ def _with_position(rows: DataFrame) -> DataFrame:
     placed = finish_step(rows.orderBy("conv_id", *_turn_order()).withColumns(numbers))
     ranges = placed.groupBy("conv_id", "range").agg(F.count("*").alias("turns"), F.min("place").alias("first"))
     earlier = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("turns")
+    length = F.sum("turns").over(Window.partitionBy("conv_id")).alias("length")
     stretch = F.struct("conv_id", "range")
-    shifts = ranges.select(stretch.alias("stretch"), (earlier - F.col("first")).alias("shift"))
+    shifts = ranges.select(stretch.alias("stretch"), (earlier - F.col("first")).alias("shift"), length)
     shifted = placed.join(shifts, stretch == F.col("stretch"))
-    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("position"))
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("position"), "length")
 
 
 def _format_parts(
@@ -167,8 +171,9 @@ def _format_parts(
 
 
 def _render_incrementally(turns: list[dict], template: ChatTemplate, loss_roles: set[str]) -> list[dict]:
-    examples, history, spans, before = [], [], [], ""
-    for turn in turns:
+    history = [(template.escape(turn["role"]), template.escape(turn["text"])) for turn in turns if turn["is_context"]]
+    examples, spans, before = [], [], template.render(history) if history else ""
+    for turn in (turn for turn in turns if not turn["is_context"]):
         role = template.escape(turn["role"])
         head, probe, tail = template.render([*history, (role, _PROBE)]).rpartition(_PROBE)
         history.append((role, template.escape(turn["text"])))
@@ -185,4 +190,5 @@ def _render_incrementally(turns: list[dict], template: ChatTemplate, loss_roles:
         spans.append(dict(offsets, turn=turn["turn"], role=turn["role"], loss=turn["role"] in loss_roles))
         before = after
     examples.append({"formatted": before, "spans": spans})
-    return [example | {"rewrites_history": len(examples) > 1} for example in examples]
+    # A rewrite at a part's first turn closes an output without spans, which the part before has given already.
+    return [example | {"rewrites_history": len(examples) > 1} for example in examples if example["spans"]]

@@ -135,8 +135,9 @@ def _digest_conversation(conv_id: int | None, examples: Iterator[dict]) -> dict:
     n_turns = loss_chars = formatted_chars = 0
     for example in examples:
         formatted = example["formatted"]
-        formatted_chars += len(formatted)
-        for role, text in parse_tagged(formatted):
+        without_context = formatted[example["spans"][0]["start"] :]
+        formatted_chars += len(without_context)
+        for role, text in parse_tagged(without_context):
             n_turns += 1
             turns.update(f"{role}\n{text}\n".encode())
         for span in filter(itemgetter("loss"), example["spans"]):

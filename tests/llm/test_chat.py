@@ -101,6 +101,27 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_split(spark):
     assert all(example.rewrites_history for example in examples)
 
 
+def test_later_parts_follow_the_whole_history_and_learn_only_their_own_turns(spark):
+    template = ChatTemplate(lambda turns: "".join(f"[{n} {role}]{text};" for n, (role, text) in enumerate(turns)))
+    # The turns are made up for this test.
+    messages = [("system", "be brief"), *((("user", "assistant")[n % 2], f"text {n}") for n in range(150))]
+    turns = frame(spark, TURNS, [(1, n, *message) for n, message in enumerate(messages)])
+    examples = sorted(format_conversations(turns, template).collect())
+    (whole,) = format_conversations(turns, template, max_turns=len(messages)).collect()
+    assert [example.formatted for example in examples] == [template.render(messages[:n]) for n in (64, 128, 151)]
+    assert [span for example in examples for span in example.spans] == whole.spans
+    assert chat_round_trip(turns).first().formatted_chars == len(TAGGED.render(messages))
+
+
+def test_a_rewrite_at_the_border_of_two_parts_is_detected(spark):
+    template = ChatTemplate(lambda turns: "long:" * (len(turns) > 2) + "".join(f"{text};" for _, text in turns))
+    examples = sorted(format_conversations(dialogue(spark, "q1", "a1", "q2", "a2"), template, max_turns=2).collect())
+    assert [(example.formatted, masked_texts(example), example.rewrites_history) for example in examples] == [
+        ("q1;a1;", ["a1"], False),
+        ("long:q1;a1;q2;a2;", ["a2"], True),
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat_round_trip(frame(spark, TURNS, [])).collect() == []
 
