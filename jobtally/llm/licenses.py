@@ -4,6 +4,10 @@ Two sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b). T
 template is a candidate only if the whole text has enough of its bigrams, and a passage is compared only with
 the candidates of about its own size. A passage is a sentence or line, or a run of them that is at most twice
 as long as that bound allows when repeated bigrams count. The time for a text thus grows with its length.
+
+A passage may also begin inside a sentence at the template's first bigram, and end inside one at its last. A cut
+elsewhere could drop the very word that names another licence. Templates of up to three words also occur by
+chance, so they must begin or end where a clause does.
 """
 
 import re
@@ -30,6 +34,8 @@ _READ_AS = {
 }
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 _SENTENCE_END = re.compile(r"\n|[.!?;](?=\s)")
+_CLAUSE_END = re.compile(r"[^\w\s'’-]|\s-|-\s")
+_CHANCE_BIGRAMS = 2
 _FINDINGS = pa.list_(pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int32(), "stop": pa.int32()}))
 
 
@@ -38,6 +44,8 @@ class _Template(NamedTuple):
     length: int
     license: str
     bigrams: frozenset[tuple[str, str]]
+    opening: tuple[str, str]
+    closing: tuple[str, str]
 
 
 class _Finding(NamedTuple):
@@ -71,7 +79,9 @@ def scan_licenses(
     if not 0 < min_dice_pct <= 100:
         raise ValueError("min_dice_pct must be 1 to 100")
     wordings = {(name, tuple(pairwise(normalized_words(wording)))) for name, wording in templates}
-    prepared = (_Template(len(set(own)), len(own), name, frozenset(own)) for name, own in wordings if own)
+    prepared = (
+        _Template(len(set(own)), len(own), name, frozenset(own), own[0], own[-1]) for name, own in wordings if own
+    )
     by_size = sorted(prepared, key=_size)
     known = frozenset().union(*(template.bigrams for template in by_size))
 
@@ -118,6 +128,7 @@ class _Sentences:
         worded = {span: words for span in pairwise(cuts) if (words := normalized_words(text[slice(*span)]))}
         counts = np.array([len(words) for words in worded.values()])
         self._spans, self._begins, self._ends = list(worded), np.cumsum(counts) - counts, np.cumsum(counts) - 1
+        self._text, self._located = text, {}
 
         self._numbers: dict[tuple[str, str], int] = {}
         in_order = pairwise(word for words in worded.values() for word in words)
@@ -129,20 +140,42 @@ class _Sentences:
         self._last_seen[places[repeats + 1]] = places[repeats]
 
     def similar(self, template: _Template, pct: int) -> Iterator[tuple[int, int, _Finding]]:
-        """The best and the shortest similar passage from each sentence on, behind two numbers that rank them."""
+        """The best and the shortest similar passage from each beginning on, behind two numbers that rank them."""
         held = np.isin(self._bigrams, [self._numbers[own] for own in template.bigrams if own in self._numbers])
-        longest = 2 * template.length * (200 - pct) // pct
-        reach = np.minimum(np.maximum(self._begins + longest, self._ends), len(held))
+        begins = np.union1d(self._begins, self._places(template.opening))
+        ends = np.union1d(self._ends, self._places(template.closing) + 1)
+        reach = np.minimum(begins + 2 * template.length * (200 - pct) // pct, len(held))
+        np.maximum.at(reach, begins.searchsorted(self._begins), self._ends)
         held_before = np.concatenate([[0], np.cumsum(held)])
-        is_hopeful = (held_before[reach] - held_before[self._begins]) * (200 - pct) >= template.size * pct
+        is_hopeful = (held_before[reach] - held_before[begins]) * (200 - pct) >= template.size * pct
 
-        for first in np.flatnonzero(is_hopeful):
-            window = slice(self._begins[first], reach[first])
-            lengths = self._ends[first : self._ends.searchsorted(window.stop, "right")] - window.start
-            new = np.flatnonzero(self._last_seen[window] < window.start)
+        for first, limit in zip(begins[is_hopeful], reach[is_hopeful]):
+            window = slice(first, limit)
+            lengths = ends[ends.searchsorted(first) : ends.searchsorted(limit, "right")] - first
+            new = np.flatnonzero(self._last_seen[window] < first)
             together, shared = template.size + new.searchsorted(lengths), new[held[window][new]].searchsorted(lengths)
             enough, ranks = np.flatnonzero(200 * shared >= pct * together), together - 3 * shared
+            if len(enough) and template.length <= _CHANCE_BIGRAMS and first and not self._ends_clause(first - 1):
+                enough = enough[[self._ends_clause(first + length) for length in lengths[enough]]]
             for last in {enough[0], enough[ranks[enough].argmin()]} if len(enough) else ():
-                start, stop = self._spans[first][0], self._spans[first + last][1]
+                start, stop = self._span(first)[0], self._span(first + lengths[last])[1]
                 dice = float(2 * shared[last] / together[last])
                 yield int(ranks[last]), start, _Finding(template.license, dice, start, stop)
+
+    def _places(self, bigram: tuple[str, str]) -> np.ndarray:
+        return np.flatnonzero(self._bigrams == self._numbers.get(bigram, -1))
+
+    def _ends_clause(self, word: int) -> bool:
+        if self._ends[self._ends.searchsorted(word)] == word:
+            return True
+        return bool(_CLAUSE_END.search(self._text, self._span(word)[1], self._span(word + 1)[0]))
+
+    def _span(self, word: int) -> list[int]:
+        """Where a word lies in the text. The first and the last of a sentence reach to its ends."""
+        sentence = self._ends.searchsorted(word)
+        if sentence not in self._located:
+            written = _WORD.finditer(self._text, *self._spans[sentence])
+            spans = [list(found.span()) for found in written for _ in normalized_words(found[0])]
+            spans[0][0], spans[-1][1] = self._spans[sentence]
+            self._located[sentence] = spans
+        return self._located[sentence][word - self._begins[sentence]]

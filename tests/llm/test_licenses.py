@@ -15,6 +15,15 @@ def dice(one: str, other: str) -> float:
     return 2 * len(left & right) / (len(left) + len(right))
 
 
+def best_dice(sentence: str, wording: str) -> float:
+    """The best score of all passages that a sentence without punctuation offers a template."""
+    words, own = normalized_words(sentence), normalized_words(wording)
+    starts = {0, *(at for at in range(len(words)) if words[at : at + 2] == own[:2])}
+    stops = {len(words), *(at + 2 for at in range(len(words)) if words[at : at + 2] == own[-2:])}
+    spans = [(start, stop) for start in starts for stop in stops if len(own) > 3 or not start or stop == len(words)]
+    return max(dice(" ".join(words[start:stop]), wording) for start, stop in spans)
+
+
 def test_every_template_is_found_as_itself_inside_a_document(spark):
     rows = [(n, f"{passage(30, n)}.\n{wording}\n{passage(30, -n)}") for n, (_, wording) in enumerate(TEMPLATES)]
     found = values(scan_licenses(documents(spark, rows)), "doc_id", "licenses")
@@ -37,13 +46,30 @@ def test_variants_and_odd_rows(spark):
     assert found == [(n, names, "dice") for n, (_, names) in enumerate(cases)] + [(None, ["MIT"], "dice")] * 2
 
 
+def test_a_notice_inside_a_longer_sentence_is_found(spark):
+    # The sentences are made up for this test.
+    cases = [
+        ("", "This project is licensed under the MIT License", " - see the LICENSE file for details.", "MIT"),
+        ("Copyright (c) 2020 Acme Inc, ", "all rights reserved.", "", "All-Rights-Reserved"),
+        ("İstanbul 😀 maps, ", "all rights reserved", " until further notice.", "All-Rights-Reserved"),
+        ("Our maps are ", "released under CC BY-NC 4", " and cost nothing to use.", "CC-BY-NC-4.0"),
+        (f"{passage(900, 1)} ", " ".join(normalized_words(MIT)), f" {passage(900, 2)}", "MIT"),
+    ]
+    scanned = scan_licenses(documents(spark, [(n, "".join(case[:3])) for n, case in enumerate(cases)]))
+    found = [
+        [(row.text[start:stop], name, score) for name, score, start, stop in row.license_findings]
+        for row in sorted(scanned.collect())
+    ]
+    assert found == [[(notice, name, 1.0)] for _, notice, _, name in cases]
+
+
 def test_pruning_loses_no_match(spark):
     chance, templates, texts = random.Random(1), TEMPLATES[:40], []
     for _, wording in templates * 4:
         rate = chance.uniform(0, 0.25)
         texts.append(" ".join(word for word in normalized_words(wording) if chance.random() > rate))
     for row in scan_licenses(documents(spark, list(enumerate(texts))), templates).collect():
-        assert bool(row.licenses) == any(dice(row.text, wording) >= 0.85 for _, wording in templates)
+        assert bool(row.licenses) == any(best_dice(row.text, wording) >= 0.85 for _, wording in templates)
         for name, score, start, stop in row.license_findings:
             assert score in [dice(row.text[start:stop], wording) for own, wording in templates if own == name]
 
