@@ -1,16 +1,21 @@
 """The range that a reader can derive for each masked cell from all published totals together.
 
-Each bound is the optimum of a linear programme over the masked cells of one block, as described in
-``margins``. Cells that plain subtraction reveals are settled first, and the rest share one simplex tableau.
+Each bound is the optimum of a linear programme whose equations are the lines described in ``margins``. Cells
+that plain subtraction reveals are settled first, by joins. Of the rest, only those that lines connect share a
+simplex tableau.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtally.functions.codes import CELL_KEY
 from jobtally.functions.numbers import EPSILON
-from jobtally.operators.margins import LINES, in_blocks, solve_blocks, totals_and_parts
+from jobtally.operators.components import component_roots
+from jobtally.operators.margins import LINES, with_lines
+from jobtally.operators.partitioning import gather
+from jobtally.storage.folders import materialize
 
 _NEAR_ZERO = 1e-6
 
@@ -21,8 +26,20 @@ def cell_bounds(masked: DataFrame, bridge: DataFrame) -> DataFrame:
     The reader is taken to know the shown jobs, by how much each total differs from the sum of its parts,
     and that a cell is not negative, or not lower than it is if it is negative.
     """
-    cells = in_blocks(masked, bridge).select(*CELL_KEY, *LINES, "block", "is_total", "jobs", "final_jobs")
-    ranges = solve_blocks(cells, _block_bounds, "hidden boolean, low double, high double").where("hidden")
+    named = with_lines(masked, bridge).withColumn("cell", F.to_json(F.struct(*CELL_KEY)))
+    cells = materialize(named.selectExpr(*CELL_KEY, *LINES, "cell", "is_total", "jobs", "final_jobs IS NULL AS hidden"))
+    terms = materialize(_masked_terms(cells))
+    unknown = _left_by_subtraction(terms)
+    roots = component_roots(unknown.select("cell", "line"))
+    connected = unknown.join(roots, F.expr("cell = node"), "left").withColumn("root", F.nvl("root", "cell"))
+    components = gather(connected, "root").groupBy("root")
+    solved = components.applyInArrow(_component_bounds, "cell string, low double, high double")
+    on_lines = terms.select("cell", F.lit(True).alias("on_line")).distinct()
+    ranges = cells.where("hidden").join(on_lines, "cell", "left").join(solved, "cell", "left").selectExpr(
+        *CELL_KEY,
+        "nvl(low, if(on_line, jobs, least(jobs, 0))) AS low",
+        "nvl(high, if(on_line, jobs, double('inf'))) AS high",
+    )
     return ranges.selectExpr(
         *CELL_KEY,
         f"if(abs(low) <= {_NEAR_ZERO}, 0, low) AS lower_bound",
@@ -30,28 +47,37 @@ def cell_bounds(masked: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
-def _block_bounds(block: pa.Table) -> dict[str, np.ndarray]:
-    jobs, hidden = block["jobs"].to_numpy(), block["final_jobs"].is_null().to_numpy()
-    numbers, total, part = totals_and_parts(block)
-    _, once, line = np.unique(numbers, return_index=True, return_inverse=True)
-    cell, line = np.append(part, total[once]), np.append(line, line[once])
-    sign = np.repeat([1.0, -1.0], [len(part), len(once)])
-
-    unknown = hidden.copy()
-    while (alone := unknown[cell] & (np.bincount(line, unknown[cell])[line] == 1)).any():
-        unknown[cell[alone]] = False
-
-    columns, used = np.flatnonzero(unknown), unknown[cell]
-    lines, row = np.unique(line[used], return_inverse=True)
-    equations = np.zeros((len(lines), len(columns)))
-    equations[row, np.searchsorted(columns, cell[used])] = sign[used]
-    floor = np.minimum(jobs[columns], 0)
-    fillings = _Simplex(equations, equations @ (jobs[columns] - floor))
-
-    low, high = jobs.copy(), jobs.copy()
-    for column, position in enumerate(columns):
-        low[position], high[position] = floor[column] + fillings.span(column)
-    return {"hidden": hidden, "low": low, "high": high}
+def _masked_terms(cells: DataFrame) -> DataFrame:
+    """Each masked ``cell`` with its ``sign`` on each ``line`` that has both a total and parts."""
+    terms = (
+        cells.select("*", F.posexplode(F.array(*LINES)).alias("place", "line"))
+        .where("line IS NOT NULL")
+        .withColumns({"line": F.concat_ws("|", "year", "line"), "sign": F.expr("if(is_total[place], -1, 1)")})
+    )
+    equations = terms.groupBy("line").agg((F.min("sign") < F.max("sign")).alias("has_both")).where("has_both")
+    return terms.where("hidden").join(equations, "line", "left_semi").select("cell", "line", "sign", "jobs")
+
+
+def _left_by_subtraction(terms: DataFrame) -> DataFrame:
+    """Take away each cell that is the only unknown of a line, until there is none."""
+    while True:
+        lines = terms.groupBy("line").agg(F.count("*").alias("unknowns"), F.min("cell").alias("cell"))
+        alone = materialize(lines.where("unknowns = 1").select("cell"))
+        if alone.isEmpty():
+            return terms
+        terms = materialize(terms.join(alone, "cell", "left_anti"))
+
+
+def _component_bounds(terms: pa.Table) -> pa.Table:
+    cells, once, column = np.unique(terms["cell"].to_numpy(), return_index=True, return_inverse=True)
+    lines, row = np.unique(terms["line"].to_numpy(), return_inverse=True)
+    equations = np.zeros((len(lines), len(cells)))
+    equations[row, column] = terms["sign"].to_numpy()
+    jobs = terms["jobs"].to_numpy()[once]
+    floor = np.minimum(jobs, 0)
+    fillings = _Simplex(equations, equations @ (jobs - floor))
+    low, high = floor + np.column_stack([fillings.span(place) for place in range(len(cells))])
+    return pa.table({"cell": terms["cell"].take(once), "low": low, "high": high})
 
 
 class _Simplex:

@@ -54,8 +54,9 @@ def protect(
     local = local.withColumns({"block": F.col("neighbours"), "hidden": F.col("risky"), "open": F.col("risky")})
     first = solve_blocks(local, partial(_protect_region, margin), "hidden boolean, open boolean").drop("jobs")
     whole = arcs.join(first, list(CELL_KEY), "left").withColumns({n: F.nvl(n, "risky") for n in ("hidden", "open")})
-    second = solve_blocks(whole, partial(_protect_state, margin), "risky boolean, hidden boolean, reason string")
-    return second.selectExpr(
+    done, pending = _split_by_need(materialize(whole))
+    second = solve_blocks(pending, partial(_protect_state, margin), "risky boolean, hidden boolean, reason string")
+    return second.unionByName(done, allowMissingColumns=True).selectExpr(
         *CELL_KEY,
         "risky AS initial_suppression",
         "hidden AND NOT risky AS additional_suppression",
@@ -66,6 +67,16 @@ def protect(
     )
 
 
+def _split_by_need(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of finished blocks, and those of blocks with an open cell or a hidden one alone on a line."""
+    block = F.concat("year", "block")
+    hidden = cells.where("hidden").select(block.alias("unfinished"), "open", F.explode(F.array(*LINES)).alias("line"))
+    lines = hidden.groupBy("unfinished", "line").agg((F.bool_or("open") | (F.count("line") == 1)).alias("exposed"))
+    blocks = materialize(lines.where("exposed").select("unfinished").distinct())
+    is_listed = block.eqNullSafe(F.col("unfinished"))
+    return cells.join(blocks, is_listed, "left_anti"), cells.join(blocks, is_listed, "left_semi")
+
+
 def _arcs(flagged: DataFrame, bridge: DataFrame, rule: Rule) -> DataFrame:
     """Each cell with the two ``ends`` of its arc.
 

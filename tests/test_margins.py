@@ -157,6 +157,16 @@ def test_the_cheapest_rectangle_is_hidden(spark):
     assert complements(protection.protect(*table)) == [("0001001", "13"), ("0001003", "11"), ("0001003", "13")]
 
 
+def test_a_block_that_its_counties_have_covered_is_not_solved_again(spark, monkeypatch):
+    def refuse(margin, block):
+        raise ValueError("solved again")
+
+    monkeypatch.setattr(protection, "_protect_state", refuse)
+    protected = protection.protect(*one_state(spark, [[50, 90], [80, 70]]))
+    assert complements(protected) == [("0001001", "12"), ("0001002", "11"), ("0001002", "12")]
+    assert values(protected.where("initial_suppression"), "protected", "reason") == [(True, None)]
+
+
 def test_a_figure_that_is_public_anyway_is_not_used_as_cover(spark):
     table = one_state(spark, [[50, 900, 20], [800, 700, 600], [30, 500, 40]], public=[(3, 3)])
     assert ("0001003", "13") not in complements(protection.protect(*table))
@@ -205,6 +215,25 @@ def test_bounds_of_a_hidden_rectangle_and_of_a_table_without_any_figure(spark):
     assert {row[2:] for row in ranges("false")} == {(0, None)}
 
 
+def test_only_unsettled_cells_that_are_connected_share_a_tableau(spark, monkeypatch):
+    table, bridge = one_state(spark, [[50, 90, 5, 5, 5], [80, 70, 5, 5, 5], [5, 5, 10, 20, 5], [5, 5, 30, 40, 5]])
+    solve = bounds._component_bounds
+
+    def solve_rectangle(terms):
+        if len(terms["cell"].unique()) != 4:
+            raise ValueError("not one rectangle")
+        return solve(terms)
+
+    monkeypatch.setattr(bounds, "_component_bounds", solve_rectangle)
+    rectangles, alone = "(area_id < '0001003') = (naics < '13')", "area_id = '0001001'"
+    hidden = f"lvl = 2 AND area_type = 'county' AND if(naics = '15', {alone}, {rectangles})"
+    found = bounds.cell_bounds(table.selectExpr("*", f"if({hidden}, NULL, jobs) AS final_jobs"), bridge)
+    assert [row[2:] for row in values(found, "area_id", "naics", "lower_bound", "upper_bound")] == [
+        *((0, 130), (10, 140), (5, 5), (0, 130), (20, 150)),
+        *((0, 30), (0, 30), (10, 40), (30, 60)),
+    ]
+
+
 def test_each_bound_can_be_reached_and_not_passed(results, tables, cells, lines):
     flags = by_key(run_sql(sql.statement("suppression_flags"), tables))
     found = by_key(results["suppressed_cell_bounds"].result())
