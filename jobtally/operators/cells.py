@@ -36,7 +36,9 @@ COUNTY_CELL_KEY = ("year", "lvl", *COUNTY, "naics")
 # In this year the older records list establishments a second time, under the unknown county.
 DOUBLE_LISTED_YEAR = 2006
 
-_BLOCK = ("year", "state_fips")
+# Cells are gathered by these columns, and leave the roll-ups still grouped by them.
+BLOCK = ("year", "state_fips")
+
 _MEASURES = ("employment", "wages", "largest_firm", "total_firms")
 
 # The industry code that also says who owns it: 1001, 02, 022 and so on for government.
@@ -115,7 +117,7 @@ def area_cells_from_listing(
 
 def area_cells_from_industries(industries: DataFrame, bridge: DataFrame) -> DataFrame:
     """``area_cells`` from a stored ``county_industry`` table."""
-    return area_cells(_fold_ownership(gather(industries, *_BLOCK)), bridge, nested=areas_nest(bridge))
+    return area_cells(_fold_ownership(gather(industries, *BLOCK)), bridge, nested=areas_nest(bridge))
 
 
 def level_totals(cells: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def _by_level(listing: DataFrame, levels: Collection[int]) -> DataFrame:
         F.expr("max(avg_emp_annual) AS largest_firm"),
         F.expr("count(*) AS total_firms"),
     )
-    return gather(finest, *_BLOCK).select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
+    return gather(finest, *BLOCK).select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
 
 
 def _fold_ownership(pieces: DataFrame) -> DataFrame:

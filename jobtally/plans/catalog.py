@@ -9,8 +9,9 @@ from jobtally.plans import stages
 from jobtally.plans.cycle import ESTIMATE_YEAR
 from jobtally.plans.deliverables import Masking, confidential_folder, export_job_series, jobs_releases, publish_jobs
 from jobtally.plans.views import VIEWS
+from jobtally.session import task_count
 from jobtally.sources.inputs import CATALOG, Inputs
-from jobtally.storage.catalog import create_schema, create_view, register_folder, store_in_catalog
+from jobtally.storage.catalog import Buckets, create_schema, create_view, register_folder, store_in_catalog
 from jobtally.storage.folders import materialize, output_folder
 from jobtally.storage.releases import Release
 
@@ -45,8 +46,10 @@ class CatalogRun:
         names = {name: self._in_catalog(name) for name in stages.ESTIMATE_TABLES}
         names |= {name: self.qualified(name) for name in ESTIMATE_OBJECTS}
         listing = self._store(stages.listing(self.inputs), "firm_listing_build")
-        self._store(cells.county_industry(listing), "county_industry_build")
-        views = {name: create_view(self.spark, names[name], text.format(**names)) for name, text in VIEWS.items()}
+        tasks = task_count(self.spark)
+        self._store(cells.county_industry(listing), "county_industry_build", Buckets(tasks, cells.BLOCK))
+        statements = {name: text.format(**names, tasks=tasks) for name, text in VIEWS.items()}
+        views = {name: create_view(self.spark, names[name], text) for name, text in statements.items()}
         payroll, self_employed = (materialize(views[name]) for name in ("payroll_area_cells", "proprietor_area_cells"))
         jobs = totals.total_jobs(payroll, self_employed, proprietors.last_detailed_year(self_employed))
         self._store(jobs, "total_jobs_estimate")
@@ -94,8 +97,8 @@ class CatalogRun:
         self._store(self.inputs[name], name)
         return self.qualified(name)
 
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
-        return store_in_catalog(rows, self.out_dir, self.confidential, name)
+    def _store(self, rows: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
+        return store_in_catalog(rows, self.out_dir, self.confidential, name, buckets)
 
 
 def catalog_estimates_run(

@@ -1,9 +1,11 @@
 """The Spark SQL of the views that are kept in the catalog, where no Python code can stand behind them.
 
-Each gives the rows of the job of its name. A name in braces stands for that table or view.
+Each gives the rows of the job of its name. A name in braces stands for that table or view, and ``tasks``
+for the number of tasks in a shuffle. The county and industry table is stored in buckets of year and state, so
+whatever is summed within a state is summed where it is read.
 """
 
-from jobtally.functions.codes import ALL_INDUSTRIES, GROUP_LEVEL, LEVEL_COLUMNS, TOTAL_LEVEL, UNKNOWN_COUNTY
+from jobtally.functions.codes import ALL_INDUSTRIES, CELL_KEY, GROUP_LEVEL, LEVEL_COLUMNS, TOTAL_LEVEL, UNKNOWN_COUNTY
 from jobtally.operators.cells import DOUBLE_LISTED_YEAR, FOLDED_CODE
 from jobtally.operators.proprietors import LEVELS, SOURCE_TOTAL
 
@@ -11,6 +13,22 @@ from jobtally.operators.proprietors import LEVELS, SOURCE_TOTAL
 _JOBS = "sum(bigint(rint(employment * 300))) / 300"
 _LEVEL_CODES = ", ".join(f"{level}, {column}" for level, column in LEVEL_COLUMNS.items())
 
+
+def _payroll_areas(which: str, *within: str) -> str:
+    """The payroll cells of the areas that meet a condition, each of which has one value of the ``within`` columns."""
+    return f"""
+        SELECT year, lvl, area_type, area_id, naics, bigint(rint({_JOBS})) AS employment, sum(wages) AS wages,
+               bigint(rint(max(largest_firm))) AS largest_firm, sum(total_firms) AS total_firms
+        FROM {{county_cells}} JOIN (
+            SELECT state_fips, county_fips, area_type, area_id,
+                   min(state_fips) OVER area != max(state_fips) OVER area AS spans_states
+            FROM {{area_bridge}}
+            WINDOW area AS (PARTITION BY area_type, area_id)
+        ) USING (state_fips, county_fips)
+        WHERE {which} AND (county_fips != '{UNKNOWN_COUNTY}' OR year != {DOUBLE_LISTED_YEAR})
+        GROUP BY {", ".join([*CELL_KEY, *within])}"""
+
+
 VIEWS = {
     "clean_quarters": f"""
         SELECT report_id, ein, year, quarter AS qtr, concat_ws('', ui_acct_num, run) AS seasid, naics, own_code,
@@ -27,11 +45,9 @@ VIEWS = {
         WHERE place.code IS NOT NULL
         GROUP BY year, place.level, state_fips, county_fips, place.code""",
     "payroll_area_cells": f"""
-        SELECT year, lvl, area_type, area_id, naics, bigint(rint({_JOBS})) AS employment, sum(wages) AS wages,
-               bigint(rint(max(largest_firm))) AS largest_firm, sum(total_firms) AS total_firms
-        FROM {{county_cells}} JOIN {{area_bridge}} USING (state_fips, county_fips)
-        WHERE county_fips != '{UNKNOWN_COUNTY}' OR year != {DOUBLE_LISTED_YEAR}
-        GROUP BY year, lvl, area_type, area_id, naics""",
+        {_payroll_areas("NOT spans_states", "state_fips")}
+        UNION ALL
+        {_payroll_areas("spans_states")}""",
     "proprietor_county_rows": f"""
         SELECT year, state_fips, county AS county_fips, naics,
                if(naics = '{ALL_INDUSTRIES}', {TOTAL_LEVEL}, lvl) AS lvl,
@@ -47,7 +63,8 @@ VIEWS = {
     "proprietor_area_cells": f"""
         SELECT year, lvl, area_type, area_id, naics, sum(prop) AS prop, sum(inc) AS inc,
                count(f_prop) AS f_prop, count(f_inc) AS f_inc
-        FROM {{proprietor_county_rows}} LEFT JOIN {{area_bridge}} USING (state_fips, county_fips)
-        WHERE lvl IN {LEVELS}
+        FROM (
+            SELECT /*+ REPARTITION({{tasks}}, year, naics) */ * FROM {{proprietor_county_rows}} WHERE lvl IN {LEVELS}
+        ) LEFT JOIN {{area_bridge}} USING (state_fips, county_fips)
         GROUP BY year, lvl, area_type, area_id, naics""",
 }

@@ -1,6 +1,9 @@
 """Named tables and views, so that analysts can reach the results with SQL."""
 
 import re
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,24 +14,53 @@ from jobtally.storage.tables import StoredTable
 _NAME = re.compile(r"\w+(\.\w+){0,2}")
 
 
+class Buckets(NamedTuple):
+    """How a table's rows are dealt out to its files. SQL that groups by at least the ``keys`` needs no shuffle."""
+
+    number: int
+    keys: Sequence[str]
+
+
+class _TableFiles(StoredTable):
+    """The files behind a table of the catalog. They are kept for long, so they are packed tightly."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, buckets: Buckets | None) -> None:
+        super().__init__(spark, root)
+        self._schema, self._buckets = schema, buckets
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self.manifest.new_folder()
+        writer = rows.write.format("parquet").options(path=self.manifest.locate(folder), compression="zstd")
+        if self._buckets:
+            # Spark writes buckets only under a table's name. The draft is external, so its files outlive it.
+            draft = f"{self._schema}.draft_{uuid.uuid4().hex}"
+            writer.bucketBy(self._buckets.number, *self._buckets.keys).saveAsTable(draft)
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": draft})
+        else:
+            writer.save()
+        return folder
+
+
 def offer_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view of the rows for this session, and pass the rows on."""
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def store_in_catalog(rows: DataFrame, out_dir: str, schema: str, name: str) -> DataFrame:
+def store_in_catalog(
+    rows: DataFrame, out_dir: str, schema: str, name: str, buckets: Buckets | None = None
+) -> DataFrame:
     """Create or replace the table ``schema.name``, with its files under ``out_dir``.
 
     The catalog entry is external, so replacing it deletes no files. An existing entry of any other kind
     owns its data and is refused.
     """
     spark, qualified = rows.sparkSession, f"{schema}.{name}"
-    table = StoredTable(spark, f"{create_schema(spark, out_dir, schema)}/{name}")
+    table = _TableFiles(spark, f"{create_schema(spark, out_dir, schema)}/{name}", schema, buckets)
     _check_replaceable(spark, qualified)
     table.replace(rows)
     (folder,) = table.parts().values()
-    return register_folder(spark, table.manifest.locate(folder), qualified, rows.schema)
+    return register_folder(spark, table.manifest.locate(folder), qualified, rows.schema, buckets)
 
 
 def create_schema(spark: SparkSession, out_dir: str, schema: str) -> str:
@@ -38,11 +70,18 @@ def create_schema(spark: SparkSession, out_dir: str, schema: str) -> str:
     return home
 
 
-def register_folder(spark: SparkSession, folder: str, qualified: str, columns: StructType) -> DataFrame:
-    """Create or replace an external table over the Parquet files in a folder."""
+def register_folder(
+    spark: SparkSession, folder: str, qualified: str, columns: StructType, buckets: Buckets | None = None
+) -> DataFrame:
+    """Create or replace an external table over the Parquet files in a folder, which may be in ``buckets``."""
     _check_replaceable(spark, qualified)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": qualified})
-    return spark.catalog.createTable(qualified, folder, "parquet", columns)
+    if not buckets:
+        return spark.catalog.createTable(qualified, folder, "parquet", columns)
+    statement = f"""CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()}) USING parquet
+        CLUSTERED BY ({", ".join(buckets.keys)}) INTO {buckets.number:d} BUCKETS LOCATION :folder"""
+    spark.sql(statement, {"name": qualified, "folder": folder})
+    return spark.table(qualified)
 
 
 def create_view(spark: SparkSession, qualified: str, statement: str) -> DataFrame:

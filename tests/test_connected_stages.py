@@ -8,6 +8,7 @@ from pyarrow import parquet
 from jobtally.plans import catalog, disclosure, estimates, payroll, production, sql
 from jobtally.plans.views import VIEWS
 from jobtally.sources.inputs import InputError, Inputs
+from jobtally.storage.catalog import Buckets, store_in_catalog
 from tests.building import arrow_table, county_areas, download, industry, report, values, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.messy_tables import zipped
@@ -72,3 +73,34 @@ def test_another_session_reads_the_views_and_the_latest_release(spark, messy, tm
     assert values(reader.sql("SELECT DISTINCT version FROM outside.publish_jobs_release")) == [("v2",)]
     public_objects = {table.name for table in reader.catalog.listTables("outside")}
     assert public_objects == {"publish_jobs_release", "jobs_2024_v1", "jobs_2024_v2"}
+
+
+@pytest.mark.parametrize(("second_region", "jobs"), [("0002801", [(2,), (2,)]), ("0001801", [(4,)])])
+def test_the_views_shuffle_cells_only_for_areas_that_span_states(spark, tmp_path, capsys, second_region, jobs):
+    regions = {"0001": "0001801", "0002": second_region}
+    folder = write_tables(
+        tmp_path / "in",
+        payroll_quarters=[report(8, state_fips=state) for state in regions],
+        area_bridge=[(state, "001", "region", region, None) for state, region in regions.items()],
+        industry_tree=[industry("111110")],
+    )
+    catalog.catalog_estimates_run(spark, folder, str(tmp_path / "out put"), confidential="by_state", deliver=False)
+    for name, expected in (("county_cells", [(2,), (2,)]), ("payroll_area_cells", jobs)):
+        rows = spark.newSession().table(f"by_state.{name}")
+        assert [(row.employment,) for row in rows.collect() if row.lvl == 0] == expected
+        rows.explain()
+        as_run = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        assert as_run.count("Exchange hashpartitioning(year") == (len(expected) == 1)
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(3, ["id"])])
+def test_a_catalog_table_is_packed_tightly_and_survives_a_failed_write(spark, tmp_path, buckets):
+    for size in (0, 2):
+        assert store_in_catalog(spark.range(size), str(tmp_path), "packed", "ids", buckets).count() == size
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('executor lost'), id) AS id")
+    with pytest.raises(Exception, match="executor lost"):
+        store_in_catalog(failing, str(tmp_path), "packed", "ids", buckets)
+    assert values(spark.table("packed.ids")) == [(0,), (1,)]
+    assert [table.name for table in spark.newSession().catalog.listTables("packed")] == ["ids"]
+    (file,) = spark.table("packed.ids").select("_metadata.file_path").first()
+    assert parquet.read_metadata(file.removeprefix("file:")).row_group(0).column(0).compression == "ZSTD"
