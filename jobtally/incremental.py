@@ -60,7 +60,7 @@ class CurrentReports:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = GrowingTable(spark, root, current_reports, SLICE)
+        self._table = GrowingTable(spark, root, current_reports, SLICE, REPORT_KEY)
 
     def merge(self, reports: DataFrame, label: str | None = None) -> None:
         """Insert reports for new quarters and replace held reports by later filings. Only these are written."""

@@ -1,6 +1,7 @@
 """Parquet tables that are replaced, extended or merged into without readers seeing a partial write."""
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 
 MAX_PARTS = 8
 
+# The bytes of Parquet that one task combines. Their rows take about ten times as much memory.
+BYTES_PER_TASK = 32 * 2**20
+
 _PART = "stored_part"
 
 
@@ -108,6 +112,7 @@ class GrowingTable(StoredTable):
 
     ``combine`` reduces any stack of rows to one per key, such as the newest or a sum; without it, all rows
     stay. Parts are sorted by ``order``, so that filters on those columns skip most of a large one.
+    If ``combine`` sorts, name its ``key``: reading then gives each task a bounded share of the keys.
     """
 
     def __init__(
@@ -116,16 +121,18 @@ class GrowingTable(StoredTable):
         root: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         order: Sequence[str] = (),
+        key: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, root)
         self._combine = combine
         self._order = order
+        self._key = key
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The combined rows of all parts, or of those named."""
-        parts = [label for label in self.parts() if labels is None or label in labels]
+        parts = {label: folder for label, folder in self.parts().items() if labels is None or label in labels}
         rows = super().read(parts)
-        return self._combine(rows) if len(parts) > 1 else rows
+        return self._combine(self._dealt_by_key(rows, parts.values())) if len(parts) > 1 else rows
 
     def add(self, batch: DataFrame, label: str | None = None) -> DataFrame:
         """Store a batch and return it as stored. The last batch, given again under its label, is ignored."""
@@ -142,6 +149,17 @@ class GrowingTable(StoredTable):
         rows = self._arranged(self.read(labels))
         self._commit(rows, {**kept, uuid.uuid4().hex: self._write(rows)})
 
+    def _dealt_by_key(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        """Bring each key's rows together, in as many tasks as the size of their folders calls for.
+
+        A part holds a key only once, so no key is common, and sorting each split before the shuffle to
+        thin out the rows would take much memory for little gain.
+        """
+        if not self._key:
+            return rows
+        needed = math.ceil(sum(map(self.manifest.size, folders)) / BYTES_PER_TASK)
+        return rows.repartition(max(needed, self.spark.sparkContext.defaultParallelism), *self._key)
+
     def _small_tail(self, parts: dict[str, str]) -> list[str]:
         """The newest parts, up to one that is larger than all after it. Large parts are thus seldom rewritten."""
         chosen, total = [], 0

@@ -22,7 +22,7 @@ class NewestExtracts(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self._figures = GrowingTable(inputs.spark, f"{self.root}/figures", _newest)
+        self._figures = GrowingTable(inputs.spark, f"{self.root}/figures", _newest, key=_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return annual_records(from_source(stream, "extract"), [*_KEY, *_FIGURES], carry=_ORIGIN)

@@ -18,7 +18,7 @@ class LatestSeries(StreamJob):
 
     def __init__(self, inputs: Inputs, out_dir: str | None = None) -> None:
         super().__init__(inputs, out_dir)
-        self._observations = GrowingTable(inputs.spark, f"{self.root}/observations", _combine)
+        self._observations = GrowingTable(inputs.spark, f"{self.root}/observations", _combine, key=OBSERVATION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(

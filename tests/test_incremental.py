@@ -50,6 +50,21 @@ def test_merging_one_report_writes_one_row_and_touches_no_other_file(spark, tmp_
     assert values(table.read(), "m1emp") == [(2,), (3,), (9,)]
 
 
+def test_held_reports_are_sorted_only_after_being_dealt_out_by_size(spark, tmp_path, capsys, monkeypatch):
+    table, files = CurrentReports(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    for jobs in (1, 2):
+        table.merge(frame(spark, "payroll_quarters", [report(jobs, run=str(unit)) for unit in range(50)]))
+    table.read().where("year = 2020").explain(mode="formatted")
+    steps, _, details = capsys.readouterr().out.partition("\n\n")
+    assert "Sort" not in steps.partition("Exchange")[2] and "EqualTo(year,2020)" in details
+
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    stored = sum(map(files.manifest.size, files.parts().values()))
+    monkeypatch.setattr("jobtally.storage.tables.BYTES_PER_TASK", stored // tasks)
+    assert table.read().rdd.getNumPartitions() >= tasks
+    assert values(table.read(), "m1emp") == [(2,)] * 50
+
+
 def test_copies_of_a_report_are_reduced_before_the_shuffle(spark, tmp_path, capsys):
     log, copies = ReportLog(spark, str(tmp_path)), frame(spark, "payroll_quarters", [report()] * 50)
     log.unseen(copies).explain()
