@@ -7,7 +7,7 @@ industries. Those cells are gathered by year and state, so their twentyfold fan-
 summed where it arises and never crosses the network.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ DOUBLE_LISTED_YEAR = 2006
 BLOCK = ("year", "state_fips")
 
 _MEASURES = ("employment", "wages", "largest_firm", "total_firms")
+_WHOLE_LISTING = {"": "true"}
 
 # The industry code that also says who owns it: 1001, 02, 022 and so on for government.
 FOLDED_CODE = f"""CASE
@@ -97,22 +98,35 @@ def areas_nest(bridge: DataFrame) -> bool:
     return bridge.where(state_code("area_id") != F.col("state_fips")).isEmpty()
 
 
-def area_cells(cells: DataFrame, bridge: DataFrame, *, nested: bool = False) -> DataFrame:
+def area_cells(
+    cells: DataFrame, bridge: DataFrame, *, nested: bool = False, prefixes: Collection[str] = ("",)
+) -> DataFrame:
     """Sum county cells to counties, regions and states. Jobs become whole numbers only after summing.
 
     If the areas are known to be ``nested`` in states, cells gathered by state need no further shuffle.
+    The cells hold the four measures once under each of the ``prefixes``.
     """
     keys = (*CELL_KEY, "state_fips") if nested else CELL_KEY
-    summed = _roll_up(in_areas(without_double_listing(cells), bridge), keys)
-    return summed.withColumns({name: whole_jobs(name) for name in ("employment", "largest_firm")}).drop("state_fips")
+    summed = _roll_up(in_areas(without_double_listing(cells), bridge), keys, prefixes)
+    jobs = [prefix + name for prefix in prefixes for name in ("employment", "largest_firm")]
+    return summed.withColumns({name: whole_jobs(name) for name in jobs}).drop("state_fips")
 
 
 def area_cells_from_listing(
-    listing: DataFrame, bridge: DataFrame, levels: Collection[int] = ALL_LEVELS, *, nested: bool = False
+    listing: DataFrame,
+    bridge: DataFrame,
+    levels: Collection[int] = ALL_LEVELS,
+    *,
+    nested: bool = False,
+    subsets: Mapping[str, str] = _WHOLE_LISTING,
 ) -> DataFrame:
-    """``area_cells`` at the given levels, without forming the two county tables on the way."""
-    pieces = _by_level(listing, levels).withColumn("naics", F.expr(FOLDED_CODE))
-    return area_cells(pieces.where("naics IS NOT NULL"), bridge, nested=nested)
+    """``area_cells`` at the given levels, without forming the two county tables on the way.
+
+    ``subsets`` sums parts of the listing side by side: each maps a prefix for the measures' names to a SQL
+    condition on the listing. Where a part has no rows in a cell, it has 0 firms and null for the rest.
+    """
+    pieces = _by_level(listing, levels, subsets).withColumn("naics", F.expr(FOLDED_CODE))
+    return area_cells(pieces.where("naics IS NOT NULL"), bridge, nested=nested, prefixes=subsets.keys())
 
 
 def area_cells_from_industries(industries: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -125,24 +139,37 @@ def level_totals(cells: DataFrame) -> DataFrame:
     return cells.groupBy("year", "lvl", "area_type").agg(*sums("employment"), *_merged())
 
 
-def _merged() -> list[Column]:
-    return [*sums("wages"), F.expr("max(largest_firm) AS largest_firm"), *sums("total_firms")]
+def _merged(prefix: str = "") -> list[Column]:
+    largest = f"{prefix}largest_firm"
+    return [*sums(f"{prefix}wages"), F.expr(f"max({largest}) AS {largest}"), *sums(f"{prefix}total_firms")]
+
+
+def _roll_up(pieces: DataFrame, keys: Sequence[str], prefixes: Collection[str] = ("",)) -> DataFrame:
+    measures = []
+    for prefix in prefixes:
+        measures += [exact_job_sum(f"{prefix}employment").alias(f"{prefix}employment"), *_merged(prefix)]
+    return pieces.groupBy(*keys).agg(*measures)
 
 
-def _roll_up(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return pieces.groupBy(*keys).agg(exact_job_sum("employment").alias("employment"), *_merged())
+def _measured(prefix: str, condition: str) -> list[Column]:
+    """The four measures of the listing's rows that meet a condition."""
+    jobs = f"if({condition}, avg_emp_annual, NULL)"
+    return [
+        exact_job_sum(jobs).alias(f"{prefix}employment"),
+        F.expr(f"sum(if({condition}, tot_wages_annual, NULL)) AS {prefix}wages"),
+        F.expr(f"max({jobs}) AS {prefix}largest_firm"),
+        F.expr(f"count(if({condition}, 1, NULL)) AS {prefix}total_firms"),
+    ]
 
 
-def _by_level(listing: DataFrame, levels: Collection[int]) -> DataFrame:
+def _by_level(listing: DataFrame, levels: Collection[int], subsets: Mapping[str, str] = _WHOLE_LISTING) -> DataFrame:
     """The finest cells of the listing, repeated under their code at each level."""
     place = ("year", *COUNTY, "own_code")
     finest = listing.groupBy(*place, *[name for level, name in LEVEL_COLUMNS.items() if level in levels]).agg(
-        exact_job_sum("avg_emp_annual").alias("employment"),
-        F.expr("sum(tot_wages_annual) AS wages"),
-        F.expr("max(avg_emp_annual) AS largest_firm"),
-        F.expr("count(*) AS total_firms"),
+        *[measure for prefix, condition in subsets.items() for measure in _measured(prefix, condition)]
     )
-    return gather(finest, *BLOCK).select(*place, level_codes(levels), *_MEASURES).where("naics IS NOT NULL")
+    measures = [prefix + name for prefix in subsets for name in _MEASURES]
+    return gather(finest, *BLOCK).select(*place, level_codes(levels), *measures).where("naics IS NOT NULL")
 
 
 def _fold_ownership(pieces: DataFrame) -> DataFrame:

@@ -93,22 +93,24 @@ def align_legacy(legacy: DataFrame) -> DataFrame:
     return legacy.selectExpr(*[f"{sources.get(name, name)} AS {name}" for name in _COLUMNS])
 
 
-def establishment_years(reports: DataFrame, legacy: DataFrame) -> DataFrame:
+def establishment_years(reports: DataFrame, legacy: DataFrame, shared: Column | None = None) -> DataFrame:
     """Annualized reports and older records together, with identical rows counted once.
 
     Annualized rows are distinct already, so they need comparing only in the states and years that both
     sources cover, which are looked up first. The bulk of the reports thus avoids a second shuffle, and their
     names and addresses are not even read when only the figures are wanted.
+
+    ``shared`` saves the lookup. It is ``is_in_both`` of these two sources, or of any that contain them.
     """
-    shared = _is_in_both(reports, legacy)
+    shared = is_in_both(reports, legacy) if shared is None else shared
     annual, older = annualize(reports), align_legacy(legacy)
     return annual.where(~shared).union(annual.where(shared).union(older).distinct())
 
 
-def firm_listing(reports: DataFrame, legacy: DataFrame, tree: DataFrame) -> DataFrame:
+def firm_listing(reports: DataFrame, legacy: DataFrame, tree: DataFrame, shared: Column | None = None) -> DataFrame:
     """Establishment years with their industry's edition and ancestors; unknown industries drop out."""
     ancestors = [name for name in LEVEL_COLUMNS.values() if name != "naics6_code"]
-    classified = establishment_years(reports, legacy).join(tree, ["year", "naics6_code"])
+    classified = establishment_years(reports, legacy, shared).join(tree, ["year", "naics6_code"])
     return classified.selectExpr(*_COLUMNS, "naics_year", *ancestors)
 
 
@@ -117,7 +119,7 @@ def received_before(moment: str) -> Column:
     return F.col("received_at") < F.lit(moment).cast("timestamp_ntz")
 
 
-def _is_in_both(reports: DataFrame, legacy: DataFrame) -> Column:
+def is_in_both(reports: DataFrame, legacy: DataFrame) -> Column:
     """Whether both sources have a row's year and state. The code lists bound the number of such pairs."""
     block, label = ("year", "state_fips"), F.concat_ws(" ", "year", "state_fips")
     sides = reports.selectExpr(*block, "true AS reported").union(legacy.selectExpr(*block, "false"))

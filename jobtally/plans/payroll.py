@@ -1,13 +1,10 @@
 """Jobs that turn establishment records into payroll cells."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtally.functions.codes import CELL_KEY, SUBSECTOR_LEVEL, establishment_id, has_valid_quarter
+from jobtally.functions.codes import SUBSECTOR_LEVEL, establishment_id, has_valid_quarter
 from jobtally.operators import cells, editions, establishments, proprietors
 from jobtally.plans import stages
-from jobtally.session import in_parallel
 from jobtally.sources.inputs import Inputs
 from jobtally.storage.catalog import offer_view
 from jobtally.storage.tables import store
@@ -50,14 +47,8 @@ def current_area_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll cells from only the last filing per establishment and quarter, beside those in which all count."""
     inputs = Inputs(spark, data_dir)
     filings = inputs["payroll_quarters"].where(has_valid_quarter()).withColumn("seasid", establishment_id())
-    last_only = inputs.replacing(payroll_quarters=establishments.current_reports(filings))
-    additive, current = in_parallel(spark, *[partial(stages.payroll_cells, side) for side in (inputs, last_only)])
-    return (
-        additive.selectExpr(*CELL_KEY, "employment AS additive_employment", "wages AS additive_wages")
-        .join(current, list(CELL_KEY), "left")
-        .select(*current.columns, "additive_employment", "additive_wages")
-        .fillna({"total_firms": 0})
-    )
+    both_ways = stages.payroll_cells_both_ways(inputs, establishments.current_reports(filings))
+    return both_ways.drop("additive_largest_firm", "additive_total_firms")
 
 
 def payroll_growth(spark: SparkSession, data_dir: str) -> DataFrame:

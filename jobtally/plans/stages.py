@@ -10,6 +10,7 @@ from jobtally.functions.codes import ALL_LEVELS, SECTOR_LEVEL, TOTAL_LEVEL
 from jobtally.functions.numbers import is_one_of
 from jobtally.operators import cells, disclosure, establishments, job_series, proprietors, series, totals
 from jobtally.operators.partitioning import broadcast_if_few
+from jobtally.operators.rows import stack
 from jobtally.plans.cycle import FIRST_MODEL_YEAR
 from jobtally.session import in_parallel
 from jobtally.sources.inputs import TOTAL_JOBS, Inputs
@@ -37,6 +38,30 @@ def payroll_cells(inputs: Inputs, levels: Collection[int] = ALL_LEVELS) -> DataF
     return cells.area_cells_from_listing(rows, bridge, levels, nested=nested)
 
 
+def payroll_cells_both_ways(inputs: Inputs, current: DataFrame) -> DataFrame:
+    """``payroll_cells`` from the ``current`` ones among the reports, beside ``additive_`` measures from all.
+
+    Both are summed in one pass, so the finished cells need no join. Older records of the years and states
+    without reports count the same either way, and are listed only once.
+    """
+    inputs.check(PAYROLL_TABLES)
+    reports, legacy, tree, bridge = (inputs[name] for name in PAYROLL_TABLES)
+    shared, nested = in_parallel(
+        inputs.spark, lambda: establishments.is_in_both(reports, legacy), lambda: cells.areas_nest(bridge)
+    )
+
+    def listed(way: str, filings: DataFrame, older: DataFrame) -> DataFrame:
+        return establishments.firm_listing(filings, older, tree, shared).withColumn("way", F.lit(way))
+
+    rows = stack(
+        listed("current", current, legacy.where(shared)),
+        listed("additive", reports, legacy.where(shared)),
+        listed("both", reports.limit(0), legacy.where(~shared)),
+    )
+    subsets = {"": "way != 'additive'", "additive_": "way != 'current'"}
+    return cells.area_cells_from_listing(rows, bridge, nested=nested, subsets=subsets)
+
+
 def proprietor_rows(inputs: Inputs) -> DataFrame:
     """Sole proprietors by year, county and industry."""
     return proprietors.county_rows(inputs["proprietor_survey"], inputs["industry_tree"])

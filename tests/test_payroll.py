@@ -89,6 +89,23 @@ def test_a_region_that_spans_two_states_is_one_cell(spark, tmp_path):
     assert values(payroll.payroll_area_cells(spark, folder).where("lvl = 0"), "employment") == [(4,)]
 
 
+def test_older_records_count_once_beside_both_current_and_all_reports(spark, tmp_path):
+    repeated = [report(tax_wages=None)] * 2
+    moved = [report(8, run="1", cnty="002"), report(8, run="1", cnty="900")]
+    folder = write_tables(
+        tmp_path,
+        payroll_quarters=repeated + moved,
+        payroll_legacy=[older("2.5"), older("7", year=2019), older("7", year=2019)],
+        area_bridge=[county_areas(county)[0] for county in ("001", "002")],
+        industry_tree=TREE,
+    )
+    assert values(payroll.current_area_cells(spark, folder).where("lvl = 0").drop("lvl", "area_type", "naics")) == [
+        (2019, "0001001", 7, 1000, 7, 1, 7, 1000),
+        (2020, "0001001", 2, 1000, 2, 1, 8, 3000),
+        (2020, "0001002", None, None, None, 0, 2, 1000),
+    ]
+
+
 def test_the_three_views_make_up_the_county_cells(spark, messy):
     payroll.county_cells(spark, messy)
     parts = spark.sql("TABLE private_cells UNION ALL TABLE government_cells UNION ALL TABLE total_cells")

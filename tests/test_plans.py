@@ -66,6 +66,11 @@ def test_a_stray_older_record_has_only_its_own_year_compared(spark, messy, plan_
     assert {year for year in pushed_years(wide) if year > 2013} == {2024}
 
 
+def test_current_and_additive_cells_are_rolled_up_together(spark, messy, plan_of):
+    plan = plan_of(JOBS["current_area_cells"](spark, messy))
+    assert plan.count("Generate stack") == 1 and "LeftOuter" not in plan
+
+
 def test_facets_reach_the_scan(spark, messy, plan_of):
     assert "EqualTo(source_desc,CENSUS)" in plan_of(JOBS["farm_facet_query"](spark, messy))
 
